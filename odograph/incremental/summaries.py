@@ -72,7 +72,7 @@ class DailySummaryStore:
     def _summarise(self, pings: DataFrame, rules: Rules) -> DataFrame:
         metrics = movement_metrics(pings, rules)
         anomalies = detect_anomalies(pings, metrics, self.vehicles, rules)
-        return facts.fact_daily_vehicle_summary(metrics, anomalies)
+        return facts.fact_daily_vehicle_summary(metrics, anomalies, rules)
 
 
 class TripSummaryStore:
@@ -96,7 +96,8 @@ class TripSummaryStore:
         """Merge a batch of raw pings, then revise or delete the trips that it affects."""
         self.pings.load(batch, arrivals)
         with temporary_scratch(self.spark):
-            days = _days_around(self.pings.touched_days(batch), self.parts.read(), 1, 1, ahead=False)
+            touched = self.pings.touched_days(batch)
+            days = _days_around(touched, self.parts.read(), spread=1, context=1, ahead=False)
             stale = days.where("is_stale").select(*VEHICLE_DAY)
             pings = materialize(self.pings.pings_on(days), "restated-pings")
             fresh = lookup(self._totals(pings), stale, VEHICLE_DAY, "left_semi")

@@ -34,6 +34,7 @@ CELLS_PER_DEGREE = 200
 _MAX_STRETCH_SECS = 300
 # A ping fits a segment that points within 60 degrees of its direction of travel.
 _MIN_ALIGNMENT = 0.5
+_ENDS_OF_STRETCH = ("prev_lat", "prev_lon", "latitude", "longitude")
 _METRES_PER_DEGREE = EARTH_RADIUS_KM * 1000 * math.pi / 180
 
 
@@ -43,10 +44,10 @@ def driven_stretches(metrics: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
     is_short = F.col("time_to_prev_secs").between(1, _MAX_STRETCH_SECS)
     # Across the date line, or right at a pole, a straight line in degrees is not the way driven.
     is_straight = F.abs(F.col("longitude") - F.col("prev_lon")) < 1
-    return metrics.where(
-        is_moving() & is_plausible & is_short & is_straight & (F.col("raw_dist_km") > 0)
-    ).where(on_globe() & on_globe("prev_lat", "prev_lon")).select(
-        "event_id", "vehicle_id", "prev_lat", "prev_lon", "latitude", "longitude", "speed_kmph"
+    return (
+        metrics.where(is_moving() & is_plausible & is_short & is_straight)
+        .where(on_globe() & on_globe("prev_lat", "prev_lon") & (F.col("raw_dist_km") > 0))
+        .select("event_id", "vehicle_id", *_ENDS_OF_STRETCH, "speed_kmph")
     )
 
 
@@ -62,7 +63,8 @@ def infer_roads(
     junctions = materialize(junctions, "junctions")
     passages = steps.where(F.col("from") != F.col("to")).groupBy("from", "to", "vehicle_id").count()
     for end in ("from", "to"):
-        passages = lookup(passages, junctions.toDF(end, f"{end}_id", f"{end}_lat", f"{end}_lon"), [end])
+        at_end = junctions.toDF(end, f"{end}_id", f"{end}_lat", f"{end}_lon")
+        passages = lookup(passages, at_end, [end])
     ends = ["from_lat", "from_lon", "to_lat", "to_lon"]
     return (
         passages.where(F.col("from_id") != F.col("to_id"))
@@ -79,13 +81,11 @@ def infer_roads(
 def match_pings(
     stretches: DataFrame, roads: DataFrame, cells_per_degree: int = CELLS_PER_DEGREE
 ) -> DataFrame:
-    """Add the nearest segment that runs the ping's way, and ``offset_m``; null if none is near."""
+    """The pings near a segment that runs their way, with the nearest one and their offset."""
     road = F.struct("segment_id", "from_lat", "from_lon", "to_lat", "to_lon")
     middle = F.expr("(from_lat + to_lat) / 2"), F.expr("(from_lon + to_lon) / 2")
-    around = (
-        roads.select(road.alias("road"), *grid_cell(cells_per_degree, *middle))
-        .select("road", F.inline(cells_around(THREE_BY_THREE)))
-    )
+    placed = roads.select(road.alias("road"), *grid_cell(cells_per_degree, *middle))
+    around = placed.select("road", F.inline(cells_around(THREE_BY_THREE)))
     offset_m, alignment = _fit_to_road()
     is_near = offset_m <= _METRES_PER_DEGREE / cells_per_degree / 2
     return (
@@ -97,21 +97,20 @@ def match_pings(
     )
 
 
-def road_network(
-    metrics: DataFrame, rules: Rules = DEFAULT_RULES, cells_per_degree: int = CELLS_PER_DEGREE
-) -> DataFrame:
-    """The inferred segments with the distance driven on each and the speeds matched to it."""
+def learn_roads(metrics: DataFrame, rules: Rules = DEFAULT_RULES) -> tuple[DataFrame, DataFrame]:
+    """The roads inferred from the tracks, and the tracks' pings matched to them."""
     stretches = materialize(driven_stretches(metrics, rules), "stretches")
-    roads = materialize(infer_roads(stretches, cells_per_degree), "roads")
-    speeds = (
-        match_pings(stretches, roads, cells_per_degree)
-        .groupBy("segment_id")
-        .agg(
-            F.count("*").alias("matched_pings"),
-            F.avg("speed_kmph").alias("avg_speed_kmph"),
-            F.max("speed_kmph").alias("max_speed_kmph"),
-            F.avg("offset_m").alias("avg_offset_m"),
-        )
+    roads = materialize(infer_roads(stretches), "roads")
+    return roads, match_pings(stretches, roads)
+
+
+def road_statistics(roads: DataFrame, matches: DataFrame) -> DataFrame:
+    """The segments with the distance driven on each and the speeds matched to it."""
+    speeds = matches.groupBy("segment_id").agg(
+        F.count("*").alias("matched_pings"),
+        F.avg("speed_kmph").alias("avg_speed_kmph"),
+        F.max("speed_kmph").alias("max_speed_kmph"),
+        F.avg("offset_m").alias("avg_offset_m"),
     )
     return roads.join(speeds, "segment_id", "left").select(
         *roads.columns,

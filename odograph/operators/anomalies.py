@@ -68,7 +68,8 @@ def too_long_idle(episodes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
 def unnamed_idling(pings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One anomaly per excessive idle episode, its ``event_id`` still null."""
     episodes = too_long_idle(idle_episodes(pings, rules), rules)
-    return _as_anomaly(episodes.withColumn("event_id", F.lit(None).cast("string")), EXCESSIVE_IDLING)
+    unnamed = episodes.withColumn("event_id", F.lit(None).cast("string"))
+    return _as_anomaly(unnamed, EXCESSIVE_IDLING)
 
 
 def name_idling(idling: DataFrame) -> DataFrame:

@@ -9,8 +9,9 @@ from odograph.functions.states import is_idle, is_standing, is_switched_off, veh
 from odograph.functions.times import secs_between
 from odograph.operators.dimensions import attach_speed_limit
 from odograph.operators.movement import PING_ORDER, VEHICLE_TRACK, measure_segments
-from odograph.primitives.ordering import running_sum
-from odograph.primitives.sessions import bursts, number_sessions, session_span
+from odograph.primitives.joins import lookup
+from odograph.primitives.ordering import Running, running_sum
+from odograph.primitives.sessions import burst_no, bursts, number_sessions, session_span
 from odograph.rules import DEFAULT_RULES, Rules
 
 
@@ -41,10 +42,21 @@ def idle_episodes(pings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
 
 
+def label_idle_pings(pings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The idle pings, each with the ``episode_no`` of `idle_episodes` that it belongs to."""
+    idle, gap_secs = pings.where(is_idle()), rules.idle_gap_secs
+    idle_bursts = bursts(idle, ["vehicle_id"], "event_timestamp", gap_secs)
+    numbered = number_sessions(idle_bursts, ["vehicle_id"], gap_secs, "episode_no")
+    in_bursts = idle.select("*", burst_no("event_timestamp", gap_secs))
+    labelled = lookup(in_bursts, numbered, ["vehicle_id", "burst_no"])
+    return labelled.select(*pings.columns, "episode_no")
+
+
 def state_intervals(pings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each vehicle's timeline: one row per run of consecutive pings in the same state."""
-    linked = VEHICLE_TRACK.with_previous(
-        VEHICLE_TRACK.sliced(pings.withColumn("state", vehicle_state())),
+    slices = VEHICLE_TRACK.slices_of(pings)
+    linked = slices.with_previous(
+        pings.withColumn("state", vehicle_state()),
         prev_lat="latitude",
         prev_lon="longitude",
         prev_ts="event_timestamp",
@@ -52,7 +64,7 @@ def state_intervals(pings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
     )
     changes = ~F.col("state").eqNullSafe(F.col("prev_state"))
     return (
-        measure_segments(_number_runs(linked, changes, "interval_no"), rules)
+        measure_segments(slices.with_running(linked, interval_no=_run_number(changes)), rules)
         .groupBy("vehicle_id", "interval_no", "state")
         .agg(
             *_run_span(),
@@ -69,12 +81,13 @@ def overspeed_episodes(
     judged = attach_speed_limit(pings, fleet, rules).withColumn(
         "_over", F.col("speed_kmph") > F.col("limit_kmph")
     )
-    linked = VEHICLE_TRACK.with_previous(
-        VEHICLE_TRACK.sliced(judged), _last_over=F.when(F.col("_over"), F.col("event_timestamp"))
+    slices = VEHICLE_TRACK.slices_of(judged)
+    linked = slices.with_previous(
+        judged, _last_over=F.when(F.col("_over"), F.col("event_timestamp"))
     )
     goes_on = (secs_between("_last_over", "event_timestamp") <= gap_secs).eqNullSafe(True)
     return (
-        _number_runs(linked.where("_over"), ~goes_on, "episode_no")
+        slices.with_running(linked.where("_over"), episode_no=_run_number(~goes_on))
         .groupBy("vehicle_id", "episode_no")
         .agg(
             first_by(PING_ORDER, "driver_id")["driver_id"].alias("driver_id"),
@@ -89,9 +102,10 @@ def overspeed_episodes(
 def vehicle_stops(pings: DataFrame, min_dwell_secs: int = 300) -> DataFrame:
     """Runs of standing pings that last at least ``min_dwell_secs``, placed at their first ping."""
     flagged = pings.withColumns({"_standing": is_standing(), "_off": is_switched_off()})
-    linked = VEHICLE_TRACK.with_previous(VEHICLE_TRACK.sliced(flagged), _stood="_standing")
+    slices = VEHICLE_TRACK.slices_of(pings)
+    standing = slices.with_previous(flagged, _stood="_standing").where("_standing")
     return (
-        _number_runs(linked.where("_standing"), ~F.col("_stood").eqNullSafe(True), "_stop_no")
+        slices.with_running(standing, _stop_no=_run_number(~F.col("_stood").eqNullSafe(True)))
         .groupBy("vehicle_id", "_stop_no")
         .agg(
             *_run_span(),
@@ -113,8 +127,8 @@ def vehicle_stops(pings: DataFrame, min_dwell_secs: int = 300) -> DataFrame:
     )
 
 
-def _number_runs(sliced: DataFrame, starts_run: Column, name: str) -> DataFrame:
-    return VEHICLE_TRACK.with_running(sliced, **{name: running_sum(starts_run.cast("int"))})
+def _run_number(starts_run: Column) -> Running:
+    return running_sum(starts_run.cast("int"))
 
 
 def _run_span() -> list[Column]:

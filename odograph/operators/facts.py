@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from odograph.functions.columns import first_by, round_scaled, total, zero_if_null
+from odograph.functions.columns import first_by, round_scaled, total
 from odograph.functions.states import is_idle, is_on_trip, is_running, is_stopped
 from odograph.functions.times import (
     SECS_PER_HOUR,
@@ -12,11 +12,18 @@ from odograph.functions.times import (
     hour_key,
     weekday_key,
 )
-from odograph.operators.anomalies import ANOMALY_COLUMNS, EXCESSIVE_IDLING, is_type, name_idling
+from odograph.operators.anomalies import (
+    ANOMALY_COLUMNS,
+    EXCESSIVE_IDLING,
+    GPS_JUMP,
+    is_type,
+    name_idling,
+)
 from odograph.operators.cleaning import clean_trips
-from odograph.operators.movement import PING_ORDER
+from odograph.operators.movement import PING_ORDER, is_jump
 from odograph.primitives.joins import lookup
 from odograph.primitives.ordering import Ordering
+from odograph.rules import DEFAULT_RULES, Rules
 from odograph.schemas import TRIP_SUMMARY
 from odograph.scratch import materialize
 
@@ -93,8 +100,8 @@ def fact_trip_summary(metrics: DataFrame, trips: DataFrame) -> DataFrame:
     return attach_trip_plan(trip_actuals(trip_totals(metrics)), trips)
 
 
-def daily_activity(metrics: DataFrame) -> DataFrame:
-    """Distance, hours, speeds and trips per date and vehicle.
+def daily_activity(metrics: DataFrame, *more: Column) -> DataFrame:
+    """Distance, hours, speeds, trips and any ``more`` aggregates per date and vehicle.
 
     A night parked counts as running if the morning's first ping has the engine on, so hours may
     exceed 24.
@@ -110,6 +117,7 @@ def daily_activity(metrics: DataFrame) -> DataFrame:
         round_scaled(F.avg("speed_kmph"), 2).alias("avg_speed"),
         round_scaled(F.max("speed_kmph"), 2).alias("max_speed"),
         F.count_distinct("trip_id").alias("trip_count"),
+        *more,
     )
 
 
@@ -119,8 +127,15 @@ def daily_anomaly_count(anomalies: DataFrame) -> DataFrame:
     return by_day.agg(F.count("*").alias("anomaly_count"))
 
 
-def fact_daily_vehicle_summary(metrics: DataFrame, anomalies: DataFrame) -> DataFrame:
+def fact_daily_vehicle_summary(
+    metrics: DataFrame, anomalies: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """`daily_activity` with the number of anomalies, for each vehicle-day that has a ping."""
-    activity = daily_activity(metrics)
-    joined = activity.join(daily_anomaly_count(anomalies), VEHICLE_DAY, "left")
-    return joined.select(*activity.columns, *zero_if_null("anomaly_count"))
+    # Jumps are counted in passing, which spares a lazy ``anomalies`` ordering the tracks again.
+    activity = daily_activity(metrics, F.count_if(is_jump(rules)).alias("_jumps"))
+    others = daily_anomaly_count(anomalies.where(~is_type(GPS_JUMP)))
+    return (
+        activity.join(others, VEHICLE_DAY, "left")
+        .withColumn("anomaly_count", F.coalesce("anomaly_count", F.lit(0)) + F.col("_jumps"))
+        .drop("_jumps")
+    )

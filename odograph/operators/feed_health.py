@@ -93,3 +93,24 @@ def tracker_health(telemetry: DataFrame, late_secs: int = SECS_PER_HOUR) -> Data
             F.min("battery_level").alias("min_battery_level"),
         )
     )
+
+
+def fast_clocks(telemetry: DataFrame, tolerance_secs: int = 5) -> DataFrame:
+    """The sending ids with pings stamped more than ``tolerance_secs`` after their own arrival.
+
+    Delivery only ever adds delay, so the greatest lead is the best estimate of the clock's error.
+    """
+    lead = secs_between("received_at", "event_timestamp")
+    seen_ahead = F.when(lead > tolerance_secs, F.col("received_at"))
+    return (
+        require_fields(telemetry, ["vehicle_id", "event_timestamp"])
+        .groupBy("vehicle_id")
+        .agg(
+            F.count("*").alias("ping_count"),
+            F.count(seen_ahead).alias("ahead_count"),
+            F.max(lead).alias("lead_secs"),
+            F.min(seen_ahead).alias("first_ahead_at"),
+            F.max(seen_ahead).alias("last_ahead_at"),
+        )
+        .where(F.col("ahead_count") > 0)
+    )

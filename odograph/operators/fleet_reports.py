@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from odograph.functions.columns import zero_if_null
 from odograph.functions.times import date_from_key
 from odograph.operators.dimensions import with_vehicle
-from odograph.primitives.joins import lookup
 from odograph.primitives.quantiles import robust_scores
 
 ACTIVE_KM = 1.0

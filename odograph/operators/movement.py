@@ -22,12 +22,8 @@ def previous_ping(
     pings: DataFrame, track: Ordering = VEHICLE_TRACK, **more: ColumnOrName
 ) -> DataFrame:
     """Add ``prev_lat``, ``prev_lon``, ``prev_ts`` and ``more`` values of the preceding ping."""
-    linked = track.with_previous(
-        track.sliced(pings),
-        prev_lat="latitude",
-        prev_lon="longitude",
-        prev_ts="event_timestamp",
-        **more,
+    linked = track.slices_of(pings).with_previous(
+        pings, prev_lat="latitude", prev_lon="longitude", prev_ts="event_timestamp", **more
     )
     return linked.drop(SLICE, ENDS_SLICE)
 

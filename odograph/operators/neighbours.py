@@ -89,8 +89,8 @@ def _locate(stops: DataFrame) -> DataFrame:
     """
     lat, lon = F.radians("latitude"), F.radians("longitude")
     point = (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))
-    taken = stops.where(on_globe()).select(*_STOP, "end_time", "dwell_secs", "latitude", "longitude")
-    taken = materialize(taken, "stops")
+    needed = stops.select(*_STOP, "end_time", "dwell_secs", "latitude", "longitude")
+    taken = materialize(needed.where(on_globe()), "stops")
     following = taken.select(*_STOP, "latitude", "longitude").toDF(
         "vehicle_id", "end_time", "next_lat", "next_lon"
     )

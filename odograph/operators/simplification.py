@@ -59,6 +59,8 @@ def simplify_tracks(
     in_spans = _points_of(spans, long_points, task_points).where(~(F.col("_flat") & _is_inner()))
     short = labelled.where(F.isnull("_size")).withColumn("_from", F.lit(1))
     finished = _finish(stack([short, in_spans]).select(*points.columns, "_from"), tolerance)
+    # A point between two spans is in both, and is taken from the one that it ends.
+    finished = finished.where((F.col("point_no") > F.col("_from")) | (F.col("point_no") == 1))
     return stack([finished, labelled.where(~F.col("_finite"))]).select(*points.columns)
 
 
@@ -97,7 +99,7 @@ def _split_at_outliers(points: DataFrame, tolerance: float, task_points: int) ->
 def _split_until_short(
     spans: DataFrame, points: DataFrame, tolerance: float, task_points: int
 ) -> DataFrame:
-    """Split spans from point ``_a`` to ``_b`` until each is short, or ``_flat`` within tolerance."""
+    """Split spans from ``_a`` to ``_b`` until each is short, or ``_flat`` within tolerance."""
     is_open = ~F.col("_flat") & (F.col("_b.point_no") - F.col("_from") > task_points)
 
     def span(start: str, end: str, flat: bool = False) -> Column:
@@ -178,7 +180,6 @@ def _is_head(points: pa.RecordBatch) -> np.ndarray:
     return pc.equal(points["point_no"], points["_from"]).to_numpy(zero_copy_only=False)
 
 
-@np.errstate(all="ignore")
 def _kept(points: pa.RecordBatch, tolerance: float) -> np.ndarray:
     """Apply the rule to all spans at once, one level of splits per step."""
     position = points["longitude"].to_numpy() + 1j * points["latitude"].to_numpy()
@@ -216,6 +217,7 @@ def _unseen_offset(
 
 def _offsets(point: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Distances of points from segments, with positions given as complex numbers."""
-    away, chord = point - start, end - start
-    along = np.where(chord == 0, 0.0, (away / chord).real)
-    return np.abs(away - np.clip(along, 0.0, 1.0) * chord)
+    with np.errstate(all="ignore"):
+        away, chord = point - start, end - start
+        along = np.where(chord == 0, 0.0, (away / chord).real)
+        return np.abs(away - np.clip(along, 0.0, 1.0) * chord)

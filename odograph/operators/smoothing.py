@@ -37,10 +37,11 @@ class _Effect(NamedTuple):
         """The effect of this stretch followed by ``later``, for columns and arrays alike."""
         damping = 1 + self.variance * later.evidence
         onward, backward = later.keep / damping, self.keep / damping
+        pull = onward * self.variance
         return _Effect(
             onward * self.keep,
-            onward * (self.lat + self.variance * later.evidence_lat) + later.lat,
-            onward * (self.lon + self.variance * later.evidence_lon) + later.lon,
+            self.lat + (later.lat + pull * later.evidence_lat - (1 - onward) * self.lat),
+            self.lon + (later.lon + pull * later.evidence_lon - (1 - onward) * self.lon),
             onward * later.keep * self.variance + later.variance,
             backward * self.keep * later.evidence + self.evidence,
             backward * (later.evidence_lat - later.evidence * self.lat) + self.evidence_lat,
@@ -62,15 +63,15 @@ def smooth_tracks(
         default_noise_m2: The noise of a fix without a usable accuracy.
         reset_gap_secs: After a longer silence the filter starts afresh from the next fix.
     """
-    linked = VEHICLE_TRACK.with_previous(
-        VEHICLE_TRACK.sliced(pings), _prev_ts="event_timestamp", _opens_slice=ENDS_SLICE
-    )
+    slices = VEHICLE_TRACK.slices_of(pings)
+    linked = slices.with_previous(pings, _prev_ts="event_timestamp", _opens_slice=ENDS_SLICE)
     accuracy, secs = F.col("gps_accuracy"), secs_between("_prev_ts", "event_timestamp")
     noise = F.when((accuracy > 0) & is_finite(accuracy), accuracy * accuracy)
     steps = linked.withColumns(
         {
             "_noise": noise.otherwise(default_noise_m2),
-            "_drift": secs * drift_m2_per_sec,
+            # Never quite zero, or an infinite fix would be multiplied into NaN.
+            "_drift": secs * drift_m2_per_sec + 1e-100,
             "is_reset": F.coalesce(secs > reset_gap_secs, F.lit(True)),
         }
     ).select(
@@ -83,30 +84,33 @@ def smooth_tracks(
         *(value.alias(name) for name, value in _ping_effect()._asdict().items()),
     )
     # The window has already brought each slice together, so this adds no shuffle.
-    order = ["vehicle_id", SLICE, *map(F.asc_nulls_last, PING_ORDER)]
-    within_slice = _accumulated(steps, order)
-    slice_effects = (
-        _accumulated(steps.where(is_split()), order)
-        .where(ENDS_SLICE)
-        .withColumn("is_head", F.col("is_reset"))
-    )
-    starts = _accumulated(slice_effects.repartition("vehicle_id"), order).select(
-        "vehicle_id", (F.col(SLICE) + 1).alias(SLICE), F.struct(*_Effect._fields).alias("_start")
+    filtered = _accumulated(steps)
+    if slices.any_split:
+        filtered = _continued(filtered, _accumulated(steps.where(is_split())).where(ENDS_SLICE))
+    return filtered.selectExpr(
+        "event_id",
+        "vehicle_id",
+        "event_timestamp",
+        "lat AS smooth_latitude",
+        "lon AS smooth_longitude",
+        "variance AS variance_m2",
     )
-    own = _Effect(*map(F.col, _Effect._fields))
-    continued = _Effect(*(F.col("_start")[name] for name in _Effect._fields)).then(own)
 
-    def result(name: str) -> Column:
-        return F.when(F.col("is_reset"), F.col(name)).otherwise(getattr(continued, name))
 
+def _continued(filtered: DataFrame, slice_ends: DataFrame) -> DataFrame:
+    """Prefix the effect of earlier slices to the rows that have had no reset in their own."""
+    by_vehicle = slice_ends.withColumn("is_head", F.col("is_reset")).repartition("vehicle_id")
+    starts = _accumulated(by_vehicle).select(
+        "vehicle_id", (F.col(SLICE) + 1).alias(SLICE), F.struct(*_Effect._fields).alias("_start")
+    )
+    start = _Effect(*(F.col("_start")[name] for name in _Effect._fields))
+    whole = start.then(_Effect(*map(F.col, _Effect._fields)))
     # There is one start per cut, and the number of cuts is bounded.
-    return within_slice.join(F.broadcast(starts), ["vehicle_id", SLICE], "left").select(
-        "event_id",
-        "vehicle_id",
-        "event_timestamp",
-        result("lat").alias("smooth_latitude"),
-        result("lon").alias("smooth_longitude"),
-        result("variance").alias("variance_m2"),
+    return filtered.join(F.broadcast(starts), ["vehicle_id", SLICE], "left").withColumns(
+        {
+            name: F.when(F.col("is_reset"), F.col(name)).otherwise(value)
+            for name, value in whole._asdict().items()
+        }
     )
 
 
@@ -126,7 +130,8 @@ def _ping_effect() -> _Effect:
     )
 
 
-def _accumulated(steps: DataFrame, order: list[Column | str]) -> DataFrame:
+def _accumulated(steps: DataFrame) -> DataFrame:
+    order = ["vehicle_id", SLICE, *map(F.asc_nulls_last, PING_ORDER)]
     return steps.sortWithinPartitions(*order).mapInArrow(_accumulate, steps.schema)
 
 

@@ -15,7 +15,6 @@ from odograph.primitives.intervals import (
 )
 from odograph.primitives.joins import flag_listed
 from odograph.primitives.ranking import first_per_key
-from odograph.scratch import materialize
 
 LATE_SECS = 900
 

@@ -92,4 +92,11 @@ def unusual_trip_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learn_road_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """Road segments inferred from the tracks, with their lengths, traffic and speeds."""
-    return road_network.road_network(Warehouse.over(spark, data_dir).metrics)
+    roads, matches = road_network.learn_roads(Warehouse.over(spark, data_dir).metrics)
+    return road_network.road_statistics(roads, matches)
+
+
+def ping_road_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inferred road segment on which each moving ping lies, to trace an incident to a road."""
+    _, matches = road_network.learn_roads(Warehouse.over(spark, data_dir).metrics)
+    return matches

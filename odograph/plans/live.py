@@ -8,7 +8,7 @@ from odograph.streaming.alerts import GpsJumpAlerts, IdlingAlerts, OverspeedAler
 from odograph.streaming.dashboards import FleetActivity, LatestPositions, QualityMonitor
 from odograph.streaming.job import StreamingJob
 from odograph.streaming.replay import replay
-from odograph.streaming.tables import CleanTelemetryStream, TripProgressStream
+from odograph.streaming.tables import CleanTelemetryStream, DailySummaryStream, TripProgressStream
 
 
 def _replayed(job: type[StreamingJob], spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +26,11 @@ def stream_trip_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replayed(TripProgressStream, spark, data_dir)
 
 
+def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the daily vehicle summary current while pings arrive."""
+    return _replayed(DailySummaryStream, spark, data_dir)
+
+
 def stream_overspeed_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert as soon as a ping is over its speed limit, once per reading."""
     return _replayed(OverspeedAlerts, spark, data_dir)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from odograph.operators import feed_health, movement, quality
 from odograph.primitives.profile import profile_columns
-from odograph.scratch import scratch_path
+from odograph.scratch import materialize, scratch_path
 from odograph.sources.inputs import SOURCES, Inputs
 from odograph.sources.tables import replace_table
 from odograph.warehouse import StagedWarehouse, Warehouse
@@ -13,12 +13,13 @@ from odograph.warehouse import StagedWarehouse, Warehouse
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each stage of a full run keeps, rejects or produces."""
     warehouse = StagedWarehouse.over(spark, data_dir)
-    return warehouse.stage_row_counts(dict(warehouse.tables()))
+    return warehouse.stage_row_counts(warehouse.build(lambda _, table: table))
 
 
 def warehouse_integrity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated keys and dangling foreign keys in the star schema."""
-    return quality.integrity_checks(dict(StagedWarehouse.over(spark, data_dir).tables()))
+    tables = StagedWarehouse.over(spark, data_dir).build(lambda name, rows: materialize(rows, name))
+    return quality.integrity_checks(tables)
 
 
 def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +55,11 @@ def tracker_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_health.tracker_health(Inputs(spark, data_dir).telemetry)
 
 
+def tracker_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trackers whose clock runs ahead, which misplaces their pings and hides them from alerts."""
+    return feed_health.fast_clocks(Inputs(spark, data_dir).telemetry)
+
+
 def signal_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silences of over ten minutes with the engine on: lost coverage or tampering."""
     return movement.signal_gaps(Warehouse.over(spark, data_dir).pings)

@@ -8,27 +8,33 @@ consecutive slices, and windows run per slice. Two things make the result exact:
 * Running values start from the combined value of the key's earlier slices.
 
 The sample only decides where work is divided; it never changes a result. Cuts follow the data,
-so a burst within a single second is spread as evenly as a busy month.
+so a burst within a single second is spread as evenly as a busy month. A key that is small enough
+for one task gets no cuts and stays one slice.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import groupby
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from odograph.functions.columns import ColumnOrName, column, sort_key
 from odograph.primitives.joins import lookup
+from odograph.scratch import materialize
 
 SLICE = "_slice"
 ENDS_SLICE = "_ends_slice"
 
+# A key is not divided into slices of fewer rows than this, on average.
 MIN_SLICE_ROWS_SETTING = "spark.odograph.minSliceRows"
-_MIN_SLICE_ROWS = 4096
+_MIN_SLICE_ROWS = 50_000
 _SAMPLES_PER_SLICE = 32
 _SLICES_PER_PARTITION = 8
-_MAX_CUTS = 16383
+_MAX_SAMPLES = 500_000
 
 
 class Running(NamedTuple):
@@ -68,8 +74,7 @@ class Ordering:
 
     Attributes:
         keys: The grouping columns. With none, all rows form one sequence.
-        order: The sort columns. They must identify a row within its key for `with_previous`
-            and `with_next`.
+        order: The sort columns. To look at neighbours, they must identify a row within its key.
         sample_by: The columns whose hash draws the sample, by default all of the above. Naming
             the key of an upstream deduplication lets Spark draw the sample at the scan.
     """
@@ -78,105 +83,135 @@ class Ordering:
     order: tuple[str, ...]
     sample_by: tuple[str, ...] = ()
 
-    def sliced(self, rows: DataFrame) -> DataFrame:
-        """Add `SLICE` (0 for a whole key, else counting from 1) and `ENDS_SLICE`."""
-        max_cuts = _max_cuts(rows.sparkSession)
-        cuts = self._cuts(rows, max_cuts)
-        if self.keys:
-            placed = lookup(rows, F.broadcast(cuts), self.keys)
-        else:
-            placed = rows.withColumn("_cuts", cuts.scalar())
-        placed = placed.withColumns({"_position": sort_key(*self.order), "_passed": F.lit(0)})
-        # A binary search for the number of cuts before the row, unrolled to stay in codegen.
-        for bit in reversed(range(max_cuts.bit_length())):
-            further = f"_passed + {2**bit}"
-            step = f"if(get(_cuts, {further} - 1) < _position, {further}, _passed)"
-            placed = placed.withColumn("_passed", F.expr(step))
-        return placed.select(
-            *rows.columns,
-            F.expr("if(_cuts IS NULL, 0, _passed + 1)").alias(SLICE),
-            F.expr("get(_cuts, _passed) <=> _position").alias(ENDS_SLICE),
-        )
+    def slices_of(self, rows: DataFrame) -> "Slices":
+        """Sample ``rows`` now and cut their large keys, at most eight times per partition."""
+        settings = rows.sparkSession.conf
+        min_rows = int(settings.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS)))
+        max_cuts = int(settings.get("spark.sql.shuffle.partitions")) * _SLICES_PER_PARTITION
+        min_stride = min(_SAMPLES_PER_SLICE, min_rows)
+        sample = self._sorted_sample(rows, min_stride / min_rows)
+        stride = max(min_stride, math.ceil(len(sample) / max_cuts))
+        keys = sample.select(self.keys).to_pylist()
+        by_key = [list(places) for _, places in groupby(range(len(sample)), keys.__getitem__)]
+        chosen = [places[stride - 1 : -1 : stride] for places in by_key if len(places) > stride]
+        positions = sample["_position"].combine_chunks()
+        cuts = pa.array([positions.take(places) for places in chosen], pa.list_(positions.type))
+        firsts = pa.array([places[0] for places in chosen], pa.int64())
+        return Slices(self, sample.take(firsts).append_column("_cuts", cuts).drop(["_position"]))
+
+    def running(self, rows: DataFrame, **folds: Running) -> DataFrame:
+        """Add running aggregates over all of a key's rows up to and including each row."""
+        return self.slices_of(rows).with_running(rows, **folds).drop(SLICE, ENDS_SLICE)
+
+    def numbered(self, rows: DataFrame, name: str) -> DataFrame:
+        """Number each key's rows from 1, without gaps or repeats."""
+        return self.running(rows, **{name: running_sum(F.lit(1))})
+
+    def _sorted_sample(self, rows: DataFrame, share: float) -> pa.Table:
+        """Keys and positions of a share of the rows, thinned out if that would be too many."""
+        draw = F.shiftrightunsigned(F.xxhash64(*(self.sample_by or self.keys + self.order)), 1)
+        position = sort_key(*self.order).alias("_position")
+        sample = rows.select(*self.keys, position, (draw / 2.0**63 / share).alias("_draw"))
+
+        def fetch(drawn: DataFrame) -> pa.Table:
+            bounded = drawn.drop("_draw").limit(_MAX_SAMPLES)
+            return bounded.orderBy(*self.keys, "_position").toArrow()
+
+        sample = sample.where(F.col("_draw") < 1)
+        fetched = fetch(sample)
+        if len(fetched) < _MAX_SAMPLES:
+            return fetched
+        sample = materialize(sample, "sample")
+        return fetch(sample.where(F.col("_draw") < 0.9 * _MAX_SAMPLES / sample.count()))
+
+
+@dataclass(frozen=True)
+class Slices:
+    """An ordering with the cuts of some rows: per divided key, a sorted array of positions.
+
+    Results keep the columns `SLICE` (0 for a whole key, else counting from 1) and `ENDS_SLICE`.
+    Passing a result on to another method reuses its shuffle and sort.
+    """
 
-    def with_previous(self, sliced: DataFrame, **values: ColumnOrName) -> DataFrame:
-        """Add the given values of each row's predecessor, null on a key's first row."""
-        window = self._window()
-        neighbours = {name: F.lag(value).over(window) for name, value in values.items()}
-        return _overlapped(sliced).withColumns(neighbours).where("_lent = 0").drop("_lent")
+    ordering: Ordering
+    cuts: pa.Table
 
-    def with_next(self, sliced: DataFrame, **values: ColumnOrName) -> DataFrame:
-        """Add the given values of each row's successor, null on a key's last row."""
-        window = self._window()
-        neighbours = {name: F.lead(value).over(window) for name, value in values.items()}
+    @property
+    def any_split(self) -> bool:
+        """Whether any key is divided."""
+        return len(self.cuts) > 0
+
+    def with_previous(self, rows: DataFrame, **values: ColumnOrName) -> DataFrame:
+        """Add values of each row's predecessor. ``rows`` must be all of the sampled rows."""
+        neighbours = {name: F.lag(value).over(self._window()) for name, value in values.items()}
+        return self._overlapped(rows).withColumns(neighbours).where("_lent = 0").drop("_lent")
+
+    def with_next(self, rows: DataFrame, **values: ColumnOrName) -> DataFrame:
+        """Add values of each row's successor. ``rows`` must be all of the sampled rows."""
+        neighbours = {name: F.lead(value).over(self._window()) for name, value in values.items()}
         return (
-            _overlapped(sliced)
+            self._overlapped(rows)
             .withColumns(neighbours)
             .where(F.col("_lent") == F.col(ENDS_SLICE).cast("int"))
             .withColumn(SLICE, F.col(SLICE) - F.col("_lent"))
             .drop("_lent")
         )
 
-    def with_running(self, sliced: DataFrame, **folds: Running) -> DataFrame:
+    def with_running(self, rows: DataFrame, **folds: Running) -> DataFrame:
         """Add running aggregates over all of a key's rows up to and including each row."""
-        slice_keys = [*self.keys, SLICE]
-        earlier = (
-            Window.partitionBy(*self.keys, is_split())
-            .orderBy(SLICE)
-            .rowsBetween(Window.unboundedPreceding, -1)
-        )
+        sliced, keys = self._sliced(rows), self.ordering.keys
         so_far = self._window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        totals, carried, own, combined = [], {}, {}, {}
+        within_slice = sliced.withColumns(
+            {name: fold.aggregate(fold.value).over(so_far) for name, fold in folds.items()}
+        )
+        if not self.any_split:
+            return within_slice
+        by_slice = Window.partitionBy(*keys, is_split()).orderBy(SLICE)
+        earlier = by_slice.rowsBetween(Window.unboundedPreceding, -1)
+        totals, carried, combined = [], {}, {}
         for name, fold in folds.items():
             before = f"_before_{name}"
             totals.append(fold.aggregate(fold.value).alias(before))
             carried[before] = fold.aggregate(before).over(earlier)
-            own[name] = fold.aggregate(fold.value).over(so_far)
             combined[name] = fold.combine(F.col(before), F.col(name))
         # One row per slice of a divided key, so at most twice the number of cuts.
-        starts = sliced.where(is_split()).groupBy(*slice_keys).agg(*totals).withColumns(carried)
-        joined = lookup(sliced.withColumns(own), F.broadcast(starts), slice_keys)
+        starts = sliced.where(is_split()).groupBy(*keys, SLICE).agg(*totals).withColumns(carried)
+        joined = lookup(within_slice, F.broadcast(starts), [*keys, SLICE])
         return joined.withColumns(combined).drop(*carried)
 
-    def running(self, rows: DataFrame, **folds: Running) -> DataFrame:
-        """`with_running` for rows that are not sliced yet, leaving no helper columns."""
-        return self.with_running(self.sliced(rows), **folds).drop(SLICE, ENDS_SLICE)
-
-    def numbered(self, rows: DataFrame, name: str) -> DataFrame:
-        """Number each key's rows from 1, without gaps or repeats."""
-        return self.running(rows, **{name: running_sum(F.lit(1))})
-
     def _window(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, SLICE).orderBy(*map(F.asc_nulls_last, self.order))
-
-    def _cuts(self, rows: DataFrame, max_cuts: int) -> DataFrame:
-        """The sorted cut positions of each large key, at most ``max_cuts`` over all keys."""
-        min_rows = int(rows.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS)))
-        stride = min(_SAMPLES_PER_SLICE, min_rows)
-        budget = max_cuts * stride
-        hashed = F.xxhash64(*(self.sample_by or self.keys + self.order))
-        draw = F.shiftrightunsigned(hashed, 1) / 2.0**63 * (min_rows / stride)
-        sample = rows.where(draw < 1).select(
-            *self.keys, sort_key(*self.order).alias("_position"), draw.alias("_draw")
-        )
-        sample_size = sample.agg(F.count("*")).scalar()
-        positions = F.sort_array(F.collect_list("_position"))
-        return (
-            sample.where(F.col("_draw") * sample_size <= budget)
-            .orderBy("_draw", *self.keys, "_position")
-            .limit(budget)
-            .groupBy(*self.keys)
-            .agg(F.filter(positions, lambda _, at: (at + 1) % stride == 0).alias("_cuts"))
-            .where(F.size("_cuts") > 0)
+        keys, order = self.ordering.keys, self.ordering.order
+        return Window.partitionBy(*keys, SLICE).orderBy(*map(F.asc_nulls_last, order))
+
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        keys, position = self.ordering.keys, sort_key(*self.ordering.order)
+        if SLICE in rows.columns:
+            return rows
+        if keys and not self.any_split:
+            # A constant drops out of the partitioning, which later steps by key can then reuse.
+            return rows.withColumns({SLICE: F.lit(0), ENDS_SLICE: F.lit(False)})
+        schema = rows.select(*keys, F.array(position).alias("_cuts")).schema
+        cuts = rows.sparkSession.createDataFrame(self.cuts, schema)
+        if keys:
+            placed = lookup(rows, F.broadcast(cuts), keys)
+        else:
+            placed = rows.withColumn("_cuts", cuts.scalar())
+        placed = placed.withColumns({"_position": position, "_passed": F.lit(0)})
+        # A binary search for the number of cuts before the row, unrolled to stay in codegen.
+        for bit in reversed(range(max(map(len, self.cuts["_cuts"]), default=0).bit_length())):
+            further = f"_passed + {2**bit}"
+            step = f"if(get(_cuts, {further} - 1) < _position, {further}, _passed)"
+            placed = placed.withColumn("_passed", F.expr(step))
+        return placed.select(
+            *rows.columns,
+            F.expr("if(_cuts IS NULL, 0, _passed + 1)").alias(SLICE),
+            F.expr("get(_cuts, _passed) <=> _position").alias(ENDS_SLICE),
         )
 
-
-def _max_cuts(spark: SparkSession) -> int:
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return min(partitions * _SLICES_PER_PARTITION - 1, _MAX_CUTS)
-
-
-def _overlapped(sliced: DataFrame) -> DataFrame:
-    """Lend each slice's last row to the next slice too, marked by ``_lent`` = 1."""
-    copies = F.expr(f"if({ENDS_SLICE}, array(0, 1), array(0))")
-    lent = sliced.withColumn("_lent", F.explode(copies))
-    return lent.withColumn(SLICE, F.col(SLICE) + F.col("_lent"))
+    def _overlapped(self, rows: DataFrame) -> DataFrame:
+        """Lend each slice's last row to the next slice too, marked by ``_lent`` = 1."""
+        if not self.any_split:
+            return self._sliced(rows).withColumn("_lent", F.lit(0))
+        copies = F.expr(f"if({ENDS_SLICE}, array(0, 1), array(0))")
+        lent = self._sliced(rows).withColumn("_lent", F.explode(copies))
+        return lent.withColumn(SLICE, F.col(SLICE) + F.col("_lent"))

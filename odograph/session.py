@@ -6,10 +6,17 @@ from pyspark.sql import SparkSession
 
 # Results never depend on these; they only make the jobs faster or steadier.
 RECOMMENDED_SETTINGS = {
+    # Split the hot keys of joins that are too large to broadcast.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Batches and passes repeat the same stages, so their generated code is worth keeping.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Skip the bookkeeping that only interactive use needs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from odograph.sources.tables import empty_table
+
 # Inner quotes are doubled and a backslash is an ordinary character, as in RFC 4180.
 _DIALECT = {
     "header": True,
@@ -34,10 +36,22 @@ def read_csv(
     reader = spark.read.options(**_DIALECT, sep=delimiter, multiLine=True, enforceSchema=False)
     if schema is None:
         return reader.csv(path, inferSchema=True)
-    text = reader.csv(path)
-    if not text.columns:
-        return spark.createDataFrame([], schema)
+    header = spark.read.text(path, lineSep="\n").first()
+    if header is None:
+        return empty_table(spark, schema)
+    # Left to detect CRLF itself, the reader would also rewrite line breaks inside values.
+    text = reader.csv(path, lineSep="\n")
+    if header.value.endswith("\r"):
+        text = _without_carriage_returns(text)
     missing = [name for name in schema.names if name not in text.columns]
     if missing:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
     return text.select(*(F.col(field.name).cast(field.dataType) for field in schema))
+
+
+def _without_carriage_returns(text: DataFrame) -> DataFrame:
+    """Drop what CRLF line ends leave behind: blank lines, and a CR after each last field."""
+    text = text.toDF(*(name.removesuffix("\r") for name in text.columns))
+    first, last = F.col(f"`{text.columns[0]}`"), F.col(f"`{text.columns[-1]}`")
+    trimmed = F.nullif(F.regexp_replace(last, r"\r\z", ""), F.lit(""))
+    return text.where(~first.eqNullSafe("\r")).withColumn(text.columns[-1], trimmed)

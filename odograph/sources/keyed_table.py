@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from odograph.primitives.joins import lookup, stack
 from odograph.schemas import INT, TEXT, schema_of
 from odograph.sources import folders
+from odograph.sources.tables import empty_table
 
 IS_RETRACTION = "is_retraction"
 
@@ -122,8 +123,9 @@ class KeyedTable:
 
     def _exchange(self, batch: str, pairs: DataFrame) -> None:
         """Commit each ``_new`` row, and each whole ``_old`` row as a retraction."""
-        changes = pairs.selectExpr(f"stack(2, _new, false, _old, true) AS (_row, {IS_RETRACTION})")
-        self._commit(batch, changes.where("_row IS NOT NULL").select("_row.*", IS_RETRACTION))
+        sides = pairs.select(F.posexplode(F.array("_new", "_old")).alias("_side", "_row"))
+        changes = sides.where(F.col("_row").isNotNull())
+        self._commit(batch, changes.select("_row.*", (F.col("_side") == 1).alias(IS_RETRACTION)))
 
     def _commit(self, batch: str, changes: DataFrame) -> None:
         if not _BATCH_NAME.fullmatch(batch) or batch.startswith(_SNAPSHOT):
@@ -165,8 +167,7 @@ class KeyedTable:
         ]
         schema = schema_of(self.schema, version=INT)
         if not paths:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(0).select(*nulls).limit(0)
+            return empty_table(self.spark, schema)
         reader = self.spark.read.schema(schema_of(schema, batch_name=TEXT))
         return reader.option("basePath", self.path).parquet(*paths).select(*schema.names)
 

@@ -1,6 +1,7 @@
 """Whole Parquet tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -9,6 +10,12 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
     return (spark.read.schema(schema) if schema else spark.read).parquet(path)
 
 
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """No rows, in a form that the optimizer recognises as empty."""
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(0).select(*nulls).limit(0)
+
+
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` with ``rows`` and return it as stored."""
     rows.write.parquet(path, mode="overwrite")

@@ -37,8 +37,7 @@ class OverspeedAlerts(StreamingJob):
     """
 
     def __init__(self, folder: str, masters: Inputs, rules: Rules = DEFAULT_RULES) -> None:
-        super().__init__(folder, masters)
-        self.rules = rules
+        super().__init__(folder, masters, rules)
         schema = schema_of(_READING, limit_kmph=INT, severity=TEXT, date_id=INT)
         self.alerts = KeyedTable(self.spark, f"{folder}/alerts", schema, _READING.names)
 
@@ -74,8 +73,7 @@ class _ReorderingAlerts(StreamingJob):
     alert_time: str
 
     def __init__(self, folder: str, masters: Inputs, rules: Rules = DEFAULT_RULES) -> None:
-        super().__init__(folder, masters)
-        self.rules = rules
+        super().__init__(folder, masters, rules)
         key = ["vehicle_id", self.alert_time]
         self.alerts = KeyedTable(self.spark, f"{folder}/alerts", self.alert_schema, key)
         self.tails = KeyedTable(self.spark, f"{folder}/tails", self.tail_schema, ["vehicle_id"])
@@ -101,7 +99,8 @@ class _ReorderingAlerts(StreamingJob):
         settled = moment(self.intake.changes(batch).first()["settled_before"])
         heard_from = rows.select("vehicle_id").distinct()
         tails = lookup(self.tails.read(), heard_from, ["vehicle_id"], "left_semi")
-        alerts, revised, tails = self._advance(tails, flagged.where(is_valid & is_timely()), settled)
+        timely = flagged.where(is_valid & is_timely())
+        alerts, revised, tails = self._advance(tails, timely, settled)
         # The tails go last: until they are stored, repeating the batch gives the same alerts.
         self.alerts.replace(batch, alerts, revised)
         self.tails.replace(batch, tails, heard_from)

@@ -8,6 +8,7 @@ from odograph.functions.states import is_moving
 from odograph.functions.times import SECS_PER_HOUR, latest_first, period_no, period_start
 from odograph.operators.cleaning import flag_faults, valid_pings
 from odograph.operators.dimensions import resolve_vehicles, with_vehicle
+from odograph.rules import DEFAULT_RULES, Rules
 from odograph.schemas import BIGINT, DOUBLE, PING, TEXT, TIME, schema_of
 from odograph.sources.inputs import Inputs
 from odograph.sources.keyed_table import KeyedTable
@@ -38,8 +39,8 @@ class LatestPositions(StreamingJob):
 
     output_mode = "update"
 
-    def __init__(self, folder: str, masters: Inputs) -> None:
-        super().__init__(folder, masters)
+    def __init__(self, folder: str, masters: Inputs, rules: Rules = DEFAULT_RULES) -> None:
+        super().__init__(folder, masters, rules)
         self.positions = KeyedTable(self.spark, f"{folder}/positions", PING, ["vehicle_id"])
 
     def prepare(self, feed: DataFrame) -> DataFrame:
@@ -63,10 +64,11 @@ class FleetActivity(StreamingJob):
     step, and only the periods that it reaches are counted again from those.
     """
 
-    def __init__(self, folder: str, masters: Inputs, step_secs: int = 300, steps: int = 3) -> None:
-        super().__init__(folder, masters)
-        self.step_secs = step_secs
-        self.steps = steps
+    step_secs = 300
+    steps = 3
+
+    def __init__(self, folder: str, masters: Inputs, rules: Rules = DEFAULT_RULES) -> None:
+        super().__init__(folder, masters, rules)
         self.sightings = KeyedTable(
             self.spark, f"{folder}/sightings", _SIGHTING, ["step_no", "vehicle_id"]
         )
@@ -119,8 +121,8 @@ class QualityMonitor(StreamingJob):
 
     output_mode = "update"
 
-    def __init__(self, folder: str, masters: Inputs) -> None:
-        super().__init__(folder, masters)
+    def __init__(self, folder: str, masters: Inputs, rules: Rules = DEFAULT_RULES) -> None:
+        super().__init__(folder, masters, rules)
         self.hours = KeyedTable(self.spark, f"{folder}/hours", _HOURLY_QUALITY, ["received_hour"])
 
     def prepare(self, feed: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from odograph.rules import DEFAULT_RULES, Rules
 from odograph.schemas import TELEMETRY
 from odograph.scratch import materialize, temporary_scratch
 from odograph.sources.inputs import Inputs
@@ -29,10 +30,11 @@ class StreamingJob(ABC):
 
     output_mode = "append"
 
-    def __init__(self, folder: str, masters: Inputs) -> None:
+    def __init__(self, folder: str, masters: Inputs, rules: Rules = DEFAULT_RULES) -> None:
         self.spark = masters.spark
         self.folder = folder
         self.vehicles = masters.vehicles
+        self.rules = rules
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         """The streaming query whose output `apply` receives."""

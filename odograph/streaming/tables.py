@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from odograph.incremental.pings import PingStore
-from odograph.incremental.summaries import TripSummaryStore
+from odograph.incremental.summaries import DailySummaryStore, TripSummaryStore
 from odograph.rules import DEFAULT_RULES, Rules
 from odograph.sources.inputs import Inputs
 from odograph.streaming.job import StreamingJob
@@ -16,8 +16,8 @@ class CleanTelemetryStream(StreamingJob):
     ``dropDuplicates`` could not do. The stored table is therefore the state.
     """
 
-    def __init__(self, folder: str, masters: Inputs) -> None:
-        super().__init__(folder, masters)
+    def __init__(self, folder: str, masters: Inputs, rules: Rules = DEFAULT_RULES) -> None:
+        super().__init__(folder, masters, rules)
         self.store = PingStore(folder, masters.vehicles)
 
     def apply(self, batch: str, rows: DataFrame) -> None:
@@ -31,7 +31,7 @@ class TripProgressStream(StreamingJob):
     """The trip summary, corrected whenever late or repeated pings change the picture."""
 
     def __init__(self, folder: str, masters: Inputs, rules: Rules = DEFAULT_RULES) -> None:
-        super().__init__(folder, masters)
+        super().__init__(folder, masters, rules)
         self.store = TripSummaryStore(folder, masters.vehicles, masters.trips, rules)
 
     def apply(self, batch: str, rows: DataFrame) -> None:
@@ -39,3 +39,17 @@ class TripProgressStream(StreamingJob):
 
     def read(self) -> DataFrame:
         return self.store.read()
+
+
+class DailySummaryStream(StreamingJob):
+    """The daily vehicle summary, with the days that each batch affects restated."""
+
+    def __init__(self, folder: str, masters: Inputs, rules: Rules = DEFAULT_RULES) -> None:
+        super().__init__(folder, masters, rules)
+        self.store = DailySummaryStore(folder, masters.vehicles, rules)
+
+    def apply(self, batch: str, rows: DataFrame) -> None:
+        self.store.load(batch, rows)
+
+    def read(self) -> DataFrame:
+        return self.store.read()

@@ -1,7 +1,7 @@
 """The star schema as a whole: how its tables depend on each other, and publishing them."""
 
 import logging
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
 from functools import cached_property, partial
@@ -80,7 +80,7 @@ class Warehouse:
     @cached_property
     def daily_summary(self) -> DataFrame:
         """The fact table of vehicle-days."""
-        return facts.fact_daily_vehicle_summary(self.metrics, self.anomalies)
+        return facts.fact_daily_vehicle_summary(self.metrics, self.anomalies, self.rules)
 
     @cached_property
     def trip_summary(self) -> DataFrame:
@@ -129,16 +129,24 @@ class StagedWarehouse(Warehouse):
         """The stored findings of the three rules."""
         return materialize(super().anomalies, "anomalies")
 
-    def tables(self) -> Iterator[tuple[str, DataFrame]]:
-        """The eight published tables, each as soon as what it is built on has been stored."""
-        yield "dim_vehicle", dimensions.dim_vehicle(self.inputs.vehicles)
-        yield "dim_driver", dimensions.dim_driver(self.inputs.drivers)
-        yield "dim_customer", dimensions.dim_customer(self.inputs.customers)
-        yield "data_quality_log", self.quality_log
-        yield "dim_date", dimensions.dim_date(self.pings)
-        yield "fact_trip_summary", self.trip_summary
-        yield "fact_daily_vehicle_summary", self.daily_summary
-        yield "fact_anomaly_events", facts.fact_anomaly_events(self.anomalies)
+    def build(self, store: Callable[[str, DataFrame], DataFrame]) -> dict[str, DataFrame]:
+        """Hand each of the eight tables to ``store``, side by side, and return what that gives."""
+        spark = self.inputs.spark
+        return side_by_side(spark, lambda name, plan: store(name, plan()), self._plans())
+
+    def _plans(self) -> Iterator[tuple[str, Callable[[], DataFrame]]]:
+        """Each table's plan, as soon as the stages that it reads have been stored."""
+        inputs = self.inputs
+        yield "dim_vehicle", lambda: dimensions.dim_vehicle(inputs.vehicles)
+        yield "dim_driver", lambda: dimensions.dim_driver(inputs.drivers)
+        yield "dim_customer", lambda: dimensions.dim_customer(inputs.customers)
+        yield "data_quality_log", lambda: self.quality_log
+        metrics = self.metrics
+        yield "dim_date", lambda: dimensions.dim_date(metrics)
+        yield "fact_trip_summary", lambda: self.trip_summary
+        found = self.anomalies
+        yield "fact_anomaly_events", lambda: facts.fact_anomaly_events(found)
+        yield "fact_daily_vehicle_summary", lambda: self.daily_summary
 
     def stage_row_counts(self, tables: Mapping[str, DataFrame]) -> DataFrame:
         """How many rows each stage kept, rejected or produced on the way to ``tables``."""
@@ -168,7 +176,7 @@ class StagedWarehouse(Warehouse):
 
 
 def publish_table(name: str, table: DataFrame, output: str) -> DataFrame:
-    """Replace a table in ``output/tables`` and its export in ``output/csv``; return it as stored."""
+    """Replace a table in ``output/tables`` and in ``output/csv``; return it as stored."""
     stored = replace_table(table, f"{output}/tables/{name}")
     write_csv(stored, f"{output}/csv/{name}")
     logger.info("published %s", name)
@@ -186,8 +194,7 @@ def full_refresh(
     """
     warehouse = StagedWarehouse(inputs, rules)
     with temporary_scratch(inputs.spark):
-        publish = partial(publish_table, output=output)
-        published = side_by_side(inputs.spark, publish, warehouse.tables())
+        published = warehouse.build(partial(publish_table, output=output))
         replace_table(warehouse.stage_row_counts(published), stage_report_path(output))
     if database:
         for name, table in published.items():
@@ -222,14 +229,13 @@ def export_csv(inputs: Inputs, output: str, rules: Rules = DEFAULT_RULES) -> dic
         return read_csv(inputs.spark, f"{output}/{name}", table.schema)
 
     with temporary_scratch(inputs.spark):
-        return side_by_side(inputs.spark, export, StagedWarehouse(inputs, rules).tables())
+        return StagedWarehouse(inputs, rules).build(export)
 
 
 def load_database(inputs: Inputs, database: Database, rules: Rules = DEFAULT_RULES) -> list[str]:
     """Replace the eight tables in ``database``, one after the other; return their names."""
     with temporary_scratch(inputs.spark):
-        tables = StagedWarehouse(inputs, rules).tables()
-        staged = side_by_side(inputs.spark, lambda name, table: materialize(table, name), tables)
+        staged = StagedWarehouse(inputs, rules).build(lambda name, table: materialize(table, name))
         for name, table in staged.items():
             database.replace_table(name, table)
     return list(staged)
