@@ -1,4 +1,4 @@
-"""Dividing a backlog into consecutive batches."""
+"""Naming batches, dividing a backlog into them, and finding the dates that one concerns."""
 
 import uuid
 
@@ -23,3 +23,8 @@ def in_batches(rows: DataFrame, order: Column, batches: int) -> list[DataFrame]:
     """The rows of each batch of `batch_number`, earliest first."""
     number = batch_number(rows, order, batches)
     return [rows.where(number == wanted) for wanted in range(batches)]
+
+
+def dates_in(rows: DataFrame) -> list[int]:
+    """The different ``date_id`` values, bounded by the calendar, for skipping files at a scan."""
+    return rows.agg(F.collect_set("date_id")).first()[0]

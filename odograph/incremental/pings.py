@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from odograph.concurrency import side_by_side
 from odograph.functions.columns import sort_key
 from odograph.functions.times import date_key, date_of
+from odograph.incremental.batching import dates_in
 from odograph.operators.cleaning import COPY_ORDER, dedup_earliest, flag_faults, valid_pings
 from odograph.operators.facts import VEHICLE_DAY
 from odograph.primitives.joins import lookup, stack
@@ -66,13 +67,21 @@ class PingStore:
 
     def merge(self, batch: str, arrivals: DataFrame) -> None:
         """Insert new events, and replace stored copies by arrivals that outrank them."""
+        merged = self.table.batches()
+        if batch in merged:
+            return
         valid = valid_pings(arrivals, self.vehicles)
-        date_id = date_key("event_timestamp")
-        if self.table.batches():
-            candidates = valid.withColumn("date_id", date_id)
-            self.table.merge(batch, candidates, sort_key(*COPY_ORDER), least_wins=True)
-        else:
-            self.table.append(batch, dedup_earliest(valid).withColumn("date_id", date_id))
+        if not merged:
+            self.table.append(batch, _dated(dedup_earliest(valid)))
+            return
+        # Copies from different dates are ranked by time alone, so for all dates that the batch
+        # does not mention, the history is read and joined with just the columns that name a ping.
+        in_batch = F.col("date_id").isin(dates_in(_dated(arrivals)))
+        stored = self.table.read()
+        outlines = stored.where(~in_batch).select("event_id", "event_timestamp", *VEHICLE_DAY)
+        history = stack([stored.where(in_batch), outlines])
+        rank = sort_key(*COPY_ORDER)
+        self.table.merge(batch, _dated(valid), rank, least_wins=True, stored=history)
 
     def account(self, batch: str, arrivals: DataFrame) -> None:
         """Enter a merged batch in the ledger."""
@@ -93,8 +102,7 @@ class PingStore:
 
     def pings_on(self, days: DataFrame) -> DataFrame:
         """The clean pings of the given vehicle-days, read only from files that hold such dates."""
-        dates = days.agg(F.collect_set("date_id")).first()[0]
-        on_dates = self.table.read().where(F.col("date_id").isin(dates))
+        on_dates = self.table.read().where(F.col("date_id").isin(dates_in(days)))
         return lookup(on_dates, days, VEHICLE_DAY, "left_semi").drop("date_id")
 
     def touched_days(self, batch: str) -> DataFrame:
@@ -106,3 +114,7 @@ class PingStore:
         ignored = F.expr("received_rows - invalid_rows - inserted_rows - replaced_rows")
         entries = self.ledger.read().withColumn("ignored_rows", ignored)
         return Ordering((), ("batch",)).running(entries, table_rows=running_sum("inserted_rows"))
+
+
+def _dated(pings: DataFrame) -> DataFrame:
+    return pings.withColumn("date_id", date_key("event_timestamp"))

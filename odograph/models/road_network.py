@@ -32,8 +32,8 @@ CELLS_PER_DEGREE = 200
 
 # Over longer times the straight line between two pings says little about the road.
 _MAX_STRETCH_SECS = 300
-# A ping fits a segment that points within 60 degrees of its direction of travel.
-_MIN_ALIGNMENT = 0.5
+# A ping fits a segment that points into its own compass sector or one beside it.
+_SECTORS = 8
 _ENDS_OF_STRETCH = ("prev_lat", "prev_lon", "latitude", "longitude")
 _METRES_PER_DEGREE = EARTH_RADIUS_KM * 1000 * math.pi / 180
 
@@ -82,17 +82,20 @@ def match_pings(
     stretches: DataFrame, roads: DataFrame, cells_per_degree: int = CELLS_PER_DEGREE
 ) -> DataFrame:
     """The pings near a segment that runs their way, with the nearest one and their offset."""
-    road = F.struct("segment_id", "from_lat", "from_lon", "to_lat", "to_lon")
-    middle = F.expr("(from_lat + to_lat) / 2"), F.expr("(from_lon + to_lon) / 2")
-    placed = roads.select(road.alias("road"), *grid_cell(cells_per_degree, *middle))
-    around = placed.select("road", F.inline(cells_around(THREE_BY_THREE)))
-    offset_m, alignment = _fit_to_road()
-    is_near = offset_m <= _METRES_PER_DEGREE / cells_per_degree / 2
+    reach = 0.5 / cells_per_degree
+    travel = _sector(*_ground_vector(*_ENDS_OF_STRETCH))
+    pings = stretches.select("*", *grid_cell(cells_per_degree), travel.alias("sector"))
+    east = (F.col("longitude") - F.col("mid_lon")) * F.col("squeeze")
+    north = F.col("latitude") - F.col("mid_lat")
+    sideways = east * F.col("unit_north") - north * F.col("unit_east")
+    along = east * F.col("unit_east") + north * F.col("unit_north")
+    overshoot = F.greatest(F.abs(along) - F.col("half_length"), F.lit(0.0))
+    offset_m = F.sqrt(sideways * sideways + overshoot * overshoot) * _METRES_PER_DEGREE
     return (
-        lookup(stretches.select("*", *grid_cell(cells_per_degree)), around, CELL, "inner")
-        .where((alignment >= _MIN_ALIGNMENT) & is_near)
+        lookup(pings, _road_index(roads, cells_per_degree, reach), [*CELL, "sector"], "inner")
+        .where(offset_m <= reach * _METRES_PER_DEGREE)
         .groupBy("event_id", "vehicle_id", "speed_kmph")
-        .agg(F.min(F.struct(offset_m.alias("offset_m"), "road.segment_id")).alias("best"))
+        .agg(F.min(F.struct(offset_m.alias("offset_m"), "segment_id")).alias("best"))
         .select("event_id", "vehicle_id", "speed_kmph", "best.segment_id", "best.offset_m")
     )
 
@@ -159,21 +162,43 @@ def _junctions(traffic: DataFrame, cells_per_degree: int) -> DataFrame:
     )
 
 
-def _fit_to_road() -> tuple[Column, Column]:
-    """A ping's distance in metres from ``road``, and the cosine between their directions."""
-    squeeze = F.cos(F.radians("latitude"))
+def _road_index(roads: DataFrame, cells_per_degree: int, reach: float) -> DataFrame:
+    """Each segment's geometry, filed under every cell within ``reach`` and every like sector."""
+    east, north = _ground_vector("from_lat", "from_lon", "to_lat", "to_lon")
+    length = F.hypot(east, north)
 
-    def vector(lat: str, lon: str, from_lat: str, from_lon: str) -> tuple[Column, Column]:
-        return (F.col(lon) - F.col(from_lon)) * squeeze, F.col(lat) - F.col(from_lat)
+    def cells(start: str, end: str) -> Column:
+        low, high = F.least(start, end) - reach, F.greatest(start, end) + reach
+        first, last = (F.floor(edge * cells_per_degree).cast("int") for edge in (low, high))
+        return F.explode(F.sequence(first, last))
+
+    return (
+        roads.withColumn("cell_y", cells("from_lat", "to_lat"))
+        .withColumn("cell_x", cells("from_lon", "to_lon"))
+        .withColumn("_turn", F.explode(F.lit([-1, 0, 1])))
+        .select(
+            *CELL,
+            F.pmod(_sector(east, north) + F.col("_turn"), _SECTORS).alias("sector"),
+            "segment_id",
+            F.expr("(from_lat + to_lat) / 2").alias("mid_lat"),
+            F.expr("(from_lon + to_lon) / 2").alias("mid_lon"),
+            _squeeze("to_lat").alias("squeeze"),
+            F.try_divide(east, length).alias("unit_east"),
+            F.try_divide(north, length).alias("unit_north"),
+            (length / 2).alias("half_length"),
+        )
+    )
+
+
+def _squeeze(lat: str) -> Column:
+    """The length of a degree of longitude, in degrees of latitude."""
+    return F.cos(F.radians(lat))
+
+
+def _ground_vector(from_lat: str, from_lon: str, lat: str, lon: str) -> tuple[Column, Column]:
+    """A short move east and north, both in degrees of latitude."""
+    return (F.col(lon) - F.col(from_lon)) * _squeeze(lat), F.col(lat) - F.col(from_lat)
 
-    def dot(left: tuple[Column, Column], right: tuple[Column, Column]) -> Column:
-        return left[0] * right[0] + left[1] * right[1]
 
-    road = vector("road.to_lat", "road.to_lon", "road.from_lat", "road.from_lon")
-    ping = vector("latitude", "longitude", "road.from_lat", "road.from_lon")
-    travel = vector("latitude", "longitude", "prev_lat", "prev_lon")
-    along = F.try_divide(dot(ping, road), dot(road, road))
-    share = F.least(F.greatest(along, F.lit(0.0)), F.lit(1.0))
-    aside = ping[0] - share * road[0], ping[1] - share * road[1]
-    alignment = F.try_divide(dot(travel, road), F.sqrt(dot(travel, travel) * dot(road, road)))
-    return F.sqrt(dot(aside, aside)) * _METRES_PER_DEGREE, alignment
+def _sector(east: Column, north: Column) -> Column:
+    return F.pmod(F.floor(F.atan2(east, north) / math.tau * _SECTORS + 0.5), _SECTORS)

@@ -11,7 +11,7 @@ from odograph.functions.columns import ColumnOrName
 from odograph.functions.geo import haversine_km
 from odograph.functions.states import is_running
 from odograph.functions.times import SECS_PER_HOUR, secs_between
-from odograph.primitives.ordering import ENDS_SLICE, SLICE, Ordering
+from odograph.primitives.ordering import SLICE_COLUMNS, Ordering
 from odograph.rules import DEFAULT_RULES, Rules
 
 PING_ORDER = ("event_timestamp", "event_id")
@@ -25,7 +25,7 @@ def previous_ping(
     linked = track.slices_of(pings).with_previous(
         pings, prev_lat="latitude", prev_lon="longitude", prev_ts="event_timestamp", **more
     )
-    return linked.drop(SLICE, ENDS_SLICE)
+    return linked.drop(*SLICE_COLUMNS)
 
 
 def segment_distance(linked: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from odograph.functions.columns import is_finite
 from odograph.functions.times import secs_between
 from odograph.operators.movement import PING_ORDER, VEHICLE_TRACK
-from odograph.primitives.ordering import ENDS_SLICE, SLICE, is_split
+from odograph.primitives.ordering import ENDS_SLICE, IS_SPLIT, SLICE
 
 Values = Column | np.ndarray
 
@@ -86,7 +86,7 @@ def smooth_tracks(
     # The window has already brought each slice together, so this adds no shuffle.
     filtered = _accumulated(steps)
     if slices.any_split:
-        filtered = _continued(filtered, _accumulated(steps.where(is_split())).where(ENDS_SLICE))
+        filtered = _continued(filtered, _accumulated(steps.where(IS_SPLIT)).where(ENDS_SLICE))
     return filtered.selectExpr(
         "event_id",
         "vehicle_id",

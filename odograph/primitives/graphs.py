@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from odograph.primitives.joins import lookup
 from odograph.scratch import materialize
+from odograph.session import shuffle_partitions
 
 _EDGES_PER_CHUNK = 1_000_000
 
@@ -73,13 +74,17 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     each pass doubles the reach and extends only those.
     """
     paths = materialize(edges.select("source", "target", "cost", F.lit(1).alias("hops")), "paths")
+    partitions = shuffle_partitions(edges.sparkSession)
     reach = 1
     while not (longest := paths.where(F.col("hops") == reach)).isEmpty():
         onward = paths.toDF("target", "_end", "_cost", "_hops")
+        # The join multiplies rows, so it gets all partitions however small its input is.
         extended = (
-            lookup(longest, onward, ["target"], "inner")
+            lookup(longest.repartition(partitions, "source"), onward, ["target"], "inner")
             .where(F.col("source") != F.col("_end"))
-            .selectExpr("source", "_end", "cost + _cost", "hops + _hops")
+            .groupBy("source", "_end", "_hops")
+            .agg(F.min(F.col("cost") + F.col("_cost")).alias("cost"))
+            .select("source", "_end", "cost", F.col("_hops") + reach)
         )
         best = F.min(F.struct("cost", "hops")).alias("_best")
         improved = paths.union(extended).groupBy("source", "target").agg(best)

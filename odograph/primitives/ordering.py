@@ -25,9 +25,13 @@ from pyspark.sql import functions as F
 from odograph.functions.columns import ColumnOrName, column, sort_key
 from odograph.primitives.joins import lookup
 from odograph.scratch import materialize
+from odograph.session import shuffle_partitions
 
+# Whether a row's key is divided, the row's slice from 0, and whether the row is a cut.
+IS_SPLIT = "_is_split"
 SLICE = "_slice"
 ENDS_SLICE = "_ends_slice"
+SLICE_COLUMNS = (IS_SPLIT, SLICE, ENDS_SLICE)
 
 # A key is not divided into slices of fewer rows than this, on average.
 MIN_SLICE_ROWS_SETTING = "spark.odograph.minSliceRows"
@@ -60,11 +64,6 @@ def running_max(value: ColumnOrName) -> Running:
     return Running(column(value), F.max, F.greatest)
 
 
-def is_split() -> Column:
-    """Whether a sliced row belongs to a key that was divided."""
-    return F.col(SLICE) > 0
-
-
 @dataclass(frozen=True)
 class Ordering:
     """Rows grouped by ``keys`` and sorted by ``order``, ascending with nulls last.
@@ -85,9 +84,9 @@ class Ordering:
 
     def slices_of(self, rows: DataFrame) -> "Slices":
         """Sample ``rows`` now and cut their large keys, at most eight times per partition."""
-        settings = rows.sparkSession.conf
-        min_rows = int(settings.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS)))
-        max_cuts = int(settings.get("spark.sql.shuffle.partitions")) * _SLICES_PER_PARTITION
+        spark = rows.sparkSession
+        min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS)))
+        max_cuts = shuffle_partitions(spark) * _SLICES_PER_PARTITION
         min_stride = min(_SAMPLES_PER_SLICE, min_rows)
         sample = self._sorted_sample(rows, min_stride / min_rows)
         stride = max(min_stride, math.ceil(len(sample) / max_cuts))
@@ -101,7 +100,7 @@ class Ordering:
 
     def running(self, rows: DataFrame, **folds: Running) -> DataFrame:
         """Add running aggregates over all of a key's rows up to and including each row."""
-        return self.slices_of(rows).with_running(rows, **folds).drop(SLICE, ENDS_SLICE)
+        return self.slices_of(rows).with_running(rows, **folds).drop(*SLICE_COLUMNS)
 
     def numbered(self, rows: DataFrame, name: str) -> DataFrame:
         """Number each key's rows from 1, without gaps or repeats."""
@@ -129,8 +128,9 @@ class Ordering:
 class Slices:
     """An ordering with the cuts of some rows: per divided key, a sorted array of positions.
 
-    Results keep the columns `SLICE` (0 for a whole key, else counting from 1) and `ENDS_SLICE`.
-    Passing a result on to another method reuses its shuffle and sort.
+    Results keep the `SLICE_COLUMNS`, so passing one on to another method reuses its shuffle and
+    sort. Of these, filter only on `IS_SPLIT`: Spark would inline the search behind the other two
+    into the filter, where it grows exponentially.
     """
 
     ordering: Ordering
@@ -166,7 +166,7 @@ class Slices:
         )
         if not self.any_split:
             return within_slice
-        by_slice = Window.partitionBy(*keys, is_split()).orderBy(SLICE)
+        by_slice = Window.partitionBy(*keys, IS_SPLIT).orderBy(SLICE)
         earlier = by_slice.rowsBetween(Window.unboundedPreceding, -1)
         totals, carried, combined = [], {}, {}
         for name, fold in folds.items():
@@ -175,21 +175,23 @@ class Slices:
             carried[before] = fold.aggregate(before).over(earlier)
             combined[name] = fold.combine(F.col(before), F.col(name))
         # One row per slice of a divided key, so at most twice the number of cuts.
-        starts = sliced.where(is_split()).groupBy(*keys, SLICE).agg(*totals).withColumns(carried)
+        per_slice = sliced.where(IS_SPLIT).groupBy(*keys, SLICE, IS_SPLIT).agg(*totals)
+        starts = per_slice.withColumns(carried).drop(IS_SPLIT)
         joined = lookup(within_slice, F.broadcast(starts), [*keys, SLICE])
         return joined.withColumns(combined).drop(*carried)
 
     def _window(self) -> WindowSpec:
         keys, order = self.ordering.keys, self.ordering.order
-        return Window.partitionBy(*keys, SLICE).orderBy(*map(F.asc_nulls_last, order))
+        return Window.partitionBy(*keys, SLICE, IS_SPLIT).orderBy(*map(F.asc_nulls_last, order))
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
         keys, position = self.ordering.keys, sort_key(*self.ordering.order)
         if SLICE in rows.columns:
             return rows
         if keys and not self.any_split:
-            # A constant drops out of the partitioning, which later steps by key can then reuse.
-            return rows.withColumns({SLICE: F.lit(0), ENDS_SLICE: F.lit(False)})
+            # Constants drop out of the partitioning, which later steps by key can then reuse.
+            whole = {IS_SPLIT: F.lit(False), SLICE: F.lit(0), ENDS_SLICE: F.lit(False)}
+            return rows.withColumns(whole)
         schema = rows.select(*keys, F.array(position).alias("_cuts")).schema
         cuts = rows.sparkSession.createDataFrame(self.cuts, schema)
         if keys:
@@ -204,7 +206,8 @@ class Slices:
             placed = placed.withColumn("_passed", F.expr(step))
         return placed.select(
             *rows.columns,
-            F.expr("if(_cuts IS NULL, 0, _passed + 1)").alias(SLICE),
+            F.col("_cuts").isNotNull().alias(IS_SPLIT),
+            F.col("_passed").alias(SLICE),
             F.expr("get(_cuts, _passed) <=> _position").alias(ENDS_SLICE),
         )
 

@@ -11,7 +11,7 @@ from odograph.functions.columns import total, zero_if_null
 from odograph.primitives.joins import stack
 from odograph.schemas import TEXT
 
-_COLUMN = ["table_name", "column_name"]
+_COLUMN = ("table_name", "column_name", "column_no", "is_text", "column_id")
 
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -21,36 +21,38 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     also ``empty_count``, ``padded_count`` and ``max_length``. All columns of one type share one
     aggregation, so every column is read once and values compare in their own type.
     """
-    cells_by_type = defaultdict(list)
+    columns, cells_by_type = [], defaultdict(list)
     for name, table in tables.items():
-        for kind in dict.fromkeys(field.dataType for field in table.schema):
-            columns = [field.name for field in table.schema if field.dataType == kind]
-            label = F.lit(name).alias("table_name")
-            cells_by_type[kind].append(table.unpivot([label], columns, "column_name", "value"))
+        cells = defaultdict(list)
+        for place, field in enumerate(table.schema, start=1):
+            column_id = len(columns)
+            columns.append((name, field.name, place, field.dataType == TEXT, column_id))
+            cells[field.dataType].append(F.struct(F.lit(column_id), F.col(field.name).alias("v")))
+        for kind, of_kind in cells.items():
+            cells_by_type[kind].append(table.select(F.inline(F.array(*of_kind))))
     measured = stack(_measure(stack(cells), kind == TEXT) for kind, cells in cells_by_type.items())
     text_counts = [
         F.when(F.col("is_text"), F.coalesce(name, F.lit(0))).alias(name)
         for name in ("empty_count", "padded_count")
     ]
-    return (
-        _column_list(tables)
-        .join(measured, _COLUMN, "left")
-        .select(
-            *_COLUMN,
-            F.col("column_no").cast("int"),
-            *zero_if_null("row_count", "null_count", "distinct_count"),
-            *text_counts,
-            "max_length",
-        )
+    listed = measured.sparkSession.createDataFrame(pa.table(dict(zip(_COLUMN, zip(*columns)))))
+    return listed.join(measured, "column_id", "left").select(
+        "table_name",
+        "column_name",
+        F.col("column_no").cast("int"),
+        *zero_if_null("row_count", "null_count", "distinct_count"),
+        *text_counts,
+        "max_length",
     )
 
 
 def _measure(cells: DataFrame, is_text: bool) -> DataFrame:
     text = F.col("value") if is_text else F.lit(None).cast(TEXT)
     return (
-        cells.groupBy(*_COLUMN, "value")
+        cells.toDF("column_id", "value")
+        .groupBy("column_id", "value")
         .count()
-        .groupBy(*_COLUMN)
+        .groupBy("column_id")
         .agg(
             total("count").alias("row_count"),
             total("count", F.isnull("value")).alias("null_count"),
@@ -60,18 +62,3 @@ def _measure(cells: DataFrame, is_text: bool) -> DataFrame:
             F.max(F.length(text)).cast("long").alias("max_length"),
         )
     )
-
-
-def _column_list(tables: Mapping[str, DataFrame]) -> DataFrame:
-    columns = [
-        {
-            "table_name": name,
-            "column_name": field.name,
-            "column_no": place,
-            "is_text": field.dataType == TEXT,
-        }
-        for name, table in tables.items()
-        for place, field in enumerate(table.schema, start=1)
-    ]
-    spark = next(iter(tables.values())).sparkSession
-    return spark.createDataFrame(pa.Table.from_pylist(columns))

@@ -36,3 +36,8 @@ def runs_locally(spark: SparkSession) -> bool:
     """Whether all tasks run inside the session's own process."""
     master = spark.sparkContext.master
     return master == "local" or master.startswith("local[")
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session is configured to shuffle into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

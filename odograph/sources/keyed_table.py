@@ -89,13 +89,22 @@ class KeyedTable:
         row = F.struct(*self.schema.names)
         self._exchange(batch, rows.select(row.alias("_new"), row.alias("_old")))
 
-    def merge(self, batch: str, candidates: DataFrame, rank: Column, least_wins: bool) -> None:
+    def merge(
+        self,
+        batch: str,
+        candidates: DataFrame,
+        rank: Column,
+        least_wins: bool,
+        stored: DataFrame | None = None,
+    ) -> None:
         """Put each key's best candidate in place of its stored rows, if it ranks strictly better.
 
         The outcome does not depend on how candidates are divided into batches, or on their order.
+        ``stored`` may stand in for `read` with values left out that cannot affect the ranking.
         """
+        stored = self.read() if stored is None else stored
         row = F.struct(*self.schema.names).alias("_row")
-        rivals = lookup(self.read(), candidates.select(*self.keys), self.keys, "left_semi")
+        rivals = lookup(stored, candidates.select(*self.keys), self.keys, "left_semi")
         contest = stack(
             rows.select(*self.keys, row, rank.alias("_rank"), F.lit(is_new).alias("_is_new"))
             for rows, is_new in ((rivals, False), (candidates, True))

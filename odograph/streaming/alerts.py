@@ -8,8 +8,9 @@ from pyspark.sql.types import StructType
 
 from odograph.functions.states import is_idle
 from odograph.functions.times import date_key, moment, secs_between
+from odograph.incremental.batching import dates_in
 from odograph.operators.anomalies import over_the_limit, too_long_idle
-from odograph.operators.cleaning import flag_faults, valid_pings
+from odograph.operators.cleaning import PING_FIELDS, flag_faults, valid_pings
 from odograph.operators.dimensions import resolve_vehicles
 from odograph.operators.movement import is_jump, measure_segments, previous_ping
 from odograph.primitives.joins import lookup, stack
@@ -49,8 +50,7 @@ class OverspeedAlerts(StreamingJob):
         fleet = resolve_vehicles(self.vehicles)
         found = over_the_limit(valid_pings(dated, fleet), fleet, self.rules)
         readings = found.select(*self.alerts.schema.names).distinct()
-        dates = dated.agg(F.collect_set("date_id")).first()[0]
-        raised = self.alerts.read().where(F.col("date_id").isin(dates))
+        raised = self.alerts.read().where(F.col("date_id").isin(dates_in(dated)))
         self.alerts.append(batch, lookup(readings, raised, _READING.names, "left_anti"))
 
     def read(self) -> DataFrame:
@@ -79,6 +79,9 @@ class _ReorderingAlerts(StreamingJob):
         self.tails = KeyedTable(self.spark, f"{folder}/tails", self.tail_schema, ["vehicle_id"])
         self.intake = KeyedTable(self.spark, f"{folder}/intake", _INTAKE, ["batch"])
 
+    def prepare(self, feed: DataFrame) -> DataFrame:
+        return feed.select(*PING_FIELDS, "speed_kmph", "ignition_status", "received_at")
+
     @abstractmethod
     def _advance(
         self, tails: DataFrame, pings: DataFrame, settled: Column

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from odograph.functions.columns import sort_key
 from odograph.functions.states import is_moving
 from odograph.functions.times import SECS_PER_HOUR, latest_first, period_no, period_start
-from odograph.operators.cleaning import flag_faults, valid_pings
+from odograph.operators.cleaning import PING_FIELDS, flag_faults, valid_pings
 from odograph.operators.dimensions import resolve_vehicles, with_vehicle
 from odograph.rules import DEFAULT_RULES, Rules
 from odograph.schemas import BIGINT, DOUBLE, PING, TEXT, TIME, schema_of
@@ -77,7 +77,7 @@ class FleetActivity(StreamingJob):
         )
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        return feed.where(is_timely())
+        return feed.where(is_timely()).select(*PING_FIELDS, "speed_kmph")
 
     def apply(self, batch: str, rows: DataFrame) -> None:
         seen = (

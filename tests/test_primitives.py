@@ -79,6 +79,16 @@ def test_an_oversized_sample_is_thinned(skewed, monkeypatch):
     assert_same_rows(sequence.numbered(skewed, "place"), skewed.withColumn("place", place))
 
 
+def test_the_plan_stays_small_with_a_cluster_sized_number_of_cuts(spark, configure, capsys):
+    configure({"spark.sql.shuffle.partitions": 2000, ordering.MIN_SLICE_ROWS_SETTING: 1})
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 10_000})
+    rows = spark.range(16_000).selectExpr("'hot' AS key", "id % 7 AS time", "id")
+    slices = BY_TIME.slices_of(rows)
+    linked = slices.with_previous(rows, before="id")
+    slices.with_running(linked, total=running_sum(F.coalesce("before", F.lit(0)))).explain()
+    assert len(slices.cuts["_cuts"][0]) == 15_999 and len(capsys.readouterr().out) < 30_000
+
+
 def test_equal_rows_take_consecutive_numbers(skewed):
     numbered = Ordering((), ("time",)).numbered(skewed.select("time"), "place")
     times = sorted((time for (time,) in rows_of(skewed, "time")), key=lambda t: (t is None, t))
