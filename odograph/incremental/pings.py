@@ -105,6 +105,11 @@ class PingStore:
         on_dates = self.table.read().where(F.col("date_id").isin(dates_in(days)))
         return lookup(on_dates, days, VEHICLE_DAY, "left_semi").drop("date_id")
 
+    def batches_missing_from(self, derived: KeyedTable) -> list[str]:
+        """The merged batches that a table built on these pings has yet to apply, oldest first."""
+        applied = set(derived.batches())
+        return [batch for batch in self.table.batches() if batch not in applied]
+
     def touched_days(self, batch: str) -> DataFrame:
         """The vehicle-days that gained or lost a ping through a batch."""
         return self.table.changes(batch).select(*VEHICLE_DAY).distinct()

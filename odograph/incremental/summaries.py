@@ -39,11 +39,12 @@ class DailySummaryStore:
     def load(self, batch: str, arrivals: DataFrame) -> None:
         """Merge a batch of raw pings, then insert, update and delete the rows that it affects."""
         self.pings.load(batch, arrivals)
-        if not self.table.batches():
-            self.table.append(batch, self._summarise(self.pings.pings(), self.rules))
-            return
-        touched = self.pings.touched_days(batch)
-        self._restate(batch, touched, _reach_in_days(self.rules), self.rules)
+        for pending in self.pings.batches_missing_from(self.table):
+            if self.table.batches():
+                touched = self.pings.touched_days(pending)
+                self._restate(pending, touched, _reach_in_days(self.rules), self.rules)
+            else:
+                self.table.append(pending, self._summarise(self.pings.pings(), self.rules))
 
     def backfill(self, first: date, last: date, rules: Rules) -> None:
         """Rebuild the dates from ``first`` to ``last`` under other rules, and no other date."""
@@ -65,9 +66,8 @@ class DailySummaryStore:
         with temporary_scratch(self.spark):
             days = _days_around(touched, self.table.read(), spread, _reach_in_days(rules))
             stale = days.where("is_stale").select(*VEHICLE_DAY)
-            pings = materialize(self.pings.pings_on(days), "restated-pings")
-            fresh = self._summarise(pings, rules).join(stale, VEHICLE_DAY, "left_semi")
-            self.table.restate(batch, fresh, stale)
+            fresh = self._summarise(self.pings.pings_on(days), rules)
+            self.table.restate(batch, fresh.join(stale, VEHICLE_DAY, "left_semi"), stale)
 
     def _summarise(self, pings: DataFrame, rules: Rules) -> DataFrame:
         metrics = movement_metrics(pings, rules)
@@ -95,22 +95,29 @@ class TripSummaryStore:
     def load(self, batch: str, arrivals: DataFrame) -> None:
         """Merge a batch of raw pings, then revise or delete the trips that it affects."""
         self.pings.load(batch, arrivals)
+        for pending in self.pings.batches_missing_from(self.parts):
+            self._restate_days(pending)
+        for pending in self.pings.batches_missing_from(self.table):
+            self._revise_trips(pending)
+
+    def read(self) -> DataFrame:
+        """The current summary."""
+        return self.table.read()
+
+    def _restate_days(self, batch: str) -> None:
         with temporary_scratch(self.spark):
             touched = self.pings.touched_days(batch)
             days = _days_around(touched, self.parts.read(), spread=1, context=1, ahead=False)
             stale = days.where("is_stale").select(*VEHICLE_DAY)
-            pings = materialize(self.pings.pings_on(days), "restated-pings")
-            fresh = lookup(self._totals(pings), stale, VEHICLE_DAY, "left_semi")
+            fresh = lookup(self._totals(self.pings.pings_on(days)), stale, VEHICLE_DAY, "left_semi")
             self.parts.restate(batch, fresh, stale)
+
+    def _revise_trips(self, batch: str) -> None:
         revised = distinct_keys(self.parts.changes(batch), "trip_id")
         parts = lookup(self.parts.read(), revised, ["trip_id"], "left_semi")
         actuals = facts.trip_actuals(facts.combine_trip_totals(parts))
         self.table.replace(batch, facts.attach_trip_plan(actuals, self.trips), revised)
 
-    def read(self) -> DataFrame:
-        """The current summary."""
-        return self.table.read()
-
     def _totals(self, pings: DataFrame) -> DataFrame:
         """Totals per trip and vehicle-day. Pings outside trips stay, so every day is listed."""
         metrics = movement_metrics(pings, self.rules)

@@ -5,7 +5,7 @@ Four signs are measured, each higher for a stranger trip:
 * ``detour``: distance driven against the straight line from start to end, as a logarithm.
 * ``slowness``: minutes taken per kilometre, as a logarithm.
 * ``standing``: the share of the trip's time spent at speed zero.
-* ``off_corridor``: the share of its map cells that no other trip of the route visited.
+* ``off_corridor``: the damped share of its map cells that no other trip of the route visited.
 
 A route's normal value is its median, drawn towards the fleet's where the route has few trips.
 Medians are used throughout, so the strange trips do not shift what counts as normal.
@@ -33,6 +33,8 @@ _PRIOR_TRIPS = 5
 # Smaller differences in a sign are noise, however uniform the route.
 _MIN_SPREAD = 0.05
 _CORRIDOR_CELLS_PER_DEGREE = 25
+# Added to a trip's cells, so that one stray cell does not put a short trip off its corridor.
+_PRIOR_CELLS = 8
 
 
 def score_trips(
@@ -44,7 +46,7 @@ def score_trips(
     normal value. Trips without planned cities are compared with each other.
     """
     signs = materialize(_measure_signs(pings, trips, rules), "trip-signs")
-    # Round trips within a city have no straight line to speak of, so they form their own class.
+    # Trips within one city have no straight line to speak of, so they form their own class.
     is_local = F.col("origin_city").eqNullSafe(F.col("destination_city")) & _has_route()
     values = signs.unpivot(["trip_id", *ROUTE, is_local.alias("is_local")], SIGNS, "sign", "value")
     values = _with_normal(values.where(is_finite("value")), F.col("value"), "normal")
@@ -102,7 +104,7 @@ def _measure_signs(pings: DataFrame, trips: DataFrame, rules: Rules) -> DataFram
             F.log((km + 1) / (straight_km + 1)).alias("detour"),
             F.log((secs / SECS_PER_MINUTE + 1) / (km + 1)).alias("slowness"),
             F.try_divide(F.sum("standing_secs"), secs).alias("standing"),
-            F.when(has_corridor, F.try_divide(alone, F.count("cell_y"))).alias("off_corridor"),
+            F.when(has_corridor, alone / (F.count("cell_y") + _PRIOR_CELLS)).alias("off_corridor"),
         )
     )
 

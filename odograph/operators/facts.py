@@ -21,7 +21,7 @@ from odograph.operators.anomalies import (
 )
 from odograph.operators.cleaning import clean_trips
 from odograph.operators.movement import PING_ORDER, is_jump
-from odograph.primitives.joins import lookup
+from odograph.primitives.joins import flag_listed, lookup, stack
 from odograph.primitives.ordering import Ordering
 from odograph.rules import DEFAULT_RULES, Rules
 from odograph.schemas import TRIP_SUMMARY
@@ -90,9 +90,14 @@ def trip_actuals(totals: DataFrame) -> DataFrame:
 
 
 def attach_trip_plan(actuals: DataFrame, trips: DataFrame) -> DataFrame:
-    """One row per observed trip and plan with its id; null plan columns if there is none."""
+    """One row per observed trip and plan with its id; null plan columns if there is none.
+
+    This is a left join, but only an inner join can split a trip id that has very many plans.
+    """
     plans = clean_trips(trips).drop("vehicle_id")
-    return lookup(actuals, plans, ["trip_id"]).select(*TRIP_SUMMARY.names)
+    planned = lookup(actuals, plans, ["trip_id"], "inner")
+    unplanned = flag_listed(actuals, plans, ["trip_id"], "_planned").where(~F.col("_planned"))
+    return stack([planned, unplanned]).select(*TRIP_SUMMARY.names)
 
 
 def fact_trip_summary(metrics: DataFrame, trips: DataFrame) -> DataFrame:

@@ -77,7 +77,7 @@ def _split_at_outliers(points: DataFrame, tolerance: float, task_points: int) ->
     )
     offset = F.hypot(F.expr("longitude - _mid_lon"), F.expr("latitude - _mid_lat"))
     circles = (
-        lookup(points, middles, _TRACK)
+        lookup(points, materialize(middles, "middles"), _TRACK)
         .groupBy(*middles.columns)
         .agg((F.percentile_approx(offset, 0.9) * _OUTLIER_FACTOR).alias("_radius"))
     )

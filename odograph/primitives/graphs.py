@@ -23,10 +23,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     own least root. Edges are shuffled by their leaf, so a giant component stays spread out.
     """
     links = edges.toDF("node", "root")
-    schema = links.schema
     while True:
-        stars = links.mapInArrow(_contract, schema).repartition("node")
-        stars = materialize(stars.mapInArrow(_contract, schema), "stars")
+        stars = materialize(_contracted(_contracted(links).repartition("node")), "stars")
         parents = stars.groupBy("node").agg(
             F.min("root").alias("_parent"), F.max("root").alias("_rival")
         )
@@ -39,6 +37,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         links = raised.select("node", F.col("_parent").alias("root"))
 
 
+def _contracted(links: DataFrame) -> DataFrame:
+    """Sorting first makes a task that is run again form the same chunks, and so the same stars."""
+    return links.sortWithinPartitions("node", "root").mapInArrow(_contract, links.schema)
+
+
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace a task's edges, a bounded chunk at a time, by one link per node."""
     chunk, size = [], 0

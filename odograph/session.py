@@ -14,6 +14,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.codegen.useIdInClassName": "false",
+    # No stream waits for a watermark to emit, so state can expire with the next real batch.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     # Skip the bookkeeping that only interactive use needs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.ui.explainMode": "simple",

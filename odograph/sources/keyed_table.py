@@ -104,7 +104,7 @@ class KeyedTable:
         """
         stored = self.read() if stored is None else stored
         row = F.struct(*self.schema.names).alias("_row")
-        rivals = lookup(stored, candidates.select(*self.keys), self.keys, "left_semi")
+        rivals = lookup(stored, candidates.select(*self.keys).distinct(), self.keys, "left_semi")
         contest = stack(
             rows.select(*self.keys, row, rank.alias("_rank"), F.lit(is_new).alias("_is_new"))
             for rows, is_new in ((rivals, False), (candidates, True))
@@ -125,9 +125,8 @@ class KeyedTable:
         row = F.struct(*self.schema.names)
         stored = lookup(self.read(), scope, scope.columns, "left_semi")
         sides = [stored.select(*self.keys, row.alias("_old")), rows.withColumn("_new", row)]
-        pairs = (
-            stack(sides).groupBy(*self.keys).agg(*(F.max(n).alias(n) for n in ("_old", "_new")))
-        )
+        both = [F.max(side).alias(side) for side in ("_old", "_new")]
+        pairs = stack(sides).groupBy(*self.keys).agg(*both)
         self._exchange(batch, pairs.where(~F.col("_new").eqNullSafe(F.col("_old"))))
 
     def _exchange(self, batch: str, pairs: DataFrame) -> None:

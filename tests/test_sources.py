@@ -83,9 +83,9 @@ def test_registering_views_again_replaces_them(spark, messy, empty_dir):
     assert [spark.table(source.view).count() for source in SOURCES] == [0] * 5
 
 
-def test_the_database_keeps_every_value_of_the_last_load(spark, awkward):
+def test_the_database_keeps_every_value_of_the_last_load(spark, awkward, tmp_path):
     rows = awkward.union(frame(spark, [{"text": ""}], MIXED))
-    database = Database.embedded(spark, "values")
+    database = Database.embedded(spark, str(tmp_path))
     database.replace_table("mixed", rows.limit(2))
     database.replace_table("mixed", rows)
     assert_same_rows(database.read("mixed"), rows)
@@ -99,8 +99,8 @@ def test_times_can_be_loaded_as_text(spark):
     assert rows_of(database.read("times"), "time") == [("2025-01-20 12:00:00.000007",)]
 
 
-def test_a_load_that_doubled_rows_is_repeated(spark, awkward, monkeypatch):
-    database, true_count, counts = Database.embedded(spark, "retries"), Database.row_count, []
+def test_a_load_that_doubled_rows_is_repeated(spark, awkward, monkeypatch, tmp_path):
+    database, true_count, counts = Database.embedded(spark, str(tmp_path)), Database.row_count, []
 
     def count_after_a_repeated_task(self: Database, name: str) -> int:
         if not counts:
