@@ -15,7 +15,7 @@ from odograph.schemas import BIGINT, INT, PING, TELEMETRY, TEXT, schema_of
 from odograph.scratch import scratch_path, temporary_scratch
 from odograph.sources import folders
 from odograph.sources.keyed_table import IS_RETRACTION, KeyedTable
-from odograph.sources.tables import read_parquet, replace_partitioned_table
+from odograph.sources.tables import read_parquet
 
 _LEDGER = schema_of(
     batch=TEXT,
@@ -54,7 +54,7 @@ class PingStore:
             # Sorting the backlog into folders once spares each batch a scan of all the others.
             landing = scratch_path(self.spark, "arrivals")
             pending = dated.where(~F.col("batch").isin(self.ledger.batches()))
-            replace_partitioned_table(pending, landing, "batch")
+            pending.hint("rebalance").write.parquet(landing, partitionBy="batch")
 
             def merged(path: str) -> tuple[str, DataFrame]:
                 batch, arrivals = path.rpartition("=")[2], read_parquet(self.spark, path, TELEMETRY)

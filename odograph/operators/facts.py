@@ -25,7 +25,6 @@ from odograph.primitives.joins import flag_listed, lookup, stack
 from odograph.primitives.ordering import Ordering
 from odograph.rules import DEFAULT_RULES, Rules
 from odograph.schemas import TRIP_SUMMARY
-from odograph.scratch import materialize
 
 VEHICLE_DAY = ["date_id", "vehicle_id"]
 
@@ -37,7 +36,7 @@ def fact_anomaly_events(anomalies: DataFrame) -> DataFrame:
 
     ``anomalies`` is read several times, so it should be a stored table.
     """
-    idling = materialize(name_idling(anomalies.where(is_type(EXCESSIVE_IDLING))), "idling")
+    idling = name_idling(anomalies.where(is_type(EXCESSIVE_IDLING)))
     named = anomalies.where(~is_type(EXCESSIVE_IDLING)).unionByName(idling)
     return _ANOMALY_ORDER.numbered(named, "anomaly_id").select(
         "anomaly_id",

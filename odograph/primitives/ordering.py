@@ -175,7 +175,8 @@ class Slices:
             carried[before] = fold.aggregate(before).over(earlier)
             combined[name] = fold.combine(F.col(before), F.col(name))
         # One row per slice of a divided key, so at most twice the number of cuts.
-        per_slice = sliced.where(IS_SPLIT).groupBy(*keys, SLICE, IS_SPLIT).agg(*totals)
+        divided = sliced.where(IS_SPLIT) if keys else sliced
+        per_slice = divided.groupBy(*keys, SLICE, IS_SPLIT).agg(*totals)
         starts = per_slice.withColumns(carried).drop(IS_SPLIT)
         joined = lookup(within_slice, F.broadcast(starts), [*keys, SLICE])
         return joined.withColumns(combined).drop(*carried)

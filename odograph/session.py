@@ -4,24 +4,26 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Results never depend on these; they only make the jobs faster or steadier.
-RECOMMENDED_SETTINGS = {
-    # Split the hot keys of joins that are too large to broadcast.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+# Results never depend on these settings; they only make the jobs faster or steadier.
+_STARTUP_SETTINGS = {
     # Batches and passes repeat the same stages, so their generated code is worth keeping.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.codegen.useIdInClassName": "false",
-    # No stream waits for a watermark to emit, so state can expire with the next real batch.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     # Skip the bookkeeping that only interactive use needs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+# These yield to the cluster's own configuration.
+_DEFAULT_SETTINGS = {
+    # Split the hot keys of joins that are too large to broadcast, and do so early.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # No stream waits for a watermark to emit, so state can expire with the next real batch.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
 
 
 def start_session(
@@ -31,7 +33,11 @@ def start_session(
     builder = SparkSession.builder.appName("odograph")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for name, value in _DEFAULT_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def runs_locally(spark: SparkSession) -> bool:

@@ -1,6 +1,7 @@
 """The three anomaly rules on the live feed."""
 
 from abc import abstractmethod
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,7 +61,7 @@ class OverspeedAlerts(StreamingJob):
 class _ReorderingAlerts(StreamingJob):
     """Alerts that depend on the order of each vehicle's timely pings.
 
-    Batches must come in order of arrival. Timely pings can then be at most two hours out of
+    When batches come in order of arrival, timely pings can be at most two hours out of
     order, so only each vehicle's unsettled tail is carried to the next batch. Alerts are stored
     at once, and those in the tail are revised if a delayed ping changes them.
 
@@ -89,21 +90,22 @@ class _ReorderingAlerts(StreamingJob):
         """The alerts found, the keys of the alerts that were judged anew, and the new tails."""
 
     def apply(self, batch: str, rows: DataFrame) -> None:
-        flagged = flag_faults(rows, self.vehicles)
-        is_valid = F.col("is_valid")
+        # A batch that arrives out of turn must not reach back into what is already settled.
+        was_settled = self._settled_before(F.col("batch") < batch)
+        in_time = is_timely() & (F.col("event_timestamp") >= was_settled)
+        flagged, is_valid = flag_faults(rows, self.vehicles), F.col("is_valid")
         counts = flagged.agg(
             F.lit(batch).alias("batch"),
             F.count("*").alias("received_rows"),
             F.count_if(~is_valid).alias("invalid_rows"),
-            F.count_if(is_valid & ~is_timely()).alias("untimely_rows"),
+            F.count_if(is_valid & ~in_time).alias("untimely_rows"),
             settled_before().alias("settled_before"),
         )
         self.intake.append(batch, counts)
-        settled = moment(self.intake.changes(batch).first()["settled_before"])
+        settled = self._settled_before(F.col("batch") <= batch)
         heard_from = rows.select("vehicle_id").distinct()
         tails = lookup(self.tails.read(), heard_from, ["vehicle_id"], "left_semi")
-        timely = flagged.where(is_valid & is_timely())
-        alerts, revised, tails = self._advance(tails, timely, settled)
+        alerts, revised, tails = self._advance(tails, flagged.where(is_valid & in_time), settled)
         # The tails go last: until they are stored, repeating the batch gives the same alerts.
         self.alerts.replace(batch, alerts, revised)
         self.tails.replace(batch, tails, heard_from)
@@ -111,6 +113,10 @@ class _ReorderingAlerts(StreamingJob):
     def read(self) -> DataFrame:
         return self.alerts.read()
 
+    def _settled_before(self, batches: Column) -> Column:
+        latest = self.intake.read().where(batches).agg(F.max("settled_before")).first()[0]
+        return moment(latest or datetime.min)
+
 
 class GpsJumpAlerts(_ReorderingAlerts):
     """Impossible moves. A tail is the last settled position and all that follow it."""

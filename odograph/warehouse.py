@@ -18,13 +18,18 @@ from odograph.scratch import materialize, temporary_scratch
 from odograph.sources.csv_files import read_csv, write_csv
 from odograph.sources.database import Database
 from odograph.sources.inputs import SOURCES, Inputs
-from odograph.sources.tables import replace_table
+from odograph.sources.tables import read_parquet, replace_table
 
 logger = logging.getLogger(__name__)
 
 DIMENSIONS = ("dim_vehicle", "dim_driver", "dim_customer", "dim_date")
 FACTS = ("fact_anomaly_events", "fact_trip_summary", "fact_daily_vehicle_summary")
 
+_DETECTORS = {
+    "anomaly_overspeeding": anomalies.OVERSPEEDING,
+    "anomaly_gps_jumps": anomalies.GPS_JUMP,
+    "anomaly_excessive_idling": anomalies.EXCESSIVE_IDLING,
+}
 # The column whose sum lets a reader check that a published table arrived complete.
 _CONTROL_COLUMNS = {
     "fact_anomaly_events": "duration_secs",
@@ -48,8 +53,8 @@ _UNPUBLISHED = (
 class Warehouse:
     """The warehouse over a set of inputs, as lazy DataFrames that reports can build on.
 
-    Within one query, Spark shares the deduplication shuffle among all that use the pings. To
-    run several actions, use `StagedWarehouse`.
+    Only the sample that finds busy vehicles is drawn at once. Within one query, Spark shares the
+    deduplication shuffle among all that use the pings; `StagedWarehouse` is for several actions.
     """
 
     inputs: Inputs
@@ -153,26 +158,15 @@ class StagedWarehouse(Warehouse):
         rows = F.count("*")
         received = self.inputs.telemetry.agg(rows).scalar()
         jumps = F.count_if(movement.is_jump(self.rules))
-        return stack(
-            [
-                quality.stage_counts("clean", self.pings, kept=rows, rejected=received - rows),
-                quality.stage_counts("metrics", self.metrics, jumps_zeroed=jumps),
-                quality.stage_counts(
-                    "anomalies",
-                    self.anomalies,
-                    anomaly_overspeeding=F.count_if(anomalies.is_type(anomalies.OVERSPEEDING)),
-                    anomaly_gps_jumps=F.count_if(anomalies.is_type(anomalies.GPS_JUMP)),
-                    anomaly_excessive_idling=F.count_if(
-                        anomalies.is_type(anomalies.EXCESSIVE_IDLING)
-                    ),
-                ),
-                *(
-                    quality.stage_counts(stage, tables[name], **{name: rows})
-                    for stage, names in (("dimensions", DIMENSIONS), ("facts", FACTS))
-                    for name in names
-                ),
-            ]
-        )
+        found = {name: F.count_if(anomalies.is_type(kind)) for name, kind in _DETECTORS.items()}
+        reports = [
+            quality.stage_counts("clean", self.pings, kept=rows, rejected=received - rows),
+            quality.stage_counts("metrics", self.metrics, jumps_zeroed=jumps),
+            quality.stage_counts("anomalies", self.anomalies, **found),
+        ]
+        for stage, names in (("dimensions", DIMENSIONS), ("facts", FACTS)):
+            reports += [quality.stage_counts(stage, tables[name], **{name: rows}) for name in names]
+        return stack(reports)
 
 
 def publish_table(name: str, table: DataFrame, output: str) -> DataFrame:
@@ -207,6 +201,12 @@ def stage_report_path(output: str) -> str:
     return f"{output}/reports/stage_row_counts"
 
 
+def register_published(spark: SparkSession, output: str) -> None:
+    """Expose the tables that `full_refresh` left in ``output`` to ``spark.sql`` by their names."""
+    for name in (*DIMENSIONS, *FACTS, "data_quality_log"):
+        read_parquet(spark, f"{output}/tables/{name}").createOrReplaceTempView(name)
+
+
 def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each table's number of rows and, except for dimensions, the sum of its main measure."""
 

@@ -49,17 +49,17 @@ def test_other_tools_read_the_same_csv_text(awkward, tmp_path):
     assert_same_rows(texts, awkward.select("text"))
 
 
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_delivered_csv_binds_by_name(spark, tmp_path, line_end):
+@pytest.mark.parametrize(("line_end", "encoding"), [("\n", "utf-8"), ("\r\n", "utf-8-sig")])
+def test_delivered_csv_binds_by_name(spark, tmp_path, line_end, encoding):
     # The person, phone and licence are made up.
     lines = [
-        "extra;joining_date;vehicle_id;license_number;phone;driver_name;driver_id",
-        'x;2024-01-31;V1;007;+999123;"Ann;\r\nB\nC";D1',
+        "joining_date;extra;vehicle_id;license_number;phone;driver_name;driver_id",
+        '2024-01-31;x;V1;007;+999123;"Ann;\r\nB\nC";D1',
         "",
-        'y;;;;;;"D;2"',
-        "z;;;;;Bo;",
+        ';y;;;;;"D;2"',
+        ";z;;;;Bo;",
     ]
-    (tmp_path / "drivers.csv").write_bytes((line_end.join(lines) + line_end).encode())
+    (tmp_path / "drivers.csv").write_bytes((line_end.join(lines) + line_end).encode(encoding))
     drivers = Inputs(spark, "unused", csv_folder=str(tmp_path), delimiter=";").drivers
     assert rows_of(drivers) == [
         ("D1", "Ann;\r\nB\nC", "+999123", "007", "V1", date(2024, 1, 31)),

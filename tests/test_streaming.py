@@ -57,6 +57,13 @@ def test_a_delayed_ping_takes_over_a_jump_and_settled_alerts_stay(feed, stop_bef
     assert job.tails.read().count() == 2
 
 
+def test_a_batch_out_of_turn_is_counted_instead_of_corrupting_alerts(feed):
+    feed(IdlingAlerts, *idling(0, 1000), ping(50_000))
+    job = feed(IdlingAlerts, *idling(500, 1000))
+    assert rows_of(job.read(), "start_time", "end_time") == [(at(0), at(1000))]
+    assert rows_of(job.intake.read(), "untimely_rows") == [(0,), (5,)]
+
+
 def test_a_reading_alerts_once_however_late_it_is_sent_again(feed):
     fast = ping(0, event_id=None, speed_kmph=90.0)
     feed(OverspeedAlerts, fast, fast)

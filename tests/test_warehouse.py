@@ -11,7 +11,13 @@ from odograph.plans.definitions import definition
 from odograph.scratch import materialize, shared_folder, temporary_scratch
 from odograph.sources.csv_files import read_csv
 from odograph.sources.inputs import Inputs
-from odograph.warehouse import DIMENSIONS, FACTS, full_refresh, stage_report_path
+from odograph.warehouse import (
+    DIMENSIONS,
+    FACTS,
+    full_refresh,
+    register_published,
+    stage_report_path,
+)
 from tests import fleets
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, run_sql
 
@@ -31,6 +37,9 @@ def test_a_refresh_replaces_whatever_an_earlier_run_left(spark, messy_dir, empty
         assert_same_rows(exported.fillna(""), table.fillna(""))
     report = spark.read.parquet(stage_report_path(output))
     assert_matches_sql(report, definition("stage_row_counts"), messy_dir)
+    register_published(spark, output)
+    counted = spark.sql("SELECT sum(anomaly_count) FROM fact_daily_vehicle_summary")
+    assert_same_rows(counted, spark.sql("SELECT max(anomaly_id) FROM fact_anomaly_events"))
 
 
 def test_the_export_is_measured_as_it_reads_back(spark, messy_dir):
