@@ -9,7 +9,7 @@ from odograph.operators.anomalies import EXCESSIVE_IDLING, OVERSPEEDING, is_type
 from odograph.operators.cleaning import require_fields
 from odograph.primitives.graphs import connected_components
 from odograph.primitives.joins import flag_listed, lookup, stack
-from odograph.primitives.ordering import Ordering, running_sum
+from odograph.primitives.quantiles import rank_descending
 from odograph.primitives.sessions import bursts, number_sessions, session_span
 from odograph.scratch import materialize
 
@@ -34,20 +34,13 @@ def safety_scorecard(metrics: DataFrame, anomalies: DataFrame, drivers: DataFram
         )
         .withColumn("events_per_100km", F.when(F.col("distance_km") >= 1, rate))
     )
-    ranked = _rank_descending(materialize(scores, "scores"), "events_per_100km", "risk_rank")
+    ranked = rank_descending(materialize(scores, "scores"), "events_per_100km", "risk_rank")
     names = drivers.groupBy("driver_id").agg(F.min("driver_name").alias("driver_name"))
     return ranked.join(names, "driver_id", "left").select(
         "driver_id", "driver_name", *ranked.columns[1:]
     )
 
 
-def _rank_descending(rows: DataFrame, value: str, name: str) -> DataFrame:
-    """Add 1 plus the number of rows with a greater ``value``; null where that is null."""
-    ties = require_fields(rows, [value]).groupBy(value).count().withColumn("_down", -F.col(value))
-    reached = Ordering((), ("_down",)).running(ties, _reached=running_sum("count"))
-    return lookup(rows, reached.select(value, F.expr("_reached - count + 1").alias(name)), [value])
-
-
 def driving_spells(pings: DataFrame, break_secs: int = 1800, max_secs: int = 7200) -> DataFrame:
     """Stretches of driving, across vehicles, without a pause of more than ``break_secs``."""
     moving = require_fields(pings, ["driver_id"]).where(is_moving())

@@ -33,6 +33,14 @@ def values_at_places(
     return sized.groupBy(*keys).agg(*picks)
 
 
+def rank_descending(rows: DataFrame, value: str, name: str) -> DataFrame:
+    """Add 1 plus the number of rows with a greater ``value``. NaN is greatest; null has no rank."""
+    ties = rows.where(F.isnotnull(value)).groupBy(value).count()
+    downwards = ties.withColumn("_down", F.struct(~F.isnan(value), -F.col(value)))
+    reached = Ordering((), ("_down",)).running(downwards, _reached=running_sum("count"))
+    return lookup(rows, reached.select(value, F.expr("_reached - count + 1").alias(name)), [value])
+
+
 def medians(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """One row per key with its exact median, the mean of the middle two in an even group."""
     middle = values_at_places(

@@ -2,18 +2,18 @@
 
 import os
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from odograph.primitives.ordering import MIN_SLICE_ROWS_SETTING
 from odograph.session import start_session
 from odograph.sources.inputs import Inputs
 from odograph.sources.keyed_table import KeyedTable
 from odograph.warehouse import Warehouse
 from tests import fleets
+from tests.settings import AS_IF_LARGE, changed_settings
 
 
 @pytest.fixture(scope="session")
@@ -38,32 +38,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[dict], None]]:
     """Change session settings for the length of a test."""
-    before = {}
-
-    def change(settings: dict) -> None:
-        for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as undo:
+        yield lambda settings: undo.enter_context(changed_settings(spark, settings))
 
 
 @pytest.fixture
 def as_if_large(configure: Callable[[dict], None]) -> None:
-    """Make small inputs take the paths of large ones: many slices, tasks and Arrow batches."""
-    configure(
-        {
-            MIN_SLICE_ROWS_SETTING: 5,
-            "spark.sql.adaptive.coalescePartitions.enabled": False,
-            "spark.sql.execution.arrow.maxRecordsPerBatch": 23,
-            "spark.sql.shuffle.partitions": 3,
-        }
-    )
+    configure(AS_IF_LARGE)
 
 
 @pytest.fixture(scope="session")

@@ -19,7 +19,7 @@ from odograph.primitives.intervals import (
     nearby_periods,
 )
 from odograph.primitives.ordering import SLICE, Ordering, running_max, running_min, running_sum
-from odograph.primitives.quantiles import medians
+from odograph.primitives.quantiles import medians, rank_descending
 from odograph.primitives.ranking import all_but_first_per_key, first_per_key
 from tests.comparing import assert_same_rows, rows_of
 from tests.fleets import at, frame
@@ -101,6 +101,13 @@ def test_first_and_other_rows_make_up_the_input(skewed):
     assert_same_rows(parts[0].union(parts[1]), rows)
 
 
+def test_equal_values_share_a_rank_and_nan_leads(spark):
+    ranks = [(math.nan, 1), (math.inf, 2), (7.0, 3), (7.0, 3), (0.0, 5), (-0.0, 5), (None, None)]
+    ranks += [(-float(number), 6 + number) for number in range(1, 30)]
+    rows = frame(spark, [{"value": value} for value, _ in ranks], "value double")
+    assert_same_rows(rank_descending(rows, "value", "rank"), ranks)
+
+
 def test_medians_are_exact(skewed):
     filled = skewed.where("value IS NOT NULL")
     groups = itertools.groupby(rows_of(filled, "key", "value"), lambda row: row[0])

@@ -14,7 +14,7 @@ from odograph import schemas
 from odograph.plans.monitoring import source_column_profile
 from odograph.sources import archive
 from odograph.sources.csv_files import read_csv, write_csv
-from odograph.sources.database import Database
+from odograph.sources.database import Database, embedded_database
 from odograph.sources.inputs import SOURCES, Inputs
 from odograph.sources.trip_files import ingest_trip_files, parse_trip_files
 from tests.comparing import assert_same_rows, rows_of
@@ -85,12 +85,13 @@ def test_registering_views_again_replaces_them(spark, messy, empty_dir):
 
 def test_the_database_keeps_every_value_of_the_last_load(spark, awkward, tmp_path):
     rows = awkward.union(frame(spark, [{"text": ""}], MIXED))
-    database = Database.embedded(spark, str(tmp_path))
-    database.replace_table("mixed", rows.limit(2))
-    database.replace_table("mixed", rows)
-    assert_same_rows(database.read("mixed"), rows)
+    for load in (rows.limit(2), rows):
+        with embedded_database(spark, str(tmp_path)) as database:
+            database.replace_table("mixed", load)
     nulls = sum(row.count(None) for row in rows_of(rows))
-    assert rows_of(database.describe("mixed")) == [("mixed", rows.count(), 5, nulls)]
+    with embedded_database(spark, str(tmp_path)) as database:
+        assert_same_rows(database.read("mixed"), rows)
+        assert rows_of(database.describe("mixed")) == [("mixed", rows.count(), 5, nulls)]
 
 
 def test_times_can_be_loaded_as_text(spark):
@@ -99,8 +100,9 @@ def test_times_can_be_loaded_as_text(spark):
     assert rows_of(database.read("times"), "time") == [("2025-01-20 12:00:00.000007",)]
 
 
-def test_a_load_that_doubled_rows_is_repeated(spark, awkward, monkeypatch, tmp_path):
-    database, true_count, counts = Database.embedded(spark, str(tmp_path)), Database.row_count, []
+def test_a_load_that_doubled_rows_is_repeated(spark, awkward, monkeypatch):
+    database = Database(spark, "jdbc:derby:memory:retries;create=true")
+    true_count, counts = Database.row_count, []
 
     def count_after_a_repeated_task(self: Database, name: str) -> int:
         if not counts:
