@@ -54,7 +54,8 @@ def _refresh(inputs: Inputs, options: argparse.Namespace) -> None:
     """Rebuild the warehouse and publish it as Parquet, as CSV and optionally to a database."""
     database = Database(inputs.spark, options.jdbc_url) if options.jdbc_url else None
     published = full_refresh(inputs, options.output, options.rules, database)
-    read_parquet(inputs.spark, stage_report_path(options.output)).show(truncate=False)
+    report = read_parquet(inputs.spark, stage_report_path(options.output))
+    report.orderBy("stage", "measure").show(truncate=False)
     control_totals(published).show(truncate=False)
 
 
@@ -86,7 +87,10 @@ def _stream(inputs: Inputs, options: argparse.Namespace) -> None:
 
 
 def _read_rules(path: str) -> Rules:
-    return Rules(**json.loads(Path(path).read_text(encoding="utf-8")))
+    try:
+        return Rules(**json.loads(Path(path).read_text(encoding="utf-8")))
+    except (OSError, TypeError, ValueError) as problem:
+        raise argparse.ArgumentTypeError(str(problem)) from problem
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from odograph.operators import feed_health, movement, quality
 from odograph.primitives.profile import profile_columns
 from odograph.scratch import materialize, scratch_path
-from odograph.sources.inputs import SOURCES, Inputs
+from odograph.sources.inputs import Inputs
 from odograph.sources.tables import replace_table
 from odograph.warehouse import StagedWarehouse, Warehouse
 
@@ -24,8 +24,7 @@ def warehouse_integrity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing, distinct, blank, padded and oversized values in every column of the inputs."""
-    inputs = Inputs(spark, data_dir)
-    tables = {source.table: inputs.read(source) for source in SOURCES}
+    tables = {source.table: rows for source, rows in Inputs(spark, data_dir).sources.items()}
     return profile_columns(tables).drop("column_no")
 
 

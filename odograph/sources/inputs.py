@@ -62,8 +62,14 @@ class Inputs:
 
     def register_views(self) -> None:
         """Expose the five sources to ``spark.sql`` by their view names, replacing earlier ones."""
-        for source in SOURCES:
-            self.read(source).createOrReplaceTempView(source.view)
+        for source, rows in self.sources.items():
+            rows.createOrReplaceTempView(source.view)
+
+    @cached_property
+    def sources(self) -> dict[Source, DataFrame]:
+        """The five sources of the warehouse."""
+        tables = (self.telemetry, self.vehicles, self.drivers, self.customers, self.trips)
+        return dict(zip(SOURCES, tables))
 
     @cached_property
     def telemetry(self) -> DataFrame:

@@ -17,7 +17,7 @@ from odograph.rules import DEFAULT_RULES, Rules
 from odograph.scratch import materialize, temporary_scratch
 from odograph.sources.csv_files import read_csv, write_csv
 from odograph.sources.database import Database
-from odograph.sources.inputs import SOURCES, Inputs
+from odograph.sources.inputs import CUSTOMERS, DRIVERS, VEHICLES, Inputs
 from odograph.sources.tables import read_parquet, replace_table
 
 logger = logging.getLogger(__name__)
@@ -111,8 +111,7 @@ class Warehouse:
     @cached_property
     def quality_log(self) -> DataFrame:
         """The audit log of rows read and rejected."""
-        sources = {source: self.inputs.read(source) for source in SOURCES}
-        return quality.data_quality_log(sources, self.processed_at)
+        return quality.data_quality_log(self.inputs.sources, self.processed_at)
 
 
 class StagedWarehouse(Warehouse):
@@ -141,10 +140,11 @@ class StagedWarehouse(Warehouse):
 
     def _plans(self) -> Iterator[tuple[str, Callable[[], DataFrame]]]:
         """Each table's plan, as soon as the stages that it reads have been stored."""
-        inputs = self.inputs
-        yield "dim_vehicle", lambda: dimensions.dim_vehicle(inputs.vehicles)
-        yield "dim_driver", lambda: dimensions.dim_driver(inputs.drivers)
-        yield "dim_customer", lambda: dimensions.dim_customer(inputs.customers)
+        # Opening all sources first means that a missing one stops the run before any write.
+        sources = self.inputs.sources
+        yield "dim_vehicle", lambda: dimensions.dim_vehicle(sources[VEHICLES])
+        yield "dim_driver", lambda: dimensions.dim_driver(sources[DRIVERS])
+        yield "dim_customer", lambda: dimensions.dim_customer(sources[CUSTOMERS])
         yield "data_quality_log", lambda: self.quality_log
         metrics = self.metrics
         yield "dim_date", lambda: dimensions.dim_date(metrics)

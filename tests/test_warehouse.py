@@ -4,6 +4,7 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from odograph import cli
 from odograph.plans import publishing
@@ -95,6 +96,13 @@ def test_the_refresh_command_applies_rules_in_all_sinks(spark, tiny_dir, strict_
         assert rows_of(events, "anomaly_type", "severity") == [("OVERSPEEDING", "HIGH")]
 
 
+def test_a_missing_source_stops_a_refresh_before_it_writes(spark, tiny_dir, tmp_path):
+    Path(tiny_dir, "trips.parquet").unlink()
+    with pytest.raises(AnalysisException, match="trips.parquet"):
+        full_refresh(Inputs(spark, tiny_dir), str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+
+
 def test_the_run_command_writes_a_job_result(spark, tiny_dir, tmp_path):
     cli.main(["run", tiny_dir, str(tmp_path), "dim_date", "--format", "csv"])
     assert rows_of(read_csv(spark, f"{tmp_path}/results/dim_date"), "date_id") == [(20250120,)]
