@@ -21,9 +21,10 @@ from odograph.operators.facts import VEHICLE_DAY
 from odograph.operators.movement import movement_metrics
 from odograph.primitives.joins import distinct_keys, lookup, stack
 from odograph.rules import DEFAULT_RULES, Rules
-from odograph.schemas import DAILY_SUMMARY, TRIP_SUMMARY
+from odograph.schemas import DAILY_SUMMARY, PING, TRIP_SUMMARY
 from odograph.scratch import materialize, temporary_scratch
 from odograph.sources.keyed_table import IS_RETRACTION, KeyedTable
+from odograph.sources.tables import empty_table
 
 
 class DailySummaryStore:
@@ -88,7 +89,7 @@ class TripSummaryStore:
         self.trips = trips
         self.rules = rules
         self.pings = PingStore(folder, vehicles)
-        part = self._totals(self.pings.pings()).schema.toNullable()
+        part = self._totals(empty_table(self.spark, PING)).schema.toNullable()
         self.parts = KeyedTable(self.spark, f"{folder}/trip_days", part, ["trip_id", *VEHICLE_DAY])
         self.table = KeyedTable(self.spark, f"{folder}/trip_summary", TRIP_SUMMARY, ["trip_id"])
 

@@ -90,7 +90,7 @@ def clean_vehicles(vehicles: DataFrame) -> DataFrame:
 
 
 def clean_drivers(drivers: DataFrame) -> DataFrame:
-    """The drivers with an id, repeats kept."""
+    """The register's rows with a ``driver_id``, repeats kept."""
     return require_fields(drivers, DRIVER_FIELDS)
 
 

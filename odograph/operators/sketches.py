@@ -14,8 +14,8 @@ _PERCENTILES = (50, 85, 99)
 _PERCENTILE_ACCURACY = 1000
 
 _COUNTED = ("vehicle", "driver", "trip")
-# 2**16 registers per sketch: about 32 KB, and a standard error of 0.4%.
-_SKETCH_BITS = 16
+# 2**14 registers per sketch: about 8 KB, and a standard error of 0.8%.
+_SKETCH_BITS = 14
 
 
 def speed_percentiles(pings: DataFrame, fleet: DataFrame) -> DataFrame:

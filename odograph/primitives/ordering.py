@@ -36,6 +36,8 @@ SLICE_COLUMNS = (IS_SPLIT, SLICE, ENDS_SLICE)
 # A key is not divided into slices of fewer rows than this, on average.
 MIN_SLICE_ROWS_SETTING = "spark.odograph.minSliceRows"
 _MIN_SLICE_ROWS = 50_000
+# Large clusters sample more thinly, so that one pass covers five million rows per partition.
+_MIN_SLICE_ROWS_PER_PARTITION = 320
 _SAMPLES_PER_SLICE = 32
 _SLICES_PER_PARTITION = 8
 _MAX_SAMPLES = 500_000
@@ -84,19 +86,13 @@ class Ordering:
 
     def slices_of(self, rows: DataFrame) -> "Slices":
         """Sample ``rows`` now and cut their large keys, at most eight times per partition."""
-        spark = rows.sparkSession
-        min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS)))
-        max_cuts = shuffle_partitions(spark) * _SLICES_PER_PARTITION
+        partitions = shuffle_partitions(rows.sparkSession)
+        usual_rows = max(_MIN_SLICE_ROWS, partitions * _MIN_SLICE_ROWS_PER_PARTITION)
+        min_rows = int(rows.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(usual_rows)))
+        max_cuts = partitions * _SLICES_PER_PARTITION
         min_stride = min(_SAMPLES_PER_SLICE, min_rows)
         sample = self._sorted_sample(rows, min_stride / min_rows)
-        stride = max(min_stride, math.ceil(len(sample) / max_cuts))
-        keys = sample.select(self.keys).to_pylist()
-        by_key = [list(places) for _, places in groupby(range(len(sample)), keys.__getitem__)]
-        chosen = [places[stride - 1 : -1 : stride] for places in by_key if len(places) > stride]
-        positions = sample["_position"].combine_chunks()
-        cuts = pa.array([positions.take(places) for places in chosen], pa.list_(positions.type))
-        firsts = pa.array([places[0] for places in chosen], pa.int64())
-        return Slices(self, sample.take(firsts).append_column("_cuts", cuts).drop(["_position"]))
+        return Slices(self, self._cuts(sample, max(min_stride, math.ceil(len(sample) / max_cuts))))
 
     def running(self, rows: DataFrame, **folds: Running) -> DataFrame:
         """Add running aggregates over all of a key's rows up to and including each row."""
@@ -108,29 +104,39 @@ class Ordering:
 
     def _sorted_sample(self, rows: DataFrame, share: float) -> pa.Table:
         """Keys and positions of a share of the rows, thinned out if that would be too many."""
-        draw = F.shiftrightunsigned(F.xxhash64(*(self.sample_by or self.keys + self.order)), 1)
+        hashed = F.xxhash64(*(self.sample_by or self.keys + self.order))
+        draw = F.shiftrightunsigned(hashed, 1) / 2.0**63 / share
         position = sort_key(*self.order).alias("_position")
-        sample = rows.select(*self.keys, position, (draw / 2.0**63 / share).alias("_draw"))
+        sample = rows.where(draw < 1).select(*self.keys, position, draw.alias("_draw"))
 
         def fetch(drawn: DataFrame) -> pa.Table:
             bounded = drawn.drop("_draw").limit(_MAX_SAMPLES)
             return bounded.orderBy(*self.keys, "_position").toArrow()
 
-        sample = sample.where(F.col("_draw") < 1)
         fetched = fetch(sample)
         if len(fetched) < _MAX_SAMPLES:
             return fetched
         sample = materialize(sample, "sample")
         return fetch(sample.where(F.col("_draw") < 0.9 * _MAX_SAMPLES / sample.count()))
 
+    def _cuts(self, sample: pa.Table, stride: int) -> pa.Table:
+        """Every ``stride``-th sampled position of each key that has more than that many."""
+        keys = sample.select(self.keys).to_pylist()
+        by_key = [list(places) for _, places in groupby(range(len(sample)), lambda at: keys[at])]
+        chosen = [places[stride - 1 : -1 : stride] for places in by_key if len(places) > stride]
+        positions = sample["_position"].combine_chunks()
+        cuts = pa.array([positions.take(places) for places in chosen], pa.list_(positions.type))
+        large_keys = sample.take(pa.array([places[0] for places in chosen], pa.int64()))
+        return large_keys.append_column("_cuts", cuts).drop_columns("_position")
+
 
 @dataclass(frozen=True)
 class Slices:
     """An ordering with the cuts of some rows: per divided key, a sorted array of positions.
 
     Results keep the `SLICE_COLUMNS`, so passing one on to another method reuses its shuffle and
-    sort. Of these, filter only on `IS_SPLIT`: Spark would inline the search behind the other two
-    into the filter, where it grows exponentially.
+    sort. Of these, filter only on `IS_SPLIT`: Spark would copy the whole search behind the other
+    two into the filter.
     """
 
     ordering: Ordering
@@ -142,12 +148,12 @@ class Slices:
         return len(self.cuts) > 0
 
     def with_previous(self, rows: DataFrame, **values: ColumnOrName) -> DataFrame:
-        """Add values of each row's predecessor. ``rows`` must be all of the sampled rows."""
+        """Add values of each row's predecessor. ``rows`` must be those that were cut."""
         neighbours = {name: F.lag(value).over(self._window()) for name, value in values.items()}
         return self._overlapped(rows).withColumns(neighbours).where("_lent = 0").drop("_lent")
 
     def with_next(self, rows: DataFrame, **values: ColumnOrName) -> DataFrame:
-        """Add values of each row's successor. ``rows`` must be all of the sampled rows."""
+        """Add values of each row's successor. ``rows`` must be those that were cut."""
         neighbours = {name: F.lead(value).over(self._window()) for name, value in values.items()}
         return (
             self._overlapped(rows)
@@ -200,11 +206,11 @@ class Slices:
         else:
             placed = rows.withColumn("_cuts", cuts.scalar())
         placed = placed.withColumns({"_position": position, "_passed": F.lit(0)})
-        # A binary search for the number of cuts before the row, unrolled to stay in codegen.
+        # A binary search for the number of cuts before the row, unrolled to stay in codegen. Some
+        # optimizer rules inline the steps; using each result only twice keeps that linear in cuts.
         for bit in reversed(range(max(map(len, self.cuts["_cuts"]), default=0).bit_length())):
-            further = f"_passed + {2**bit}"
-            step = f"if(get(_cuts, {further} - 1) < _position, {further}, _passed)"
-            placed = placed.withColumn("_passed", F.expr(step))
+            leap = f"if(get(_cuts, _passed + {2**bit - 1}) < _position, {2**bit}, 0)"
+            placed = placed.withColumn("_passed", F.expr(f"_passed + {leap}"))
         return placed.select(
             *rows.columns,
             F.col("_cuts").isNotNull().alias(IS_SPLIT),

@@ -3,7 +3,6 @@
 import re
 from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,7 +27,6 @@ class _Version(NamedTuple):
     entries: set[str]
 
 
-@dataclass(frozen=True)
 class KeyedTable:
     """A folder to which every batch adds its new rows and retractions of the keys it replaces.
 
@@ -36,7 +34,7 @@ class KeyedTable:
     stopped job leaves the table as it was, a batch given twice is applied once, and a write
     costs as much as the change, not the table. One job at a time may write to a table.
 
-    Attributes:
+    Args:
         spark: The session to read with.
         path: The table's folder.
         schema: The table's columns.
@@ -45,11 +43,20 @@ class KeyedTable:
             after which the data files of earlier versions are no longer read.
     """
 
-    spark: SparkSession
-    path: str
-    schema: StructType
-    keys: Sequence[str]
-    compact_after: int = 64
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str],
+        compact_after: int = 64,
+    ) -> None:
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+        self.keys = list(keys)
+        self.compact_after = compact_after
+        self._known: list[_Version] = []
 
     def batches(self) -> list[str]:
         """The names of the applied batches, oldest first."""
@@ -158,8 +165,16 @@ class KeyedTable:
         return f"{self.path}/version={number}/batch_name={batch}"
 
     def _versions(self) -> list[_Version]:
+        """The complete versions. They never change, so only newer ones are looked for again."""
+        known = self._known or self._list_complete("*")
+        while known and (newer := self._list_complete(known[-1].number + 1)):
+            known = known + newer
+        self._known = known
+        return known
+
+    def _list_complete(self, numbers: int | str) -> list[_Version]:
         entries = defaultdict(set)
-        for path in folders.glob(self.spark, f"{self.path}/version=*/batch_name=*/*"):
+        for path in folders.glob(self.spark, f"{self.path}/version={numbers}/batch_name=*/*"):
             number, batch, entry = _ENTRY.fullmatch(path).groups()
             entries[int(number), batch].add(entry)
         found = [_Version(*version, entries[version]) for version in sorted(entries)]

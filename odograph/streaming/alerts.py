@@ -61,9 +61,9 @@ class OverspeedAlerts(StreamingJob):
 class _ReorderingAlerts(StreamingJob):
     """Alerts that depend on the order of each vehicle's timely pings.
 
-    When batches come in order of arrival, timely pings can be at most two hours out of
-    order, so only each vehicle's unsettled tail is carried to the next batch. Alerts are stored
-    at once, and those in the tail are revised if a delayed ping changes them.
+    When batches come in order of arrival, timely pings can be at most two hours out of order, so
+    only each vehicle's unsettled tail is carried to the next batch. Alerts are stored at once,
+    and those in the tail are revised if a delayed ping changes them.
 
     The tail is a table rather than per-vehicle streaming state, which would bring all pings of a
     very busy vehicle to one task. The table ``intake`` counts the pings left out of each batch.

@@ -49,13 +49,23 @@ def test_restating_inserts_updates_and_deletes_within_the_scope(table, rows):
     assert table.changes("second").where("key = 'a'").isEmpty()
 
 
-def test_an_unfinished_write_is_invisible_and_can_be_repeated(table, rows, tmp_path):
+def test_an_unfinished_write_is_invisible_and_can_be_repeated(spark, table, rows, tmp_path):
     table.append("first", rows(("a", 1)))
     table.upsert("second", rows(("a", 2), ("b", 2)))
     next(tmp_path.glob("*/batch_name=second/_SUCCESS")).unlink()
-    assert_same_rows(table.read(), [("a", 1)])
-    table.upsert("second", rows(("a", 2), ("b", 2)))
-    assert_same_rows(table.read(), [("a", 2), ("b", 2)])
+    restarted = KeyedTable(spark, table.path, SCHEMA, ["key"])
+    assert_same_rows(restarted.read(), [("a", 1)])
+    restarted.upsert("second", rows(("a", 2), ("b", 2)))
+    assert_same_rows(restarted.read(), [("a", 2), ("b", 2)])
+
+
+def test_a_reader_sees_what_another_job_has_written_since(spark, table, rows):
+    reader = KeyedTable(spark, table.path, SCHEMA, ["key"])
+    table.append("first", rows(("a", 1)))
+    assert reader.batches() == ["first"]
+    table.append("second", rows())
+    table.upsert("third", rows(("a", 2)))
+    assert_same_rows(reader.read(), [("a", 2)])
 
 
 def test_compaction_keeps_rows_and_still_recognises_old_batches(table, rows):

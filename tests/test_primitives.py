@@ -4,6 +4,7 @@ import itertools
 import math
 import random
 import statistics
+import time
 from collections import Counter
 
 import pytest
@@ -79,19 +80,21 @@ def test_an_oversized_sample_is_thinned(skewed, monkeypatch):
     assert_same_rows(sequence.numbered(skewed, "place"), skewed.withColumn("place", place))
 
 
-def test_the_plan_stays_small_with_a_cluster_sized_number_of_cuts(spark, configure, capsys):
+@pytest.mark.parametrize("keys", [("key",), ()])
+def test_planning_stays_quick_with_a_cluster_sized_number_of_cuts(spark, configure, capsys, keys):
     configure({"spark.sql.shuffle.partitions": 2000, ordering.MIN_SLICE_ROWS_SETTING: 1})
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 10_000})
-    rows = spark.range(16_000).selectExpr("'hot' AS key", "id % 7 AS time", "id")
-    slices = BY_TIME.slices_of(rows)
-    linked = slices.with_previous(rows, before="id")
-    slices.with_running(linked, total=running_sum(F.coalesce("before", F.lit(0)))).explain()
-    assert len(slices.cuts["_cuts"][0]) == 15_999 and len(capsys.readouterr().out) < 30_000
+    rows = spark.range(16_000).selectExpr("sign(id + 1) AS key", "id % 7 AS time", "id")
+    slices = Ordering(keys, ("time", "id")).slices_of(rows)
+    assert len(slices.cuts["_cuts"][0]) == 15_999
+    started = time.monotonic()
+    slices.with_running(rows, total=running_sum("id")).explain()
+    assert time.monotonic() - started < 30 and len(capsys.readouterr().out) < 30_000
 
 
 def test_equal_rows_take_consecutive_numbers(skewed):
     numbered = Ordering((), ("time",)).numbered(skewed.select("time"), "place")
-    times = sorted((time for (time,) in rows_of(skewed, "time")), key=lambda t: (t is None, t))
+    times = sorted((row[0] for row in rows_of(skewed, "time")), key=lambda t: (t is None, t))
     assert_same_rows(numbered, zip(times, itertools.count(1)))
 
 
