@@ -52,7 +52,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _refresh(inputs: Inputs, options: argparse.Namespace) -> None:
     """Rebuild the warehouse and publish it as Parquet, as CSV and optionally to a database."""
-    database = Database(inputs.spark, options.jdbc_url) if options.jdbc_url else None
+    url = options.jdbc_url
+    database = Database(inputs.spark, url, **options.jdbc_settings) if url else None
     published = full_refresh(inputs, options.output, options.rules, database)
     report = read_parquet(inputs.spark, stage_report_path(options.output))
     report.orderBy("stage", "measure").show(truncate=False)
@@ -86,11 +87,16 @@ def _stream(inputs: Inputs, options: argparse.Namespace) -> None:
     job.start(read_feed(inputs.spark, options.inbox), options.every).awaitTermination()
 
 
-def _read_rules(path: str) -> Rules:
-    try:
-        return Rules(**json.loads(Path(path).read_text(encoding="utf-8")))
-    except (OSError, TypeError, ValueError) as problem:
-        raise argparse.ArgumentTypeError(str(problem)) from problem
+def _json_file(kind: type) -> Callable[[str], object]:
+    """An argument type: the path of a JSON object that holds the arguments of ``kind``."""
+
+    def read(path: str) -> object:
+        try:
+            return kind(**json.loads(Path(path).read_text(encoding="utf-8")))
+        except (OSError, TypeError, ValueError) as problem:
+            raise argparse.ArgumentTypeError(str(problem)) from problem
+
+    return read
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -106,11 +112,18 @@ def _parser() -> argparse.ArgumentParser:
         if tunable:
             added.add_argument("--csv-input", help="folder of the CSV files, if not INPUT")
             added.add_argument("--delimiter", help="field separator of the CSV files")
-            added.add_argument("--rules", type=_read_rules, help="JSON file of rule settings")
+            added.add_argument("--rules", type=_json_file(Rules), help="JSON file of rule settings")
         added.set_defaults(action=action, csv_input=None, delimiter=",", rules=DEFAULT_RULES)
         return added
 
-    command("refresh", _refresh).add_argument("--jdbc-url", help="database to load as well")
+    refresh = command("refresh", _refresh)
+    refresh.add_argument("--jdbc-url", help="database to load as well")
+    refresh.add_argument(
+        "--jdbc-settings",
+        type=_json_file(dict),
+        default={},
+        help="JSON file with further fields of Database, such as the login under 'options'",
+    )
 
     run = command("run", _run, tunable=False)
     run.add_argument("job", choices=all_jobs(), metavar="job", help="a name shown by 'list'")

@@ -38,11 +38,15 @@ def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None)
 
     This cuts the lineage like a checkpoint. Readers also get column pruning, filter pushdown
     and a true size from which Spark chooses between broadcast and shuffle joins. The table is
-    read with ``spark`` if given, else with the session of ``rows``.
+    read with ``spark`` if given, else with the session of ``rows``. It lasts until the enclosing
+    `temporary_scratch` block ends, or without one until the application does.
     """
     spark = spark or rows.sparkSession
     path = scratch_path(spark, label)
     rows.write.parquet(path)
+    if _temporary_paths.get(None) is None:
+        system, location = folders.resolve(spark, path)
+        system.deleteOnExit(location)
     return spark.read.schema(rows.schema).parquet(path)
 
 

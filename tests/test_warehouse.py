@@ -108,7 +108,8 @@ def test_the_run_command_writes_a_job_result(spark, tiny_dir, tmp_path):
     assert rows_of(read_csv(spark, f"{tmp_path}/results/dim_date"), "date_id") == [(20250120,)]
 
 
-def test_the_list_command_explains_every_job(capsys):
+def test_the_list_command_and_the_readme_explain_every_job(capsys):
     cli.main(["list"])
     lines = capsys.readouterr().out.splitlines()
-    assert lines and all(line.endswith(".") and ": " in line for line in lines)
+    readme = Path(__file__).parent.with_name("README.md").read_text(encoding="utf-8")
+    assert lines and all("- `{}`: {}".format(*line.split(": ", 1)) in readme for line in lines)
