@@ -24,7 +24,7 @@ from odograph.functions.geo import (
 )
 from odograph.functions.states import is_moving
 from odograph.operators.movement import is_jump
-from odograph.primitives.joins import lookup
+from odograph.primitives.joins import lookup, never_broadcast
 from odograph.rules import DEFAULT_RULES, Rules
 from odograph.scratch import materialize
 
@@ -91,8 +91,9 @@ def match_pings(
     along = east * F.col("unit_east") + north * F.col("unit_north")
     overshoot = F.greatest(F.abs(along) - F.col("half_length"), F.lit(0.0))
     offset_m = F.sqrt(sideways * sideways + overshoot * overshoot) * _METRES_PER_DEGREE
+    index = never_broadcast(_road_index(roads, cells_per_degree, reach))
     return (
-        lookup(pings, _road_index(roads, cells_per_degree, reach), [*CELL, "sector"], "inner")
+        lookup(pings, index, [*CELL, "sector"], "inner")
         .where(offset_m <= reach * _METRES_PER_DEGREE)
         .groupBy("event_id", "vehicle_id", "speed_kmph")
         .agg(F.min(F.struct(offset_m.alias("offset_m"), "segment_id")).alias("best"))
@@ -149,12 +150,12 @@ def _trace(stretches: DataFrame, cells_per_degree: int) -> DataFrame:
 def _junctions(traffic: DataFrame, cells_per_degree: int) -> DataFrame:
     """Each cell's junction: the busiest centre of gravity within half a cell of its own."""
     name = F.concat_ws(":", "cell.cell_y", "cell.cell_x").alias("id")
-    offers = traffic.select(F.struct("weight", name, "lat", "lon").alias("offer"), "cell.*").select(
-        "offer", F.explode(cells_around(THREE_BY_THREE)).alias("cell")
-    )
+    offer = F.struct("weight", name, "lat", "lon").alias("offer")
+    around = F.explode(cells_around(THREE_BY_THREE)).alias("cell")
+    offers = traffic.select(offer, "cell.*").select("offer", around)
     gap = F.hypot(F.expr("offer.lat - lat"), F.expr("offer.lon - lon"))
     return (
-        traffic.join(offers, "cell")
+        traffic.join(never_broadcast(offers), "cell")
         .where(gap <= 0.5 / cells_per_degree)
         .groupBy("cell")
         .agg(F.max("offer").alias("junction"))

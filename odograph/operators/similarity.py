@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from odograph.functions.geo import CELL, grid_cell, on_globe
 from odograph.functions.states import is_on_trip
-from odograph.primitives.joins import lookup
+from odograph.primitives.joins import lookup, never_broadcast
 from odograph.scratch import materialize
 
 # Two footprints with a similarity of 0.7 share a bucket with a probability of 99.6%.
@@ -98,13 +98,11 @@ def _find_partners(entries: DataFrame, tiles: DataFrame) -> DataFrame:
     seekers = entries.where("is_seeking").select("trip", "bucket")
     offers = entries.groupBy("bucket").agg(*_extremes())
     mixed = offers.where(F.col("low.vehicle_id") != F.col("high.vehicle_id"))
-    first_tries = lookup(seekers, mixed, ["bucket"], "inner").select(
-        "trip", "bucket", _mate().alias("mate")
-    )
-    first_tries = materialize(first_tries, "first-tries")
+    offered = lookup(seekers, never_broadcast(mixed), ["bucket"], "inner")
+    first_tries = materialize(offered.select("trip", "bucket", _mate().alias("mate")), "tries")
     quick = materialize(_best_mates(first_tries, tiles), "partners")
     unlucky = first_tries.join(quick, F.col("trip.trip_id") == F.col("trip_id"), "left_anti")
-    mates = entries.select("bucket", F.col("trip").alias("mate"))
+    mates = never_broadcast(entries.select("bucket", F.col("trip").alias("mate")))
     return quick.union(_best_mates(lookup(unlucky.drop("mate"), mates, ["bucket"], "inner"), tiles))
 
 

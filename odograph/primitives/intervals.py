@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from odograph.functions.columns import total
 from odograph.functions.times import clock_secs
-from odograph.primitives.joins import lookup, stack
+from odograph.primitives.joins import lookup, never_broadcast, stack
 from odograph.primitives.ordering import Ordering, running_max
 from odograph.scratch import materialize
 
@@ -72,7 +72,7 @@ def nearby_periods(rows: DataFrame, blocks: DataFrame, keys: Sequence[str], time
         .withColumn("_secs", clock_secs(time))
         .withColumn("_block", F.expr("shiftright(_secs, _scale)"))
     )
-    return lookup(probes, blocks, [*keys, *BLOCK], "inner").drop("_secs", *BLOCK)
+    return lookup(probes, never_broadcast(blocks), [*keys, *BLOCK], "inner").drop("_secs", *BLOCK)
 
 
 def coverage_timeline(

@@ -19,6 +19,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
 
 
+def never_broadcast(table: DataFrame) -> DataFrame:
+    """Mark an exploded table, whose size Spark would estimate from the rows before exploding."""
+    return table.hint("merge")
+
+
 def distinct_keys(table: DataFrame, *keys: str) -> DataFrame:
     """The different combinations of ``keys`` in ``table`` that hold no null."""
     return table.select(*keys).dropna().distinct()
