@@ -8,6 +8,7 @@ reach is skipped, and only cubes on the rim are looked into.
 """
 
 import math
+from collections.abc import Iterator
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
@@ -38,47 +39,50 @@ def stop_neighbours(stops: DataFrame, radius_km: float = 0.2, crowd: int = 1000)
     only chooses the method; the result is exact for any value.
     """
     located = materialize(_locate(stops), "located-stops")
+    others = total("present") - 1
+    return (
+        stack([*_search(located, radius_km, crowd), located.select(*_STOP, "dwell_secs")])
+        .groupBy(*_STOP)
+        .agg(
+            F.max("dwell_secs").alias("dwell_secs"),
+            others.alias("vehicles_present"),
+            F.when(others > 0, F.min("arrival")).alias("earliest_arrival"),
+        )
+    )
+
+
+def _search(located: DataFrame, radius_km: float, crowd: int) -> Iterator[DataFrame]:
+    """Partial answers, level by level: vehicles ``present`` at a stop and their ``arrival``."""
     reach = 2 * EARTH_RADIUS_KM * math.sin(radius_km / (2 * EARTH_RADIUS_KM))
+    # With an edge of twice the reach, an arrival's neighbours lie in eight cubes.
     edge = 2 * (reach + _MARGIN_KM)
-    corners = [_cube(edge, shift) for shift in product((-0.5, 0.5), repeat=3)]
-    probes = located.select(
-        *_STOP, "latitude", "longitude", *_AXES, F.explode(F.array(*corners)).alias("parent")
-    )
+    around = F.array(*(_cube(edge, shift) for shift in product((-0.5, 0.5), repeat=3)))
+    probes = located.select(*_STOP, "latitude", "longitude", *_AXES)
+    probes = probes.withColumn("parent", F.explode(around))
     members = located.withColumn("parent", _cube(edge))
-    answers = []
+    gap = F.sqrt(sum((F.col(axis) - F.col(f"mid_{axis}")) ** 2 for axis in _AXES))
+    is_reached = gap - F.col("radius") <= reach + _MARGIN_KM
+    is_whole = F.col("cube.is_plain") & (gap + F.col("radius") <= reach - _MARGIN_KM)
+
     for level in range(_LEVELS):
         cube = F.struct(_cube(edge / 4**level).alias("at"), F.isnull("next_lat").alias("is_plain"))
         members = members.withColumn("cube", cube)
         cubes = materialize(_describe_cubes(members, crowd), "cubes")
-        gap = F.sqrt(sum((F.col(axis) - F.col(f"mid_{axis}")) ** 2 for axis in _AXES))
-        visits = lookup(probes, cubes, ["parent"], "inner").where(
-            gap - F.col("radius") <= reach + _MARGIN_KM
-        )
         crowded = cubes.where("is_crowded").select("cube")
         is_last = level == _LEVELS - 1 or crowded.isEmpty()
-        if is_last and level == 0:
-            answers.append(_compare(visits, members, radius_km))
-            break
-        is_whole = F.col("cube.is_plain") & (gap + F.col("radius") <= reach - _MARGIN_KM)
-        goes_deeper = ~is_whole & F.col("is_crowded") & F.lit(not is_last)
-        answers.append(_count_whole(visits.where(is_whole), members))
-        answers.append(_compare(visits.where(~is_whole & ~goes_deeper), members, radius_km))
+        visits = lookup(probes, cubes, ["parent"], "inner").where(is_reached)
+        # Where nothing is crowded at all, comparing stops is cheaper than counting them.
+        if level > 0 or not is_last:
+            yield _count_whole(visits.where(is_whole), members)
+            visits = visits.where(~is_whole)
         if is_last:
-            break
-        deeper = visits.where(goes_deeper).withColumn("parent", F.col("cube"))
+            yield _compare(visits, members, radius_km)
+            return
+        yield _compare(visits.where(~F.col("is_crowded")), members, radius_km)
+        deeper = visits.where("is_crowded").withColumn("parent", F.col("cube"))
         probes = materialize(deeper.select(*probes.columns), "probes")
         members = lookup(members, crowded, ["cube"], "left_semi")
         members = materialize(members.withColumn("parent", F.col("cube")), "crowded-stops")
-    others = total("present") - 1
-    return (
-        stack([*answers, located.select(*_STOP, "dwell_secs")])
-        .groupBy(*_STOP)
-        .agg(
-            F.max("dwell_secs").alias("dwell_secs"),
-            others.alias("vehicles_present"),
-            F.when(others > 0, F.min("arrival")).alias("earliest_arrival"),
-        )
-    )
 
 
 def _locate(stops: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from odograph.functions.geo import CELL, grid_cell, on_globe
 from odograph.functions.states import is_on_trip
-from odograph.primitives.joins import lookup, never_broadcast
+from odograph.primitives.joins import flag_listed, lookup, never_broadcast
 from odograph.scratch import materialize
 
 # Two footprints with a similarity of 0.7 share a bucket with a probability of 99.6%.
@@ -41,16 +41,16 @@ def similar_routes(pings: DataFrame, cells_per_degree: int = 50, min_cells: int
     )
     found = _find_partners(entries, materialize(_tiles(visits), "tiles"))
     outcomes = footprints.join(found, F.col("low.trip_id") == F.col("trip_id"), "left")
+    partner = F.when(is_shared, _mate()["trip_id"]).otherwise(F.col("mate_id"))
     return (
         lookup(trips, outcomes, ["footprint"])
+        .where(partner.isNotNull())
         .select(
             "trip.trip_id",
             "trip.cell_count",
-            F.when(is_shared, _mate()["trip_id"]).otherwise(F.col("mate_id")),
-            F.when(is_shared, 1.0).otherwise(F.col("similarity")),
+            partner.alias("similar_trip_id"),
+            F.when(is_shared, 1.0).otherwise(F.col("similarity")).alias("similarity"),
         )
-        .toDF("trip_id", "cell_count", "similar_trip_id", "similarity")
-        .where(F.col("similar_trip_id").isNotNull())
     )
 
 
@@ -95,15 +95,39 @@ def _tiles(visits: DataFrame) -> DataFrame:
 
 
 def _find_partners(entries: DataFrame, tiles: DataFrame) -> DataFrame:
-    seekers = entries.where("is_seeking").select("trip", "bucket")
+    """A partner for each seeking trip that shares a bucket with one."""
     offers = entries.groupBy("bucket").agg(*_extremes())
     mixed = offers.where(F.col("low.vehicle_id") != F.col("high.vehicle_id"))
-    offered = lookup(seekers, never_broadcast(mixed), ["bucket"], "inner")
-    first_tries = materialize(offered.select("trip", "bucket", _mate().alias("mate")), "tries")
-    quick = materialize(_best_mates(first_tries, tiles), "partners")
-    unlucky = first_tries.join(quick, F.col("trip.trip_id") == F.col("trip_id"), "left_anti")
-    mates = never_broadcast(entries.select("bucket", F.col("trip").alias("mate")))
-    return quick.union(_best_mates(lookup(unlucky.drop("mate"), mates, ["bucket"], "inner"), tiles))
+    offered = lookup(entries, never_broadcast(mixed), ["bucket"], "inner")
+    offered = materialize(offered.select(*entries.columns, _mate().alias("mate")), "buckets")
+    quick = materialize(_best_mates(offered.where("is_seeking"), tiles), "partners")
+    by_trip = offered.select(*entries.columns, "trip.trip_id")
+    remaining = flag_listed(by_trip, quick, ["trip_id"], "is_matched").withColumn(
+        "is_seeking", F.col("is_seeking") & ~F.col("is_matched")
+    )
+    return quick.union(_best_mates(_all_mates(remaining), tiles))
+
+
+def _all_mates(entries: DataFrame) -> DataFrame:
+    """Pair seeking trips with the rest of their buckets.
+
+    The trips of a bucket's main vehicle, which may be very many, never meet each other.
+    """
+    main_vehicles = (
+        entries.groupBy("bucket", F.col("trip.vehicle_id").alias("vehicle_id"))
+        .agg(F.count("*").alias("trips"), F.bool_or("is_seeking").alias("seeks"))
+        .groupBy("bucket")
+        .agg(F.max(F.struct("trips", "vehicle_id")).alias("main"), F.max("seeks").alias("is_open"))
+        .where("is_open")
+    )
+    is_main = F.col("trip.vehicle_id") == F.col("main.vehicle_id")
+    members = lookup(entries, main_vehicles, ["bucket"], "inner")
+    seekers = members.where("is_seeking").select("trip", "bucket", is_main.alias("for_main"))
+    audiences = F.when(is_main, F.lit([False])).otherwise(F.lit([False, True]))
+    mates = members.select(
+        F.col("trip").alias("mate"), "bucket", F.explode(audiences).alias("for_main")
+    )
+    return lookup(seekers, never_broadcast(mates), ["bucket", "for_main"], "inner")
 
 
 def _best_mates(candidates: DataFrame, tiles: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from odograph.operators.movement import (
     measure_segments,
     previous_ping,
 )
-from odograph.primitives.joins import flag_listed, stack
+from odograph.primitives.joins import stack
 from odograph.primitives.ordering import running_max
 from odograph.rules import DEFAULT_RULES, Rules
 from odograph.scratch import materialize
@@ -56,9 +56,9 @@ def repair_spikes(pings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     last ping is now reached from where the series left the track. The repair therefore looks at
     the jumps alone, and the full track is ordered just once.
     """
-    position = sort_key(*PING_ORDER)
-    metrics = measure_segments(previous_ping(pings, _prev_position=position), rules)
-    jump = F.struct(*PING_ORDER, "latitude", "longitude", _origin().alias("_origin"))
+    metrics = measure_segments(previous_ping(pings, prev_place=sort_key(*PING_ORDER)), rules)
+    origin = F.struct("prev_place", "prev_lat", "prev_lon", "prev_ts").alias("origin")
+    jump = F.struct(*PING_ORDER, "latitude", "longitude", origin)
     # One pass sums each day's ordinary segments into a row and passes each jump through.
     parts = metrics.groupBy(
         date_key("event_timestamp").alias("date_id"),
@@ -78,22 +78,17 @@ def repair_spikes(pings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
 
 
-def _origin() -> Column:
-    return F.struct("_prev_position", "prev_lat", "prev_lon", "prev_ts")
-
-
 def _bridge_spikes(jumps: DataFrame, rules: Rules) -> DataFrame:
     """For each jump: whether it is a spike, and its distance from where its series began."""
-    jumps = jumps.withColumn("_position", sort_key(*PING_ORDER))
-    departures = jumps.select("vehicle_id", F.col("_origin._prev_position").alias("_position"))
-    arrivals = jumps.select("vehicle_id", F.col("_position").alias("_left"))
-    flagged = (
-        jumps.withColumn("_left", F.col("_origin._prev_position"))
-        .transform(flag_listed, departures, ["vehicle_id", "_position"], "is_spike")
-        .transform(flag_listed, arrivals, ["vehicle_id", "_left"], "_follows_spike")
-    )
-    series_origin = running_max(F.when(~F.col("_follows_spike"), F.col("_origin")))
-    bridged = VEHICLE_TRACK.running(materialize(flagged, "spikes"), _start=series_origin)
-    return measure_segments(bridged.select("*", "_start.*"), rules).select(
-        "date_id", "vehicle_id", "is_spike", F.col("dist_to_prev_km").alias("bridge_km")
+    lands, leaves = sort_key(*PING_ORDER), F.col("origin.prev_place")
+    slices = VEHICLE_TRACK.slices_of(jumps)
+    linked = slices.with_previous(jumps, last_landed=lands)
+    opens_series = ~leaves.eqNullSafe(F.col("last_landed"))
+    linked = slices.with_running(linked, start=running_max(F.when(opens_series, F.col("origin"))))
+    linked = slices.with_next(linked, next_leaves=leaves)
+    return measure_segments(linked.select("*", "start.*"), rules).select(
+        "date_id",
+        "vehicle_id",
+        lands.eqNullSafe(F.col("next_leaves")).alias("is_spike"),
+        F.col("dist_to_prev_km").alias("bridge_km"),
     )
