@@ -1,36 +1,52 @@
-"""Inferring a vehicle's type from how it is driven."""
+"""Inferring a vehicle's type from how it is driven, by linear discriminant analysis.
 
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+That model needs only sums of products of the features. One aggregation therefore trains the
+models of all folds, where an iterative classifier would take dozens of passes for each.
+"""
+
+from collections import defaultdict
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from odograph.concurrency import side_by_side
+from odograph.functions.geo import on_globe
 from odograph.functions.states import is_idle, is_moving, is_stopped
-from odograph.functions.times import date_of, hour_key
+from odograph.functions.times import hour_key, weekday_key
 from odograph.operators.dimensions import with_vehicle
 from odograph.primitives.joins import stack
 from odograph.primitives.ordering import Ordering
 from odograph.rules import DEFAULT_RULES, Rules
 from odograph.scratch import materialize
 
-_SPEED_QUANTILES = [0.1, 0.25, 0.5, 0.75, 0.9]
-# The fold of the vehicles without a known type, which no model has to be kept from.
-_UNLABELLED = -1
+_SPEED_QUANTILES = [0.1, 0.5, 0.9]
+_QUANTILE_ACCURACY = 200
+# Driving at these hours of a workday is slower whatever the vehicle.
+_RUSH_HOURS = [7, 8, 9, 16, 17, 18]
+# Added to each feature's variance, which keeps the model stable on a handful of vehicles.
+_RIDGE = 1e-4
 
 
 def driving_profiles(pings: DataFrame, rules: Rules, min_pings: int) -> DataFrame:
-    """Per vehicle: its ``moving_pings`` and a ``profile`` of its speeds and working pattern."""
+    """Per vehicle: its ``moving_pings`` and a ``profile`` of speeds, range and working pattern."""
     speed = F.when(is_moving() & (F.col("speed_kmph") <= rules.jump_kmph), F.col("speed_kmph"))
-    at_night = ~hour_key("event_timestamp").between(6, 20)
-    days = F.date_diff(date_of(F.max("event_timestamp")), date_of(F.min("event_timestamp"))) + 1
-    quantiles = F.percentile_approx(speed, _SPEED_QUANTILES, 200)
+    quantiles = F.percentile_approx(speed, _SPEED_QUANTILES, _QUANTILE_ACCURACY)
+    speeds = [F.avg(speed), *(quantiles[place] for place in range(len(_SPEED_QUANTILES)))]
+    hour, is_workday = hour_key("event_timestamp"), weekday_key("event_timestamp").between(0, 4)
+    in_traffic = is_moving() & is_workday & hour.isin(_RUSH_HOURS)
+    states = (is_idle(), is_stopped(), ~hour.between(6, 20))
+
+    def usual_range(axis: str) -> Column:
+        visited = F.when(is_moving() & on_globe(), F.col(axis))
+        edges = F.percentile_approx(visited, [0.1, 0.9], _QUANTILE_ACCURACY)
+        return edges[1] - edges[0]
+
     profile = [
-        *(quantiles[place] for place in range(len(_SPEED_QUANTILES))),
-        F.avg(speed),
+        *map(F.log1p, speeds),
         F.try_divide(F.stddev_pop(speed), F.avg(speed)),
-        *(F.count_if(state) / F.count("*") for state in (is_idle(), is_stopped(), at_night)),
-        F.count("*") / days,
+        F.log1p((usual_range("latitude") + usual_range("longitude")) * 100),
+        F.try_divide(F.count_if(in_traffic), F.count_if(is_moving())),
+        *(F.count_if(state) / F.count("*") for state in states),
     ]
     return (
         pings.groupBy("vehicle_id")
@@ -51,35 +67,21 @@ def infer_vehicle_types(
 ) -> DataFrame:
     """Predict one of the types that have a speed limit for every vehicle that moved enough.
 
-    Vehicles of known type are dealt into folds, each predicted by a random forest trained on the
-    others, so comparing ``predicted_type`` with ``known_type`` is an honest test.
+    Vehicles of known type are dealt into folds, each predicted by a model trained on the others,
+    so comparing ``predicted_type`` with ``known_type`` is an honest test.
     """
-    types = F.lit(list(rules.speed_limits))
     profiles = with_vehicle(driving_profiles(pings, rules, min_pings), fleet, "vehicle_type")
-    known_type = F.when(F.array_contains(types, F.col("vehicle_type")), F.col("vehicle_type"))
+    known_type = F.when(F.col("vehicle_type").isin(*rules.speed_limits), F.col("vehicle_type"))
     profiles = materialize(profiles.withColumn("known_type", known_type), "profiles")
     is_known = F.col("known_type").isNotNull()
     dealt = Ordering((), ("known_type", "vehicle_id")).numbered(profiles.where(is_known), "_turn")
-    examples = stack([dealt, profiles.where(~is_known)]).withColumns(
-        {
-            "fold": F.coalesce(F.col("_turn") % folds, F.lit(_UNLABELLED)),
-            "label": (F.array_position(types, F.col("known_type")) - 1).cast("double"),
-        }
-    )
-    examples = materialize(examples, "examples").withColumn("features", array_to_vector("profile"))
-
-    def predict(fold: int, held_out: DataFrame) -> DataFrame:
-        training = examples.where(is_known & (F.col("fold") != fold))
-        if training.isEmpty():
-            return held_out.withColumn("prediction", F.lit(None).cast("double"))
-        forest = RandomForestClassifier(numTrees=30, maxDepth=6, bootstrap=False, seed=1)
-        return forest.fit(training).transform(held_out)
-
-    parts = ((fold, examples.where(F.col("fold") == fold)) for fold in range(_UNLABELLED, folds))
-    predicted_type = F.get(types, F.col("prediction").cast("int")).alias("predicted_type")
-    return stack(
-        part.select("vehicle_id", "moving_pings", "known_type", predicted_type)
-        for part in side_by_side(pings.sparkSession, predict, parts).values()
+    examples = dealt.withColumn("fold", F.col("_turn") % folds)
+    moments = _moments(examples)
+    predicted = F.when(~is_known, _likeliest_type(moments, held_out=None))
+    for fold in range(folds):
+        predicted = predicted.when(F.col("fold") == fold, _likeliest_type(moments, fold))
+    return stack([examples, profiles.where(~is_known)]).select(
+        "vehicle_id", "moving_pings", "known_type", predicted.alias("predicted_type")
     )
 
 
@@ -90,3 +92,44 @@ def held_out_accuracy(predictions: DataFrame) -> DataFrame:
         F.count("known_type").alias("known_vehicles"),
         F.try_divide(F.count_if(is_right), F.count("known_type")).alias("accuracy"),
     )
+
+
+def _moments(examples: DataFrame) -> dict[tuple[int, str], np.ndarray]:
+    """Per fold and type: the summed outer products of the profiles, each led by a 1."""
+    terms = F.array_prepend("profile", 1.0)
+    sums = (
+        examples.select("*", F.posexplode(terms).alias("row", "left"))
+        .select("*", F.posexplode(terms).alias("column", "right"))
+        .groupBy("fold", "known_type", "row", "column")
+        .agg(F.sum(F.col("left") * F.col("right")))
+        .collect()
+    )
+    size = 1 + max((entry.row for entry in sums), default=0)
+    moments = defaultdict(lambda: np.zeros((size, size)))
+    for fold, kind, row, column, value in sums:
+        moments[fold, kind][row, column] = value
+    return moments
+
+
+def _likeliest_type(moments: dict[tuple[int, str], np.ndarray], held_out: int | None) -> Column:
+    """The prediction of a model trained on all other folds; null if they hold no vehicle."""
+    by_type = {}
+    for (fold, kind), sums in moments.items():
+        if fold != held_out:
+            by_type[kind] = by_type.get(kind, 0) + sums
+    if not by_type:
+        return F.lit(None).cast("string")
+    counts = {kind: sums[0, 0] for kind, sums in by_type.items()}
+    means = {kind: sums[0, 1:] / counts[kind] for kind, sums in by_type.items()}
+    between_types = sum(counts[kind] * np.outer(mean, mean) for kind, mean in means.items())
+    scatter = sum(by_type.values())[1:, 1:] - between_types
+    covariance = scatter / sum(counts.values()) + _RIDGE * np.eye(len(scatter))
+
+    def score(kind: str) -> Column:
+        weights = np.linalg.solve(covariance, means[kind])
+        offset = float(np.log(counts[kind]) - weights @ means[kind] / 2)
+        products = F.zip_with("profile", F.lit(weights.tolist()), lambda left, right: left * right)
+        fit = F.aggregate(products, F.lit(offset), lambda so_far, term: so_far + term)
+        return F.struct(fit.alias("fit"), F.lit(kind).alias("kind"))
+
+    return F.array_max(F.array(*map(score, by_type)))["kind"]

@@ -85,7 +85,7 @@ def test_vehicle_types_are_mostly_right_when_held_out(spark, large_dir, tmp_path
     inferred = learning.vehicle_type_inference(spark, large_dir, str(tmp_path)).toPandas()
     known = inferred.dropna(subset="known_type")
     accuracy = (known.known_type == known.predicted_type).mean()
-    assert accuracy > 0.7 and set(inferred.predicted_type) == {"BIKE", "3W", "LCV", "HCV"}
+    assert accuracy > 0.75 and set(inferred.predicted_type) == {"BIKE", "3W", "LCV", "HCV"}
     assert_same_rows(spark.read.parquet(f"{tmp_path}/quality"), [(len(known), accuracy)])
 
 
