@@ -2,9 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -65,3 +65,10 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
         for path in made:
             system, location = folders.resolve(spark, path)
             system.delete(location, True)
+
+
+def distil(spark: SparkSession, label: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` what ``build`` returns, and remove the scratch tables it made on the way."""
+    outside = copy_context()
+    with temporary_scratch(spark):
+        return outside.run(materialize, build(), label)
