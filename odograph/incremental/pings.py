@@ -7,6 +7,7 @@ from odograph.concurrency import side_by_side
 from odograph.functions.columns import sort_key
 from odograph.functions.times import date_key, date_of
 from odograph.incremental.batching import dates_in
+from odograph.incremental.id_index import IdIndex
 from odograph.operators.cleaning import COPY_ORDER, dedup_earliest, flag_faults, valid_pings
 from odograph.operators.facts import VEHICLE_DAY
 from odograph.primitives.joins import lookup, stack
@@ -29,14 +30,18 @@ _LEDGER = schema_of(
 class PingStore:
     """Clean pings in ``folder``. After each batch they equal a cleaning of all rows so far.
 
-    A batch's files hold few dates, so the stored ``date_id`` lets readers skip most of them.
+    They lie in one folder per date. A merge opens only the dates on which an id of its batch has
+    been seen, however long ago, and a restatement only the dates that it asks for.
     """
 
     def __init__(self, folder: str, vehicles: DataFrame) -> None:
         self.spark = vehicles.sparkSession
         self.vehicles = vehicles
         stored = schema_of(PING, date_id=INT)
-        self.table = KeyedTable(self.spark, f"{folder}/clean_pings", stored, ["event_id"])
+        self.table = KeyedTable(
+            self.spark, f"{folder}/clean_pings", stored, ["event_id"], by="date_id"
+        )
+        self.index = IdIndex(self.spark, f"{folder}/id_index")
         self.ledger = KeyedTable(self.spark, f"{folder}/load_ledger", _LEDGER, ["batch"])
 
     def load(self, batch: str, arrivals: DataFrame) -> None:
@@ -70,18 +75,14 @@ class PingStore:
         merged = self.table.batches()
         if batch in merged:
             return
-        valid = valid_pings(arrivals, self.vehicles)
-        if not merged:
+        valid = _dated(valid_pings(arrivals, self.vehicles))
+        dates = self.index.dates_of(valid) if merged else []
+        # The index goes first, so that it knows every stored ping even after a stop.
+        self.index.add(valid)
+        if dates:
+            self.table.merge(batch, valid, sort_key(*COPY_ORDER), least_wins=True, partitions=dates)
+        else:
             self.table.append(batch, _dated(dedup_earliest(valid)))
-            return
-        # Copies from different dates are ranked by time alone, so for all dates that the batch
-        # does not mention, the history is read and joined with just the columns that name a ping.
-        in_batch = F.col("date_id").isin(dates_in(_dated(arrivals)))
-        stored = self.table.read()
-        outlines = stored.where(~in_batch).select("event_id", "event_timestamp", *VEHICLE_DAY)
-        history = stack([stored.where(in_batch), outlines])
-        rank = sort_key(*COPY_ORDER)
-        self.table.merge(batch, _dated(valid), rank, least_wins=True, stored=history)
 
     def account(self, batch: str, arrivals: DataFrame) -> None:
         """Enter a merged batch in the ledger."""
@@ -101,8 +102,8 @@ class PingStore:
         return self.table.read().drop("date_id")
 
     def pings_on(self, days: DataFrame) -> DataFrame:
-        """The clean pings of the given vehicle-days, read only from files that hold such dates."""
-        on_dates = self.table.read().where(F.col("date_id").isin(dates_in(days)))
+        """The clean pings of some vehicle-days, read only from the folders of their dates."""
+        on_dates = self.table.read(dates_in(days))
         return lookup(on_dates, days, VEHICLE_DAY, "left_semi").drop("date_id")
 
     def batches_missing_from(self, derived: KeyedTable) -> list[str]:

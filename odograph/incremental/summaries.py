@@ -6,14 +6,17 @@ make their own day and its neighbours stale, and these are rebuilt, with the ord
 operators, from the pings of one further ring of neighbours.
 """
 
+import json
 import math
+from dataclasses import asdict
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from odograph.functions.times import SECS_PER_DAY, date_key
-from odograph.incremental.batching import fresh_batch_name
+from odograph.incremental.batching import dates_in, fresh_batch_name
+from odograph.incremental.days import days_around
 from odograph.incremental.pings import PingStore
 from odograph.operators import facts
 from odograph.operators.anomalies import detect_anomalies
@@ -21,8 +24,8 @@ from odograph.operators.facts import VEHICLE_DAY
 from odograph.operators.movement import movement_metrics
 from odograph.primitives.joins import distinct_keys, lookup, stack
 from odograph.rules import DEFAULT_RULES, Rules
-from odograph.schemas import DAILY_SUMMARY, PING, TRIP_SUMMARY
-from odograph.scratch import materialize, temporary_scratch
+from odograph.schemas import DAILY_SUMMARY, INT, PING, TEXT, TRIP_SUMMARY, schema_of
+from odograph.scratch import temporary_scratch
 from odograph.sources.keyed_table import IS_RETRACTION, KeyedTable
 from odograph.sources.tables import empty_table
 
@@ -36,22 +39,31 @@ class DailySummaryStore:
         self.rules = rules
         self.pings = PingStore(folder, vehicles)
         self.table = KeyedTable(self.spark, f"{folder}/daily_summary", DAILY_SUMMARY, VEHICLE_DAY)
+        dated_rules = schema_of(date_id=INT, rules=TEXT)
+        self.backfills = KeyedTable(self.spark, f"{folder}/backfills", dated_rules, ["date_id"])
 
     def load(self, batch: str, arrivals: DataFrame) -> None:
         """Merge a batch of raw pings, then insert, update and delete the rows that it affects."""
         self.pings.load(batch, arrivals)
         for pending in self.pings.batches_missing_from(self.table):
             if self.table.batches():
-                touched = self.pings.touched_days(pending)
-                self._restate(pending, touched, _reach_in_days(self.rules), self.rules)
+                self._restate(pending, self.pings.touched_days(pending), spreads=True)
             else:
                 self.table.append(pending, self._summarise(self.pings.pings(), self.rules))
 
     def backfill(self, first: date, last: date, rules: Rules) -> None:
-        """Rebuild the dates from ``first`` to ``last`` under other rules, and no other date."""
+        """Rebuild the dates from ``first`` to ``last`` under other rules, and no other date.
+
+        The dates keep these rules: later loads restate them under the same.
+        """
+        each_date = self.spark.range((last - first).days + 1).select(
+            date_key(F.date_add(F.lit(first), F.col("id").cast("int"))).alias("date_id"),
+            F.lit(json.dumps(asdict(rules))).alias("rules"),
+        )
+        self.backfills.upsert(fresh_batch_name("rules"), each_date)
         in_range = F.col("date_id").between(date_key(F.lit(first)), date_key(F.lit(last)))
         days = self.table.read().where(in_range).select(*VEHICLE_DAY)
-        self._restate(fresh_batch_name("backfill"), days, 0, rules)
+        self._restate(fresh_batch_name("backfill"), days, spreads=False)
 
     def read(self) -> DataFrame:
         """The current summary."""
@@ -63,12 +75,19 @@ class DailySummaryStore:
         changes = self.table.changes(batch).groupBy(*VEHICLE_DAY).agg(change.alias("change_type"))
         return self.read().join(changes, VEHICLE_DAY, "left").fillna({"change_type": "UNCHANGED"})
 
-    def _restate(self, batch: str, touched: DataFrame, spread: int, rules: Rules) -> None:
+    def _restate(self, batch: str, touched: DataFrame, spreads: bool) -> None:
+        backfills = self.backfills.read().groupBy("rules").agg(F.collect_set("date_id")).collect()
+        backfills = [(Rules(**json.loads(rules)), set(dates)) for rules, dates in backfills]
+        reach = max(map(_reach_in_days, [self.rules, *(rules for rules, _ in backfills)]))
         with temporary_scratch(self.spark):
-            days = _days_around(touched, self.table.read(), spread, _reach_in_days(rules))
-            stale = days.where("is_stale").select(*VEHICLE_DAY)
-            fresh = self._summarise(self.pings.pings_on(days), rules)
-            self.table.restate(batch, fresh.join(stale, VEHICLE_DAY, "left_semi"), stale)
+            days = days_around(touched, self.table.read(), reach if spreads else 0, reach)
+            stale, pings = days.where("is_stale").select(*VEHICLE_DAY), self.pings.pings_on(days)
+            open_dates, fresh = set(dates_in(stale)), [empty_table(self.spark, DAILY_SUMMARY)]
+            for rules, dates in [*backfills, (self.rules, open_dates)]:
+                if due := dates & open_dates:
+                    fresh.append(self._summarise(pings, rules).where(F.col("date_id").isin(due)))
+                    open_dates = open_dates - due
+            self.table.restate(batch, stack(fresh).join(stale, VEHICLE_DAY, "left_semi"), stale)
 
     def _summarise(self, pings: DataFrame, rules: Rules) -> DataFrame:
         metrics = movement_metrics(pings, rules)
@@ -108,7 +127,7 @@ class TripSummaryStore:
     def _restate_days(self, batch: str) -> None:
         with temporary_scratch(self.spark):
             touched = self.pings.touched_days(batch)
-            days = _days_around(touched, self.parts.read(), spread=1, context=1, ahead=False)
+            days = days_around(touched, self.parts.read(), spread=1, context=1, ahead=False)
             stale = days.where("is_stale").select(*VEHICLE_DAY)
             fresh = lookup(self._totals(self.pings.pings_on(days)), stale, VEHICLE_DAY, "left_semi")
             self.parts.restate(batch, fresh, stale)
@@ -129,28 +148,3 @@ class TripSummaryStore:
 def _reach_in_days(rules: Rules) -> int:
     """How many days away a ping can still decide whether an excessive idle episode starts."""
     return math.ceil((rules.idle_alert_secs + rules.idle_gap_secs + 1) / SECS_PER_DAY)
-
-
-def _days_around(
-    touched: DataFrame, known: DataFrame, spread: int, context: int, ahead: bool = True
-) -> DataFrame:
-    """The vehicle-days to read, with ``is_stale`` on those to restate.
-
-    Days within ``spread`` of a touched one are stale, and each needs ``context`` more. Both count
-    the vehicle's known days, however far apart. Without ``ahead``, a day depends on earlier
-    days only.
-    """
-    days = stack(
-        rows.select(*VEHICLE_DAY, F.lit(is_touched).alias("is_touched"))
-        for rows, is_touched in ((touched, True), (known, False))
-    )
-    by_date = Window.partitionBy("vehicle_id").orderBy("date_id")
-    near_touched = by_date.rowsBetween(-spread, spread if ahead else 0)
-    near_stale = by_date.rowsBetween(-context if ahead else 0, context)
-    marked = (
-        days.groupBy(*VEHICLE_DAY)
-        .agg(F.bool_or("is_touched").alias("is_touched"))
-        .withColumn("is_stale", F.bool_or("is_touched").over(near_touched))
-        .withColumn("is_needed", F.bool_or("is_stale").over(near_stale))
-    )
-    return materialize(marked.where("is_needed").select(*VEHICLE_DAY, "is_stale"), "days")

@@ -33,3 +33,17 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     system, location = resolve(spark, source)
     if not system.rename(location, resolve(spark, target)[1]):
         raise OSError(f"could not move {source} to {target}")
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` in full, with its file system."""
+    system, location = resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def largest_file(spark: SparkSession, path: str) -> int:
+    """The size in bytes of the file ``path``, or of the largest file in that folder."""
+    system, location = resolve(spark, path)
+    matches = system.globStatus(location) or []
+    files = (file for match in matches for file in system.listStatus(match.getPath()))
+    return max((file.getLen() for file in files), default=0)

@@ -2,7 +2,7 @@
 
 import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,14 +17,20 @@ from odograph.sources.tables import empty_table
 IS_RETRACTION = "is_retraction"
 
 _BATCH_NAME = re.compile(r"[\w.-]+", re.ASCII)
-_ENTRY = re.compile(r".*/version=(\d+)/batch_name=([^/]+)/([^/]+)")
+_ENTRY = re.compile(r".*/version=(\d+)/batch_name=([^/]+)/([^/]+)/?([^/]*)")
 _SNAPSHOT = "snapshot."
 
 
 class _Version(NamedTuple):
+    """``entries`` are what its folder holds, each with the subfolder of a partition or ""."""
+
     number: int
     batch: str
-    entries: set[str]
+    entries: set[tuple[str, str]]
+
+    @property
+    def partitions(self) -> set[str]:
+        return {partition for name, partition in self.entries if name.startswith(IS_RETRACTION)}
 
 
 class KeyedTable:
@@ -39,8 +45,10 @@ class KeyedTable:
         path: The table's folder.
         schema: The table's columns.
         keys: The columns by which rows are replaced. Null is a key like any other.
-        compact_after: How many batches a read may have to combine. Then a snapshot is written,
-            after which the data files of earlier versions are no longer read.
+        compact_after: How many batches a read of one partition may have to combine. Then that
+            partition alone is rewritten, and its earlier files become `retired_folders`.
+        by: A non-null column with few values, such as a date, that partitions the rows and their
+            retractions into folders. `upsert` and `replace` need it to be one of the keys.
     """
 
     def __init__(
@@ -50,12 +58,14 @@ class KeyedTable:
         schema: StructType,
         keys: Sequence[str],
         compact_after: int = 64,
+        by: str | None = None,
     ) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
         self.keys = list(keys)
         self.compact_after = compact_after
+        self.by = by
         self._known: list[_Version] = []
 
     def batches(self) -> list[str]:
@@ -63,21 +73,31 @@ class KeyedTable:
         names = [version.batch for version in self._versions()]
         return [name for name in names if not name.startswith(_SNAPSHOT)]
 
-    def read(self) -> DataFrame:
-        """The current rows. Later batches do not change a DataFrame that was already returned."""
-        versions = _since_snapshot(self._versions())
-        rows = self._scan(versions, retractions=False)
-        retracted = self._scan(versions, retractions=True).select(*self.keys, "version")
-        retracted = retracted.toDF(*(f"_gone_{name}" for name in retracted.columns))
-        same_key = [F.col(key).eqNullSafe(F.col(f"_gone_{key}")) for key in self.keys]
-        is_older = F.col("version") < F.col("_gone_version")
-        return rows.join(retracted, [*same_key, is_older], "left_anti").drop("version")
+    def read(self, partitions: Iterable | None = None) -> DataFrame:
+        """The current rows of all or some partitions. Later batches do not change the result."""
+        live = self._live()
+        wanted = live if partitions is None else {f"{self.by}={value}" for value in partitions}
+        return self._combine([(version, name) for name in wanted for version in live.get(name, [])])
+
+    def retired_folders(self) -> list[str]:
+        """The folders that compaction has replaced. The table never deletes them itself.
+
+        They can go once no running job reads them and none still needs their batch's `changes`.
+        """
+        live = self._live()
+        return [
+            f"{self._folder(version.number, version.batch)}/{name}/{partition}".rstrip("/")
+            for version in self._versions()
+            for name, partition in sorted(version.entries)
+            if name.startswith(IS_RETRACTION) and version not in live[partition]
+        ]
 
     def changes(self, batch: str) -> DataFrame:
         """What a batch added and, marked by `IS_RETRACTION`, what it took away."""
         versions = [version for version in self._versions() if version.batch == batch]
+        parts = [(version, partition) for version in versions for partition in version.partitions]
         return stack(
-            self._scan(versions, retractions).withColumn(IS_RETRACTION, F.lit(retractions))
+            self._scan(parts, retractions).withColumn(IS_RETRACTION, F.lit(retractions))
             for retractions in (False, True)
         ).drop("version")
 
@@ -102,14 +122,14 @@ class KeyedTable:
         candidates: DataFrame,
         rank: Column,
         least_wins: bool,
-        stored: DataFrame | None = None,
+        partitions: Iterable | None = None,
     ) -> None:
         """Put each key's best candidate in place of its stored rows, if it ranks strictly better.
 
         The outcome does not depend on how candidates are divided into batches, or on their order.
-        ``stored`` may stand in for `read` with values left out that cannot affect the ranking.
+        If given, ``partitions`` must include all that hold one of the candidates' keys.
         """
-        stored = self.read() if stored is None else stored
+        stored = self.read(partitions)
         row = F.struct(*self.schema.names).alias("_row")
         rivals = lookup(stored, candidates.select(*self.keys).distinct(), self.keys, "left_semi")
         contest = stack(
@@ -127,15 +147,24 @@ class KeyedTable:
     def restate(self, batch: str, rows: DataFrame, scope: DataFrame) -> None:
         """Make the stored rows that match ``scope`` equal ``rows``, writing only differences.
 
-        ``scope`` holds some of the table's columns, and the table one row per key.
+        ``scope`` holds some of the table's columns, ``by`` among them. Keys must be unique.
         """
         row = F.struct(*self.schema.names)
-        stored = lookup(self.read(), scope, scope.columns, "left_semi")
+        partitions = scope.agg(F.collect_set(self.by)).first()[0] if self.by else None
+        stored = lookup(self.read(partitions), scope, scope.columns, "left_semi")
         sides = [stored.select(*self.keys, row.alias("_old")), rows.withColumn("_new", row)]
         both = [F.max(side).alias(side) for side in ("_old", "_new")]
         pairs = stack(sides).groupBy(*self.keys).agg(*both)
         self._exchange(batch, pairs.where(~F.col("_new").eqNullSafe(F.col("_old"))))
 
+    def _combine(self, parts: list[tuple[_Version, str]]) -> DataFrame:
+        rows = self._scan(parts, retractions=False)
+        retracted = self._scan(parts, retractions=True).select(*self.keys, "version")
+        retracted = retracted.toDF(*(f"_gone_{name}" for name in retracted.columns))
+        same_key = [F.col(key).eqNullSafe(F.col(f"_gone_{key}")) for key in self.keys]
+        is_older = F.col("version") < F.col("_gone_version")
+        return rows.join(retracted, [*same_key, is_older], "left_anti").drop("version")
+
     def _exchange(self, batch: str, pairs: DataFrame) -> None:
         """Commit each ``_new`` row, and each whole ``_old`` row as a retraction."""
         sides = pairs.select(F.posexplode(F.array("_new", "_old")).alias("_side", "_row"))
@@ -150,13 +179,20 @@ class KeyedTable:
             return
         number = versions[-1].number + 1 if versions else 1
         self._write(number, batch, changes)
-        if len(_since_snapshot(versions)) >= self.compact_after:
-            everything = self.read().withColumn(IS_RETRACTION, F.lit(False))
-            self._write(number + 1, f"{_SNAPSHOT}{number}", everything)
+        crowded = [
+            (version, partition)
+            for partition, live in self._live().items()
+            if len(live) > self.compact_after and live[-1].number == number
+            for version in live
+        ]
+        if crowded:
+            current = self._combine(crowded).withColumn(IS_RETRACTION, F.lit(False))
+            self._write(number + 1, f"{_SNAPSHOT}{number}", current)
 
     def _write(self, number: int, batch: str, changes: DataFrame) -> None:
         columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
-        writer = changes.select(*columns, IS_RETRACTION).write.partitionBy(IS_RETRACTION)
+        levels = [IS_RETRACTION, self.by] if self.by else [IS_RETRACTION]
+        writer = changes.select(*columns, IS_RETRACTION).write.partitionBy(*levels)
         writer.option("partitionOverwriteMode", "static")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(self._folder(number, batch), mode="overwrite")
@@ -173,28 +209,37 @@ class KeyedTable:
         return known
 
     def _list_complete(self, numbers: int | str) -> list[_Version]:
-        entries = defaultdict(set)
-        for path in folders.glob(self.spark, f"{self.path}/version={numbers}/batch_name=*/*"):
-            number, batch, entry = _ENTRY.fullmatch(path).groups()
-            entries[int(number), batch].add(entry)
+        entries, versions = defaultdict(set), f"{self.path}/version={numbers}/batch_name=*"
+        data = f"{IS_RETRACTION}=*/{self.by}=*" if self.by else f"{IS_RETRACTION}=*"
+        # The markers are listed first, so a version that has one is seen with all its folders.
+        for pattern in ("_SUCCESS", data):
+            for path in folders.glob(self.spark, f"{versions}/{pattern}"):
+                number, batch, *entry = _ENTRY.fullmatch(path).groups()
+                entries[int(number), batch].add(tuple(entry))
+            if not entries:
+                break
         found = [_Version(*version, entries[version]) for version in sorted(entries)]
-        return [version for version in found if "_SUCCESS" in version.entries]
-
-    def _scan(self, versions: list[_Version], retractions: bool) -> DataFrame:
+        return [version for version in found if ("_SUCCESS", "") in version.entries]
+
+    def _live(self) -> dict[str, list[_Version]]:
+        """The versions that make up each partition, from its last snapshot on."""
+        live: dict[str, list[_Version]] = {}
+        for version in self._versions():
+            for partition in version.partitions:
+                earlier = [] if version.batch.startswith(_SNAPSHOT) else live.get(partition, [])
+                live[partition] = [*earlier, version]
+        return live
+
+    def _scan(self, parts: list[tuple[_Version, str]], retractions: bool) -> DataFrame:
         """Reading the two kinds of folder apart lets Spark see how small the retractions are."""
-        entry = f"{IS_RETRACTION}={str(retractions).lower()}"
+        name = f"{IS_RETRACTION}={str(retractions).lower()}"
         paths = [
-            f"{self._folder(version.number, version.batch)}/{entry}"
-            for version in versions
-            if entry in version.entries
+            f"{self._folder(version.number, version.batch)}/{name}/{partition}"
+            for version, partition in parts
+            if (name, partition) in version.entries
         ]
         schema = schema_of(self.schema, version=INT)
         if not paths:
             return empty_table(self.spark, schema)
         reader = self.spark.read.schema(schema_of(schema, batch_name=TEXT))
         return reader.option("basePath", self.path).parquet(*paths).select(*schema.names)
-
-
-def _since_snapshot(versions: list[_Version]) -> list[_Version]:
-    snapshots = [at for at, version in enumerate(versions) if version.batch.startswith(_SNAPSHOT)]
-    return versions[max(snapshots, default=0) :]

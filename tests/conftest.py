@@ -27,6 +27,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             f"-Dderby.stream.error.file={derby_log}"
         ),
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # No result may depend on the zone, so use one with an odd offset and summer time.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
@@ -50,6 +51,8 @@ def as_if_large(configure: Callable[[dict], None]) -> None:
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample fleets sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the sample data")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

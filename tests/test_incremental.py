@@ -8,9 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from odograph import cli
+from odograph.incremental.anomalies import AnomalyFeed
 from odograph.incremental.masters import TripPlanStore, VehicleStore
 from odograph.incremental.pings import PingStore
 from odograph.incremental.summaries import DailySummaryStore, TripSummaryStore
+from odograph.operators.anomaly_reports import anomaly_changes
 from odograph.plans import upkeep
 from odograph.rules import Rules
 from odograph.schemas import TELEMETRY, TRIPS, VEHICLE_UPDATES, VEHICLES
@@ -150,6 +152,62 @@ def test_the_change_feed_turns_old_anomalies_into_new(spark, messy_dir, messy, e
     assert_same_rows(feed, expected)
 
 
+def damage_dates(folder, dates: range) -> None:
+    """Made-up damage to the stored pings of some dates, which shows that they are not opened."""
+    parts = [part for day in dates for part in folder.glob(f"clean_pings/**/date_id={day}/part-*")]
+    assert len(parts) >= len(dates)
+    for part in parts:
+        part.write_text("not Parquet")
+
+
+def test_the_feed_relinks_long_episodes_without_reading_their_days(
+    spark, far_reaching, warehouse_of, stop_before, tmp_path
+):
+    stored, late, rebuilt = far_reaching
+    stored = stored + idling(20 * DAY, 5 * DAY) + idling(25 * DAY + 600, 1000)
+    late = [*late, ping(25 * DAY + 300, speed_kmph=0.0), ping(26 * DAY, speed_kmph=99.0)]
+    vehicles = [*read_rows(rebuilt.inputs.folder, "vehicles"), vehicle(), vehicle()]
+    old, new = (warehouse_of(pings, vehicles=vehicles) for pings in (stored, stored + late))
+    feed = AnomalyFeed(str(tmp_path), new.inputs.vehicles)
+    feed.load("stored", frame(spark, stored, TELEMETRY))
+    damage_dates(tmp_path, range(20250209, 20250213))
+    with stop_before("anomaly_changes", "late"):
+        feed.load("late", frame(spark, late, TELEMETRY))
+    feed.load("late", frame(spark, late, TELEMETRY))
+    assert_same_rows(feed.changes("late"), anomaly_changes(old.anomalies, new.anomalies))
+    assert (5 * DAY + 1600, 1) in rows_of(feed.changes("late"), "duration_secs", "new_count")
+
+
+def test_a_load_keeps_a_backfill_and_opens_only_the_dates_it_needs(spark, warehouse_of, tmp_path):
+    inputs = warehouse_of([ping(day * DAY, speed_kmph=75.0) for day in range(8)]).inputs
+    store = DailySummaryStore(str(tmp_path), inputs.vehicles)
+    store.load("first", inputs.telemetry)
+    damage_dates(tmp_path, range(20250124, 20250128))
+    store.backfill(date(2025, 1, 20), date(2025, 1, 20), upkeep.STRICTER_RULES)
+    restarted = DailySummaryStore(str(tmp_path), inputs.vehicles)
+    restarted.load("second", frame(spark, [ping(DAY + 60, speed_kmph=85.0)], TELEMETRY))
+    flagged = restarted.read().where("anomaly_count > 0")
+    assert rows_of(flagged, "date_id", "anomaly_count") == [(20250120, 1), (20250121, 1)]
+
+
+def test_a_merge_without_broadcasts_shuffles_no_history(spark, warehouse_of, configure, tmp_path):
+    history = [ping(n * 40) for n in range(20_000)] + [ping(-DAY, event_id="again")]
+    inputs = warehouse_of(history).inputs
+    store = PingStore(str(tmp_path), inputs.vehicles)
+    store.merge("history", inputs.telemetry)
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+
+    def shuffled_bytes() -> int:
+        context = spark._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+    before = shuffled_bytes()
+    store.merge("new", frame(spark, [ping(5 * DAY), ping(-DAY - 1, event_id="again")], TELEMETRY))
+    assert 0 < shuffled_bytes() - before < len(history)
+    assert store.pings().count() == len(history) + 1
+
+
 def test_the_latest_delivery_wins_in_any_order_of_batches(spark, messy_dir, messy, tmp_path):
     records = parse_trip_files(messy.inputs.trip_files)
     good = records.where("outcome = 'OK'").orderBy("delivered_at", "file_name", "record_no")

@@ -77,6 +77,18 @@ def test_compaction_keeps_rows_and_still_recognises_old_batches(table, rows):
     assert not [path for path in table.read().inputFiles() if "batch_name=b1" in path]
 
 
+def test_compaction_rewrites_only_crowded_partitions_and_retires_their_files(spark, rows, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], compact_after=2, by="key")
+    table.append("first", rows(("busy", 0), ("quiet", 0)))
+    for number in (1, 2):
+        table.upsert(f"b{number}", rows(("busy", number)))
+    assert_same_rows(table.read(), [("busy", 2), ("quiet", 0)])
+    assert [path.name for path in tmp_path.glob("*/batch_name=snapshot*/*/*")] == ["key=busy"]
+    retired, files = table.retired_folders(), table.read().inputFiles()
+    assert len(retired) == 5 and all(folder.endswith("key=busy") for folder in retired)
+    assert not [file for file in files for folder in retired if folder in file]
+
+
 def test_a_batch_name_cannot_leave_the_table(table, rows):
     with pytest.raises(ValueError, match="batch name"):
         table.append("../elsewhere", rows())
