@@ -11,11 +11,12 @@ from pathlib import Path
 from odograph.incremental.summaries import DailySummaryStore
 from odograph.plans.catalog import all_jobs
 from odograph.rules import DEFAULT_RULES, Rules
-from odograph.schemas import TELEMETRY
+from odograph.schemas import PING
 from odograph.scratch import temporary_scratch
 from odograph.session import start_session
 from odograph.sources.csv_files import write_csv
 from odograph.sources.database import Database
+from odograph.sources.deliveries import read_delivery
 from odograph.sources.inputs import Inputs
 from odograph.sources.tables import read_parquet, replace_table
 from odograph.streaming import alerts, dashboards, tables
@@ -71,7 +72,7 @@ def _run(inputs: Inputs, options: argparse.Namespace) -> None:
 def _load(inputs: Inputs, options: argparse.Namespace) -> None:
     """Merge a batch of new pings into the clean pings and the daily summary in OUTPUT."""
     store = DailySummaryStore(options.output, inputs.vehicles, options.rules)
-    store.load(options.batch, read_parquet(inputs.spark, options.arrivals, TELEMETRY))
+    store.load(options.batch, read_delivery(inputs.spark, options.arrivals, PING))
     store.pings.ledger.changes(options.batch).select(*store.pings.ledger.schema.names).show()
 
 

@@ -84,6 +84,16 @@ def clean_telemetry(telemetry: DataFrame, vehicles: DataFrame) -> DataFrame:
     return dedup_earliest(valid_pings(telemetry, vehicles))
 
 
+def clean_outline(telemetry: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """The id, time and vehicle of each row of `clean_telemetry`, from half of the columns.
+
+    Time and vehicle lead `COPY_ORDER`, so no other column can change which of them wins.
+    """
+    leading = COPY_ORDER[:2]
+    named = valid_pings(telemetry, vehicles).select("event_id", *leading)
+    return first_per_key(named, ["event_id"], leading)
+
+
 def clean_vehicles(vehicles: DataFrame) -> DataFrame:
     """The register's rows with an id and a type, repeats kept."""
     return require_fields(vehicles, VEHICLE_FIELDS)

@@ -19,10 +19,17 @@ VEHICLE_TRACK = Ordering(("vehicle_id",), PING_ORDER, sample_by=("event_id",))
 
 
 def previous_ping(
-    pings: DataFrame, track: Ordering = VEHICLE_TRACK, **more: ColumnOrName
+    pings: DataFrame,
+    track: Ordering = VEHICLE_TRACK,
+    outline: DataFrame | None = None,
+    **more: ColumnOrName,
 ) -> DataFrame:
-    """Add ``prev_lat``, ``prev_lon``, ``prev_ts`` and ``more`` values of the preceding ping."""
-    linked = track.slices_of(pings).with_previous(
+    """Add ``prev_lat``, ``prev_lon``, ``prev_ts`` and ``more`` values of the preceding ping.
+
+    Busy vehicles are found in a sample of ``outline``, if given: the same pings with only the
+    columns of ``track``, where those are cheaper to get.
+    """
+    linked = track.slices_of(pings if outline is None else outline).with_previous(
         pings, prev_lat="latitude", prev_lon="longitude", prev_ts="event_timestamp", **more
     )
     return linked.drop(*SLICE_COLUMNS)
@@ -61,9 +68,11 @@ def measure_segments(linked: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
     return suppress_jumps(segment_speed(segment_seconds(segment_distance(linked))), rules)
 
 
-def movement_metrics(pings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def movement_metrics(
+    pings: DataFrame, rules: Rules = DEFAULT_RULES, outline: DataFrame | None = None
+) -> DataFrame:
     """Clean pings with their segment's measures, all null on a vehicle's first ping."""
-    return measure_segments(previous_ping(pings), rules)
+    return measure_segments(previous_ping(pings, outline=outline), rules)
 
 
 def signal_gaps(pings: DataFrame, silence_secs: int = 600) -> DataFrame:

@@ -55,20 +55,27 @@ def source_counts(sources: Mapping[Source, DataFrame]) -> DataFrame:
     return stack(measure(source, sources[source]) for source in SOURCES)
 
 
-def telemetry_rejections(telemetry: DataFrame, vehicles: DataFrame) -> DataFrame:
+def telemetry_rejections(
+    telemetry: DataFrame, vehicles: DataFrame, clean: DataFrame | None = None
+) -> DataFrame:
     """One row with the audit log's counts of rejected pings, from a single pass.
 
     The checks overlap, and ``duplicates`` is only what they leave unexplained: a ping that fails
     two checks lowers it and a null speed raises it. A null id in the register makes membership
     unknowable, so ``orphans`` is then 0. The quarantine table has one true reason per ping.
+    Passing the stored ``clean`` pings spares the shuffle of all ids that counts them otherwise.
     """
+    if clean is None:
+        kept = F.count_distinct(F.when(F.col("is_valid"), F.struct("event_id")))
+    else:
+        kept = F.lit(clean.count())
     register_is_complete = vehicles.agg(F.count_if(F.isnull("vehicle_id"))).scalar() == 0
     counts = cleaning.flag_faults(telemetry, vehicles).agg(
         F.count("*").alias("total_records"),
         F.count_if("null_fields").alias("null_fields"),
         F.count_if("negative_speed").alias("negative_speed"),
         F.count_if("orphan_vehicle").alias("orphans"),
-        F.count_distinct(F.when(F.col("is_valid"), F.struct("event_id"))).alias("kept"),
+        kept.alias("kept"),
     )
     unexplained = F.expr("total_records - null_fields - negative_speed - orphans - kept")
     return counts.withColumn(
@@ -84,12 +91,14 @@ def master_rejections(rows: DataFrame, required: Sequence[str]) -> DataFrame:
     )
 
 
-def data_quality_log(sources: Mapping[Source, DataFrame], processed_at: datetime) -> DataFrame:
+def data_quality_log(
+    sources: Mapping[Source, DataFrame], processed_at: datetime, clean: DataFrame | None = None
+) -> DataFrame:
     """The audit log: always 13 rows, one per source and check."""
     logs = [
         _log(
             TELEMETRY,
-            telemetry_rejections(sources[TELEMETRY], sources[VEHICLES]),
+            telemetry_rejections(sources[TELEMETRY], sources[VEHICLES], clean),
             # The published stage and reason of each check on pings.
             _entry("CLEAN - null fields", F.col("null_fields"), "null vehicle/timestamp/GPS"),
             _entry("CLEAN - negative speed", F.col("negative_speed"), "negative speed_kmph"),

@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from odograph.functions.columns import ColumnOrName, column, sort_key
 from odograph.primitives.joins import lookup
-from odograph.scratch import materialize
 from odograph.session import shuffle_partitions
 
 # Whether a row's key is divided, the row's slice from 0, and whether the row is a cut.
@@ -108,16 +107,8 @@ class Ordering:
         draw = F.shiftrightunsigned(hashed, 1) / 2.0**63 / share
         position = sort_key(*self.order).alias("_position")
         sample = rows.where(draw < 1).select(*self.keys, position, draw.alias("_draw"))
-
-        def fetch(drawn: DataFrame) -> pa.Table:
-            bounded = drawn.drop("_draw").limit(_MAX_SAMPLES)
-            return bounded.orderBy(*self.keys, "_position").toArrow()
-
-        fetched = fetch(sample)
-        if len(fetched) < _MAX_SAMPLES:
-            return fetched
-        sample = materialize(sample, "sample")
-        return fetch(sample.where(F.col("_draw") < 0.9 * _MAX_SAMPLES / sample.count()))
+        bounded = sample.orderBy("_draw").limit(_MAX_SAMPLES).drop("_draw")
+        return bounded.orderBy(*self.keys, "_position").toArrow()
 
     def _cuts(self, sample: pa.Table, stride: int) -> pa.Table:
         """Every ``stride``-th sampled position of each key that has more than that many."""

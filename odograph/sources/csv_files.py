@@ -1,11 +1,22 @@
 """CSV that keeps every value: quotes, backslashes, line breaks, padding and microseconds."""
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
+from odograph.primitives.ordering import Ordering, running_sum
+from odograph.schemas import TEXT, TIME, schema_of
+from odograph.scratch import materialize
+from odograph.sources import folders
+from odograph.sources.deliveries import MissingColumns
 from odograph.sources.tables import empty_table
 
+# A larger file is read by several tasks.
+SPLIT_BYTES = 64 << 20
+
 # Inner quotes are doubled and a backslash is an ordinary character, as in RFC 4180.
 _DIALECT = {
     "header": True,
@@ -31,22 +42,87 @@ def read_csv(
 
     The columns of ``schema`` bind by name and others are dropped. Values are read as text and
     then cast, so a phone number keeps its leading plus or zeros. Without a schema, Spark infers
-    the types. As a record may span lines, each file is one task: deliver large sources in parts.
+    the types and reads each file in one task.
     """
-    reader = spark.read.options(**_DIALECT, sep=delimiter, multiLine=True, enforceSchema=False)
     if schema is None:
-        return reader.csv(path, inferSchema=True)
+        reader = spark.read.options(**_DIALECT, sep=delimiter, enforceSchema=False)
+        return reader.csv(path, inferSchema=True, multiLine=True)
+    text = read_csv_text(spark, path, schema.names, delimiter)
+    return text.select(*(F.col(field.name).cast(field.dataType) for field in schema))
+
+
+def read_csv_text(
+    spark: SparkSession, path: str, names: Sequence[str], delimiter: str = ","
+) -> DataFrame:
+    """The named columns as they are written, an empty field as null."""
     header = spark.read.text(path, lineSep="\n").first()
     if header is None:
-        return empty_table(spark, schema)
+        return empty_table(spark, schema_of(**dict.fromkeys(names, TEXT)))
     # Left to detect CRLF itself, the reader would also rewrite line breaks inside values.
-    text = reader.csv(path, lineSep="\n")
+    options = {**_DIALECT, "sep": delimiter, "lineSep": "\n", "enforceSchema": False}
+    text = spark.read.options(**options).csv(path, multiLine=True)
+    if folders.largest_file(spark, path) > SPLIT_BYTES:
+        text = _in_several_tasks(text, path, options)
     if header.value.endswith("\r"):
         text = _without_carriage_returns(text)
-    missing = [name for name in schema.names if name not in text.columns]
-    if missing:
-        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
-    return text.select(*(F.col(field.name).cast(field.dataType) for field in schema))
+    if missing := [name for name in names if name not in text.columns]:
+        raise MissingColumns(path, missing)
+    return text.select(*names)
+
+
+def leniently_typed(text: DataFrame, schema: StructType) -> DataFrame:
+    """Every record of ``text`` in the types of ``schema``. A value that does not parse is null."""
+    return text.select(*(F.col(field.name).try_cast(field.dataType) for field in schema))
+
+
+def date_outcomes(text: DataFrame, schema: StructType) -> DataFrame:
+    """Whether each date and time of each record is OK, EMPTY or a BAD_VALUE, and its value."""
+
+    def judged(field: StructField) -> Column:
+        written = F.col(field.name)
+        parsed = written.try_cast(field.dataType)
+        outcome = F.when(written.isNull(), "EMPTY").when(parsed.isNull(), "BAD_VALUE")
+        return F.struct(
+            F.lit(field.name).alias("column_name"),
+            F.col(schema.names[0]).alias("record_id"),
+            outcome.otherwise("OK").alias("outcome"),
+            parsed.cast(TIME).alias("parsed_value"),
+            F.when(parsed.isNull(), written).alias("bad_text"),
+        )
+
+    dated = [field for field in schema if field.dataType != TEXT]
+    return text.select(F.inline(F.array(*map(judged, dated))))
+
+
+def _in_several_tasks(whole: DataFrame, path: str, options: dict) -> DataFrame:
+    """The same records as ``whole``, which reads each file in one task.
+
+    A line with an odd number of quotes opens or closes a value that spans lines. Without such
+    lines Spark can split the file itself; with them, running counts say where each record begins.
+    A stray quote would upset the count, so a file that has one is still read whole.
+    """
+    spark, odd = whole.sparkSession, F.regexp_count("value", F.lit('"')) % 2
+    lines = spark.read.text(path, lineSep="\n")
+    if lines.where(odd == 1).isEmpty():
+        return spark.read.options(**options).csv(path, multiLine=False)
+    place = "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()
+    lines = materialize(lines.select("value", *place).toDF("value", "file", "split", "no"), "lines")
+    slices = Ordering(("file",), ("split", "no")).slices_of(lines)
+    counted = slices.with_running(lines, quotes=running_sum(odd))
+    begins = (F.col("quotes") - odd) % 2 == 0
+    inside, gap = '(?:[^"]++|"")*+', re.escape(options["sep"])
+    opens_value = F.col("value").rlike(rf'\A(?:(?:"{inside}"|[^"{gap}]*+){gap})*+"{inside}\z')
+    if not counted.where(begins & (odd == 1) & ~opens_value).isEmpty():
+        return whole
+    numbered = slices.with_running(counted, record=running_sum(begins.cast("int")))
+    in_order = F.sort_array(F.collect_list(F.struct("split", "no", "value")))
+    parsing = {name: str(value) for name, value in options.items() if name != "lineSep"}
+    return (
+        numbered.groupBy("file", "record")
+        .agg(F.array_join(in_order["value"], "\n").alias("text"))
+        .where("record > 1 AND text != ''")
+        .select(F.inline(F.array(F.from_csv("text", whole.schema.toDDL(), parsing))))
+    )
 
 
 def _without_carriage_returns(text: DataFrame) -> DataFrame:

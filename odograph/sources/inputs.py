@@ -1,16 +1,17 @@
 """The raw inputs of the warehouse."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from odograph import schemas
 from odograph.sources import folders
-from odograph.sources.csv_files import read_csv
-from odograph.sources.tables import read_parquet
+from odograph.sources.csv_files import date_outcomes, leniently_typed, read_csv_text
+from odograph.sources.deliveries import read_delivery
 
 
 class Source(NamedTuple):
@@ -31,6 +32,7 @@ CUSTOMERS = Source("fleet_customers", "customers.csv", "raw_customers", schemas.
 TRIPS = Source("trips", "trips.csv", "raw_trips", schemas.TRIPS)
 
 MASTER_SOURCES = (VEHICLES, DRIVERS, CUSTOMERS, TRIPS)
+DATED_SOURCES = (VEHICLES, DRIVERS, TRIPS)
 SOURCES = (TELEMETRY, *MASTER_SOURCES)
 
 
@@ -39,7 +41,8 @@ class Inputs:
     """The inputs in one folder. Each is opened on first use, so a job needs only its own.
 
     A master source is read from its delivered CSV file if there is one, and otherwise from the
-    Parquet table of its name.
+    Parquet table of its name. Opening a source that lacks a column raises `MissingColumns`. Only
+    ``received_at`` may be absent, since a full rebuild does not use it.
 
     Attributes:
         spark: The session to read with.
@@ -52,13 +55,22 @@ class Inputs:
     folder: str
     csv_folder: str | None = None
     delimiter: str = ","
+    _texts: dict = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def read(self, source: Source) -> DataFrame:
-        """All rows of one of the five sources, typed but otherwise untouched."""
-        delivery = f"{self.csv_folder or self.folder}/{source.file}"
-        if source in MASTER_SOURCES and folders.exists(self.spark, delivery):
-            return read_csv(self.spark, delivery, source.schema, self.delimiter)
-        return self._table(source.table, source.schema)
+        """All rows of one of the five sources, typed. A CSV date that does not parse is null."""
+        text = self._csv_text(source)
+        if text is None:
+            return self._table(source.table, source.schema)
+        return leniently_typed(text, source.schema)
+
+    def date_outcomes(self) -> list[DataFrame]:
+        """For each CSV source with dates: whether each is OK, EMPTY or a BAD_VALUE."""
+        return [
+            date_outcomes(text, source.schema).select(F.lit(source.file).alias("source_file"), "*")
+            for source in DATED_SOURCES
+            if (text := self._csv_text(source)) is not None
+        ]
 
     def register_views(self) -> None:
         """Expose the five sources to ``spark.sql`` by their view names, replacing earlier ones."""
@@ -107,4 +119,10 @@ class Inputs:
         return self._table("trip_files", schemas.TRIP_FILES)
 
     def _table(self, name: str, schema: StructType) -> DataFrame:
-        return read_parquet(self.spark, f"{self.folder}/{name}.parquet", schema)
+        return read_delivery(self.spark, f"{self.folder}/{name}.parquet", schema, ["received_at"])
+
+    def _csv_text(self, source: Source) -> DataFrame | None:
+        path = f"{self.csv_folder or self.folder}/{source.file}"
+        if path not in self._texts and source != TELEMETRY and folders.exists(self.spark, path):
+            self._texts[path] = read_csv_text(self.spark, path, source.schema.names, self.delimiter)
+        return self._texts.get(path)

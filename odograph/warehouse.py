@@ -74,7 +74,8 @@ class Warehouse:
     @cached_property
     def metrics(self) -> DataFrame:
         """The pings with the distance, time and speed since the previous one."""
-        return movement.movement_metrics(self.pings, self.rules)
+        outline = cleaning.clean_outline(self.inputs.telemetry, self.inputs.vehicles)
+        return movement.movement_metrics(self.pings, self.rules, outline)
 
     @cached_property
     def anomalies(self) -> DataFrame:
@@ -133,6 +134,11 @@ class StagedWarehouse(Warehouse):
         """The stored findings of the three rules."""
         return materialize(super().anomalies, "anomalies")
 
+    @cached_property
+    def quality_log(self) -> DataFrame:
+        """The audit log, with the kept pings counted in the stored metrics."""
+        return quality.data_quality_log(self.inputs.sources, self.processed_at, self.pings)
+
     def build(self, store: Callable[[str, DataFrame], DataFrame]) -> dict[str, DataFrame]:
         """Hand each of the eight tables to ``store``, side by side, and return what that gives."""
         spark = self.inputs.spark
@@ -140,13 +146,13 @@ class StagedWarehouse(Warehouse):
 
     def _plans(self) -> Iterator[tuple[str, Callable[[], DataFrame]]]:
         """Each table's plan, as soon as the stages that it reads have been stored."""
-        # Opening all sources first means that a missing one stops the run before any write.
+        # Opening all sources first means that a missing file or column stops all writes.
         sources = self.inputs.sources
         yield "dim_vehicle", lambda: dimensions.dim_vehicle(sources[VEHICLES])
         yield "dim_driver", lambda: dimensions.dim_driver(sources[DRIVERS])
         yield "dim_customer", lambda: dimensions.dim_customer(sources[CUSTOMERS])
-        yield "data_quality_log", lambda: self.quality_log
         metrics = self.metrics
+        yield "data_quality_log", lambda: self.quality_log
         yield "dim_date", lambda: dimensions.dim_date(metrics)
         yield "fact_trip_summary", lambda: self.trip_summary
         found = self.anomalies
@@ -183,19 +189,28 @@ def full_refresh(
     """Rebuild and publish the eight tables, and return them as stored.
 
     Each is written to ``output/tables`` as Parquet, to ``output/csv``, and to ``database`` if
-    given; the row counts per stage go to ``output/reports``. Every write replaces its earlier
-    version, so running again, also after a stop, leaves exactly one complete warehouse.
+    given; row counts per stage and bad CSV dates go to ``output/reports``. Every write replaces
+    its earlier version, so running again, also after a stop, leaves one complete warehouse.
     """
     warehouse = StagedWarehouse(inputs, rules)
     with temporary_scratch(inputs.spark):
         published = warehouse.build(partial(publish_table, output=output))
         replace_table(warehouse.stage_row_counts(published), stage_report_path(output))
+        report_bad_values(inputs, output)
     if database:
         for name, table in published.items():
             database.replace_table(name, table)
     return published
 
 
+def report_bad_values(inputs: Inputs, output: str) -> None:
+    """If any source is CSV, list its dates that were read as null in ``output/reports``."""
+    if outcomes := inputs.date_outcomes():
+        bad = stack(outcomes).where("outcome = 'BAD_VALUE'").drop("outcome", "parsed_value")
+        if count := replace_table(bad, f"{output}/reports/bad_values").count():
+            logger.warning("%d dates did not parse; see %s/reports/bad_values", count, output)
+
+
 def stage_report_path(output: str) -> str:
     """Where `full_refresh` leaves its row counts per stage."""
     return f"{output}/reports/stage_row_counts"

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from odograph.plans import star_schema
+from odograph.primitives import ordering
 from odograph.primitives.joins import lookup
 
 
@@ -35,6 +36,18 @@ def test_the_daily_summary_deduplicates_once_and_stays_in_the_jvm(messy, as_if_l
     assert not re.search("Python|Arrow|Cartesian|NestedLoop|SinglePartition", plan)
 
 
+def test_movement_scans_all_columns_once_even_if_its_sample_overflows(
+    spark, messy, as_if_large, plan_of, monkeypatch
+):
+    frame_type, samples = type(messy.pings), []
+    fetch = frame_type.toArrow
+    monkeypatch.setattr(ordering, "_MAX_SAMPLES", 50)
+    monkeypatch.setattr(frame_type, "toArrow", lambda rows: samples.append(rows) or fetch(rows))
+    plans = [plan_of(messy.metrics), *map(plan_of, samples)]
+    scans = re.findall(r"telemetry_events.parquet.*ReadSchema: struct<(.*)>", "".join(plans))
+    assert [scan.count(":") for scan in scans] == [12, 6]
+
+
 def test_anomalies_are_numbered_in_several_tasks(spark, messy_dir, as_if_large):
     events = star_schema.fact_anomaly_events(spark, messy_dir)
     shares = events.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("anomaly_id") > 0))
