@@ -8,11 +8,12 @@ compared with the bounded number of segments around its own cell.
 """
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from odograph.functions.columns import zero_if_null
+from odograph.functions.columns import is_finite, zero_if_null
 from odograph.functions.geo import (
     CELL,
     EARTH_RADIUS_KM,
@@ -28,32 +29,44 @@ from odograph.primitives.joins import lookup, never_broadcast
 from odograph.rules import DEFAULT_RULES, Rules
 from odograph.scratch import materialize
 
-CELLS_PER_DEGREE = 200
-
-# Over longer times the straight line between two pings says little about the road.
-_MAX_STRETCH_SECS = 300
 # A ping fits a segment that points into its own compass sector or one beside it.
 _SECTORS = 8
 _ENDS_OF_STRETCH = ("prev_lat", "prev_lon", "latitude", "longitude")
 _METRES_PER_DEGREE = EARTH_RADIUS_KM * 1000 * math.pi / 180
 
 
-def driven_stretches(metrics: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The moving pings that were reached by a short, plausible drive, with where it began."""
-    is_plausible = ~is_jump(rules) & (F.col("speed_kmph") <= rules.jump_kmph)
-    is_short = F.col("time_to_prev_secs").between(1, _MAX_STRETCH_SECS)
+@dataclass(frozen=True)
+class RoadSettings:
+    """What the map is learned from. None of this keeps a ping from being matched.
+
+    Attributes:
+        cells_per_degree: The fineness of the grid. Pings match within half a cell.
+        min_vehicles: How many vehicles must have driven a segment.
+        min_stretch_secs: The least time between two pings whose connection is taken for a road.
+        max_stretch_secs: The most. Over longer times a straight line says little about the way.
+    """
+
+    cells_per_degree: int = 200
+    min_vehicles: int = 2
+    min_stretch_secs: int = 1
+    max_stretch_secs: int = 300
+
+
+def moving_pings(metrics: DataFrame, rules: Rules, settings: RoadSettings) -> DataFrame:
+    """All moving pings. ``is_stretch`` marks those reached by a short, plausible drive."""
+    is_plausible = ~is_jump(rules).eqNullSafe(True) & (F.col("speed_kmph") <= rules.jump_kmph)
+    secs = F.col("time_to_prev_secs")
+    is_short = secs.between(settings.min_stretch_secs, settings.max_stretch_secs)
     # Across the date line, or right at a pole, a straight line in degrees is not the way driven.
     is_straight = F.abs(F.col("longitude") - F.col("prev_lon")) < 1
-    return (
-        metrics.where(is_moving() & is_plausible & is_short & is_straight)
-        .where(on_globe() & on_globe("prev_lat", "prev_lon") & (F.col("raw_dist_km") > 0))
-        .select("event_id", "vehicle_id", *_ENDS_OF_STRETCH, "speed_kmph")
+    has_moved = on_globe() & on_globe("prev_lat", "prev_lon") & (F.col("raw_dist_km") > 0)
+    is_stretch = (is_plausible & is_short & is_straight & has_moved).alias("is_stretch")
+    return metrics.where(is_moving()).select(
+        "event_id", "vehicle_id", *_ENDS_OF_STRETCH, "speed_kmph", "heading", is_stretch
     )
 
 
-def infer_roads(
-    stretches: DataFrame, cells_per_degree: int = CELLS_PER_DEGREE, min_vehicles: int = 2
-) -> DataFrame:
+def infer_roads(stretches: DataFrame, cells_per_degree: int, min_vehicles: int) -> DataFrame:
     """Directed road segments with their ends, length, traversals and distinct vehicles."""
     steps = _trace(stretches, cells_per_degree)
     traffic = steps.groupBy(F.col("to").alias("cell")).agg(
@@ -78,13 +91,17 @@ def infer_roads(
     )
 
 
-def match_pings(
-    stretches: DataFrame, roads: DataFrame, cells_per_degree: int = CELLS_PER_DEGREE
-) -> DataFrame:
-    """The pings near a segment that runs their way, with the nearest one and their offset."""
-    reach = 0.5 / cells_per_degree
-    travel = _sector(*_ground_vector(*_ENDS_OF_STRETCH))
-    pings = stretches.select("*", *grid_cell(cells_per_degree), travel.alias("sector"))
+def match_pings(moving: DataFrame, roads: DataFrame, cells_per_degree: int) -> DataFrame:
+    """Each of the `moving_pings`, with the nearest segment that runs its way and its offset.
+
+    The way is that of its stretch, or else its reported heading. The ``outcome`` is MATCHED, or
+    says why the segment is null: NO_POSITION, NO_DIRECTION or NO_ROAD_NEARBY.
+    """
+    reach, heading = 0.5 / cells_per_degree, F.radians("heading")
+    travel = F.when(F.col("is_stretch"), _sector(*_ground_vector(*_ENDS_OF_STRETCH)))
+    travel = travel.when(is_finite("heading"), _sector(F.sin(heading), F.cos(heading)))
+    place = (F.when(on_globe(), F.col(axis)) for axis in ("latitude", "longitude"))
+    pings = moving.select("*", *grid_cell(cells_per_degree, *place), travel.alias("sector"))
     east = (F.col("longitude") - F.col("mid_lon")) * F.col("squeeze")
     north = F.col("latitude") - F.col("mid_lat")
     sideways = east * F.col("unit_north") - north * F.col("unit_east")
@@ -92,20 +109,27 @@ def match_pings(
     overshoot = F.greatest(F.abs(along) - F.col("half_length"), F.lit(0.0))
     offset_m = F.sqrt(sideways * sideways + overshoot * overshoot) * _METRES_PER_DEGREE
     index = never_broadcast(_road_index(roads, cells_per_degree, reach))
+    is_near = offset_m <= reach * _METRES_PER_DEGREE
+    nearest = F.min(F.when(is_near, F.struct(offset_m.alias("offset_m"), "segment_id")))
+    reason = F.when(~on_globe(), "NO_POSITION").when(F.isnull("sector"), "NO_DIRECTION")
+    outcome = F.when(F.isnull("best"), F.col("reason")).otherwise("MATCHED").alias("outcome")
+    ping = ("event_id", "vehicle_id", "speed_kmph")
     return (
-        lookup(pings, index, [*CELL, "sector"], "inner")
-        .where(offset_m <= reach * _METRES_PER_DEGREE)
-        .groupBy("event_id", "vehicle_id", "speed_kmph")
-        .agg(F.min(F.struct(offset_m.alias("offset_m"), "segment_id")).alias("best"))
-        .select("event_id", "vehicle_id", "speed_kmph", "best.segment_id", "best.offset_m")
+        lookup(pings, index, [*CELL, "sector"])
+        .groupBy(*ping, reason.otherwise("NO_ROAD_NEARBY").alias("reason"))
+        .agg(nearest.alias("best"))
+        .select(*ping, "best.segment_id", "best.offset_m", outcome)
     )
 
 
-def learn_roads(metrics: DataFrame, rules: Rules = DEFAULT_RULES) -> tuple[DataFrame, DataFrame]:
-    """The roads inferred from the tracks, and the tracks' pings matched to them."""
-    stretches = materialize(driven_stretches(metrics, rules), "stretches")
-    roads = materialize(infer_roads(stretches), "roads")
-    return roads, match_pings(stretches, roads)
+def learn_roads(
+    metrics: DataFrame, rules: Rules = DEFAULT_RULES, settings: RoadSettings = RoadSettings()
+) -> tuple[DataFrame, DataFrame]:
+    """The roads inferred from the tracks, and all moving pings matched to them."""
+    moving = materialize(moving_pings(metrics, rules, settings), "moving-pings")
+    stretches, cells_per_degree = moving.where("is_stretch"), settings.cells_per_degree
+    roads = materialize(infer_roads(stretches, cells_per_degree, settings.min_vehicles), "roads")
+    return roads, match_pings(moving, roads, cells_per_degree)
 
 
 def road_statistics(roads: DataFrame, matches: DataFrame) -> DataFrame:

@@ -25,8 +25,9 @@ def speed_percentiles(pings: DataFrame, fleet: DataFrame) -> DataFrame:
     shares = [percentile / 100 for percentile in _PERCENTILES]
 
     def estimate(place: int) -> Column:
-        value = F.col("_estimates")[place]
-        return F.when(value == float("inf"), F.col("_top")).otherwise(value)
+        is_number = _PERCENTILES[place] * F.col("ping_count") <= 100 * F.col("_numbers")
+        value = F.least(F.col("_estimates")[place], "_top")
+        return F.when(is_number, value).otherwise(float("nan"))
 
     return (
         with_vehicle(pings.where(is_moving()), fleet, "vehicle_type")
@@ -34,10 +35,11 @@ def speed_percentiles(pings: DataFrame, fleet: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("ping_count"),
             F.percentile_approx(speed, shares, _PERCENTILE_ACCURACY).alias("_estimates"),
-            F.max("speed_kmph").alias("_top"),
+            F.count_if(~F.isnan("speed_kmph")).alias("_numbers"),
+            F.max(F.nanvl("speed_kmph", F.lit(0.0))).alias("_top"),
         )
         .withColumns({f"p{value}_kmph": estimate(at) for at, value in enumerate(_PERCENTILES)})
-        .drop("_estimates", "_top")
+        .drop("_estimates", "_numbers", "_top")
     )
 
 

@@ -19,7 +19,7 @@ from odograph.primitives.ordering import Ordering
 from odograph.primitives.ranking import first_per_key
 from odograph.primitives.sessions import bursts, number_sessions, session_span
 from odograph.rules import DEFAULT_RULES, Rules
-from odograph.schemas import BIGINT, DOUBLE, INT, TEXT, TIME, schema_of
+from odograph.schemas import BIGINT, DOUBLE, INT, TELEMETRY, TEXT, TIME, schema_of
 from odograph.scratch import materialize
 from odograph.sources.inputs import Inputs
 from odograph.sources.keyed_table import KeyedTable
@@ -28,8 +28,14 @@ from odograph.streaming.timeliness import is_timely, settled_before
 
 _READING = schema_of(event_id=TEXT, vehicle_id=TEXT, event_timestamp=TIME, speed_kmph=DOUBLE)
 _INTAKE = schema_of(
-    batch=TEXT, received_rows=BIGINT, invalid_rows=BIGINT, untimely_rows=BIGINT, settled_before=TIME
+    batch=TEXT,
+    received_rows=BIGINT,
+    invalid_rows=BIGINT,
+    untimely_rows=BIGINT,
+    out_of_turn_rows=BIGINT,
+    settled_before=TIME,
 )
+_TRACKED = ("event_id", *PING_FIELDS, "speed_kmph", "ignition_status", "received_at")
 
 
 class OverspeedAlerts(StreamingJob):
@@ -67,6 +73,8 @@ class _ReorderingAlerts(StreamingJob):
 
     The tail is a table rather than per-vehicle streaming state, which would bring all pings of a
     very busy vehicle to one task. The table ``intake`` counts the pings left out of each batch.
+    A timely ping whose file is taken after its time was settled has lost its neighbours. It is
+    kept in the table ``out_of_turn``; the stores of the `incremental` package judge it in full.
     """
 
     tail_schema: StructType
@@ -79,9 +87,11 @@ class _ReorderingAlerts(StreamingJob):
         self.alerts = KeyedTable(self.spark, f"{folder}/alerts", self.alert_schema, key)
         self.tails = KeyedTable(self.spark, f"{folder}/tails", self.tail_schema, ["vehicle_id"])
         self.intake = KeyedTable(self.spark, f"{folder}/intake", _INTAKE, ["batch"])
+        tracked = StructType([TELEMETRY[name] for name in _TRACKED])
+        self.out_of_turn = KeyedTable(self.spark, f"{folder}/out_of_turn", tracked, [])
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        return feed.select(*PING_FIELDS, "speed_kmph", "ignition_status", "received_at")
+        return feed.select(*_TRACKED)
 
     @abstractmethod
     def _advance(
@@ -94,11 +104,15 @@ class _ReorderingAlerts(StreamingJob):
         was_settled = self._settled_before(F.col("batch") < batch)
         in_time = is_timely() & (F.col("event_timestamp") >= was_settled)
         flagged, is_valid = flag_faults(rows, self.vehicles), F.col("is_valid")
+        is_out_of_turn = is_valid & is_timely() & ~in_time
+        if not (overtaken := flagged.where(is_out_of_turn)).isEmpty():
+            self.out_of_turn.append(batch, overtaken)
         counts = flagged.agg(
             F.lit(batch).alias("batch"),
             F.count("*").alias("received_rows"),
             F.count_if(~is_valid).alias("invalid_rows"),
-            F.count_if(is_valid & ~in_time).alias("untimely_rows"),
+            F.count_if(is_valid & ~is_timely()).alias("untimely_rows"),
+            F.count_if(is_out_of_turn).alias("out_of_turn_rows"),
             settled_before().alias("settled_before"),
         )
         self.intake.append(batch, counts)

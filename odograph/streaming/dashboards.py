@@ -8,6 +8,7 @@ from odograph.functions.states import is_moving
 from odograph.functions.times import SECS_PER_HOUR, latest_first, period_no, period_start
 from odograph.operators.cleaning import PING_FIELDS, flag_faults, valid_pings
 from odograph.operators.dimensions import resolve_vehicles, with_vehicle
+from odograph.primitives.joins import lookup
 from odograph.rules import DEFAULT_RULES, Rules
 from odograph.schemas import BIGINT, DOUBLE, PING, TEXT, TIME, schema_of
 from odograph.sources.inputs import Inputs
@@ -15,7 +16,10 @@ from odograph.sources.keyed_table import KeyedTable
 from odograph.streaming.job import StreamingJob
 from odograph.streaming.timeliness import is_late, is_timely
 
-_SIGHTING = schema_of(step_no=BIGINT, vehicle_id=TEXT, customer_id=TEXT, speed_kmph=DOUBLE)
+_SIGHTING = schema_of(
+    step_no=BIGINT, vehicle_id=TEXT, customer_id=TEXT, speed_kmph=DOUBLE, folder_no=BIGINT
+)
+_STEPS_PER_FOLDER = 288
 _PERIOD = schema_of(
     window_start=TIME,
     customer_id=TEXT,
@@ -70,7 +74,7 @@ class FleetActivity(StreamingJob):
     def __init__(self, folder: str, masters: Inputs, rules: Rules = DEFAULT_RULES) -> None:
         super().__init__(folder, masters, rules)
         self.sightings = KeyedTable(
-            self.spark, f"{folder}/sightings", _SIGHTING, ["step_no", "vehicle_id"]
+            self.spark, f"{folder}/sightings", _SIGHTING, ["step_no", "vehicle_id"], by="folder_no"
         )
         self.periods = KeyedTable(
             self.spark, f"{folder}/periods", _PERIOD, ["window_start", "customer_id"]
@@ -84,6 +88,7 @@ class FleetActivity(StreamingJob):
             valid_pings(rows, self.vehicles)
             .groupBy(period_no("event_timestamp", self.step_secs).alias("step_no"), "vehicle_id")
             .agg(F.max("speed_kmph").alias("speed_kmph"))
+            .withColumn("folder_no", F.floor(F.col("step_no") / _STEPS_PER_FOLDER))
         )
         fleet = resolve_vehicles(self.vehicles)
         self.sightings.append(batch, with_vehicle(seen, fleet, "customer_id"))
@@ -96,10 +101,10 @@ class FleetActivity(StreamingJob):
 
     def _count_periods(self, first: int, last: int) -> DataFrame:
         """The periods that start at the steps ``first`` to ``last``."""
-        step = F.col("step_no")
+        step, end = F.col("step_no"), last + self.steps - 1
         return (
-            self.sightings.read()
-            .where(step.between(first, last + self.steps - 1))
+            self.sightings.read(range(first // _STEPS_PER_FOLDER, end // _STEPS_PER_FOLDER + 1))
+            .where(step.between(first, end))
             .withColumn("_start", F.explode(F.sequence(step - self.steps + 1, step)))
             .where(F.col("_start").between(first, last))
             .groupBy("_start", "customer_id", "vehicle_id")
@@ -116,23 +121,21 @@ class FleetActivity(StreamingJob):
 class QualityMonitor(StreamingJob):
     """Faults per hour of arrival, counted independently over all raw rows.
 
-    An hour leaves the state a day after it began, which tolerates files taken out of turn.
+    Each batch's counts are added to the stored hours, so a file counts however late it is taken.
     """
 
-    output_mode = "update"
-
     def __init__(self, folder: str, masters: Inputs, rules: Rules = DEFAULT_RULES) -> None:
         super().__init__(folder, masters, rules)
         self.hours = KeyedTable(self.spark, f"{folder}/hours", _HOURLY_QUALITY, ["received_hour"])
 
     def prepare(self, feed: DataFrame) -> DataFrame:
+        return feed.select(*PING_FIELDS, "speed_kmph", "received_at")
+
+    def apply(self, batch: str, rows: DataFrame) -> None:
         hour = period_start(period_no("received_at", SECS_PER_HOUR), SECS_PER_HOUR)
-        return (
-            flag_faults(feed, self.vehicles)
-            # Watermarks need a zoned time; it serves only to expire state.
-            .withColumns({"received_hour": hour, "_zoned_hour": hour.cast("timestamp")})
-            .withWatermark("_zoned_hour", "1 day")
-            .groupBy("received_hour", "_zoned_hour")
+        arrived = (
+            flag_faults(rows, self.vehicles)
+            .groupBy(hour.alias("received_hour"))
             .agg(
                 F.count("*").alias("total_records"),
                 F.count_if("null_fields").alias("null_fields"),
@@ -141,11 +144,10 @@ class QualityMonitor(StreamingJob):
                 F.count_if("orphan_vehicle").alias("orphan_vehicles"),
                 F.count_if(is_late()).alias("late_records"),
             )
-            .drop("_zoned_hour")
         )
-
-    def apply(self, batch: str, rows: DataFrame) -> None:
-        self.hours.upsert(batch, rows)
+        stored = lookup(self.hours.read(), arrived, self.hours.keys, "left_semi")
+        sums = [F.sum(name).alias(name) for name in arrived.columns[1:]]
+        self.hours.upsert(batch, arrived.union(stored).groupBy("received_hour").agg(*sums))
 
     def read(self) -> DataFrame:
         return self.hours.read()

@@ -162,6 +162,36 @@ def test_roads_are_recovered_with_their_length_and_speed(warehouse_of):
     assert lengths == pytest.approx(dict.fromkeys(roads, 0.2 * KM_PER_DEGREE), rel=0.06)
 
 
+def test_every_moving_ping_gets_a_segment_or_a_reason(warehouse_of):
+    def fix(secs: float, cells_east: float, **changes) -> dict:
+        return ping(secs, **{"latitude": 0.0025, "longitude": cells_east / 200, **changes})
+
+    # Two vehicles drive east through the middle of cells 0 to 5.
+    pings = [fix(60 * n, n + 0.5, vehicle_id=name, heading=90.0) for name in "AB" for n in range(6)]
+    probes = {
+        "first": (fix(0.1, 2.0, heading=90.0), "0:1>0:2", "MATCHED"),
+        "same second": (fix(0.2, 3.0, heading=85.0), "0:2>0:3", "MATCHED"),
+        "after a gap": (fix(900, 4.0, heading=450.0), "0:3>0:4", "MATCHED"),
+        "by its stretch": (fix(960, 5.0, heading=None), "0:4>0:5", "MATCHED"),
+        "wrong way": (fix(2000, 3.0, heading=270.0), None, "NO_ROAD_NEARBY"),
+        "no heading": (fix(3000, 3.0, heading=math.nan), None, "NO_DIRECTION"),
+        "off the globe": (fix(4000, 3.0, latitude=91.0), None, "NO_POSITION"),
+    }
+    pings += [{**row, "event_id": name} for name, (row, _, _) in probes.items()]
+    standing = fix(5000, 3.0, speed_kmph=0.0)
+    warehouse = warehouse_of([*pings, standing], vehicles=list(map(vehicle, ["A", "B", "V1"])))
+    _, matches = road_network.learn_roads(warehouse.metrics)
+    found = rows_of(matches, "event_id", "segment_id", "outcome")
+    assert len(found) == len(pings)
+    assert {(name, *probe[1:]) for name, probe in probes.items()} <= set(found)
+
+
+def test_speed_percentiles_tell_infinity_from_nan(spark):
+    pings = [ping(0, speed_kmph=speed) for speed in [10.0, *[math.inf] * 8, math.nan]]
+    found = sketches.speed_percentiles(frame(spark, pings, PING), frame(spark, [], VEHICLES))
+    assert_same_rows(found, [(None, 12, 10, math.inf, math.inf, math.nan)])
+
+
 def test_speed_percentiles_lie_within_half_a_percent_of_their_rank(spark, as_if_large):
     dice = random.Random(12)
     speeds = {

@@ -94,6 +94,15 @@ def test_the_database_keeps_every_value_of_the_last_load(spark, awkward, tmp_pat
         assert rows_of(database.describe("mixed")) == [("mixed", rows.count(), 5, nulls)]
 
 
+def test_nan_and_infinity_survive_as_text_where_the_database_has_none(spark, tmp_path):
+    amounts = [math.nan, math.inf, -math.inf, 1 / 7, None]
+    rows = frame(spark, [{"amount": amount} for amount in amounts], MIXED)
+    with embedded_database(spark, str(tmp_path)) as database:
+        database.replace_table("extremes", rows)
+        stored = database.read("extremes")
+        assert_same_rows(stored.withColumn("amount", F.col("amount").cast("double")), rows)
+
+
 def test_times_can_be_loaded_as_text(spark):
     database = Database(spark, "jdbc:derby:memory:texts;create=true", times_as_text=True)
     database.replace_table("times", frame(spark, [{"time": NOON.replace(microsecond=7)}], MIXED))

@@ -57,11 +57,22 @@ def test_a_delayed_ping_takes_over_a_jump_and_settled_alerts_stay(feed, stop_bef
     assert job.tails.read().count() == 2
 
 
-def test_a_batch_out_of_turn_is_counted_instead_of_corrupting_alerts(feed):
+def test_a_batch_out_of_turn_is_kept_and_counted_under_its_own_reason(feed):
     feed(IdlingAlerts, *idling(0, 1000), ping(50_000))
     job = feed(IdlingAlerts, *idling(500, 1000))
     assert rows_of(job.read(), "start_time", "end_time") == [(at(0), at(1000))]
-    assert rows_of(job.intake.read(), "untimely_rows") == [(0,), (5,)]
+    assert rows_of(job.intake.read(), "untimely_rows", "out_of_turn_rows") == [(0, 0), (0, 5)]
+    times = [(row["event_timestamp"],) for row in idling(500, 1000)]
+    assert_same_rows(job.out_of_turn.read().select("event_timestamp"), times)
+
+
+def test_the_monitor_counts_a_file_that_is_three_days_out_of_turn(feed):
+    later = 3 * 86400
+    feed(QualityMonitor, ping(0), ping(later))
+    feed(QualityMonitor, ping(later + 1))
+    job = feed(QualityMonitor, ping(1), ping(2), ping(3600))
+    expected = [(at(0), 3), (at(3600), 1), (at(later), 2)]
+    assert_same_rows(job.read().select("received_hour", "total_records"), expected)
 
 
 def test_a_reading_alerts_once_however_late_it_is_sent_again(feed):

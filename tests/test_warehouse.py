@@ -58,9 +58,7 @@ def test_the_database_holds_all_rows_and_nulls(spark, messy_dir):
     for table, name in DEFINITIONS.items():
         columns, rows = run_sql(definition(name), messy_dir)
         width = len(columns) + (table == "data_quality_log")
-        # The embedded database has no NaN or infinity, so these become null too.
-        nulls = [value for row in rows for value in row if repr(value) in ("None", "nan", "inf")]
-        expected.append((table, len(rows), width, len(nulls)))
+        expected.append((table, len(rows), width, sum(row.count(None) for row in rows)))
     assert_same_rows(publishing.load_warehouse_database(spark, messy_dir), expected)
 
 
