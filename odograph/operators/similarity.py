@@ -2,21 +2,25 @@
 
 One partner is enough, which keeps popular routes from becoming quadratic. Trips with the same
 footprint pair up by grouping. The others are hashed into MinHash buckets and first try a single
-mate from each bucket. Only those still without a partner are compared with all their mates.
+mate from each bucket. Those still without a partner try the rest in turns of growing size, and
+leave when they find one. They meet only mates that share one of their rarest cells, as every
+partner must, so trips that merely use the same busy corridor are never paired.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from odograph.functions.geo import CELL, grid_cell, on_globe
 from odograph.functions.states import is_on_trip
-from odograph.primitives.joins import flag_listed, lookup, never_broadcast
+from odograph.primitives.joins import lookup, never_broadcast
 from odograph.scratch import materialize
 
 # Two footprints with a similarity of 0.7 share a bucket with a probability of 99.6%.
 _BANDS = 20
 _HASHES_PER_BAND = 4
 MIN_SIMILARITY = 0.7
+# Each turn offers about so many times more of a bucket than the one before.
+_TURN_GROWTH = 16.0
 
 
 def similar_routes(pings: DataFrame, cells_per_degree: int = 50, min_cells: int = 5) -> DataFrame:
@@ -39,7 +43,7 @@ def similar_routes(pings: DataFrame, cells_per_degree: int = 50, min_cells: int
     entries = delegates.join(trips, "trip").select(
         "trip", "is_seeking", F.explode("buckets").alias("bucket")
     )
-    found = _find_partners(entries, materialize(_tiles(visits), "tiles"))
+    found = _find_partners(entries, materialize(_tiles(visits), "tiles"), _rarest_cells(visits))
     outcomes = footprints.join(found, F.col("low.trip_id") == F.col("trip_id"), "left")
     partner = F.when(is_shared, _mate()["trip_id"]).otherwise(F.col("mate_id"))
     return (
@@ -94,40 +98,72 @@ def _tiles(visits: DataFrame) -> DataFrame:
     return visits.groupBy("trip_id", tile.alias("tile")).agg(F.bit_or(bit).alias("bits"))
 
 
-def _find_partners(entries: DataFrame, tiles: DataFrame) -> DataFrame:
+def _rarest_cells(visits: DataFrame) -> DataFrame:
+    """The cells of each trip among which its rarest in common with any partner must lie.
+
+    For the smaller of two partners, that cell even lies among the fewer that are ``is_foremost``.
+    """
+    traffic = visits.groupBy(*CELL).agg(F.count("*").alias("trips"))
+    footprint = Window.partitionBy("trip_id")
+    cells_from_here = F.row_number().over(footprint.orderBy(F.desc("trips"), *CELL))
+    cells, common = F.count("*").over(footprint), F.col("most_in_common")
+    return (
+        lookup(visits, traffic, CELL, "inner")
+        .withColumns({"most_in_common": cells_from_here, "cells": cells})
+        .where(common / F.col("cells") >= MIN_SIMILARITY)
+        .withColumn("is_foremost", common / (2 * F.col("cells") - common) >= MIN_SIMILARITY)
+        .select("trip_id", *CELL, "is_foremost")
+    )
+
+
+def _find_partners(entries: DataFrame, tiles: DataFrame, rarest: DataFrame) -> DataFrame:
     """A partner for each seeking trip that shares a bucket with one."""
     offers = entries.groupBy("bucket").agg(*_extremes())
     mixed = offers.where(F.col("low.vehicle_id") != F.col("high.vehicle_id"))
     offered = lookup(entries, never_broadcast(mixed), ["bucket"], "inner")
     offered = materialize(offered.select(*entries.columns, _mate().alias("mate")), "buckets")
-    quick = materialize(_best_mates(offered.where("is_seeking"), tiles), "partners")
-    by_trip = offered.select(*entries.columns, "trip.trip_id")
-    remaining = flag_listed(by_trip, quick, ["trip_id"], "is_matched").withColumn(
-        "is_seeking", F.col("is_seeking") & ~F.col("is_matched")
+    found = materialize(_best_mates(offered.where("is_seeking"), tiles), "partners")
+    members = _in_open_buckets(offered.select(*entries.columns, "trip.trip_id"), found)
+    members = materialize(lookup(members, rarest, ["trip_id"], "inner"), "open-buckets")
+    for turn in sorted(members.agg(F.collect_set("turn")).first()[0]):
+        pairs = _meetings(_unmatched(members, found), members.where(F.col("turn") == turn))
+        found = found.union(materialize(_best_mates(pairs, tiles), "partners"))
+    return found
+
+
+def _unmatched(entries: DataFrame, found: DataFrame) -> DataFrame:
+    return lookup(entries.where("is_seeking"), found, ["trip_id"], "left_anti")
+
+
+def _in_open_buckets(entries: DataFrame, found: DataFrame) -> DataFrame:
+    """The entries of buckets in which a trip still seeks, each with the ``turn`` that offers it."""
+    still_open = _unmatched(entries, found).select("bucket").distinct()
+    sizes = (
+        lookup(entries, still_open, ["bucket"], "left_semi")
+        .groupBy("bucket", F.col("trip.vehicle_id").alias("vehicle_id"))
+        .count()
+        .groupBy("bucket")
+        .agg(F.max(F.struct("count", "vehicle_id")).alias("main"), F.sum("count").alias("size"))
+    )
+    place = F.pmod(F.xxhash64("trip_id", "bucket"), "size") + 1
+    return lookup(entries, sizes, ["bucket"], "inner").select(
+        *entries.columns,
+        (F.col("trip.vehicle_id") != F.col("main.vehicle_id")).alias("is_minor"),
+        F.floor(F.log(_TURN_GROWTH, place)).alias("turn"),
     )
-    return quick.union(_best_mates(_all_mates(remaining), tiles))
 
 
-def _all_mates(entries: DataFrame) -> DataFrame:
-    """Pair seeking trips with the rest of their buckets.
+def _meetings(seekers: DataFrame, mates: DataFrame) -> DataFrame:
+    """Pair trips that share a bucket and a rare cell, if that is foremost for one of them.
 
-    The trips of a bucket's main vehicle, which may be very many, never meet each other.
+    One must also be minor: the trips of a bucket's main vehicle, maybe very many, never meet.
     """
-    main_vehicles = (
-        entries.groupBy("bucket", F.col("trip.vehicle_id").alias("vehicle_id"))
-        .agg(F.count("*").alias("trips"), F.bool_or("is_seeking").alias("seeks"))
-        .groupBy("bucket")
-        .agg(F.max(F.struct("trips", "vehicle_id")).alias("main"), F.max("seeks").alias("is_open"))
-        .where("is_open")
-    )
-    is_main = F.col("trip.vehicle_id") == F.col("main.vehicle_id")
-    members = lookup(entries, main_vehicles, ["bucket"], "inner")
-    seekers = members.where("is_seeking").select("trip", "bucket", is_main.alias("for_main"))
-    audiences = F.when(is_main, F.lit([False])).otherwise(F.lit([False, True]))
-    mates = members.select(
-        F.col("trip").alias("mate"), "bucket", F.explode(audiences).alias("for_main")
-    )
-    return lookup(seekers, never_broadcast(mates), ["bucket", "for_main"], "inner")
+    needs = ["is_foremost", "is_minor"]
+    mates = mates.select(F.col("trip").alias("mate"), "bucket", *CELL, *needs)
+    for name in needs:
+        audiences = F.when(F.col(name), F.lit([False, True])).otherwise(F.lit([True]))
+        mates = mates.withColumn(name, F.explode(audiences))
+    return lookup(seekers, never_broadcast(mates), ["bucket", *CELL, *needs], "inner")
 
 
 def _best_mates(candidates: DataFrame, tiles: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ import pytest
 from odograph.operators import driving, routes
 from odograph.operators.neighbours import stop_neighbours
 from odograph.operators.places import stop_places
+from odograph.operators import similarity as route_similarity
 from odograph.operators.similarity import similar_routes
 from odograph.schemas import PING
 from tests.comparing import assert_same_rows, rows_of
@@ -138,3 +139,24 @@ def test_similar_routes_name_only_true_partners_and_miss_few(spark, as_if_large)
     for trip, cell_count, other, similarity in found:
         assert (cell_count, similarity) == (len(footprints[trip]), partners[trip][other])
     assert len({row[0] for row in found}) == len(found) >= 0.95 * len(partners) > 50
+
+
+def test_pairs_on_a_busy_corridor_grow_with_the_trips_not_their_square(spark, monkeypatch):
+    measure, tried = route_similarity._best_mates, {}
+
+    def counting(candidates, tiles):
+        tried[trips] = tried.get(trips, 0) + candidates.count()
+        return measure(candidates, tiles)
+
+    monkeypatch.setattr(route_similarity, "_best_mates", counting)
+    for trips in (300, 1200):
+        pings = []
+        # All share 15 of their 20 cells. Only the first twenty, in twos, share four more.
+        for trip in range(trips):
+            own = [(2 + (trip // 2 if trip < 20 and n < 4 else 20 + trip), n) for n in range(5)]
+            for cell in [(0, n) for n in range(15)] + own:
+                middle = {axis: (number + 0.5) / 50 for axis, number in zip(AXES, cell)}
+                pings.append(ping(0, trip_id=str(trip), vehicle_id=str(trip), **middle))
+        found = similar_routes(frame(spark, pings, PING))
+        assert_same_rows(found, [(str(n), 20, str(n ^ 1), 19 / 21) for n in range(20)])
+    assert tried[1200] < 5 * tried[300]
