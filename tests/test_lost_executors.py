@@ -1,33 +1,39 @@
 """Results are the same when shuffle output is lost midway and has to be computed again."""
 
-import threading
-
 import pytest
+from pyspark.sql import DataFrame
 
 from odograph.plans.catalog import all_jobs
 from tests.comparing import assert_same_rows, rows_of
 
-# Spark gives a stage four attempts.
-LOSSES = 3
-
 
 @pytest.mark.parametrize(
     "name", ["fact_anomaly_events", "telemetry_quarantine", "smooth_tracks", "driver_vehicle_pools"]
 )
-def test_losing_shuffle_output_changes_nothing(spark, messy_dir, as_if_large, name):
+def test_losing_shuffle_output_changes_nothing(spark, messy_dir, as_if_large, monkeypatch, name):
     job = all_jobs()[name]
     expected = rows_of(job(spark, messy_dir))
-    environment, finished = spark._jvm.org.apache.spark.SparkEnv.get(), threading.Event()
-
-    def lose_output() -> None:
-        for _ in range(LOSSES):
-            if not finished.wait(0.5):
-                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-    saboteur = threading.Thread(target=lose_output)
-    saboteur.start()
-    try:
-        assert_same_rows(job(spark, messy_dir), expected)
-    finally:
-        finished.set()
-        saboteur.join()
+    environment, context = spark._jvm.org.apache.spark.SparkEnv.get(), spark._jsc.sc()
+    tracker, lost = environment.mapOutputTracker(), []
+
+    def after_a_loss(rows: DataFrame) -> DataFrame:
+        """Run all shuffles behind ``rows`` and forget their output, as if its executor had died."""
+        first = context.newShuffleId()
+        shuffled = rows._jdf.rdd()
+        lost.extend(filter(tracker.getNumAvailableOutputs, range(first, context.newShuffleId())))
+        tracker.removeOutputsOnExecutor(environment.executorId())
+        assert not any(map(tracker.getNumAvailableOutputs, lost))
+        kept_alive.append(shuffled)
+        return DataFrame(spark._jsparkSession.createDataFrame(shuffled, rows._jdf.schema()), spark)
+
+    def write_after_a_loss(rows: DataFrame):
+        recomputed.extend(filter(tracker.getNumAvailableOutputs, lost))
+        return write(after_a_loss(rows))
+
+    frame_type, kept_alive, recomputed = type(spark.range(0)), [], []
+    write = frame_type.write.fget
+    monkeypatch.setattr(frame_type, "write", property(write_after_a_loss))
+    result = job(spark, messy_dir)
+    recomputed.extend(filter(tracker.getNumAvailableOutputs, lost))
+    assert_same_rows(after_a_loss(result), expected)
+    assert recomputed or any(map(tracker.getNumAvailableOutputs, lost))
