@@ -1,6 +1,6 @@
 """What the operators share in handling ids, extra columns and training samples."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from itertools import accumulate
 
 import pyarrow as pa
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from odograph.llm.words import portions
+from odograph.primitives.joins import never_broadcast
 from odograph.primitives.ranking import first_per_key
 
 
@@ -31,9 +32,13 @@ def identified(rows: DataFrame, key: str = "doc_id", content: str = "text") -> D
 
 
 def attach(docs: DataFrame, findings: DataFrame) -> DataFrame:
-    """``docs`` with the columns of their row in ``findings``, which replace like-named ones."""
+    """``docs`` with the columns of their row in ``findings``, which replace like-named ones.
+
+    Findings grow with the corpus, and their lists are many times their stored size, by which
+    Spark would judge them. So they are never broadcast.
+    """
     added = [name for name in findings.columns if name != "doc_id"]
-    return docs.drop(*added).join(findings, "doc_id", "left")
+    return docs.drop(*added).join(never_broadcast(findings), "doc_id", "left")
 
 
 def with_computed(
