@@ -42,7 +42,7 @@ def test_held_out_pages_are_extracted_exactly(model):
 @pytest.mark.parametrize(
     "page, text",
     [
-        ("<article><p>a &amp;lt; b&#233;\n c<br>d<P>e<b>f</b> g</article>", "a &lt; bé c d\n\nef g"),
+        ("<article><p>a &amp;lt; b&#233;\n c<br>d<P>e<b>f</b> g", "a &lt; bé c d\n\nef g"),
         ("<title>t</title><script>'</p>'</script><!-- <p>x --><p title='a>b'>1 < 2", "1 < 2"),
         ("<article><p>a b c<div class='top-ad'>buy</div><p>d e f</article>", "a b c\n\nd e f"),
         ("<p>a b</p><div id=comments><article>" + "long " * 99 + "</article></div>", "a b"),

@@ -2,7 +2,6 @@
 
 import random
 
-import pytest
 from pyspark.sql import functions as F
 
 from odograph.llm.urls import Rule, entropy, fit_url_filter, judge_urls
