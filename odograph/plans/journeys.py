@@ -2,11 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from odograph.operators import routes, similarity, trips
+from odograph.operators import logbook, routes, similarity, trips
 from odograph.sources.inputs import Inputs
 from odograph.warehouse import Warehouse
 
 
+def vehicle_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vehicle's logbook of journeys from stop to stop, planned and tagged or not."""
+    return logbook.vehicle_journeys(Warehouse.over(spark, data_dir).pings)
+
+
 def trip_plan_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delays, plans never driven, trips never planned and trips driven by another vehicle."""
     return Warehouse.over(spark, data_dir).reconciled_trips

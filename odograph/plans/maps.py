@@ -2,7 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from odograph.operators import episodes, neighbours, places, simplification, smoothing, tracks
+from odograph.operators import (
+    episodes,
+    geofences,
+    neighbours,
+    places,
+    simplification,
+    smoothing,
+    tracks,
+)
+from odograph.sources.tables import read_parquet
 from odograph.warehouse import Warehouse
 
 
@@ -21,6 +30,12 @@ def stop_places(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.stop_places(vehicle_stops(spark, data_dir))
 
 
+def geofence_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each vehicle entered and left each fenced zone, as proof of arrival and time on site."""
+    zones = read_parquet(spark, f"{data_dir}/zones.parquet")
+    return geofences.geofence_visits(Warehouse.over(spark, data_dir).pings, zones)
+
+
 def resample_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's estimated position at every whole minute, for map replay."""
     return tracks.resample_tracks(Warehouse.over(spark, data_dir).metrics)
