@@ -166,14 +166,21 @@ def _distinct_features(texts: pa.Array) -> np.ndarray:
     return hashes.ravel()[np.unique(tagged, return_index=True)[1]]
 
 
+def _recurring_features(texts: pa.Array, min_texts: int = 3) -> tuple[np.ndarray, np.ndarray, int]:
+    """The features of ``min_texts`` or more, their numbers of texts, and that of all features."""
+    parts, recurring = [_distinct_features(texts[part]) for part in portions(texts)], []
+    # Counting a sixteenth of the hashes at a time avoids a second copy of them all.
+    for shard in range(16):
+        seen = np.concatenate([part[part >> 60 == shard] for part in parts])
+        features, counts = np.unique(seen, return_counts=True)
+        recurring.append((features[counts >= min_texts], counts[counts >= min_texts]))
+    return *map(np.concatenate, zip(*recurring)), sum(map(len, parts))
+
+
 def _telling_cues(clean: pa.Array, toxic: pa.Array, max_cues: int) -> np.ndarray:
     """The features that toxic texts have several times as often as clean ones, beyond chance."""
-    seen = np.concatenate([_distinct_features(toxic[part]) for part in portions(toxic)])
-    toxic_total, clean_total = len(seen), 0
-    seen.sort()
-    # A feature of at least three texts equals its neighbour but one.
-    features, in_toxic = np.unique(seen[2:][seen[2:] == seen[:-2]], return_counts=True)
-    in_toxic, in_clean = in_toxic + 2, np.zeros(len(features))
+    features, in_toxic, toxic_total = _recurring_features(toxic)
+    in_clean, clean_total = np.zeros(len(features)), 0
     for part in portions(clean):
         seen = np.sort(_distinct_features(clean[part]))
         in_clean += np.searchsorted(seen, features, "right") - np.searchsorted(seen, features)
