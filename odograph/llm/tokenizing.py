@@ -3,6 +3,7 @@
 import os
 from collections.abc import Iterator
 from itertools import chain
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -32,11 +33,9 @@ def cut_pieces(docs: DataFrame, vocabulary_file: str, window: int, end_id: int)
     alone. Document ids are treated as in `identified`, and other columns are ignored. The file, in
     the format of the ``tokenizers`` library, is read here and sent to the executors.
     """
-    tokenizer = Tokenizer.from_file(vocabulary_file)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
+    definition = Path(vocabulary_file).read_text(encoding="utf-8")
     # A worker keeps a broadcast value between tasks, and with it the words it has encoded.
-    shared = docs.sparkSession.sparkContext.broadcast({"definition": tokenizer.to_str()})
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if "encoder" not in shared.value:
@@ -75,6 +74,8 @@ class _Encoder:
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
         whole, _ = self._encode_each([_SPACING_PROBE])
         by_word, _ = self._encode_each(_SPACING_PROBE.split())
         self._drops_spacing = np.array_equal(whole, by_word)
