@@ -62,9 +62,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The token ids of every piece, with its place in a sequence. See `assemble_sequences`."""
-    return place_pieces(jobs.training_pieces(docs), jobs.WINDOW).select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"
-    )
+    placed = place_pieces(jobs.training_pieces(docs), jobs.WINDOW)
+    return jobs.describe_pieces(placed, "sequence_id", "offset", "ids")
 
 
 STAGES = [

@@ -9,10 +9,11 @@ from odograph.llm.lines import remove_repeated_lines
 from odograph.llm.near_duplicates import group_near_duplicates
 from odograph.llm.nearest_neighbours import nearest_neighbours
 from odograph.llm.odd_sketches import Similarity
-from odograph.llm.packing import place_pieces
+from odograph.llm.packing import plan_packing
 from odograph.llm.substrings import remove_repeats
 from odograph.llm.tokenizing import cut_pieces, tokenizer_file
 from odograph.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from odograph.scratch import materialize
 
 VOCABULARY = "word_bpe_49k.json"
 WINDOW = 4096
@@ -31,9 +32,14 @@ def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
 
 
 def training_pieces(docs: DataFrame) -> DataFrame:
-    """The documents' token ids in pieces that fit the window, each with a checksum."""
-    pieces = cut_pieces(docs, tokenizer_file(VOCABULARY), WINDOW, END_ID)
-    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+    """The documents' token ids in pieces that fit the window."""
+    return cut_pieces(docs, tokenizer_file(VOCABULARY), WINDOW, END_ID)
+
+
+def describe_pieces(pieces: DataFrame, *more: str) -> DataFrame:
+    """Each piece's place in its document, a checksum of its ids, and ``more`` of its columns."""
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", *more)
 
 
 def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,8 +74,12 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences of 4096 tokens."""
     pieces = training_pieces(read_table(spark, data_dir, "documents"))
-    described = pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens")
-    return place_pieces(described, WINDOW)
+    described = materialize(describe_pieces(pieces), "described-pieces")
+    packing = plan_packing(described, WINDOW)
+    if not packing.cuts:
+        return packing.place(described)
+    # The parts of a cut piece have checksums of their own, so only then must the ids travel.
+    return describe_pieces(packing.place(materialize(pieces, "pieces")), "sequence_id", "offset")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,44 +4,74 @@ Only the histogram of lengths is collected. The plan made from it says where the
 length goes, so the pieces find their places by being numbered and joined to it.
 """
 
+from dataclasses import dataclass
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from odograph.llm.packing_plan import Slot, plan_sequences
+from odograph.llm.packing_plan import Slot, count_sequences, plan_sequences
 from odograph.scratch import materialize
 from odograph.session import shuffle_partitions
 
 
-def place_pieces(pieces: DataFrame, window: int, bins: int = 128, depth: int = 3) -> DataFrame:
-    """Add to each piece its ``sequence_id`` and its ``offset`` there, both gapless from 0.
+@dataclass(frozen=True)
+class Packing:
+    """The ``slots`` of some pieces in sequences of ``window`` ids."""
+
+    window: int
+    slots: list[Slot]
 
-    Pieces have ``doc_id``, ``start`` and a ``length`` of 1 to ``window``, as from `cut_pieces`,
-    and are not cut again: a document that fits the window stays whole. Equal lengths are placed in
-    an order that depends only on the ids and the number of shuffle partitions. Other columns are
-    carried through the one shuffle, like-named ones replaced. No pieces give no rows. See
-    `plan_sequences` for ``bins`` and ``depth``.
+    @property
+    def cuts(self) -> bool:
+        """Whether pieces may run on into the next sequence, and so be cut in two."""
+        return any(slot.end_offset > self.window for slot in self.slots)
+
+    def place(self, pieces: DataFrame) -> DataFrame:
+        """Do `place_pieces` on the pieces that were planned for, which are read twice."""
+        schema = pa.schema(dict.fromkeys(Slot._fields, pa.int64()))
+        slots = pa.Table.from_pylist([slot._asdict() for slot in self.slots], schema)
+        nth = F.col("rank") - F.col("first_rank")
+        sequence = F.expr("first_sequence + (rank - first_rank) DIV per_sequence")
+        offset = F.col("first_offset") + nth % F.col("per_sequence") * F.col("length")
+        placed = (
+            _ranked_within_length(pieces.drop("sequence_id", "offset"))
+            .join(F.broadcast(pieces.sparkSession.createDataFrame(slots)), "length")
+            .where((nth >= 0) & (nth < F.col("pieces")))
+            .select("piece.*", sequence.alias("sequence_id"), offset.alias("offset"))
+        )
+        return _cut_at_sequence_ends(placed, self.window) if self.cuts else placed
+
+
+def plan_packing(
+    pieces: DataFrame, window: int, bins: int = 128, depth: int = 3, max_excess: float = 0.02
+) -> Packing:
+    """Plan sequences for ``pieces``, of which only ``length`` is read.
+
+    Pieces stay whole unless that takes more sequences than the ids need, by over the share
+    ``max_excess``; at infinity they always do. See `plan_sequences` for ``bins`` and ``depth``.
     """
-    spark = pieces.sparkSession
-    pieces = materialize(pieces.drop("sequence_id", "offset"), "pieces")
     histogram = dict(pieces.groupBy("length").count().collect())
     if not all(length is not None and 1 <= length <= window for length in histogram):
         raise ValueError(f"every piece needs a length between 1 and {window}")
-    slots = [slot._asdict() for slot in plan_sequences(histogram, window, bins, depth)]
-    schema = pa.schema(dict.fromkeys(Slot._fields, pa.int64()))
-    plan = spark.createDataFrame(pa.Table.from_pylist(slots, schema))
+    needed = -(-sum(length * count for length, count in histogram.items()) // window)
+    slots = plan_sequences(histogram, window, bins, depth)
+    if slots and count_sequences(slots, window) > needed * (1 + max_excess):
+        slots = plan_sequences(histogram, window, bins, depth, cut=True)
+    return Packing(window, slots)
 
-    nth = F.col("rank") - F.col("first_rank")
-    return (
-        _ranked_within_length(pieces)
-        .join(F.broadcast(plan), "length")
-        .where((nth >= 0) & (nth < F.col("pieces")))
-        .select(
-            "piece.*",
-            F.expr("first_sequence + (rank - first_rank) DIV per_sequence").alias("sequence_id"),
-            (F.col("first_offset") + nth % F.col("per_sequence") * F.col("length")).alias("offset"),
-        )
-    )
+
+def place_pieces(pieces: DataFrame, window: int, **planning: float) -> DataFrame:
+    """Add to each piece its ``sequence_id`` and its ``offset`` there, both gapless from 0.
+
+    Pieces have ``doc_id``, ``start`` and a ``length`` of 1 to ``window``, as from `cut_pieces`.
+    ``planning`` goes to `plan_packing`, which says when some are cut in two. Each part then has
+    its own ``start``, ``length`` and binary ``ids``. Equal lengths are placed in an order that
+    depends only on the document ids and the number of shuffle partitions. Other columns are
+    carried through the one shuffle, like-named ones replaced. No pieces give no rows.
+    """
+    pieces = materialize(pieces, "pieces")
+    return plan_packing(pieces, window, **planning).place(pieces)
 
 
 def assemble_sequences(placed: DataFrame, window: int, pad_id: int = 0) -> DataFrame:
@@ -71,3 +101,21 @@ def _ranked_within_length(pieces: DataFrame) -> DataFrame:
     return salted.join(parts, ["length", "salt"]).select(
         "length", "piece", (F.col("before") + F.row_number().over(in_part) - 1).alias("rank")
     )
+
+
+def _cut_at_sequence_ends(placed: DataFrame, window: int) -> DataFrame:
+    """Move what lies beyond the window into later sequences. A piece meets at most two."""
+    offset, begin = F.col("offset"), F.col("_part_begin")
+    end = offset + F.col("length")
+    border = offset - offset % window + window
+    begins = F.when(end > border, F.array(offset, border)).otherwise(F.array(offset))
+    skipped, length = begin - offset, F.least(end - begin, window - begin % window)
+    part = {
+        "start": F.col("start") + skipped,
+        "length": length,
+        "sequence_id": F.expr(f"sequence_id + _part_begin DIV {window}"),
+        "offset": begin % window,
+    }
+    if ("ids", "binary") in placed.dtypes:
+        part["ids"] = F.substring("ids", (4 * skipped + 1).cast("int"), (4 * length).cast("int"))
+    return placed.withColumn("_part_begin", F.explode(begins)).withColumns(part).drop("_part_begin")

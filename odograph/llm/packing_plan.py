@@ -14,7 +14,7 @@ class Slot(NamedTuple):
     """Where ``pieces`` pieces of one ``length`` go, from its ``first_rank``-th on.
 
     They fill consecutive sequences from ``first_sequence``, each with ``per_sequence`` of them
-    starting at ``first_offset``.
+    starting at ``first_offset``. What reaches beyond the window runs on into the next sequences.
     """
 
     length: int
@@ -24,15 +24,30 @@ class Slot(NamedTuple):
     per_sequence: int
     first_offset: int
 
+    @property
+    def end_offset(self) -> int:
+        """Where the last of a sequence's pieces ends."""
+        return self.first_offset + self.per_sequence * self.length
+
+
+def count_sequences(slots: list[Slot], window: int) -> int:
+    """How many sequences a plan fills."""
+    ends = (
+        slot.first_sequence + slot.pieces // slot.per_sequence + (slot.end_offset - 1) // window
+        for slot in slots
+    )
+    return max(ends, default=0)
+
 
 def plan_sequences(
-    histogram: dict[int, int], window: int, bins: int = 128, depth: int = 3
+    histogram: dict[int, int], window: int, bins: int = 128, depth: int = 3, cut: bool = False
 ) -> list[Slot]:
     """A slot for every piece, given how many there are of each length up to ``window``.
 
     Lengths are rounded up into at most ``bins``. Least squares decides how often to repeat each
     combination of up to ``depth`` bins that fills the window. After rounding, the pieces left
-    over go, longest first and at their true lengths, into the tightest gap that holds them.
+    over go, longest first and at their true lengths, into the tightest gap that holds them. Those
+    that fit no gap open new sequences or, with ``cut``, are laid end to end across new sequences.
     """
     bins = min(bins, window)
     lengths_in = defaultdict(list)
@@ -49,7 +64,8 @@ def plan_sequences(
     for chosen in np.flatnonzero(repeats):
         plan.repeat([lengths_in[size] for size in combinations[chosen]], int(repeats[chosen]))
     for length in sorted(histogram, reverse=True):
-        plan.fit_remaining(length)
+        plan.fit_remaining(length, may_open=not cut)
+    plan.run_on()
     return plan.slots
 
 
@@ -114,9 +130,9 @@ class _Plan:
             self._runs_by_gap[gap].append((first, count))
         self._opened += times
 
-    def fit_remaining(self, length: int) -> None:
+    def fit_remaining(self, length: int, may_open: bool) -> None:
         """Put the pieces of ``length`` that are left into the tightest gaps, or new sequences."""
-        for gap in range(length, self._window + 1):
+        for gap in range(length, self._window + 1 if may_open else self._window):
             runs = self._runs_by_gap[gap]
             while (left := self._left[length]) and (runs or gap == self._window):
                 each = min(gap // length, left)
@@ -130,6 +146,14 @@ class _Plan:
             if not left:
                 return
 
+    def run_on(self) -> None:
+        """Lay all pieces that are left end to end, from a new sequence on."""
+        gap = self._window
+        for length in sorted(self._left, reverse=True):
+            if left := self._left[length]:
+                self._place(length, self._opened, 1, left, gap)
+                gap -= left * length
+
     def _place(self, length: int, first: int, sequences: int, each: int, gap: int) -> None:
         rank = self._histogram[length] - self._left[length]
         self.slots.append(Slot(length, rank, sequences * each, first, each, self._window - gap))

@@ -1,5 +1,6 @@
 """Tokenizing and packing, by an exact round trip."""
 
+import math
 import random
 import zlib
 from collections import Counter, defaultdict
@@ -11,6 +12,7 @@ from tokenizers import Tokenizer
 from odograph.llm import jobs, tokenizing
 from odograph.llm.packing import assemble_sequences, place_pieces
 from odograph.llm.packing_plan import (
+    count_sequences,
     filling_combinations,
     non_negative_least_squares,
     plan_sequences,
@@ -79,6 +81,42 @@ def test_a_plan_places_each_piece_once_without_gaps_or_overflow(seed):
     assert all(sorted(used) == list(range(window))[: len(used)] for used in sequences.values())
 
 
+@pytest.mark.parametrize("seed", range(12))
+def test_a_plan_that_cuts_leaves_no_gaps_or_overlaps_either(seed):
+    chance = random.Random(seed)
+    window = chance.choice([1, 7, 100, 1000])
+    histogram = {chance.randint(1, window): chance.choice([1, 3, 50]) for _ in range(seed + 1)}
+    slots, sequences = plan_sequences(histogram, window, bins=32, cut=True), defaultdict(list)
+    for slot in slots:
+        for nth in range(slot.pieces // slot.per_sequence):
+            for offset in range(slot.first_offset, slot.end_offset):
+                sequences[slot.first_sequence + nth + offset // window].append(offset % window)
+    assert sum(map(len, sequences.values())) == sum(n * count for n, count in histogram.items())
+    assert sorted(sequences) == list(range(count_sequences(slots, window)))
+    assert all(sorted(used) == list(range(len(used))) for used in sequences.values())
+
+
+def test_documents_just_over_half_a_window_are_cut_rather_than_padded(spark, tmp_path):
+    chance = random.Random(1)
+    words = ["red", "green", "blue", "white"]
+    texts = [" ".join(chance.choices(words, k=2100 + nth % 3)) for nth in range(30)] + [None]
+    docs, ids = documents(spark, texts), expected_ids(jobs.VOCABULARY, texts)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    pieces = jobs.packed_pieces(spark, str(tmp_path)).collect()
+
+    covered, filled = Counter(), Counter()
+    for piece in sorted(pieces):
+        own = np.array(ids[piece.doc_id][piece.start : piece.start + piece.length], "<u4")
+        assert (piece.start, piece.ids_crc32) == (covered[piece.doc_id], zlib.crc32(own))
+        covered[piece.doc_id] += piece.length
+    for piece in sorted(pieces, key=lambda piece: piece.offset):
+        assert piece.offset == filled[piece.sequence_id] and piece.length > 0
+        filled[piece.sequence_id] += piece.length
+    assert covered == dict(enumerate(map(len, ids)))
+    assert filled == dict(enumerate([4096] * 15 + [covered.total() - 15 * 4096]))
+    assert place_pieces(jobs.training_pieces(docs), 4096, max_excess=math.inf).count() == len(texts)
+
+
 def test_least_squares_finds_a_packing_that_longest_first_misses():
     slots = plan_sequences({4: 10**12, 3: 2 * 10**12}, 10)
     assert max(slot.first_sequence + slot.pieces // slot.per_sequence for slot in slots) == 10**12
