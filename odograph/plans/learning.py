@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from odograph.models import (
     activity_forecast,
+    arrival_times,
     driving_styles,
     road_network,
     trip_outcomes,
@@ -15,7 +16,7 @@ from odograph.models import (
 from odograph.operators.facts import daily_activity
 from odograph.scratch import scratch_path
 from odograph.sources.tables import replace_table
-from odograph.warehouse import Warehouse
+from odograph.warehouse import StagedWarehouse, Warehouse
 
 TRAINING_CUTOFF = datetime(2025, 1, 2)
 
@@ -56,6 +57,31 @@ def late_arrival_model(
     return scored
 
 
+def en_route_arrival_model(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    cutoff: datetime = TRAINING_CUTOFF,
+) -> DataFrame:
+    """Estimate at each ping how long its trip still has to go; store the model and its error."""
+    warehouse = StagedWarehouse.over(spark, data_dir)
+    output = output or scratch_path(spark, "arrivals")
+    past, future = trip_outcomes.split_trips(warehouse.reconciled_trips, warehouse.fleet, cutoff)
+    model = arrival_times.ArrivalModel(spark, f"{output}/model")
+    model.fit(arrival_times.pings_of(past, warehouse.pings))
+    estimates = model.predict(arrival_times.pings_of(future, warehouse.pings)).select(
+        "event_id",
+        "trip_id",
+        "event_timestamp",
+        "remaining_secs",
+        "baseline_secs",
+        "predicted_secs",
+    )
+    scored = replace_table(estimates, f"{output}/predictions")
+    replace_table(arrival_times.arrival_errors(scored), f"{output}/quality")
+    return scored
+
+
 def driver_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drivers in four styles by speed, overspeeding and idling, to target coaching."""
     warehouse = Warehouse.over(spark, data_dir)
