@@ -30,3 +30,8 @@ def side_by_side(
             inheriting = inheritable_thread_target(spark)(action)
             running[key] = pool.submit(copy_context().run, inheriting, key, item)
     return {key: future.result() for key, future in running.items()}
+
+
+def together(spark: SparkSession, *steps: Callable[[], object]) -> None:
+    """Run independent ``steps`` `side_by_side`."""
+    side_by_side(spark, lambda _, step: step(), enumerate(steps))

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from odograph.functions.states import is_idle
-from odograph.functions.times import date_key, date_of, seconds
-from odograph.incremental.days import days_around
+from odograph.functions.times import date_key
+from odograph.incremental.days import days_around, is_near_midnight
 from odograph.incremental.pings import PingStore
 from odograph.operators import anomalies
 from odograph.operators.anomaly_reports import anomaly_changes
@@ -78,8 +78,7 @@ class AnomalyFeed:
         gap_secs = self.rules.idle_gap_secs
         dated = pings.withColumn("date_id", date_key("event_timestamp"))
         idle = bursts(dated.where(is_idle()), VEHICLE_DAY, "event_timestamp", gap_secs)
-        spans, margin = self._episodes(idle, VEHICLE_DAY), seconds(gap_secs + 1)
-        is_open = date_of(F.col("start_time") - margin) != date_of(F.col("end_time") + margin)
+        spans, is_open = self._episodes(idle, VEHICLE_DAY), is_near_midnight(gap_secs)
         found = [
             anomalies.overspeeding(pings, self.vehicles, self.rules),
             anomalies.gps_jumps(movement_metrics(pings, self.rules), self.rules),

@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from odograph.incremental.batching import dates_in
@@ -27,14 +27,15 @@ class IdIndex:
 
     def dates_of(self, pings: DataFrame) -> list[int]:
         """The dates that may hold a ping with the ``event_id`` of one of ``pings``."""
-        wanted = _entries(pings).select("id_hash").distinct().hint("shuffle_hash")
+        wanted = pings.select(_id_hash()).distinct().hint("shuffle_hash")
         with self._table() as (name, _):
             return dates_in(self.spark.table(name).join(wanted, "id_hash", "left_semi"))
 
     def add(self, pings: DataFrame) -> None:
         """Record the ``event_id`` and ``date_id`` of ``pings``."""
+        entries = pings.select(_id_hash(), "date_id").distinct()
         with self._table() as (name, buckets):
-            _entries(pings).distinct().repartition(buckets, "id_hash").write.insertInto(name)
+            entries.repartition(buckets, "id_hash").write.insertInto(name)
 
     @contextmanager
     def _table(self) -> Iterator[tuple[str, int]]:
@@ -56,5 +57,5 @@ class IdIndex:
             self.spark.sql(f"DROP TABLE {name}")
 
 
-def _entries(pings: DataFrame) -> DataFrame:
-    return pings.select(F.xxhash64("event_id").alias("id_hash"), "date_id")
+def _id_hash() -> Column:
+    return F.xxhash64("event_id").alias("id_hash")

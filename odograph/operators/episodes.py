@@ -15,23 +15,24 @@ from odograph.primitives.sessions import burst_no, bursts, number_sessions, sess
 from odograph.rules import DEFAULT_RULES, Rules
 
 
-def idle_episodes(pings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def idle_episodes(pings: DataFrame, rules: Rules = DEFAULT_RULES, *within: str) -> DataFrame:
     """Every series of idle pings without a long gap, however short.
 
-    Only idle pings are looked at, so driving between two of them does not end an episode.
+    Only idle pings are looked at, so driving between two of them does not end an episode. A change
+    of a column in ``within`` does.
     """
-    details = ["driver_id", "trip_id", "latitude", "longitude"]
+    keys, details = ["vehicle_id", *within], ["driver_id", "trip_id", "latitude", "longitude"]
     idle_bursts = bursts(
         pings.where(is_idle()),
-        ["vehicle_id"],
+        keys,
         "event_timestamp",
         rules.idle_gap_secs,
         F.count("*").alias("ping_count"),
         first_by(PING_ORDER, *details).alias("_first"),
     )
     return (
-        number_sessions(idle_bursts, ["vehicle_id"], rules.idle_gap_secs, "episode_no")
-        .groupBy("vehicle_id", "episode_no")
+        number_sessions(idle_bursts, keys, rules.idle_gap_secs, "episode_no")
+        .groupBy(*keys, "episode_no")
         .agg(
             *session_span(),
             F.sum("ping_count").alias("ping_count"),

@@ -37,9 +37,13 @@ def fact_anomaly_events(anomalies: DataFrame) -> DataFrame:
     ``anomalies`` is read several times, so it should be a stored table.
     """
     idling = name_idling(anomalies.where(is_type(EXCESSIVE_IDLING)))
-    named = anomalies.where(~is_type(EXCESSIVE_IDLING)).unionByName(idling)
-    return _ANOMALY_ORDER.numbered(named, "anomaly_id").select(
-        "anomaly_id",
+    return number_anomalies(anomalies.where(~is_type(EXCESSIVE_IDLING)).unionByName(idling))
+
+
+def number_anomalies(anomalies: DataFrame, after: int = 0) -> DataFrame:
+    """Give anomalies the ids that follow ``after``, in time order, and their calendar keys."""
+    return _ANOMALY_ORDER.numbered(anomalies, "anomaly_id").select(
+        (F.col("anomaly_id") + after).alias("anomaly_id"),
         *ANOMALY_COLUMNS,
         date_key("start_time").alias("date_id"),
         hour_key("start_time").alias("hour_of_day"),

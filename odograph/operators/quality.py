@@ -77,10 +77,14 @@ def telemetry_rejections(
         F.count_if("orphan_vehicle").alias("orphans"),
         kept.alias("kept"),
     )
+    orphans = F.when(register_is_complete, F.col("orphans")).otherwise(0)
+    return with_duplicates(counts.withColumn("orphans", orphans))
+
+
+def with_duplicates(counts: DataFrame) -> DataFrame:
+    """Add ``duplicates`` to counts of pings: those not kept that no check explains."""
     unexplained = F.expr("total_records - null_fields - negative_speed - orphans - kept")
-    return counts.withColumn(
-        "orphans", F.when(register_is_complete, F.col("orphans")).otherwise(0)
-    ).withColumn("duplicates", F.greatest(unexplained, F.lit(0)))
+    return counts.withColumn("duplicates", F.greatest(unexplained, F.lit(0)))
 
 
 def master_rejections(rows: DataFrame, required: Sequence[str]) -> DataFrame:
@@ -95,10 +99,18 @@ def data_quality_log(
     sources: Mapping[Source, DataFrame], processed_at: datetime, clean: DataFrame | None = None
 ) -> DataFrame:
     """The audit log: always 13 rows, one per source and check."""
+    ping_counts = telemetry_rejections(sources[TELEMETRY], sources[VEHICLES], clean)
+    return log_of_counts(ping_counts, sources, processed_at)
+
+
+def log_of_counts(
+    ping_counts: DataFrame, masters: Mapping[Source, DataFrame], processed_at: datetime
+) -> DataFrame:
+    """The audit log, from a row like that of `telemetry_rejections` and the master sources."""
     logs = [
         _log(
             TELEMETRY,
-            telemetry_rejections(sources[TELEMETRY], sources[VEHICLES], clean),
+            ping_counts,
             # The published stage and reason of each check on pings.
             _entry("CLEAN - null fields", F.col("null_fields"), "null vehicle/timestamp/GPS"),
             _entry("CLEAN - negative speed", F.col("negative_speed"), "negative speed_kmph"),
@@ -109,7 +121,7 @@ def data_quality_log(
     rejected = F.col("rejected")
     reason = F.when(rejected > 0, "null key fields").otherwise("")
     for source, required in _REQUIRED_FIELDS:
-        counts = master_rejections(sources[source], required)
+        counts = master_rejections(masters[source], required)
         logs.append(_log(source, counts, _entry("CLEAN", rejected, reason)))
     return stack(logs).withColumn("processed_at", F.lit(processed_at.isoformat()))
 

@@ -73,16 +73,19 @@ class KeyedTable:
         names = [version.batch for version in self._versions()]
         return [name for name in names if not name.startswith(_SNAPSHOT)]
 
-    def read(self, partitions: Iterable | None = None) -> DataFrame:
-        """The current rows of all or some partitions. Later batches do not change the result."""
-        live = self._live()
+    def read(self, partitions: Iterable | None = None, as_of: str | None = None) -> DataFrame:
+        """The rows of all or some partitions, now or just after the batch ``as_of``.
+
+        Later batches do not change the result.
+        """
+        live = self._live(as_of)
         wanted = live if partitions is None else {f"{self.by}={value}" for value in partitions}
         return self._combine([(version, name) for name in wanted for version in live.get(name, [])])
 
     def retired_folders(self) -> list[str]:
         """The folders that compaction has replaced. The table never deletes them itself.
 
-        They can go once no running job reads them and none still needs their batch's `changes`.
+        They can go once no job reads them, or needs their batch's `changes` or rows as of it.
         """
         live = self._live()
         return [
@@ -159,6 +162,8 @@ class KeyedTable:
 
     def _combine(self, parts: list[tuple[_Version, str]]) -> DataFrame:
         rows = self._scan(parts, retractions=False)
+        if not self._paths(parts, retractions=True):
+            return rows.drop("version")
         retracted = self._scan(parts, retractions=True).select(*self.keys, "version")
         retracted = retracted.toDF(*(f"_gone_{name}" for name in retracted.columns))
         same_key = [F.col(key).eqNullSafe(F.col(f"_gone_{key}")) for key in self.keys]
@@ -221,24 +226,29 @@ class KeyedTable:
         found = [_Version(*version, entries[version]) for version in sorted(entries)]
         return [version for version in found if ("_SUCCESS", "") in version.entries]
 
-    def _live(self) -> dict[str, list[_Version]]:
+    def _live(self, as_of: str | None = None) -> dict[str, list[_Version]]:
         """The versions that make up each partition, from its last snapshot on."""
         live: dict[str, list[_Version]] = {}
-        for version in self._versions():
+        versions = self._versions()
+        if as_of is not None:
+            versions = versions[: [version.batch for version in versions].index(as_of) + 1]
+        for version in versions:
             for partition in version.partitions:
                 earlier = [] if version.batch.startswith(_SNAPSHOT) else live.get(partition, [])
                 live[partition] = [*earlier, version]
         return live
 
-    def _scan(self, parts: list[tuple[_Version, str]], retractions: bool) -> DataFrame:
-        """Reading the two kinds of folder apart lets Spark see how small the retractions are."""
+    def _paths(self, parts: list[tuple[_Version, str]], retractions: bool) -> list[str]:
         name = f"{IS_RETRACTION}={str(retractions).lower()}"
-        paths = [
+        return [
             f"{self._folder(version.number, version.batch)}/{name}/{partition}"
             for version, partition in parts
             if (name, partition) in version.entries
         ]
-        schema = schema_of(self.schema, version=INT)
+
+    def _scan(self, parts: list[tuple[_Version, str]], retractions: bool) -> DataFrame:
+        """Reading the two kinds of folder apart lets Spark see how small the retractions are."""
+        paths, schema = self._paths(parts, retractions), schema_of(self.schema, version=INT)
         if not paths:
             return empty_table(self.spark, schema)
         reader = self.spark.read.schema(schema_of(schema, batch_name=TEXT))

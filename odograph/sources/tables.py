@@ -12,8 +12,7 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that the optimizer recognises as empty."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(0).select(*nulls).limit(0)
+    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
