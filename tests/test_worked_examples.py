@@ -106,6 +106,16 @@ def tracker_health_daily():
     return fleet(*pings), columns, [(3, 1, 1, HOUR + 1, 6.0, 90.0)]
 
 
+@example
+def tracker_clock_skew():
+    leads = [ping(5, received_at=at(0)), ping(16, received_at=at(10)), ping(90, received_at=at(20))]
+    others = [ping(0, received_at=at(30)), ping(40, event_timestamp=None)]
+    others += [ping(5.9, received_at=at(0), vehicle_id="V2")]
+    others += [ping(99, received_at=at(0), vehicle_id=None)]
+    columns = "vehicle_id ping_count ahead_count lead_secs first_ahead_at last_ahead_at"
+    return fleet(*leads, *others), columns, [("V1", 4, 2, 70, at(10), at(20))]
+
+
 @example
 def signal_gaps():
     pings = [north(0, 0), north(600.9, 1, trip_id=None), north(1201, 99, ignition_status="on")]
