@@ -38,14 +38,18 @@ _PRIOR_CELLS = 8
 
 
 def score_trips(
-    pings: DataFrame, trips: DataFrame, rules: Rules = DEFAULT_RULES, max_score: float = 3.5
+    pings: DataFrame,
+    trips: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+    max_score: float = 3.5,
+    outline: DataFrame | None = None,
 ) -> DataFrame:
     """One row per observed trip with its `SIGNS`, its ``score`` and the sign that gave it.
 
     The score is the greatest number of robust standard deviations by which a sign exceeds its
     normal value. Trips without planned cities are compared with each other.
     """
-    signs = materialize(_measure_signs(pings, trips, rules), "trip-signs")
+    signs = materialize(_measure_signs(pings, trips, rules, outline), "trip-signs")
     # Trips within one city have no straight line to speak of, so they form their own class.
     is_local = F.col("origin_city").eqNullSafe(F.col("destination_city")) & _has_route()
     values = signs.unpivot(["trip_id", *ROUTE, is_local.alias("is_local")], SIGNS, "sign", "value")
@@ -66,8 +70,10 @@ def _has_route() -> Column:
     return F.col("origin_city").isNotNull() & F.col("destination_city").isNotNull()
 
 
-def _measure_signs(pings: DataFrame, trips: DataFrame, rules: Rules) -> DataFrame:
-    segments = measure_segments(previous_ping(pings, _prev_trip="trip_id"), rules)
+def _measure_signs(
+    pings: DataFrame, trips: DataFrame, rules: Rules, outline: DataFrame | None
+) -> DataFrame:
+    segments = measure_segments(previous_ping(pings, outline=outline, _prev_trip="trip_id"), rules)
     is_sound = on_globe() & ~is_jump(rules).eqNullSafe(True)
     # The segment into a trip's first ping belongs to whatever came before the trip.
     is_within = F.col("_prev_trip") == F.col("trip_id")

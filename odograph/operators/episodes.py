@@ -53,9 +53,11 @@ def label_idle_pings(pings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     return labelled.select(*pings.columns, "episode_no")
 
 
-def state_intervals(pings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def state_intervals(
+    pings: DataFrame, rules: Rules = DEFAULT_RULES, outline: DataFrame | None = None
+) -> DataFrame:
     """Each vehicle's timeline: one row per run of consecutive pings in the same state."""
-    slices = VEHICLE_TRACK.slices_of(pings)
+    slices = VEHICLE_TRACK.slices_of(pings, outline)
     linked = slices.with_previous(
         pings.withColumn("state", vehicle_state()),
         prev_lat="latitude",
@@ -76,13 +78,17 @@ def state_intervals(pings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
 
 
 def overspeed_episodes(
-    pings: DataFrame, fleet: DataFrame, rules: Rules = DEFAULT_RULES, gap_secs: int = 300
+    pings: DataFrame,
+    fleet: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+    gap_secs: int = 300,
+    outline: DataFrame | None = None,
 ) -> DataFrame:
     """Incidents: runs of pings over the limit, ended by a slower ping or a longer gap."""
     judged = attach_speed_limit(pings, fleet, rules).withColumn(
         "_over", F.col("speed_kmph") > F.col("limit_kmph")
     )
-    slices = VEHICLE_TRACK.slices_of(judged)
+    slices = VEHICLE_TRACK.slices_of(judged, outline)
     linked = slices.with_previous(
         judged, _last_over=F.when(F.col("_over"), F.col("event_timestamp"))
     )
@@ -100,10 +106,12 @@ def overspeed_episodes(
     )
 
 
-def vehicle_stops(pings: DataFrame, min_dwell_secs: int = 300) -> DataFrame:
+def vehicle_stops(
+    pings: DataFrame, min_dwell_secs: int = 300, outline: DataFrame | None = None
+) -> DataFrame:
     """Runs of standing pings that last at least ``min_dwell_secs``, placed at their first ping."""
     flagged = pings.withColumns({"_standing": is_standing(), "_off": is_switched_off()})
-    slices = VEHICLE_TRACK.slices_of(pings)
+    slices = VEHICLE_TRACK.slices_of(pings, outline)
     standing = slices.with_previous(flagged, _stood="_standing").where("_standing")
     return (
         slices.with_running(standing, _stop_no=_run_number(~F.col("_stood").eqNullSafe(True)))

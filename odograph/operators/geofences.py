@@ -19,7 +19,9 @@ _AXES = ("latitude", "longitude")
 _GRID_RATIO = 4.0
 
 
-def geofence_visits(pings: DataFrame, zones: DataFrame) -> DataFrame:
+def geofence_visits(
+    pings: DataFrame, zones: DataFrame, outline: DataFrame | None = None
+) -> DataFrame:
     """One row per run of a vehicle's consecutive pings inside one zone, however long its gaps.
 
     A zone's ``corners`` (latitude, longitude) form a simple polygon in the plane of degrees, and
@@ -27,7 +29,7 @@ def geofence_visits(pings: DataFrame, zones: DataFrame) -> DataFrame:
     vehicle's next ping, null without one.
     """
     names = [name for name in zones.columns if name != "corners"]
-    slices = VEHICLE_TRACK.slices_of(pings)
+    slices = VEHICLE_TRACK.slices_of(pings, outline)
     track = slices.with_next(pings, exit_time="event_timestamp")
     track = slices.with_running(track, ping_no=running_sum(F.lit(1)))
     track = track.select("vehicle_id", "ping_no", "event_timestamp", "exit_time", *_AXES)

@@ -18,14 +18,17 @@ _FIX = ("ping_no", "event_timestamp", "latitude", "longitude", "dist_to_prev_km"
 
 
 def vehicle_journeys(
-    pings: DataFrame, rules: Rules = DEFAULT_RULES, min_dwell_secs: int = 300
+    pings: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+    min_dwell_secs: int = 300,
+    outline: DataFrame | None = None,
 ) -> DataFrame:
     """The driving between standstills of ``min_dwell_secs``, with its most frequent trip id.
 
     A journey departs from a stop's last ping and arrives at the next one's first. Where the track
     has no such stop, its own first or last ping serves, and the journey is not complete.
     """
-    parts = materialize(_run_parts(pings, rules), "run-parts")
+    parts = materialize(_run_parts(pings, rules, outline), "run-parts")
     dwell = secs_between("first.event_timestamp", "last.event_timestamp")
     runs = (
         parts.groupBy(*_RUN, "standing")
@@ -62,9 +65,9 @@ def vehicle_journeys(
     )
 
 
-def _run_parts(pings: DataFrame, rules: Rules) -> DataFrame:
+def _run_parts(pings: DataFrame, rules: Rules, outline: DataFrame | None) -> DataFrame:
     """One row per trip id in each run of pings that all stand or all move."""
-    slices = VEHICLE_TRACK.slices_of(pings)
+    slices = VEHICLE_TRACK.slices_of(pings, outline)
     linked = slices.with_previous(
         pings.withColumn("standing", is_standing()),
         prev_lat="latitude",

@@ -2,6 +2,9 @@
 
 That stretch is a segment. It is stored on, and wholly credited to, the later ping, even when it
 crosses midnight or the start of a trip.
+
+Operators on whole tracks take an optional ``outline`` of their pings, such as `clean_outline`
+gives. Busy vehicles are then found in that, and the pings themselves are read only once.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -24,12 +27,8 @@ def previous_ping(
     outline: DataFrame | None = None,
     **more: ColumnOrName,
 ) -> DataFrame:
-    """Add ``prev_lat``, ``prev_lon``, ``prev_ts`` and ``more`` values of the preceding ping.
-
-    Busy vehicles are found in a sample of ``outline``, if given: the same pings with only the
-    columns of ``track``, where those are cheaper to get.
-    """
-    linked = track.slices_of(pings if outline is None else outline).with_previous(
+    """Add ``prev_lat``, ``prev_lon``, ``prev_ts`` and ``more`` values of the preceding ping."""
+    linked = track.slices_of(pings, outline).with_previous(
         pings, prev_lat="latitude", prev_lon="longitude", prev_ts="event_timestamp", **more
     )
     return linked.drop(*SLICE_COLUMNS)
@@ -75,9 +74,11 @@ def movement_metrics(
     return measure_segments(previous_ping(pings, outline=outline), rules)
 
 
-def signal_gaps(pings: DataFrame, silence_secs: int = 600) -> DataFrame:
+def signal_gaps(
+    pings: DataFrame, silence_secs: int = 600, outline: DataFrame | None = None
+) -> DataFrame:
     """Silences longer than ``silence_secs`` that began with the engine running."""
-    linked = previous_ping(pings, prev_trip_id="trip_id", was_running=is_running())
+    linked = previous_ping(pings, outline=outline, prev_trip_id="trip_id", was_running=is_running())
     return (
         segment_seconds(segment_distance(linked))
         .where(F.col("was_running") & (F.col("time_to_prev_secs") > silence_secs))
@@ -95,10 +96,13 @@ def signal_gaps(pings: DataFrame, silence_secs: int = 600) -> DataFrame:
 
 
 def harsh_speed_changes(
-    pings: DataFrame, min_kmph_per_sec: float = 10.0, max_secs: int = 5
+    pings: DataFrame,
+    min_kmph_per_sec: float = 10.0,
+    max_secs: int = 5,
+    outline: DataFrame | None = None,
 ) -> DataFrame:
     """Braking and acceleration between pings at most ``max_secs`` apart."""
-    linked = segment_seconds(previous_ping(pings, prev_speed_kmph="speed_kmph"))
+    linked = segment_seconds(previous_ping(pings, outline=outline, prev_speed_kmph="speed_kmph"))
     secs = F.col("time_to_prev_secs")
     change = F.col("speed_kmph") - F.col("prev_speed_kmph")
     is_harsh = secs.between(1, max_secs) & (F.abs(change) >= secs * min_kmph_per_sec)

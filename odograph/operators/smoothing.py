@@ -54,6 +54,7 @@ def smooth_tracks(
     drift_m2_per_sec: float = 9.0,
     default_noise_m2: float = 100.0,
     reset_gap_secs: int = 600,
+    outline: DataFrame | None = None,
 ) -> DataFrame:
     """Each ping's filtered position and its variance in square metres.
 
@@ -62,8 +63,9 @@ def smooth_tracks(
         drift_m2_per_sec: How fast the variance grows between pings.
         default_noise_m2: The noise of a fix without a usable accuracy.
         reset_gap_secs: After a longer silence the filter starts afresh from the next fix.
+        outline: The id, time and vehicle of the same pings, to find busy vehicles more cheaply.
     """
-    slices = VEHICLE_TRACK.slices_of(pings)
+    slices = VEHICLE_TRACK.slices_of(pings, outline)
     linked = slices.with_previous(pings, _prev_ts="event_timestamp", _opens_slice=ENDS_SLICE)
     accuracy, secs = F.col("gps_accuracy"), secs_between("_prev_ts", "event_timestamp")
     noise = F.when((accuracy > 0) & is_finite(accuracy), accuracy * accuracy)

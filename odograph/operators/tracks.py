@@ -49,14 +49,17 @@ def resample_tracks(
     )
 
 
-def repair_spikes(pings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def repair_spikes(
+    pings: DataFrame, rules: Rules = DEFAULT_RULES, outline: DataFrame | None = None
+) -> DataFrame:
     """Daily distance before and after removing spikes: jumps that another jump follows.
 
     Jumps count no distance, so removing spikes changes only one segment per series of jumps: its
     last ping is now reached from where the series left the track. The repair therefore looks at
     the jumps alone, and the full track is ordered just once.
     """
-    metrics = measure_segments(previous_ping(pings, prev_place=sort_key(*PING_ORDER)), rules)
+    linked = previous_ping(pings, outline=outline, prev_place=sort_key(*PING_ORDER))
+    metrics = measure_segments(linked, rules)
     origin = F.struct("prev_place", "prev_lat", "prev_lon", "prev_ts").alias("origin")
     jump = F.struct(*PING_ORDER, "latitude", "longitude", origin)
     # One pass sums each day's ordinary segments into a row and passes each jump through.

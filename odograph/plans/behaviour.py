@@ -13,18 +13,20 @@ def idle_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vehicle_state_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's timeline of moving, idle and stopped intervals."""
-    return episodes.state_intervals(Warehouse.over(spark, data_dir).pings)
+    warehouse = Warehouse.over(spark, data_dir)
+    return episodes.state_intervals(warehouse.pings, outline=warehouse.outline)
 
 
 def overspeed_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consecutive overspeeding pings as incidents, so that fast trackers are not overcounted."""
     warehouse = Warehouse.over(spark, data_dir)
-    return episodes.overspeed_episodes(warehouse.pings, warehouse.fleet)
+    return episodes.overspeed_episodes(warehouse.pings, warehouse.fleet, outline=warehouse.outline)
 
 
 def harsh_speed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Harsh braking and acceleration."""
-    return movement.harsh_speed_changes(Warehouse.over(spark, data_dir).pings)
+    warehouse = Warehouse.over(spark, data_dir)
+    return movement.harsh_speed_changes(warehouse.pings, outline=warehouse.outline)
 
 
 def driver_safety_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

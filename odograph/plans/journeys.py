@@ -9,7 +9,8 @@ from odograph.warehouse import Warehouse
 
 def vehicle_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's logbook of journeys from stop to stop, planned and tagged or not."""
-    return logbook.vehicle_journeys(Warehouse.over(spark, data_dir).pings)
+    warehouse = Warehouse.over(spark, data_dir)
+    return logbook.vehicle_journeys(warehouse.pings, outline=warehouse.outline)
 
 
 def trip_plan_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

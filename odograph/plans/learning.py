@@ -113,7 +113,8 @@ def active_vehicle_forecast(
 def unusual_trip_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip, scored for detours and odd behaviour against others between the same cities."""
     warehouse = Warehouse.over(spark, data_dir)
-    return unusual_trips.score_trips(warehouse.pings, warehouse.inputs.trips)
+    trips = warehouse.inputs.trips
+    return unusual_trips.score_trips(warehouse.pings, trips, outline=warehouse.outline)
 
 
 def learn_road_network(spark: SparkSession, data_dir: str) -> DataFrame:

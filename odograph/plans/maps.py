@@ -17,7 +17,8 @@ from odograph.warehouse import Warehouse
 
 def vehicle_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standstills of five minutes or more, with their place and dwell time."""
-    return episodes.vehicle_stops(Warehouse.over(spark, data_dir).pings)
+    warehouse = Warehouse.over(spark, data_dir)
+    return episodes.vehicle_stops(warehouse.pings, outline=warehouse.outline)
 
 
 def stop_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +34,8 @@ def stop_places(spark: SparkSession, data_dir: str) -> DataFrame:
 def geofence_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each vehicle entered and left each fenced zone, as proof of arrival and time on site."""
     zones = read_parquet(spark, f"{data_dir}/zones.parquet")
-    return geofences.geofence_visits(Warehouse.over(spark, data_dir).pings, zones)
+    warehouse = Warehouse.over(spark, data_dir)
+    return geofences.geofence_visits(warehouse.pings, zones, warehouse.outline)
 
 
 def resample_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,12 +45,14 @@ def resample_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_gps_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily distance without position spikes, recovering the travel that zeroing jumps loses."""
-    return tracks.repair_spikes(Warehouse.over(spark, data_dir).pings)
+    warehouse = Warehouse.over(spark, data_dir)
+    return tracks.repair_spikes(warehouse.pings, outline=warehouse.outline)
 
 
 def smooth_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kalman-filtered positions that trust each fix according to its reported accuracy."""
-    return smoothing.smooth_tracks(Warehouse.over(spark, data_dir).pings)
+    warehouse = Warehouse.over(spark, data_dir)
+    return smoothing.smooth_tracks(warehouse.pings, outline=warehouse.outline)
 
 
 def simplify_trip_tracks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,4 +61,5 @@ def tracker_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def signal_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silences of over ten minutes with the engine on: lost coverage or tampering."""
-    return movement.signal_gaps(Warehouse.over(spark, data_dir).pings)
+    warehouse = Warehouse.over(spark, data_dir)
+    return movement.signal_gaps(warehouse.pings, outline=warehouse.outline)

@@ -68,7 +68,7 @@ def episode_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def global_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean pings of the whole fleet, numbered without gaps in the order they happened."""
-    pings = Warehouse.over(spark, data_dir).pings.select("vehicle_id", *PING_ORDER)
+    pings = Warehouse.over(spark, data_dir).outline.select("vehicle_id", *PING_ORDER)
     return Ordering((), PING_ORDER, sample_by=("event_id",)).numbered(pings, "ping_no")
 
 

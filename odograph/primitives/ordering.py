@@ -83,14 +83,18 @@ class Ordering:
     order: tuple[str, ...]
     sample_by: tuple[str, ...] = ()
 
-    def slices_of(self, rows: DataFrame) -> "Slices":
-        """Sample ``rows`` now and cut their large keys, at most eight times per partition."""
+    def slices_of(self, rows: DataFrame, outline: DataFrame | None = None) -> "Slices":
+        """Sample ``rows`` now and cut their large keys, at most eight times per partition.
+
+        The sample is drawn from ``outline``, if given: the same rows with only the columns of this
+        ordering, where those are cheaper to get.
+        """
         partitions = shuffle_partitions(rows.sparkSession)
         usual_rows = max(_MIN_SLICE_ROWS, partitions * _MIN_SLICE_ROWS_PER_PARTITION)
         min_rows = int(rows.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(usual_rows)))
         max_cuts = partitions * _SLICES_PER_PARTITION
         min_stride = min(_SAMPLES_PER_SLICE, min_rows)
-        sample = self._sorted_sample(rows, min_stride / min_rows)
+        sample = self._sorted_sample(rows if outline is None else outline, min_stride / min_rows)
         return Slices(self, self._cuts(sample, max(min_stride, math.ceil(len(sample) / max_cuts))))
 
     def running(self, rows: DataFrame, **folds: Running) -> DataFrame:

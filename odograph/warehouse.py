@@ -71,11 +71,15 @@ class Warehouse:
         """The valid, deduplicated pings."""
         return cleaning.clean_telemetry(self.inputs.telemetry, self.inputs.vehicles)
 
+    @cached_property
+    def outline(self) -> DataFrame:
+        """The id, time and vehicle of the same pings, which cost far less to deduplicate."""
+        return cleaning.clean_outline(self.inputs.telemetry, self.inputs.vehicles)
+
     @cached_property
     def metrics(self) -> DataFrame:
         """The pings with the distance, time and speed since the previous one."""
-        outline = cleaning.clean_outline(self.inputs.telemetry, self.inputs.vehicles)
-        return movement.movement_metrics(self.pings, self.rules, outline)
+        return movement.movement_metrics(self.pings, self.rules, self.outline)
 
     @cached_property
     def anomalies(self) -> DataFrame:

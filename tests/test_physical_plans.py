@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from odograph.plans import star_schema
+from odograph.plans import behaviour, journeys, learning, maps, monitoring, stages, star_schema
 from odograph.primitives import ordering
 from odograph.primitives.joins import lookup
 
@@ -48,6 +48,34 @@ def test_movement_scans_all_columns_once_even_if_its_sample_overflows(
     assert [scan.count(":") for scan in scans] == [12, 6]
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        behaviour.harsh_speed_changes,
+        behaviour.overspeed_episodes,
+        behaviour.vehicle_state_intervals,
+        journeys.vehicle_journeys,
+        learning.unusual_trip_scores,
+        maps.repair_gps_spikes,
+        maps.smooth_tracks,
+        maps.vehicle_stops,
+        monitoring.signal_gaps,
+        stages.global_sequence,
+    ],
+)
+def test_track_jobs_find_busy_vehicles_in_half_of_the_columns(
+    spark, messy_dir, plan_of, monkeypatch, job
+):
+    def stop_at(sample: DataFrame) -> None:
+        raise InterruptedError(plan_of(sample))
+
+    monkeypatch.setattr(type(spark.range(0)), "toArrow", stop_at)
+    with pytest.raises(InterruptedError) as stopped:
+        job(spark, messy_dir)
+    scans = re.findall(r"telemetry_events.parquet.*ReadSchema: struct<(.*)>", str(stopped.value))
+    assert [scan.count(":") for scan in scans] == [6]
+
+
 def test_anomalies_are_numbered_in_several_tasks(spark, messy_dir, as_if_large):
     events = star_schema.fact_anomaly_events(spark, messy_dir)
     shares = events.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("anomaly_id") > 0))
