@@ -6,7 +6,9 @@ with a small leak probability, for a reason that the model does not see. This no
 insult condemn a long text, which an average over the text would dilute.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 
 from odograph.llm.frames import bounded_sample, with_computed
 from odograph.llm.words import Words, bounds_of, portions
+from odograph.primitives.joins import stack
 from odograph.scratch import materialize, temporary_scratch
 
 _SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
@@ -26,6 +29,7 @@ _FIELDS = (
     "score double, predicted int, "
     "offending_sentences array<struct<start: bigint, end: bigint, score: double>>"
 )
+_MODEL = "cues binary, weights binary, bias double, leak double"
 
 
 @dataclass(frozen=True)
@@ -48,8 +52,9 @@ def fit_toxicity(
     """Learn from the ``text`` of ``docs`` and the ``toxic`` (0 or 1) of ``labels``, by ``doc_id``.
 
     Each of the two classes gives a sample of at most ``max_documents`` different whole texts and
-    ``max_characters`` in all, weighted to its true share. Null ids, texts and labels teach
-    nothing. Without examples of both classes, the model finds nothing toxic.
+    ``max_characters`` in all, weighted to its true share. A task fits the model on these, and
+    only its weights are collected. Null ids, texts and labels teach nothing. Without examples of
+    both classes, the model finds nothing toxic.
     """
     spark = docs.sparkSession
     known = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic IN (0, 1)")
@@ -62,15 +67,14 @@ def fit_toxicity(
         )
         drawn = docs.select("doc_id", "text").join(F.broadcast(clean.union(toxic)), "doc_id")
         drawn = materialize(drawn.select("toxic", F.make_valid_utf8("text").alias("text")), "drawn")
-        samples = (
+        sample = stack(
             bounded_sample(of_class, max_documents, F.length("text"), max_characters)
             for of_class in (drawn.where("toxic = 0"), drawn.where("toxic = 1"))
         )
-        texts = [sample.toArrow().sort_by("lot")["text"].combine_chunks() for sample in samples]
-        class_sizes = np.array(totals.first(), float)
-    if not all(map(len, texts)):
-        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), 0.0, -5.0)
-    return _fit_weights(texts, class_sizes, _telling_cues(*texts, max_cues))
+        fit = partial(_fit_sample, class_sizes=np.array(totals.first(), float), max_cues=max_cues)
+        fitted = sample.repartition(1).mapInArrow(fit, _MODEL).collect()
+    cues, weights, bias, leak = fitted[0] if fitted else (b"", b"", 0.0, -5.0)
+    return ToxicityModel(np.frombuffer(cues, np.uint64), np.frombuffer(weights), bias, leak)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -158,6 +162,25 @@ def _judge(sentences: _Sentences, model: ToxicityModel, threshold: float) -> pa.
     )
 
 
+def _fit_sample(
+    batches: Iterator[pa.RecordBatch], class_sizes: np.ndarray, max_cues: int
+) -> Iterator[pa.RecordBatch]:
+    """The model of a sample as one row, or no row unless it has both classes."""
+    texts = _texts_by_class(list(batches))
+    if texts and all(map(len, texts)):
+        model = _fit_weights(texts, class_sizes, _telling_cues(*texts, max_cues))
+        arrays = {"cues": model.cues.tobytes(), "weights": model.weights.tobytes()}
+        yield pa.RecordBatch.from_pylist([vars(model) | arrays])
+
+
+def _texts_by_class(batches: list[pa.RecordBatch]) -> list[pa.Array]:
+    """The clean and the toxic texts. Sorting makes a task that is run again fit the same model."""
+    if not batches:
+        return []
+    rows = pa.Table.from_batches(batches).sort_by("lot")
+    return [rows.filter(pc.equal(rows["toxic"], n))["text"].combine_chunks() for n in (0, 1)]
+
+
 def _distinct_features(texts: pa.Array) -> np.ndarray:
     """The features of the texts, each once for every text that has it."""
     sentences = _Sentences(texts)
