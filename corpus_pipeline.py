@@ -40,7 +40,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Delete runs of three or more lines that occurred before, and documents left blank by it."""
+    """Delete long or common lines and runs that occurred before, and documents left blank by it."""
     cut = remove_repeated_lines(_sealed(docs), min_lines=3)
     kept = _unsealed(cut.where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S")), docs)
     if "n_chars" not in docs.columns:

@@ -97,6 +97,6 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the runs of three or more lines that occurred before."""
+    """Each document without the long or common lines, and runs of lines, that occurred before."""
     cut = remove_repeated_lines(read_table(spark, data_dir, "documents"), min_lines=3)
     return cut.select("doc_id", "n_lines", "n_removed", "text")

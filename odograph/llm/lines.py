@@ -1,11 +1,14 @@
 """Deleting runs of lines that occurred before, by winnowing. Only built-in functions are used.
 
-The least line hash in each window of ``min_lines`` lines is a fingerprint (Schleimer et al., 2003),
-so every repeat of that length is sure to share one. Positions are joined on their fingerprints and
-extended both ways. A footer may stand in a third of all documents, so positions are never paired:
-each is compared with the earliest one whose extension is the same.
+The least line hash in each window of lines is a fingerprint (Schleimer et al., 2003), so every
+repeat of that length is sure to share one. A line may be a whole paragraph, so windows have every
+size from one line to ``min_lines``. Positions are joined on their fingerprints and extended both
+ways. A footer may stand in a third of all documents, so positions are never paired: each is
+compared with the earliest one whose extension is the same.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,9 +17,22 @@ from odograph.primitives.joins import lookup
 from odograph.primitives.ranking import with_repeated_key
 from odograph.scratch import distil, materialize
 
+_CHARACTERS_PER_WORD = 10
+
+
+def remove_repeated_lines(
+    docs: DataFrame,
+    min_lines: int = 3,
+    min_words: int = 5,
+    min_documents: int = 20,
+    min_share: float = 0.001,
+) -> DataFrame:
+    """Delete from each ``text`` the lines and runs of lines that began earlier too, not by chance.
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
-    """Delete from each ``text`` every run of ``min_lines`` or more lines that began earlier too.
+    A repeat of one line or more goes if it has ``min_lines`` lines or ``min_words`` words, or is
+    boilerplate: it stands in ``min_documents`` documents and in ``min_share`` of all, and has a
+    line of several words. Lines of one word, such as a closing brace, are common by chance. As not
+    all scripts use spaces, a line counts as at least one word for every ten characters.
 
     Earlier means in a smaller ``doc_id`` or further up, and is judged on the input. Lines end at
     line feeds and compare without the ASCII white space around them. Blank lines neither count
@@ -26,10 +42,12 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
     Null and empty texts have no lines and stay as they are. Ids are treated as in `identified`,
     and like-named columns are replaced.
     """
-    if min_lines < 1:
-        raise ValueError("min_lines must be at least 1")
+    if min(min_lines, min_words) < 1:
+        raise ValueError("min_lines and min_words must be at least 1")
     docs = identified(docs)
-    later = distil(docs.sparkSession, "later-lines", lambda: _later_lines(docs, min_lines))
+    common_from = max(min_documents, min_share * docs.count())
+    find_later = partial(_later_lines, docs, min_lines, min_words, common_from)
+    later = distil(docs.sparkSession, "later-lines", find_later)
     lines, removed = F.split("text", "\n"), F.col("removed_lines")
     return attach(docs, later).withColumns(
         {
@@ -51,56 +69,77 @@ def _without(lines: Column, numbers: Column) -> Column:
     return F.transform(F.array(lines), rejoin)[0]
 
 
-def _fingerprints(docs: DataFrame, min_lines: int) -> DataFrame:
-    """Each selected ``fingerprint``, with the lines ``around`` it that share a window with it."""
-
-    def described(line: Column, index: Column) -> Column:
-        bare = F.btrim(line, F.lit(" \t\v\f\r"))
-        hashed = F.struct(F.xxhash64(bare).alias("hash"), (index + 1).alias("number"))
-        return F.when(bare != "", hashed)
-
-    lines = F.col("lines")
+def _winnowed(lines: Column, size: int) -> Column:
+    """The fingerprints of all windows of ``size`` lines, or null if there are fewer lines."""
 
     def least_from(start: Column) -> Column:
-        hashes = F.slice(lines, start, min_lines)["hash"]
+        hashes = F.slice(lines, start, size)["hash"]
         return start + F.array_position(hashes, F.array_min(hashes)).cast("int") - 1
 
     def fingerprint_at(position: Column) -> Column:
-        first = F.greatest(position - min_lines + 1, F.lit(1))
+        first = F.greatest(position - size + 1, F.lit(1))
         return F.struct(
+            F.lit(size).alias("size"),
             F.element_at(lines, position)["hash"].alias("fingerprint"),
-            F.slice(lines, first, position + min_lines - first).alias("around"),
+            F.slice(lines, first, position + size - first).alias("around"),
         )
 
-    filled = F.array_compact(F.transform(F.split("text", "\n"), described))
-    last_start = F.size(lines) - min_lines + 1
+    last_start = F.size(lines) - size + 1
     starts = F.when(last_start >= 1, F.sequence(F.lit(1), last_start))
-    selected = F.transform(F.array_distinct(F.transform(starts, least_from)), fingerprint_at)
+    return F.transform(F.array_distinct(F.transform(starts, least_from)), fingerprint_at)
+
+
+def _fingerprints(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
+    """Each ``fingerprint`` of each window ``size``, with the lines ``around`` it in its windows."""
+
+    def described(line: Column, index: Column) -> Column:
+        bare = F.btrim(line, F.lit(" \t\v\f\r"))
+        # Words beyond ``min_words`` decide nothing, so the split ends there.
+        spaced = F.size(F.split(bare, r"[\t-\r ]+", min_words))
+        words = F.greatest(spaced, (F.length(bare) / _CHARACTERS_PER_WORD).cast("int"))
+        hashed = F.struct(
+            F.xxhash64(bare).alias("hash"), (index + 1).alias("number"), words.alias("words")
+        )
+        return F.when(bare != "", hashed)
+
+    filled = F.array_compact(F.transform(F.split("text", "\n"), described))
+    by_size = F.array(*(_winnowed(F.col("lines"), size) for size in range(1, min_lines + 1)))
+    selected = F.flatten(F.array_compact(by_size))
     return docs.select("doc_id", filled.alias("lines")).select("doc_id", F.inline(selected))
 
 
-def _later_lines(docs: DataFrame, min_lines: int) -> DataFrame:
+def _later_lines(docs: DataFrame, min_lines: int, min_words: int, common_from: float) -> DataFrame:
     """The ``removed_lines`` of each document that has any."""
+    size = F.col("size")
 
     def extension_from(start: Column) -> Column:
-        run = F.slice("around", start, min_lines)
+        run = F.slice("around", start, size)
+        words = F.aggregate(run["words"], F.lit(0), lambda total, more: total + more)
         return F.struct(
             F.xxhash64(run["hash"]).alias("extension"),
             run[0]["number"].alias("first"),
-            run[min_lines - 1]["number"].alias("last"),
+            F.element_at(run, size)["number"].alias("last"),
+            ((size == min_lines) | (words >= min_words)).alias("is_long"),
+            (words > size).alias("has_phrase"),
         )
 
-    fingerprints = materialize(_fingerprints(docs, min_lines), "fingerprints")
-    starts = F.sequence(F.lit(1), F.size("around") - min_lines + 1)
-    runs = with_repeated_key(fingerprints, ["fingerprint"]).select(
+    fingerprints = materialize(_fingerprints(docs, min_lines, min_words), "fingerprints")
+    starts = F.sequence(F.lit(1), F.size("around") - size + 1)
+    runs = with_repeated_key(fingerprints, ["size", "fingerprint"]).select(
         "doc_id", "fingerprint", F.inline(F.transform(starts, extension_from))
     )
-    runs = materialize(runs, "runs")
+    runs = materialize(runs.where("is_long OR has_phrase").drop("has_phrase"), "runs")
     match, place = ["fingerprint", "extension"], F.struct("doc_id", "first")
+    is_long = F.col("is_long")
+    is_common = F.count_distinct(F.when(~is_long, F.col("doc_id"))) >= common_from
     originals = (
         runs.groupBy(*match)
-        .agg(F.min(place).alias("original"), F.count("*").alias("copies"))
-        .where("copies > 1")
+        .agg(
+            F.min(place).alias("original"),
+            F.count("*").alias("copies"),
+            (F.bool_or(is_long) | is_common).alias("beyond_chance"),
+        )
+        .where("copies > 1 AND beyond_chance")
     )
     return (
         lookup(runs, originals, match, "inner")

@@ -1,11 +1,13 @@
 """Repeated runs of lines, against remembering every run."""
 
 import random
+from collections import defaultdict
 
 import pytest
 
+import corpus_pipeline
 from odograph.llm.lines import remove_repeated_lines
-from tests.llm.corpora import NO_BROADCASTS, ODD_TEXTS, by_id, cluttered, documents
+from tests.llm.corpora import NO_BROADCASTS, ODD_TEXTS, by_id, cluttered, documents, words_of
 
 
 def without_later_runs(texts: list, size: int) -> list:
@@ -22,6 +24,26 @@ def without_later_runs(texts: list, size: int) -> list:
     return kept
 
 
+def without_later_repeats(texts: list, size: int, min_words: int, min_documents: int) -> list:
+    places, gone = defaultdict(list), set()
+    for doc, text in enumerate(texts):
+        lines = enumerate((text or "").split("\n"))
+        filled = [(n, bare) for n, line in lines if (bare := line.strip(" \t\v\f\r"))]
+        for length in range(1, size + 1):
+            for start in range(len(filled) - length + 1):
+                numbers, run = zip(*filled[start : start + length])
+                places[run].append((doc, range(numbers[0], numbers[-1] + 1)))
+    for run, found in places.items():
+        words = [max(len(words_of(line)), len(line) // 10) for line in run]
+        common = max(words) > 1 and len({doc for doc, _ in found}) >= min_documents
+        if len(run) == size or sum(words) >= min_words or common:
+            gone.update((doc, n) for doc, numbers in found[1:] for n in numbers)
+    return [
+        text and "\n".join(line for n, line in enumerate(text.split("\n")) if (doc, n) not in gone)
+        for doc, text in enumerate(texts)
+    ]
+
+
 @pytest.mark.parametrize("size", [1, 3, 5])
 def test_few_different_lines_give_the_same_as_brute_force(spark, configure, size):
     configure(NO_BROADCASTS)
@@ -32,6 +54,36 @@ def test_few_different_lines_give_the_same_as_brute_force(spark, configure, size
     assert [found[n].text for n in range(len(texts))] == without_later_runs(texts, size)
 
 
+@pytest.mark.parametrize("size", [2, 3, 4])
+def test_lines_of_mixed_length_give_the_same_as_brute_force(spark, configure, size):
+    configure(NO_BROADCASTS)
+    chance = random.Random(size)
+    lines = ["", " a\t b\r", *(f"w{n} " * (1 + n % 6) for n in range(40))]
+    weights = [1 / (n + 2) for n in range(len(lines))]
+    texts = ["\n".join(chance.choices(lines, weights, k=chance.randrange(15))) for _ in range(90)]
+    texts += ODD_TEXTS * 2
+    found = by_id(remove_repeated_lines(documents(spark, texts), size))
+    assert [found[n].text for n in range(len(texts))] == without_later_repeats(texts, size, 5, 20)
+
+
+def test_long_repeats_of_one_or_two_lines_go_and_short_ones_stay(spark):
+    paragraph, pair, unspaced = "one line of five words", "three words here\n\nand two", "文" * 50
+    texts = [paragraph, pair, f"{unspaced}\nThank you.", paragraph, pair]
+    texts += [f"x\n{paragraph}\ny\n{pair}", f"Thank you.\n{unspaced}\nand two"]
+    found = by_id(corpus_pipeline.cut_repeated_lines(spark, documents(spark, texts), ""))
+    expected = {**dict(enumerate(texts[:3])), 5: "x\ny", 6: "Thank you.\nand two"}
+    assert {key: row.text for key, row in found.items()} == expected
+
+
+def test_a_short_phrase_goes_only_if_many_documents_share_it(spark):
+    texts = [f"}}\n{n}\nAll rights reserved." for n in range(20)]
+    texts += [f"Thank you.\nt{n}\nThank you." for n in range(19)]
+    docs = documents(spark, texts)
+    found = by_id(remove_repeated_lines(docs))
+    assert [found[n].removed_lines for n in range(39)] == [[]] + [[3]] * 19 + [[]] * 19
+    assert remove_repeated_lines(docs, min_share=0.6).where("n_removed > 0").isEmpty()
+
+
 def test_a_very_long_copy_goes_whole_and_its_original_stays(spark):
     text = "\n".join(map(str, range(60_000)))
     found = by_id(remove_repeated_lines(documents(spark, [text, text + "\nnew"])))
