@@ -3,7 +3,7 @@
 import html
 import re
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import accumulate
 
 _MARKUP = re.compile(
@@ -39,6 +39,11 @@ _FURNITURE_NAMES = frozenset(
     "pagination popup promo related replies reply share sharing side sidebar signup social "
     "sponsor sponsored subscribe teaser toolbar topbar widget".split()
 )
+# Within a longer name, as in "layout sidebar-right", these may only say how a page is arranged.
+_LAYOUT_NAMES = frozenset(
+    "foot footer header masthead menu nav navbar navigation side sidebar toolbar topbar "
+    "widget".split()
+)
 _MAIN_NAMES = frozenset("article body content entry main post story text".split())
 # An element is taken for the page's focus only if it holds this share of the prose.
 _MIN_FOCUS_SHARE = 0.15
@@ -67,6 +72,29 @@ class Token:
     feature: str = ""
 
 
+@dataclass
+class _Part:
+    """The page, or a form or element named like furniture, which may yet wrap the article.
+
+    Attributes:
+        first: The number of its opening token.
+        mixed: Whether it also has names that are not those of furniture.
+        layout: Whether it is marked in a way that is usual for the frame of a whole page.
+        articles_around: How many article elements it lies in.
+        own: Its words of "prose", and its "article", "h1" and "main" elements, outside ``inner``.
+        held: The same, with those of ``inner``.
+        inner: The parts directly within it.
+    """
+
+    first: int = -1
+    mixed: bool = False
+    layout: bool = False
+    articles_around: int = 0
+    own: Counter = field(default_factory=Counter)
+    held: Counter = field(default_factory=Counter)
+    inner: list["_Part"] = field(default_factory=list)
+
+
 @dataclass
 class _Element:
     name: str
@@ -76,11 +104,21 @@ class _Element:
     main: bool
     first: int
     last: int | None = None
+    part: _Part | None = None
 
 
 def tokenize(page: str) -> list[Token]:
     """The tokens of a page, however malformed, without comments, scripts and styles."""
-    reader, position = _Reader(), 0
+    reader = _read(page, set())
+    if wrappers := _wrappers(reader.parts):
+        reader = _read(page, wrappers)
+    _describe(reader.tokens, reader.elements)
+    return reader.tokens
+
+
+def _read(page: str, wrappers: set[int]) -> "_Reader":
+    """Read a page, taking the elements that open at the tokens ``wrappers`` for no furniture."""
+    reader, position = _Reader(wrappers), 0
     for match in _MARKUP.finditer(page):
         reader.text(page[position : match.start()])
         position = match.end()
@@ -89,17 +127,17 @@ def tokenize(page: str) -> list[Token]:
         elif match["name"]:
             reader.open(match["name"].lower(), match["attributes"])
     reader.text(page[position:])
-    _describe(reader.tokens, reader.elements)
-    return reader.tokens
+    return reader
 
 
 class _Reader:
     """Follows which elements are open, since a token inherits its surroundings from them."""
 
-    def __init__(self) -> None:
+    def __init__(self, wrappers: set[int]) -> None:
         self.tokens: list[Token] = []
         self.elements: list[_Element] = []
-        self._open = [_Element("", "", "", False, False, 0)]
+        self.parts, self._wrappers = [_Part()], wrappers
+        self._open = [_Element("", "", "", False, False, 0, part=self.parts[0])]
         self._open_names, self._block = Counter(), 0
 
     def text(self, raw: str) -> None:
@@ -125,6 +163,11 @@ class _Reader:
             name == "main" or not _MAIN_NAMES.isdisjoint(names),
             len(self.tokens),
         )
+        element.part = self._part(name, names, attributes) if element.furniture else self.parts[0]
+        if element.part and name in ("article", "h1"):
+            element.part.own[name] += 1
+        elif element.part and element.main and name in ("div", "main", "section", "td"):
+            element.part.own["main"] += 1
         self._block += name in _BLOCKS
         self._add(element, name, None, 1)
         if name not in _VOID and not attributes.endswith((" /", '"/', "'/")) and attributes != "/":
@@ -145,7 +188,7 @@ class _Reader:
     def _furniture(self, name: str, names: set[str], attributes: str) -> str:
         """Why an element that opens here is no part of an article, or nothing if it may be."""
         inherited = self._open[-1].furniture
-        if name in ("html", "body", "main"):
+        if name in ("html", "body", "main") or len(self.tokens) in self._wrappers:
             return ""
         # Some sites wrap the whole page in a form, and an article may have a header of its own.
         if name == "article" and inherited == "form":
@@ -156,9 +199,52 @@ class _Reader:
             return inherited or name
         return "hidden" if _HIDDEN.search(attributes) else min(names & _FURNITURE_NAMES, default="")
 
+    def _part(self, name: str, names: set[str], attributes: str) -> _Part | None:
+        """The part that furniture opening here belongs to, or None if it can wrap no article."""
+        outer, marks = self._open[-1].part, names & _FURNITURE_NAMES
+        if not outer or (name in _FURNITURE_TAGS and name != "form") or _HIDDEN.search(attributes):
+            return None
+        if not marks and name != "form":
+            return outer
+        mixed = any(names - marks)
+        layout = marks <= _LAYOUT_NAMES and (mixed or name == "form")
+        part = _Part(len(self.tokens), mixed, layout, self._open_names["article"])
+        outer.inner.append(part)
+        self.parts.append(part)
+        return part
+
     def _add(self, element: _Element, tag: str, text: str | None, size: int) -> None:
         furniture = bool(element.furniture)
         self.tokens.append(Token(tag, text, self._block, furniture, element.link, size))
+        if text and element.part and not element.link:
+            element.part.own["prose"] += size
+
+
+def _wrappers(parts: list[_Part]) -> set[int]:
+    """The opening tokens of the parts that hold the page's own article, from the outside in."""
+    for part in reversed(parts[1:]):
+        part.held = sum((inner.held for inner in part.inner), part.own)
+    found, part, outside = set(), parts[0], parts[0].own
+    while holders := [inner for inner in part.inner if _holds_article(inner, outside)]:
+        part = max(holders, key=lambda inner: inner.held["prose"])
+        found.add(part.first)
+        outside = outside + part.own
+    return found
+
+
+def _holds_article(part: _Part, outside: Counter) -> bool:
+    """Whether the article lies in ``part`` rather than in what is ``outside`` all furniture."""
+    held = part.held
+    if held["prose"] <= outside["prose"]:
+        return False
+    little_else = outside["prose"] < _MIN_FOCUS_SHARE * (outside["prose"] + held["prose"])
+    declared = held["article"] + held["h1"] + held["main"] > 0
+    if outside["article"] > part.articles_around and not (held["article"] and held["h1"]):
+        return False
+    if part.layout:
+        return declared or little_else or not (outside["h1"] or outside["main"])
+    # Comments and notices may well be longer than the article beside them.
+    return little_else if held["h1"] else not outside["prose"] and (declared or part.mixed)
 
 
 def _focus(tokens: list[Token], elements: list[_Element]) -> tuple[str, range]:

@@ -2,7 +2,8 @@
 
 Every word scores above 0 and every tag below, the more so the more surely labelled pages place its
 kind inside or outside the article. One scan finds the run of tokens with the highest sum. Adverts
-and forms that are declared as such inside that run are left out of its text.
+and forms that are declared as such inside that run are left out of its text. A form or layout that
+wraps the page's own article is not one of them.
 """
 
 import math
@@ -23,15 +24,17 @@ _TAG_COSTS = (4.0, 2.0, 8.0, 1.0, 16.0)
 
 @dataclass(frozen=True)
 class ContentModel:
-    """The score of a word or tag with each feature. Unseen words score 1 and unseen tags -1."""
+    """The score of a word or tag with each feature.
+
+    Unseen tags score -1 and unseen words 1, or 0 in furniture, whose words are never returned.
+    """
 
     weights: dict[str, float]
 
     def region(self, tokens: list[Token]) -> range:
         """The run of ``tokens`` that scores highest."""
         return best_run(
-            token.size * self.weights.get(token.feature, -1.0 if token.text is None else 1.0)
-            for token in tokens
+            token.size * self.weights.get(token.feature, _unseen_score(token)) for token in tokens
         )
 
     def extract(self, page: str) -> str:
@@ -93,6 +96,10 @@ def extract_main_text(pages: DataFrame, model: ContentModel) -> DataFrame:
     return with_computed(pages, extract, "text string", F.make_valid_utf8("html"))
 
 
+def _unseen_score(token: Token) -> float:
+    return -1.0 if token.text is None else 0.0 if token.furniture else 1.0
+
+
 def _blocks(tokens: list[Token], region: range) -> Iterator[tuple[str, range]]:
     """The text of each block in ``region`` that has words, and the tokens that it spans."""
     shown = (place for place in region if tokens[place].text and not tokens[place].furniture)

@@ -58,6 +58,33 @@ def test_markup_by_hand(model, page, text):
     assert model.extract(page) == text
 
 
+@pytest.mark.parametrize(
+    "frame",
+    [
+        "<div class='layout sidebar-right'><article>{}</article><div class=sidebar>s</div></div>",
+        "<main><div class='layout sidebar-right'>{}<aside>s</aside></div></main>",
+        "<form><nav>m</nav><div>{}</div><footer>f</footer></form>",
+        "<div id=header><h1>site</h1></div><form><div class='page nav-left'>{}</div></form>",
+        "<form>{}<div id=comments><p>" + "long " * 999 + "</div></form>",
+        "<article class='post comments-open'>{}<form>write to us</form></article>",
+        "<article><div class='entry share-enabled'>{}</div></article>",
+        "<div class='layout sidebar-right'>" * 5_000 + "{}",
+    ],
+    ids=range(8),
+)
+def test_a_wrapper_marked_like_furniture_keeps_its_article(model, frame):
+    blocks = [" ".join(prose(random.Random(seed), 60)) for seed in range(2)]
+    body = "<p>{}</p><div class=top-ad>buy</div><p>{}</p>".format(*blocks)
+    assert model.extract(frame.format(body)) == "\n\n".join(blocks)
+
+
+@pytest.mark.parametrize(
+    "opening", ["<form>", "<div class=sidebar-right>", "<div class=comments-area>", "<div hidden>"]
+)
+def test_long_furniture_beside_a_short_article_is_left_out(model, opening):
+    assert model.extract(f"<article>a b</article>{opening}<p>" + "long " * 99) == "a b"
+
+
 def test_odd_rows_have_their_stated_result(spark, model):
     blocks = [f"paragraph number {n} of a very long article" for n in range(30_000)]
     long = "<article><p>" + "<p>".join(blocks)
