@@ -20,7 +20,8 @@ _SIGN = re.compile(
     r"|(?<=[A-ZÀ-Þ])(?:[a-zß-ÿ]+|(?<=[MD])(?:r|rs|s)\.) (?=[A-ZÀ-Þ][a-zß-ÿ.]))"
 )
 _TOKEN = re.compile(r"[^\W_]+|\S")
-_CHARACTERS_AROUND_SIGN = 56
+# Features look this many tokens beyond each end of a segment.
+_NEIGHBOURS = 2
 _TOKENS_PER_STRETCH = 96
 _MARKS = "@.,-:/([+"
 
@@ -64,13 +65,8 @@ def signs_in(text: str) -> list[int]:
 
 def stretches(text: str, signs: list[int], matches: list[Span], longest: int) -> Iterator[Stretch]:
     """The tokens around all ``signs``. Long runs are cut, with room for any entity to overlap."""
-    regions: list[list[int]] = []
-    for sign in signs:
-        if not regions or sign - _CHARACTERS_AROUND_SIGN > regions[-1][1]:
-            regions.append([max(0, sign - _CHARACTERS_AROUND_SIGN), 0])
-        regions[-1][1] = sign + _CHARACTERS_AROUND_SIGN
     matched = {start: (end, PATTERN_KINDS.index(kind) + 1) for kind, start, end in matches}
-    for start, end in regions:
+    for start, end in _regions(text, signs, longest + _NEIGHBOURS):
         tokens = np.array(list(_tokens(text, start, end, signs, matched)), np.int64)
         for first in range(0, len(tokens), _TOKENS_PER_STRETCH):
             margin = min(first, 2 * longest)
@@ -78,6 +74,25 @@ def stretches(text: str, signs: list[int], matches: list[Span], longest: int) ->
             yield Stretch(tokens[first - margin : first + len(own) + 2 * longest], own)
 
 
+def _regions(text: str, signs: list[int], reach: int) -> list[list[int]]:
+    """The bounds of each sign's token and ``reach`` whole tokens on each side, overlaps merged."""
+    if not signs:
+        return []
+    # Tokens are the same read backwards, so one pattern walks both ways.
+    walk, backwards = re.compile(rf"(?:\s*(?:{_TOKEN.pattern})){{1,{reach + 1}}}"), text[::-1]
+    regions: list[list[int]] = []
+    token_end = 0
+    for sign in signs:
+        if sign < token_end:
+            continue
+        token_end = _TOKEN.match(text, sign).end()
+        start = len(text) - walk.match(backwards, len(text) - 1 - sign).end()
+        if not regions or start > regions[-1][1]:
+            regions.append([start, 0])
+        regions[-1][1] = walk.match(text, sign).end()
+    return regions
+
+
 def _tokens(text: str, first: int, last: int, signs: list[int], matched: dict) -> Iterator[_Token]:
     previous_end = first
     for match in _TOKEN.finditer(text, first, last):

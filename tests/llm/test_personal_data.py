@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from odograph.llm.personal_data import find_personal_data, fit_personal_data, masked
 from odograph.llm.personal_patterns import pattern_spans
 from odograph.llm.semi_markov import Candidates, SemiMarkovModel
+from odograph.llm.span_features import signs_in, stretches
 from tests.llm.corpora import ODD_TEXTS, cluttered, documents
 
 LABELLED = "text string, spans array<struct<kind: string, start: bigint, end: bigint>>"
@@ -60,6 +61,32 @@ def test_a_very_long_dense_text_loses_nothing_where_it_is_cut(model):
     assert [span["start"] for span in found] == list(range(11, 3000 * len(unit), len(unit)))
 
 
+@pytest.mark.parametrize(
+    "key", ["k" * 90 + "7", "7" + "k" * 90, "7" * 90, "7k" * 100_000], ids=range(4)
+)
+def test_a_sign_is_seen_with_whole_tokens_as_far_as_features_reach(key):
+    words = [f"{letter}é" * 10 for letter in "abcdefghij"]
+    text = " ".join([*words, key, *words])
+    (stretch,) = stretches(text, signs_in(text), [], 4)
+    seen = [text[slice(*stretch.span(n, 1))] for n in range(len(stretch.tokens))]
+    assert seen == [*words[-6:], key, *words[:6]]
+
+
+def test_a_long_key_is_masked_whole(spark):
+    # These keys are made up for the test.
+    def labelled_key(seed: int) -> tuple[str, list[tuple]]:
+        chance = random.Random(seed)
+        alphabet = chance.choice(["abcdef012", "0123456789"])
+        key = "".join(chance.choices(alphabet, k=chance.randint(25, 50)))
+        return f"the key {key} opens door {seed}", [("secret", 8, 8 + len(key))]
+
+    model = fit_personal_data(spark.createDataFrame([*map(labelled_key, range(300))], LABELLED))
+    keys = ["k" * 90 + "7", "7" + "k" * 90, "7" * 90]
+    docs = documents(spark, [f"the key {key} opens door 5" for key in keys])
+    hidden = find_personal_data(docs, model).select(masked(F.col("text"), F.col("spans")))
+    assert [row[0] for row in hidden.collect()] == ["the key [SECRET] opens door 5"] * 3
+
+
 def test_odd_rows_have_their_stated_result_and_spans_are_masked(spark, model):
     texts = [*ODD_TEXTS, *["😀 to +15550100123@example.com near 123-45-6789 rest"] * 2]
     docs = cluttered(documents(spark, texts, [None] * len(texts)), "spans")
