@@ -1,9 +1,12 @@
 """When each vehicle entered and left each fenced zone.
 
 Every zone is filed in a grid as coarse as itself, where it touches at most four cells. A ping is
-looked up once in each grid that is in use, so a yard and a province cost the same.
+looked up once in each grid that is in use, so a yard and a province cost the same. Only a ping
+within a zone's bounding box is compared with its edges.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,6 +64,7 @@ def _pings_in_zones(pings: DataFrame, zones: DataFrame) -> DataFrame:
     filed = zones.withColumn("grid", F.ceil(F.log(_GRID_RATIO, extent)))
     for name, low, high in zip(("row", "column"), lows, highs):
         filed = filed.withColumn(name, F.explode(F.sequence(cell(low), cell(high))))
+    filed = filed.select("zone", "grid", "row", "column", *_box(lows, highs), _edges())
     filed = materialize(filed, "zone-index")
     grids = F.lit(filed.agg(F.collect_set("grid")).first()[0]).cast("array<long>")
     placed = (
@@ -69,29 +73,52 @@ def _pings_in_zones(pings: DataFrame, zones: DataFrame) -> DataFrame:
         .withColumns({"row": cell(F.col("latitude")), "column": cell(F.col("longitude"))})
     )
     nearby = lookup(placed, filed, ["grid", "row", "column"], "inner")
-    return nearby.where(_is_inside()).select(*pings.columns, "zone")
+    return nearby.where(_is_in_box(F.col) & _is_inside()).select(*pings.columns, "zone")
 
 
-def _is_inside() -> Column:
-    """Whether a ray east from the ping crosses an odd number of edges, or the ping is on one."""
+def _box(lows: list[Column], highs: list[Column]) -> list[Column]:
+    """The four sides of a bounding box, wide enough that rounding never shuts a ping out."""
+    return [
+        *((low - 2 * _TOLERANCE).alias(f"min_{axis}") for low, axis in zip(lows, _AXES)),
+        *((high + 2 * _TOLERANCE).alias(f"max_{axis}") for high, axis in zip(highs, _AXES)),
+    ]
 
-    def edge_from(corner: Column, place: Column) -> list[Column]:
-        """The edge's start as seen from the ping, and its extent, each north and then east."""
-        following = F.get("corners", (place + 1) % F.size("corners"))
-        start = [corner[axis] - F.col(axis) for axis in _AXES]
-        return start + [following[axis] - corner[axis] for axis in _AXES]
 
-    def is_crossed(corner: Column, place: Column) -> Column:
-        y, x, north, east = edge_from(corner, place)
+def _is_in_box(side: Callable[[str], Column]) -> Column:
+    north, east = (F.col(axis).between(side(f"min_{axis}"), side(f"max_{axis}")) for axis in _AXES)
+    return north & east
+
+
+def _edges() -> Column:
+    """A zone's ``edges``, each with its start, its extent north and east, and its `_box`."""
+
+    def edge_from(corner: Column, place: Column) -> Column:
         following = F.get("corners", (place + 1) % F.size("corners"))
-        straddles = (y > 0) != (following["latitude"] > F.col("latitude"))
-        return straddles & (x - F.try_divide(y * east, north) > 0)
+        ends = [(corner[axis], following[axis]) for axis in _AXES]
+        return F.struct(
+            *(corner[axis].alias(axis) for axis in _AXES),
+            following["latitude"].alias("end_latitude"),
+            *((end - start).alias(name) for (start, end), name in zip(ends, ("north", "east"))),
+            *_box([F.least(*pair) for pair in ends], [F.greatest(*pair) for pair in ends]),
+        )
+
+    return F.transform("corners", edge_from).alias("edges")
+
+
+def _is_inside() -> Column:
+    """Whether a ray east from the ping crosses an odd number of edges, or the ping is on one."""
+
+    def is_crossed(edge: Column) -> Column:
+        y, x = (edge[axis] - F.col(axis) for axis in _AXES)
+        straddles = (y > 0) != (edge["end_latitude"] > F.col("latitude"))
+        return straddles & (x - F.try_divide(y * edge["east"], edge["north"]) > 0)
 
-    def is_touched(corner: Column, place: Column) -> Column:
-        y, x, north, east = edge_from(corner, place)
+    def is_touched(edge: Column) -> Column:
+        y, x = (edge[axis] - F.col(axis) for axis in _AXES)
+        north, east = edge["north"], edge["east"]
         along = F.try_divide(-(y * north + x * east), north * north + east * east)
         along = F.least(F.greatest(along, F.lit(0.0)), F.lit(1.0))
-        return F.hypot(y + along * north, x + along * east) <= _TOLERANCE
+        gap = F.hypot(y + along * north, x + along * east)
+        return _is_in_box(edge.getField) & (gap <= _TOLERANCE)
 
-    crossed, touched = (F.size(F.filter("corners", test)) for test in (is_crossed, is_touched))
-    return (crossed % 2 == 1) | (touched > 0)
+    return (F.size(F.filter("edges", is_crossed)) % 2 == 1) | F.exists("edges", is_touched)
