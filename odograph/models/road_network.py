@@ -74,20 +74,34 @@ def infer_roads(stretches: DataFrame, cells_per_degree: int, min_vehicles: int)
     )
     junctions = _junctions(materialize(traffic, "cell-traffic"), cells_per_degree)
     junctions = materialize(junctions, "junctions")
-    passages = steps.where(F.col("from") != F.col("to")).groupBy("from", "to", "vehicle_id").count()
+    # Passages grow with the traffic, so they carry only numbers until they have been counted.
+    merged = junctions.select(_cell_number("cell").alias("cell_no"), "junction_no")
+    merged = materialize(merged, "merged-cells")
+    passages = steps.where(F.col("from") != F.col("to")).select(
+        "vehicle_id", *(_cell_number(end).alias(end) for end in ("from", "to"))
+    )
     for end in ("from", "to"):
-        at_end = junctions.toDF(end, f"{end}_id", f"{end}_lat", f"{end}_lon")
-        passages = lookup(passages, at_end, [end])
-    ends = ["from_lat", "from_lon", "to_lat", "to_lon"]
-    return (
-        passages.where(F.col("from_id") != F.col("to_id"))
-        .groupBy(F.concat_ws(">", "from_id", "to_id").alias("segment_id"), *ends)
+        passages = lookup(passages, merged.toDF(end, f"{end}_no"), [end])
+    segments = (
+        passages.where(F.col("from_no") != F.col("to_no"))
+        .groupBy("from_no", "to_no")
         .agg(
-            F.sum("count").alias("traversals"),
+            F.count("*").alias("traversals"),
             F.count_distinct("vehicle_id").alias("vehicle_count"),
         )
         .where(F.col("vehicle_count") >= min_vehicles)
-        .withColumn("length_km", haversine_km(*ends))
+    )
+    places = junctions.drop("cell").distinct()
+    for end in ("from", "to"):
+        at_end = places.toDF(f"{end}_no", f"{end}_id", f"{end}_lat", f"{end}_lon")
+        segments = lookup(segments, at_end, [f"{end}_no"])
+    ends = ["from_lat", "from_lon", "to_lat", "to_lon"]
+    return segments.select(
+        F.concat_ws(">", "from_id", "to_id").alias("segment_id"),
+        *ends,
+        "traversals",
+        "vehicle_count",
+        haversine_km(*ends).alias("length_km"),
     )
 
 
@@ -102,23 +116,20 @@ def match_pings(moving: DataFrame, roads: DataFrame, cells_per_degree: int) -> D
     travel = travel.when(is_finite("heading"), _sector(F.sin(heading), F.cos(heading)))
     place = (F.when(on_globe(), F.col(axis)) for axis in ("latitude", "longitude"))
     pings = moving.select("*", *grid_cell(cells_per_degree, *place), travel.alias("sector"))
-    east = (F.col("longitude") - F.col("mid_lon")) * F.col("squeeze")
-    north = F.col("latitude") - F.col("mid_lat")
-    sideways = east * F.col("unit_north") - north * F.col("unit_east")
-    along = east * F.col("unit_east") + north * F.col("unit_north")
-    overshoot = F.greatest(F.abs(along) - F.col("half_length"), F.lit(0.0))
-    offset_m = F.sqrt(sideways * sideways + overshoot * overshoot) * _METRES_PER_DEGREE
     index = never_broadcast(_road_index(roads, cells_per_degree, reach))
-    is_near = offset_m <= reach * _METRES_PER_DEGREE
-    nearest = F.min(F.when(is_near, F.struct(offset_m.alias("offset_m"), "segment_id")))
+    reach_m = reach * _METRES_PER_DEGREE
+    sectors = (F.pmod(F.col("sector") + turn, _SECTORS).cast("int") for turn in (-1, 0, 1))
+    its_way = F.concat(*(F.get("by_sector", sector) for sector in sectors))
     reason = F.when(~on_globe(), "NO_POSITION").when(F.isnull("sector"), "NO_DIRECTION")
-    outcome = F.when(F.isnull("best"), F.col("reason")).otherwise("MATCHED").alias("outcome")
+    outcome = F.when(F.isnull("best"), reason.otherwise("NO_ROAD_NEARBY")).otherwise("MATCHED")
     ping = ("event_id", "vehicle_id", "speed_kmph")
+    # Behind a generator the search runs once; Spark would copy a plain column into later filters.
+    nearest = F.explode(F.array(_nearest(its_way, 2 * reach_m)))
     return (
-        lookup(pings, index, [*CELL, "sector"])
-        .groupBy(*ping, reason.otherwise("NO_ROAD_NEARBY").alias("reason"))
-        .agg(nearest.alias("best"))
-        .select(*ping, "best.segment_id", "best.offset_m", outcome)
+        lookup(pings, index, CELL)
+        .withColumn("nearest", nearest)
+        .withColumn("best", F.when(F.col("nearest.offset_m") <= reach_m, F.col("nearest")))
+        .select(*ping, "best.segment_id", "best.offset_m", outcome.alias("outcome"))
     )
 
 
@@ -171,10 +182,15 @@ def _trace(stretches: DataFrame, cells_per_degree: int) -> DataFrame:
     )
 
 
+def _cell_number(cell: str) -> Column:
+    return F.col(f"{cell}.cell_y").cast("long") * 2**32 + F.col(f"{cell}.cell_x")
+
+
 def _junctions(traffic: DataFrame, cells_per_degree: int) -> DataFrame:
     """Each cell's junction: the busiest centre of gravity within half a cell of its own."""
     name = F.concat_ws(":", "cell.cell_y", "cell.cell_x").alias("id")
-    offer = F.struct("weight", name, "lat", "lon").alias("offer")
+    number = _cell_number("cell").alias("junction_no")
+    offer = F.struct("weight", name, "lat", "lon", number).alias("offer")
     around = F.explode(cells_around(THREE_BY_THREE)).alias("cell")
     offers = traffic.select(offer, "cell.*").select("offer", around)
     gap = F.hypot(F.expr("offer.lat - lat"), F.expr("offer.lon - lon"))
@@ -183,12 +199,12 @@ def _junctions(traffic: DataFrame, cells_per_degree: int) -> DataFrame:
         .where(gap <= 0.5 / cells_per_degree)
         .groupBy("cell")
         .agg(F.max("offer").alias("junction"))
-        .select("cell", "junction.id", "junction.lat", "junction.lon")
+        .select("cell", "junction.junction_no", "junction.id", "junction.lat", "junction.lon")
     )
 
 
 def _road_index(roads: DataFrame, cells_per_degree: int, reach: float) -> DataFrame:
-    """Each segment's geometry, filed under every cell within ``reach`` and every like sector."""
+    """One row per cell: the geometry of the segments within ``reach``, listed ``by_sector``."""
     east, north = _ground_vector("from_lat", "from_lon", "to_lat", "to_lon")
     length = F.hypot(east, north)
 
@@ -197,24 +213,47 @@ def _road_index(roads: DataFrame, cells_per_degree: int, reach: float) -> DataFr
         first, last = (F.floor(edge * cells_per_degree).cast("int") for edge in (low, high))
         return F.explode(F.sequence(first, last))
 
+    segment = F.struct(
+        "segment_id",
+        F.expr("(from_lat + to_lat) / 2").alias("mid_lat"),
+        F.expr("(from_lon + to_lon) / 2").alias("mid_lon"),
+        _squeeze("to_lat").alias("squeeze"),
+        F.try_divide(east, length).alias("unit_east"),
+        F.try_divide(north, length).alias("unit_north"),
+        (length / 2).alias("half_length"),
+    )
+    in_sectors = (F.when(F.col("way") == sector, F.col("segment")) for sector in range(_SECTORS))
     return (
-        roads.withColumn("cell_y", cells("from_lat", "to_lat"))
+        roads.withColumns({"segment": segment, "way": _sector(east, north)})
+        .withColumn("cell_y", cells("from_lat", "to_lat"))
         .withColumn("cell_x", cells("from_lon", "to_lon"))
-        .withColumn("_turn", F.explode(F.lit([-1, 0, 1])))
-        .select(
-            *CELL,
-            F.pmod(_sector(east, north) + F.col("_turn"), _SECTORS).alias("sector"),
-            "segment_id",
-            F.expr("(from_lat + to_lat) / 2").alias("mid_lat"),
-            F.expr("(from_lon + to_lon) / 2").alias("mid_lon"),
-            _squeeze("to_lat").alias("squeeze"),
-            F.try_divide(east, length).alias("unit_east"),
-            F.try_divide(north, length).alias("unit_north"),
-            (length / 2).alias("half_length"),
-        )
+        .repartition(*CELL)
+        .groupBy(*CELL)
+        .agg(F.array(*map(F.collect_list, in_sectors)).alias("by_sector"))
     )
 
 
+def _nearest(segments: Column, limit_m: float) -> Column:
+    """The ``offset_m`` and ``segment_id`` of the segment nearest to the ping, up to ``limit_m``.
+
+    Choosing within the ping's row spares sorting a row for each of its candidates.
+    """
+
+    def nearer(best: Column, segment: Column) -> Column:
+        east = (F.col("longitude") - segment["mid_lon"]) * segment["squeeze"]
+        north = F.col("latitude") - segment["mid_lat"]
+        sideways = east * segment["unit_north"] - north * segment["unit_east"]
+        along = east * segment["unit_east"] + north * segment["unit_north"]
+        overshoot = F.greatest(F.abs(along) - segment["half_length"], F.lit(0.0))
+        offset_m = F.sqrt(sideways * sideways + overshoot * overshoot) * _METRES_PER_DEGREE
+        offer = F.struct(offset_m.alias("offset_m"), segment["segment_id"].alias("segment_id"))
+        may_win = F.abs(sideways) * _METRES_PER_DEGREE <= best["offset_m"]
+        return F.when(may_win, F.least(best, offer)).otherwise(best)
+
+    no_segment = F.lit(None).cast("string").alias("segment_id")
+    return F.aggregate(segments, F.struct(F.lit(limit_m).alias("offset_m"), no_segment), nearer)
+
+
 def _squeeze(lat: str) -> Column:
     """The length of a degree of longitude, in degrees of latitude."""
     return F.cos(F.radians(lat))

@@ -2,10 +2,11 @@
 
 from pyspark.sql import functions as F
 
+from odograph.models import road_network
 from odograph.operators import geofences
 from odograph.schemas import PING
 from tests.comparing import rows_of
-from tests.fleets import frame, ping
+from tests.fleets import frame, ping, vehicle
 
 
 def test_pings_beside_a_zone_are_not_compared_with_its_edges(spark, monkeypatch):
@@ -20,3 +21,20 @@ def test_pings_beside_a_zone_are_not_compared_with_its_edges(spark, monkeypatch)
     pings = [ping(n, latitude=latitude, longitude=1.5) for n, latitude in enumerate(latitudes)]
     visits = geofences.geofence_visits(frame(spark, pings, PING), zones)
     assert rows_of(visits, "visit_no", "ping_count") == [(1, 1), (2, 2)]
+
+
+def test_road_speeds_need_one_search_per_ping_and_no_sort_of_candidates(warehouse_of, capsys):
+    pings = [
+        ping(60 * n, vehicle_id=name, latitude=0.0025, longitude=(n + 0.5) / 200, heading=90.0)
+        for name in "AB"
+        for n in range(4)
+    ]
+    metrics = warehouse_of(pings, vehicles=list(map(vehicle, "AB"))).metrics
+    segments = road_network.road_statistics(*road_network.learn_roads(metrics))
+    segments.explain()
+    plan = capsys.readouterr().out
+    assert "SortAggregate" not in plan and plan.count("aggregate(concat(") == 1
+    found = rows_of(segments, "segment_id", "traversals", "vehicle_count", "matched_pings")
+    # No stretch ends in cell 0, so the road begins in cell 1, out of reach of the first pings.
+    assert [row[:3] for row in found] == [("0:1>0:2", 2, 2), ("0:2>0:3", 2, 2)]
+    assert sum(row[3] for row in found) == 6
