@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from odograph.models import road_network
 from odograph.operators import geofences
 from odograph.schemas import PING
-from tests.comparing import rows_of
-from tests.fleets import frame, ping, vehicle
+from tests.comparing import assert_same_rows, rows_of
+from tests.fleets import KM_PER_DEGREE, frame, ping, vehicle
 
 
 def test_pings_beside_a_zone_are_not_compared_with_its_edges(spark, monkeypatch):
@@ -38,3 +38,17 @@ def test_road_speeds_need_one_search_per_ping_and_no_sort_of_candidates(warehous
     # No stretch ends in cell 0, so the road begins in cell 1, out of reach of the first pings.
     assert [row[:3] for row in found] == [("0:1>0:2", 2, 2), ("0:2>0:3", 2, 2)]
     assert sum(row[3] for row in found) == 6
+
+
+def test_a_ping_among_many_roads_joins_one_row_and_gets_the_nearest(spark):
+    lanes = {f"lane {n}": 0.002 + n * 1e-5 for n in range(50)} | {"twin of 20": 0.002 + 20 * 1e-5}
+    roads = spark.createDataFrame(
+        [(name, lat, 0.001, lat, 0.004) for name, lat in lanes.items()]
+        + [("against", 0.002203, 0.004, 0.002203, 0.001), ("dot", 0.0022, 0.002, 0.0022, 0.002)],
+        "segment_id string, from_lat double, from_lon double, to_lat double, to_lon double",
+    )
+    assert road_network._road_index(roads, 200, 0.0025).where("cell_y | cell_x = 0").count() == 1
+    moving = frame(spark, [ping(0, latitude=0.002203, longitude=0.002, heading=90.0)], PING)
+    moving = moving.selectExpr("*", "0D AS prev_lat", "0D AS prev_lon", "false AS is_stretch")
+    matches = road_network.match_pings(moving, roads, 200).select("segment_id", "offset_m")
+    assert_same_rows(matches, [("lane 20", 3e-6 * KM_PER_DEGREE * 1000)])
