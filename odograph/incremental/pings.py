@@ -7,13 +7,13 @@ from odograph.concurrency import side_by_side
 from odograph.functions.columns import sort_key
 from odograph.functions.times import date_key, date_of
 from odograph.incremental.batching import dates_in
-from odograph.incremental.id_index import IdIndex
+from odograph.incremental.id_index import IdIndex, sift_ids
 from odograph.operators.cleaning import COPY_ORDER, dedup_earliest, flag_faults, valid_pings
 from odograph.operators.facts import VEHICLE_DAY
-from odograph.primitives.joins import lookup, stack
+from odograph.primitives.joins import lookup, sift, stack
 from odograph.primitives.ordering import Ordering, running_sum
 from odograph.schemas import BIGINT, INT, PING, TELEMETRY, TEXT, schema_of
-from odograph.scratch import scratch_path, temporary_scratch
+from odograph.scratch import materialize, scratch_path, temporary_scratch
 from odograph.sources import folders
 from odograph.sources.keyed_table import IS_RETRACTION, KeyedTable
 from odograph.sources.tables import read_parquet
@@ -31,7 +31,8 @@ class PingStore:
     """Clean pings in ``folder``. After each batch they equal a cleaning of all rows so far.
 
     They lie in one folder per date. A merge opens only the dates on which an id of its batch has
-    been seen, however long ago, and a restatement only the dates that it asks for.
+    been seen, however long ago, and a restatement only the dates that it asks for. Of the stored
+    pings, a merge shuffles little more than those whose id has come again.
     """
 
     def __init__(self, folder: str, vehicles: DataFrame) -> None:
@@ -59,7 +60,7 @@ class PingStore:
             # Sorting the backlog into folders once spares each batch a scan of all the others.
             landing = scratch_path(self.spark, "arrivals")
             pending = dated.where(~F.col("batch").isin(self.ledger.batches()))
-            pending.hint("rebalance").write.parquet(landing, partitionBy="batch")
+            pending.write.parquet(landing, partitionBy="batch")
 
             def merged(path: str) -> tuple[str, DataFrame]:
                 batch, arrivals = path.rpartition("=")[2], read_parquet(self.spark, path, TELEMETRY)
@@ -76,13 +77,22 @@ class PingStore:
         if batch in merged:
             return
         valid = _dated(valid_pings(arrivals, self.vehicles))
-        dates = self.index.dates_of(valid) if merged else []
-        # The index goes first, so that it knows every stored ping even after a stop.
-        self.index.add(valid)
-        if dates:
-            self.table.merge(batch, valid, sort_key(*COPY_ORDER), least_wins=True, partitions=dates)
-        else:
-            self.table.append(batch, _dated(dedup_earliest(valid)))
+        with temporary_scratch(self.spark):
+            seen = self.index.entries_of(valid) if merged else None
+            # The index goes first, so that it knows every stored ping even after a stop.
+            self.index.add(valid)
+            if merged and (dates := dates_in(seen)):
+                self.table.merge(
+                    batch,
+                    materialize(sift_ids(valid, seen), "repeated-pings"),
+                    sort_key(*COPY_ORDER),
+                    least_wins=True,
+                    partitions=dates,
+                    sieve=lambda stored: sift_ids(stored, seen),
+                    newcomers=_dated(dedup_earliest(sift_ids(valid, seen, passing=False))),
+                )
+            else:
+                self.table.append(batch, _dated(dedup_earliest(valid)))
 
     def account(self, batch: str, arrivals: DataFrame) -> None:
         """Enter a merged batch in the ledger."""

@@ -2,7 +2,7 @@
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +20,8 @@ _BATCH_NAME = re.compile(r"[\w.-]+", re.ASCII)
 _ENTRY = re.compile(r".*/version=(\d+)/batch_name=([^/]+)/([^/]+)/?([^/]*)")
 _SNAPSHOT = "snapshot."
 
+_Sieve = Callable[[DataFrame], DataFrame]
+
 
 class _Version(NamedTuple):
     """``entries`` are what its folder holds, each with the subfolder of a partition or ""."""
@@ -78,9 +80,7 @@ class KeyedTable:
 
         Later batches do not change the result.
         """
-        live = self._live(as_of)
-        wanted = live if partitions is None else {f"{self.by}={value}" for value in partitions}
-        return self._combine([(version, name) for name in wanted for version in live.get(name, [])])
+        return self._combine(self._parts(partitions, as_of))
 
     def retired_folders(self) -> list[str]:
         """The folders that compaction has replaced. The table never deletes them itself.
@@ -126,13 +126,17 @@ class KeyedTable:
         rank: Column,
         least_wins: bool,
         partitions: Iterable | None = None,
+        sieve: _Sieve | None = None,
+        newcomers: DataFrame | None = None,
     ) -> None:
         """Put each key's best candidate in place of its stored rows, if it ranks strictly better.
 
         The outcome does not depend on how candidates are divided into batches, or on their order.
-        If given, ``partitions`` must include all that hold one of the candidates' keys.
+        If given, ``partitions`` must include all that hold one of the candidates' keys, and
+        ``sieve``, which thins out the stored rows before any shuffle, must let those keys pass.
+        ``newcomers``, whose keys are neither stored nor candidates, are added in the same write.
         """
-        stored = self.read(partitions)
+        stored = self._combine(self._parts(partitions), sieve)
         row = F.struct(*self.schema.names).alias("_row")
         rivals = lookup(stored, candidates.select(*self.keys).distinct(), self.keys, "left_semi")
         contest = stack(
@@ -145,23 +149,41 @@ class KeyedTable:
             pick(F.when(is_new, F.col("_row")), F.struct("_rank", tie)).alias("_new"),
             F.max(F.when(~is_new, F.col("_row"))).alias("_old"),
         )
-        self._exchange(batch, outcomes.where(F.col("_new").isNotNull()))
+        self._exchange(batch, outcomes.where(F.col("_new").isNotNull()), newcomers)
 
-    def restate(self, batch: str, rows: DataFrame, scope: DataFrame) -> None:
+    def restate(
+        self,
+        batch: str,
+        rows: DataFrame,
+        scope: DataFrame,
+        sieve: _Sieve | None = None,
+        newcomers: DataFrame | None = None,
+    ) -> None:
         """Make the stored rows that match ``scope`` equal ``rows``, writing only differences.
 
         ``scope`` holds some of the table's columns, ``by`` among them. Keys must be unique.
+        ``sieve`` and ``newcomers`` are as in `merge`.
         """
         row = F.struct(*self.schema.names)
         partitions = scope.agg(F.collect_set(self.by)).first()[0] if self.by else None
-        stored = lookup(self.read(partitions), scope, scope.columns, "left_semi")
+        stored = self._combine(self._parts(partitions), sieve)
+        stored = lookup(stored, scope, scope.columns, "left_semi")
         sides = [stored.select(*self.keys, row.alias("_old")), rows.withColumn("_new", row)]
         both = [F.max(side).alias(side) for side in ("_old", "_new")]
         pairs = stack(sides).groupBy(*self.keys).agg(*both)
-        self._exchange(batch, pairs.where(~F.col("_new").eqNullSafe(F.col("_old"))))
+        self._exchange(batch, pairs.where(~F.col("_new").eqNullSafe(F.col("_old"))), newcomers)
+
+    def _parts(
+        self, partitions: Iterable | None, as_of: str | None = None
+    ) -> list[tuple[_Version, str]]:
+        live = self._live(as_of)
+        wanted = live if partitions is None else {f"{self.by}={value}" for value in partitions}
+        return [(version, name) for name in wanted for version in live.get(name, [])]
 
-    def _combine(self, parts: list[tuple[_Version, str]]) -> DataFrame:
+    def _combine(self, parts: list[tuple[_Version, str]], sieve: _Sieve | None = None) -> DataFrame:
         rows = self._scan(parts, retractions=False)
+        if sieve:
+            rows = sieve(rows)
         if not self._paths(parts, retractions=True):
             return rows.drop("version")
         retracted = self._scan(parts, retractions=True).select(*self.keys, "version")
@@ -170,11 +192,14 @@ class KeyedTable:
         is_older = F.col("version") < F.col("_gone_version")
         return rows.join(retracted, [*same_key, is_older], "left_anti").drop("version")
 
-    def _exchange(self, batch: str, pairs: DataFrame) -> None:
-        """Commit each ``_new`` row, and each whole ``_old`` row as a retraction."""
+    def _exchange(self, batch: str, pairs: DataFrame, newcomers: DataFrame | None = None) -> None:
+        """Commit each ``_new`` row and newcomer, and each whole ``_old`` row as a retraction."""
         sides = pairs.select(F.posexplode(F.array("_new", "_old")).alias("_side", "_row"))
         changes = sides.where(F.col("_row").isNotNull())
-        self._commit(batch, changes.select("_row.*", (F.col("_side") == 1).alias(IS_RETRACTION)))
+        changes = changes.select("_row.*", (F.col("_side") == 1).alias(IS_RETRACTION))
+        if newcomers is not None:
+            changes = stack([changes, newcomers.withColumn(IS_RETRACTION, F.lit(False))])
+        self._commit(batch, changes)
 
     def _commit(self, batch: str, changes: DataFrame) -> None:
         if not _BATCH_NAME.fullmatch(batch) or batch.startswith(_SNAPSHOT):
@@ -200,7 +225,7 @@ class KeyedTable:
         writer = changes.select(*columns, IS_RETRACTION).write.partitionBy(*levels)
         writer.option("partitionOverwriteMode", "static")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(self._folder(number, batch), mode="overwrite")
+        writer.parquet(self._folder(number, batch), mode="overwrite", compression="zstd")
 
     def _folder(self, number: int, batch: str) -> str:
         return f"{self.path}/version={number}/batch_name={batch}"

@@ -1,10 +1,13 @@
 """Jobs avoid work that would outgrow their input, and still give the right rows."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from odograph.incremental.id_index import BUCKETS_SETTING
+from odograph.incremental.pings import PingStore
 from odograph.models import road_network
 from odograph.operators import geofences
-from odograph.schemas import PING
+from odograph.schemas import PING, TELEMETRY
 from tests.comparing import assert_same_rows, rows_of
 from tests.fleets import KM_PER_DEGREE, frame, ping, vehicle
 
@@ -52,3 +55,42 @@ def test_a_ping_among_many_roads_joins_one_row_and_gets_the_nearest(spark):
     moving = moving.selectExpr("*", "0D AS prev_lat", "0D AS prev_lon", "false AS is_stretch")
     matches = road_network.match_pings(moving, roads, 200).select("segment_id", "offset_m")
     assert_same_rows(matches, [("lane 20", 3e-6 * KM_PER_DEGREE * 1000)])
+
+
+@pytest.fixture
+def shuffled_by(spark, configure):
+    """The bytes that an action shuffles when no table is small enough to be broadcast unasked."""
+    configure({BUCKETS_SETTING: 3})
+
+    def so_far() -> int:
+        context = spark._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+    def measure(action, *arguments) -> int:
+        configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+        before = so_far()
+        action(*arguments)
+        return so_far() - before
+
+    return measure
+
+
+@pytest.fixture
+def resent(warehouse_of):
+    """Three days of pings, a batch with rivals on each day, and the warehouse over both."""
+    history = [ping(n * 10) for n in range(20_000)]
+    rivals = ((5, -1), (9_000, 1), (9_001, -86_400), (19_000, 0))
+    batch = [ping(n * 10 + shift, event_id=history[n]["event_id"]) for n, shift in rivals]
+    batch += [ping(7), ping(8, event_id=None), ping(90_000, event_id=None)]
+    return history, batch, warehouse_of(history + batch)
+
+
+def test_a_merge_shuffles_neither_the_index_nor_the_dates_of_repeated_ids(
+    spark, resent, shuffled_by, tmp_path
+):
+    history, batch, rebuilt = resent
+    store = PingStore(str(tmp_path), rebuilt.inputs.vehicles)
+    store.merge("history", frame(spark, history, TELEMETRY))
+    assert shuffled_by(store.merge, "new", frame(spark, batch, TELEMETRY)) < 3 * len(history)
+    assert_same_rows(store.pings(), rebuilt.pings)
