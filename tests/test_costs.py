@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from odograph.incremental.arrivals import ArrivalStore
 from odograph.incremental.id_index import BUCKETS_SETTING
 from odograph.incremental.pings import PingStore
 from odograph.models import road_network
@@ -94,3 +95,14 @@ def test_a_merge_shuffles_neither_the_index_nor_the_dates_of_repeated_ids(
     store.merge("history", frame(spark, history, TELEMETRY))
     assert shuffled_by(store.merge, "new", frame(spark, batch, TELEMETRY)) < 3 * len(history)
     assert_same_rows(store.pings(), rebuilt.pings)
+
+
+def test_a_warehouse_load_shuffles_only_the_events_in_doubt(spark, resent, shuffled_by, tmp_path):
+    history, batch, rebuilt = resent
+    store, vehicles = ArrivalStore(spark, str(tmp_path)), rebuilt.inputs.vehicles
+    nobody = vehicles.select("vehicle_id").limit(0)
+    store.receive("history", frame(spark, history, TELEMETRY))
+    store.decide("history", vehicles, nobody)
+    store.receive("new", frame(spark, batch, TELEMETRY))
+    assert shuffled_by(store.decide, "new", vehicles, nobody) < 3 * len(history)
+    assert_same_rows(store.clean.read().drop("date_id"), rebuilt.pings)
