@@ -116,6 +116,11 @@ class PingStore:
         on_dates = self.table.read(dates_in(days))
         return lookup(on_dates, days, VEHICLE_DAY, "left_semi").drop("date_id")
 
+    def pings_covering(self, days: DataFrame) -> DataFrame:
+        """`pings_on` some vehicle-days and a few other whole ones, found without a shuffle."""
+        day = F.xxhash64(*VEHICLE_DAY)
+        return sift(self.table.read(dates_in(days)), day, days.select(day)).drop("date_id")
+
     def batches_missing_from(self, derived: KeyedTable) -> list[str]:
         """The merged batches that a table built on these pings has yet to apply, oldest first."""
         applied = set(derived.batches())

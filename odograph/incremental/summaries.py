@@ -129,8 +129,8 @@ class TripSummaryStore:
             touched = self.pings.touched_days(batch)
             days = days_around(touched, self.parts.read(), spread=1, context=1, ahead=False)
             stale = days.where("is_stale").select(*VEHICLE_DAY)
-            fresh = lookup(self._totals(self.pings.pings_on(days)), stale, VEHICLE_DAY, "left_semi")
-            self.parts.restate(batch, fresh, stale)
+            fresh = self._totals(self.pings.pings_covering(days))
+            self.parts.restate(batch, lookup(fresh, stale, VEHICLE_DAY, "inner"), stale)
 
     def _revise_trips(self, batch: str) -> None:
         revised = distinct_keys(self.parts.changes(batch), "trip_id")

@@ -1,5 +1,6 @@
 """What all streaming jobs share: the feed, checkpoints, and exactly-once batches."""
 
+import uuid
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,4 +66,28 @@ class StreamingJob(ABC):
         with temporary_scratch(self.spark):
             stored = materialize(rows, "micro-batch", self.spark)
             if not stored.isEmpty():
-                self.apply(f"stream-{number:010d}", stored)
+                self.apply(_batch_name(number), stored)
+
+
+class RereadingJob(StreamingJob):
+    """A job that takes the feed as it is, and so reads a batch again instead of storing a copy.
+
+    The feed must give the same rows each time, as files do and as a restart needs anyway.
+    """
+
+    def _on_batch(self, rows: DataFrame, number: int) -> None:
+        # A global view takes the batch from the stream's session to the job's own.
+        view, catalog = f"odograph_batch_{uuid.uuid4().hex}", self.spark.catalog
+        database = self.spark.conf.get("spark.sql.globalTempDatabase")
+        rows.createGlobalTempView(view)
+        try:
+            with temporary_scratch(self.spark):
+                batch = self.spark.table(f"{database}.{view}")
+                if not batch.isEmpty():
+                    self.apply(_batch_name(number), batch)
+        finally:
+            catalog.dropGlobalTempView(view)
+
+
+def _batch_name(number: int) -> str:
+    return f"stream-{number:010d}"

@@ -20,7 +20,8 @@ def replay(job: StreamingJob, telemetry: DataFrame, batches: int = 3) -> DataFra
     number = batch_number(telemetry, clock_secs("received_at"), batches)
     with temporary_scratch(spark):
         backlog = scratch_path(spark, "backlog")
-        telemetry.withColumn("delivery", number).write.parquet(backlog, partitionBy="delivery")
+        numbered = telemetry.withColumn("delivery", number)
+        numbered.write.parquet(backlog, partitionBy="delivery", compression="zstd")
         for delivery in range(batches):
             if folders.exists(spark, f"{backlog}/delivery={delivery}"):
                 folders.move(spark, f"{backlog}/delivery={delivery}", f"{inbox}/replay-{delivery}")

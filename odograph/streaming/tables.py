@@ -6,10 +6,10 @@ from odograph.incremental.pings import PingStore
 from odograph.incremental.summaries import DailySummaryStore, TripSummaryStore
 from odograph.rules import DEFAULT_RULES, Rules
 from odograph.sources.inputs import Inputs
-from odograph.streaming.job import StreamingJob
+from odograph.streaming.job import RereadingJob
 
 
-class CleanTelemetryStream(StreamingJob):
+class CleanTelemetryStream(RereadingJob):
     """The clean pings. The store's ledger counts each batch's rejected rows.
 
     A winning copy may come days later and must replace the stored one, which a watermarked
@@ -27,7 +27,7 @@ class CleanTelemetryStream(StreamingJob):
         return self.store.pings()
 
 
-class TripProgressStream(StreamingJob):
+class TripProgressStream(RereadingJob):
     """The trip summary, corrected whenever late or repeated pings change the picture."""
 
     def __init__(self, folder: str, masters: Inputs, rules: Rules = DEFAULT_RULES) -> None:
@@ -41,7 +41,7 @@ class TripProgressStream(StreamingJob):
         return self.store.read()
 
 
-class DailySummaryStream(StreamingJob):
+class DailySummaryStream(RereadingJob):
     """The daily vehicle summary, with the days that each batch affects restated."""
 
     def __init__(self, folder: str, masters: Inputs, rules: Rules = DEFAULT_RULES) -> None:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from odograph.incremental.arrivals import ArrivalStore
 from odograph.incremental.id_index import BUCKETS_SETTING
 from odograph.incremental.pings import PingStore
+from odograph.incremental.summaries import TripSummaryStore
 from odograph.models import road_network
 from odograph.operators import geofences
 from odograph.schemas import PING, TELEMETRY
@@ -106,3 +107,20 @@ def test_a_warehouse_load_shuffles_only_the_events_in_doubt(spark, resent, shuff
     store.receive("new", frame(spark, batch, TELEMETRY))
     assert shuffled_by(store.decide, "new", vehicles, nobody) < 3 * len(history)
     assert_same_rows(store.clean.read().drop("date_id"), rebuilt.pings)
+
+
+@pytest.fixture
+def straggler(spark, warehouse_of):
+    """A busy and a quiet vehicle's day, a late ping of the quiet one, and a rebuild from both."""
+    day = [ping(n, latitude=12 + n / 1e6) for n in range(20_000)] + [ping(0, vehicle_id="V2")]
+    late = [ping(60, vehicle_id="V2", trip_id="late", speed_kmph=120.0)]
+    rebuilt = warehouse_of(day + late, vehicles=[vehicle("V1"), vehicle("V2")])
+    return frame(spark, day, TELEMETRY), frame(spark, late, TELEMETRY), rebuilt
+
+
+def test_revising_trips_shuffles_no_pings_of_other_vehicles(straggler, shuffled_by, tmp_path):
+    day, late, rebuilt = straggler
+    store = TripSummaryStore(str(tmp_path), rebuilt.inputs.vehicles, rebuilt.inputs.trips)
+    store.load("day", day)
+    assert shuffled_by(store.load, "late", late) < 3 * day.count()
+    assert_same_rows(store.read(), rebuilt.trip_summary)
