@@ -81,13 +81,14 @@ class DailySummaryStore:
         reach = max(map(_reach_in_days, [self.rules, *(rules for rules, _ in backfills)]))
         with temporary_scratch(self.spark):
             days = days_around(touched, self.table.read(), reach if spreads else 0, reach)
-            stale, pings = days.where("is_stale").select(*VEHICLE_DAY), self.pings.pings_on(days)
+            stale = days.where("is_stale").select(*VEHICLE_DAY)
+            pings = self.pings.pings_covering(days)
             open_dates, fresh = set(dates_in(stale)), [empty_table(self.spark, DAILY_SUMMARY)]
             for rules, dates in [*backfills, (self.rules, open_dates)]:
                 if due := dates & open_dates:
                     fresh.append(self._summarise(pings, rules).where(F.col("date_id").isin(due)))
                     open_dates = open_dates - due
-            self.table.restate(batch, stack(fresh).join(stale, VEHICLE_DAY, "left_semi"), stale)
+            self.table.restate(batch, stack(fresh).join(stale, VEHICLE_DAY), stale)
 
     def _summarise(self, pings: DataFrame, rules: Rules) -> DataFrame:
         metrics = movement_metrics(pings, rules)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from odograph.incremental.arrivals import ArrivalStore
 from odograph.incremental.id_index import BUCKETS_SETTING
 from odograph.incremental.pings import PingStore
-from odograph.incremental.summaries import TripSummaryStore
+from odograph.incremental.summaries import DailySummaryStore, TripSummaryStore
 from odograph.models import road_network
 from odograph.operators import geofences
 from odograph.schemas import PING, TELEMETRY
@@ -124,3 +124,11 @@ def test_revising_trips_shuffles_no_pings_of_other_vehicles(straggler, shuffled_
     store.load("day", day)
     assert shuffled_by(store.load, "late", late) < 3 * day.count()
     assert_same_rows(store.read(), rebuilt.trip_summary)
+
+
+def test_restating_days_shuffles_no_pings_of_other_vehicles(straggler, shuffled_by, tmp_path):
+    day, late, rebuilt = straggler
+    store = DailySummaryStore(str(tmp_path), rebuilt.inputs.vehicles)
+    store.load("day", day)
+    assert shuffled_by(store.load, "late", late) < 3 * day.count()
+    assert_same_rows(store.read(), rebuilt.daily_summary)
