@@ -10,6 +10,9 @@ from odograph.incremental.summaries import DailySummaryStore, TripSummaryStore
 from odograph.models import road_network
 from odograph.operators import geofences
 from odograph.schemas import PING, TELEMETRY
+from odograph.streaming import job
+from odograph.streaming.replay import replay
+from odograph.streaming.tables import CleanTelemetryStream
 from tests.comparing import assert_same_rows, rows_of
 from tests.fleets import KM_PER_DEGREE, frame, ping, vehicle
 
@@ -132,3 +135,12 @@ def test_restating_days_shuffles_no_pings_of_other_vehicles(straggler, shuffled_
     store.load("day", day)
     assert shuffled_by(store.load, "late", late) < 3 * day.count()
     assert_same_rows(store.read(), rebuilt.daily_summary)
+
+
+def test_the_cleaning_stream_stores_no_copy_of_its_batches(warehouse_of, monkeypatch, tmp_path):
+    copied, store = [], job.materialize
+    monkeypatch.setattr(job, "materialize", lambda *given: copied.append(given) or store(*given))
+    warehouse = warehouse_of([ping(0, event_id="a"), ping(1), ping(2, event_id="a")])
+    stream = CleanTelemetryStream(str(tmp_path), warehouse.inputs)
+    assert_same_rows(replay(stream, warehouse.inputs.telemetry, batches=1), warehouse.pings)
+    assert not copied
