@@ -68,7 +68,9 @@ def _describe_trips(visits: DataFrame, min_cells: int) -> DataFrame:
         seeds = range(band * _HASHES_PER_BAND, (band + 1) * _HASHES_PER_BAND)
         return F.xxhash64(*(F.min(cell_hash(seed)) for seed in seeds))
 
-    signatures = visits.groupBy("trip_id").agg(
+    # A partial signature is far wider than a cell, so a trip's cells are brought together first.
+    by_trip = visits.repartition("trip_id").groupBy("trip_id")
+    signatures = by_trip.agg(
         F.count("*").alias("cell_count"),
         F.struct(F.bit_xor(cell_hash(-1)), F.bit_xor(cell_hash(-2))).alias("footprint"),
         F.array(*map(bucket, range(_BANDS))).alias("buckets"),

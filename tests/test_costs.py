@@ -8,7 +8,7 @@ from odograph.incremental.id_index import BUCKETS_SETTING
 from odograph.incremental.pings import PingStore
 from odograph.incremental.summaries import DailySummaryStore, TripSummaryStore
 from odograph.models import road_network
-from odograph.operators import geofences
+from odograph.operators import geofences, similarity
 from odograph.schemas import PING, TELEMETRY
 from odograph.streaming import job
 from odograph.streaming.replay import replay
@@ -144,3 +144,12 @@ def test_the_cleaning_stream_stores_no_copy_of_its_batches(warehouse_of, monkeyp
     stream = CleanTelemetryStream(str(tmp_path), warehouse.inputs)
     assert_same_rows(replay(stream, warehouse.inputs.telemetry, batches=1), warehouse.pings)
     assert not copied
+
+
+def test_trips_scattered_over_tasks_shuffle_their_cells_not_their_signatures(spark, shuffled_by):
+    visits = spark.range(0, 4000, 1, 8).selectExpr(
+        "string(id % 500) AS trip_id", "'V1' AS vehicle_id", "int(id) AS cell_y", "0 AS cell_x"
+    )
+    trips = similarity._describe_trips(visits, 5)
+    assert shuffled_by(trips.collect) < 100 * visits.count()
+    assert rows_of(trips, "trip.cell_count") == [(8,)] * 500
