@@ -70,8 +70,8 @@ class AnomalyFeed:
             touched, known = self.pings.touched_days(batch), self.findings.read()
             days = days_around(touched, known.where("anomaly_type IS NULL"), 1, 1, ahead=False)
             stale = days.where("is_stale").select(*VEHICLE_DAY)
-            fresh = self._findings_in(self.pings.pings_on(days))
-            self.findings.restate(batch, lookup(fresh, stale, VEHICLE_DAY, "left_semi"), stale)
+            fresh = self._findings_in(self.pings.pings_covering(days))
+            self.findings.restate(batch, lookup(fresh, stale, VEHICLE_DAY, "inner"), stale)
 
     def _findings_in(self, pings: DataFrame) -> DataFrame:
         """Each vehicle-day's anomalies and open spans, and a row without a type to list the day."""

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from odograph.incremental.anomalies import AnomalyFeed
 from odograph.incremental.arrivals import ArrivalStore
 from odograph.incremental.id_index import BUCKETS_SETTING
 from odograph.incremental.pings import PingStore
@@ -153,3 +154,12 @@ def test_trips_scattered_over_tasks_shuffle_their_cells_not_their_signatures(spa
     trips = similarity._describe_trips(visits, 5)
     assert shuffled_by(trips.collect) < 100 * visits.count()
     assert rows_of(trips, "trip.cell_count") == [(8,)] * 500
+
+
+def test_the_anomaly_feed_shuffles_no_pings_of_other_vehicles(straggler, shuffled_by, tmp_path):
+    day, late, rebuilt = straggler
+    feed = AnomalyFeed(str(tmp_path), rebuilt.inputs.vehicles)
+    feed.load("day", day)
+    assert shuffled_by(feed.load, "late", late) < 3 * day.count()
+    changes = rows_of(feed.changes("late"), "vehicle_id", "anomaly_type", "new_count")
+    assert changes == [("V2", "OVERSPEEDING", 1)]
