@@ -163,3 +163,19 @@ def test_the_anomaly_feed_shuffles_no_pings_of_other_vehicles(straggler, shuffle
     assert shuffled_by(feed.load, "late", late) < 3 * day.count()
     changes = rows_of(feed.changes("late"), "vehicle_id", "anomaly_type", "new_count")
     assert changes == [("V2", "OVERSPEEDING", 1)]
+
+
+def test_only_repeated_ids_are_ranked_against_stored_pings(spark, resent, monkeypatch, tmp_path):
+    history, batch, rebuilt = resent
+    store = PingStore(str(tmp_path), rebuilt.inputs.vehicles)
+    store.merge("few", frame(spark, batch, TELEMETRY))
+    ranked, merge = [], store.table.merge
+
+    def counting(name, candidates, *arguments, **options) -> None:
+        ranked.append(candidates.count())
+        merge(name, candidates, *arguments, **options)
+
+    monkeypatch.setattr(store.table, "merge", counting)
+    store.merge("many", frame(spark, history, TELEMETRY))
+    assert ranked == [4]
+    assert_same_rows(store.pings(), rebuilt.pings)
