@@ -28,9 +28,12 @@ from odograph.operators.movement import is_jump
 from odograph.primitives.joins import lookup, never_broadcast
 from odograph.rules import DEFAULT_RULES, Rules
 from odograph.scratch import materialize
+from odograph.session import shuffle_partitions
 
 # A ping fits a segment that points into its own compass sector or one beside it.
 _SECTORS = 8
+# The side, in cells, of the square blocks by which segments are shuffled.
+_BLOCK_CELLS = 16
 _ENDS_OF_STRETCH = ("prev_lat", "prev_lon", "latitude", "longitude")
 _METRES_PER_DEGREE = EARTH_RADIUS_KM * 1000 * math.pi / 180
 
@@ -204,13 +207,25 @@ def _junctions(traffic: DataFrame, cells_per_degree: int) -> DataFrame:
 
 
 def _road_index(roads: DataFrame, cells_per_degree: int, reach: float) -> DataFrame:
-    """One row per cell: the geometry of the segments within ``reach``, listed ``by_sector``."""
+    """One row per cell: the geometry of the segments within ``reach``, listed ``by_sector``.
+
+    A segment is shuffled once per block that it reaches, and only there copied to its cells.
+    """
     east, north = _ground_vector("from_lat", "from_lon", "to_lat", "to_lon")
     length = F.hypot(east, north)
 
-    def cells(start: str, end: str) -> Column:
-        low, high = F.least(start, end) - reach, F.greatest(start, end) + reach
-        first, last = (F.floor(edge * cells_per_degree).cast("int") for edge in (low, high))
+    def span(axis: str) -> list[Column]:
+        ends = (f"from_{axis}", f"to_{axis}")
+        low, high = F.least(*ends) - reach, F.greatest(*ends) + reach
+        return [F.floor(edge * cells_per_degree).cast("int") for edge in (low, high)]
+
+    def blocks(axis: str) -> Column:
+        first, last = (F.floor(cell / _BLOCK_CELLS).cast("int") for cell in span(axis))
+        return F.explode(F.sequence(first, last))
+
+    def cells(axis: str, block: str) -> Column:
+        (first, last), edge = span(axis), F.col(block) * _BLOCK_CELLS
+        first, last = F.greatest(first, edge), F.least(last, edge + _BLOCK_CELLS - 1)
         return F.explode(F.sequence(first, last))
 
     segment = F.struct(
@@ -224,12 +239,16 @@ def _road_index(roads: DataFrame, cells_per_degree: int, reach: float) -> DataFr
     )
     in_sectors = (F.when(F.col("way") == sector, F.col("segment")) for sector in range(_SECTORS))
     return (
-        roads.withColumns({"segment": segment, "way": _sector(east, north)})
-        .withColumn("cell_y", cells("from_lat", "to_lat"))
-        .withColumn("cell_x", cells("from_lon", "to_lon"))
-        .repartition(*CELL)
-        .groupBy(*CELL)
+        roads.withColumn("block_y", blocks("lat"))
+        .withColumn("block_x", blocks("lon"))
+        # Left to choose, Spark would size the tasks by the rows before they are copied.
+        .repartition(shuffle_partitions(roads.sparkSession), "block_y", "block_x")
+        .withColumns({"segment": segment, "way": _sector(east, north)})
+        .withColumn("cell_y", cells("lat", "block_y"))
+        .withColumn("cell_x", cells("lon", "block_x"))
+        .groupBy("block_y", "block_x", *CELL)
         .agg(F.array(*map(F.collect_list, in_sectors)).alias("by_sector"))
+        .drop("block_y", "block_x")
     )
 
 

@@ -9,7 +9,7 @@ from odograph.incremental.id_index import BUCKETS_SETTING
 from odograph.incremental.pings import PingStore
 from odograph.incremental.summaries import DailySummaryStore, TripSummaryStore
 from odograph.models import road_network
-from odograph.operators import geofences, similarity
+from odograph.operators import cleaning, geofences, similarity
 from odograph.schemas import PING, TELEMETRY
 from odograph.streaming import job
 from odograph.streaming.replay import replay
@@ -179,3 +179,28 @@ def test_only_repeated_ids_are_ranked_against_stored_pings(spark, resent, monkey
     store.merge("many", frame(spark, history, TELEMETRY))
     assert ranked == [4]
     assert_same_rows(store.pings(), rebuilt.pings)
+
+
+@pytest.fixture
+def always_sifting(configure):
+    configure({"spark.odograph.minSiftRows": 0})
+
+
+def test_sifting_cleans_a_messy_fleet_like_plain_cleaning(messy, always_sifting):
+    sifted = cleaning.clean_by_sifting(messy.inputs.telemetry, messy.inputs.vehicles)
+    assert sifted.dtypes == messy.pings.dtypes
+    assert_same_rows(sifted, messy.pings)
+
+
+def test_a_segment_is_not_shuffled_once_for_each_cell_that_it_reaches(spark, shuffled_by):
+    roads = spark.range(-2000, 2000, 1, 1).selectExpr(
+        "string(id) AS segment_id",
+        *(f"(id + 0.25D) / 200 AS from_{axis}" for axis in ("lat", "lon")),
+        *(f"(id + 1.25D) / 200 AS to_{axis}" for axis in ("lat", "lon")),
+    )
+    index = road_network._road_index(roads, 200, 0.0025)
+    assert shuffled_by(index.collect) < 2 * shuffled_by(roads.repartition("segment_id").collect)
+    listed = index.selectExpr("cell_y", "cell_x", "explode(flatten(by_sector).segment_id)")
+    around = [(north, east) for north in (-1, 0, 1) for east in (-1, 0, 1)]
+    reached = [(n + north, n + east, str(n)) for n in range(-2000, 2000) for north, east in around]
+    assert sorted(map(tuple, listed.collect())) == sorted(reached)
