@@ -8,7 +8,7 @@ from odograph.functions.columns import sort_key
 from odograph.functions.times import date_key, date_of
 from odograph.incremental.batching import dates_in
 from odograph.incremental.id_index import IdIndex, sift_ids
-from odograph.operators.cleaning import COPY_ORDER, dedup_earliest, flag_faults, valid_pings
+from odograph.operators.cleaning import COPY_ORDER, clean_by_sifting, flag_faults
 from odograph.operators.facts import VEHICLE_DAY
 from odograph.primitives.joins import lookup, sift, stack
 from odograph.primitives.ordering import Ordering, running_sum
@@ -32,7 +32,7 @@ class PingStore:
 
     They lie in one folder per date. A merge opens only the dates on which an id of its batch has
     been seen, however long ago, and a restatement only the dates that it asks for. Of the stored
-    pings, a merge shuffles little more than those whose id has come again.
+    pings and of a large batch, a merge shuffles little more than those whose id has come again.
     """
 
     def __init__(self, folder: str, vehicles: DataFrame) -> None:
@@ -42,7 +42,7 @@ class PingStore:
         self.table = KeyedTable(
             self.spark, f"{folder}/clean_pings", stored, ["event_id"], by="date_id"
         )
-        self.index = IdIndex(self.spark, f"{folder}/id_index")
+        self.index = IdIndex(self.spark, f"{folder}/id_index", deduplicated=True)
         self.ledger = KeyedTable(self.spark, f"{folder}/load_ledger", _LEDGER, ["batch"])
 
     def load(self, batch: str, arrivals: DataFrame) -> None:
@@ -76,23 +76,23 @@ class PingStore:
         merged = self.table.batches()
         if batch in merged:
             return
-        valid = _dated(valid_pings(arrivals, self.vehicles))
         with temporary_scratch(self.spark):
-            seen = self.index.entries_of(valid) if merged else None
+            clean = _dated(clean_by_sifting(arrivals, self.vehicles))
+            seen = self.index.entries_of(clean) if merged else None
             # The index goes first, so that it knows every stored ping even after a stop.
-            self.index.add(valid)
+            self.index.add(clean)
             if merged and (dates := dates_in(seen)):
                 self.table.merge(
                     batch,
-                    materialize(sift_ids(valid, seen), "repeated-pings"),
+                    materialize(sift_ids(clean, seen), "repeated-pings"),
                     sort_key(*COPY_ORDER),
                     least_wins=True,
                     partitions=dates,
                     sieve=lambda stored: sift_ids(stored, seen),
-                    newcomers=_dated(dedup_earliest(sift_ids(valid, seen, passing=False))),
+                    newcomers=sift_ids(clean, seen, passing=False),
                 )
             else:
-                self.table.append(batch, _dated(dedup_earliest(valid)))
+                self.table.append(batch, clean)
 
     def account(self, batch: str, arrivals: DataFrame) -> None:
         """Enter a merged batch in the ledger."""

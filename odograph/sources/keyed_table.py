@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from odograph.primitives.joins import lookup, stack
+from odograph.primitives.joins import lookup, sift, stack
 from odograph.schemas import INT, TEXT, schema_of
 from odograph.sources import folders
 from odograph.sources.tables import empty_table
@@ -187,10 +187,17 @@ class KeyedTable:
         if not self._paths(parts, retractions=True):
             return rows.drop("version")
         retracted = self._scan(parts, retractions=True).select(*self.keys, "version")
+        spared = []
+        if self.by and not sieve:
+            # Retractions outgrow a broadcast, and the join would then shuffle every stored row.
+            key = F.xxhash64(*self.keys)
+            spared = [sift(rows, key, retracted.select(key), passing=False)]
+            rows = sift(rows, key, retracted.select(key))
         retracted = retracted.toDF(*(f"_gone_{name}" for name in retracted.columns))
         same_key = [F.col(key).eqNullSafe(F.col(f"_gone_{key}")) for key in self.keys]
         is_older = F.col("version") < F.col("_gone_version")
-        return rows.join(retracted, [*same_key, is_older], "left_anti").drop("version")
+        kept = rows.join(retracted, [*same_key, is_older], "left_anti")
+        return stack([*spared, kept]).drop("version")
 
     def _exchange(self, batch: str, pairs: DataFrame, newcomers: DataFrame | None = None) -> None:
         """Commit each ``_new`` row and newcomer, and each whole ``_old`` row as a retraction."""

@@ -1,5 +1,7 @@
 """Jobs avoid work that would outgrow their input, and still give the right rows."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -204,3 +206,21 @@ def test_a_segment_is_not_shuffled_once_for_each_cell_that_it_reaches(spark, shu
     around = [(north, east) for north in (-1, 0, 1) for east in (-1, 0, 1)]
     reached = [(n + north, n + east, str(n)) for n in range(-2000, 2000) for north, east in around]
     assert sorted(map(tuple, listed.collect())) == sorted(reached)
+
+
+def test_loading_and_reading_clean_pings_shuffles_less_than_the_pings_themselves(
+    spark, warehouse_of, always_sifting, shuffled_by, tmp_path
+):
+    readings = ("latitude", "longitude", "speed_kmph", "heading", "gps_accuracy", "battery_level")
+    draw = random.Random(0).random
+    history = [ping(n * 10, **{name: draw() for name in readings}) for n in range(10_000)]
+    batch = [ping(1, event_id=history[5]["event_id"]), ping(2, vehicle_id="unlisted")]
+    rebuilt, arrivals = warehouse_of(history + batch), frame(spark, history, TELEMETRY)
+    whole = shuffled_by(arrivals.repartition("event_id").toArrow)
+    store = PingStore(str(tmp_path), rebuilt.inputs.vehicles)
+    assert shuffled_by(store.load, "history", arrivals) < whole / 2
+    store.load("new", frame(spark, batch, TELEMETRY))
+    assert shuffled_by(store.pings().toArrow) < whole / 20
+    assert_same_rows(store.pings(), rebuilt.pings)
+    counts = rows_of(store.report(), "batch", "invalid_rows", "inserted_rows", "replaced_rows")
+    assert counts == [("history", 0, 10_000, 0), ("new", 1, 0, 1)]
