@@ -1,9 +1,12 @@
 """Arrival estimates on made-up trips whose plans are far off."""
 
 import math
+from itertools import groupby
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from odograph.models import arrival_times
 from odograph.models.arrival_times import ArrivalModel, arrival_errors, pings_of
 from odograph.schemas import PING, TIME, TRIPS, schema_of
 from tests.comparing import assert_same_rows, rows_of
@@ -48,3 +51,29 @@ def test_without_past_trips_there_is_only_the_baseline(spark, tmp_path):
     model.fit(tracks(spark, 0))
     scored = model.predict(tracks(spark, 1, ping(4000, trip_id="T0"))).where("remaining_secs <= 0")
     assert rows_of(scored, "baseline_secs", "predicted_secs") == [(0, None), (3000, None)]
+
+
+def test_the_forest_gets_every_example_in_few_tasks_with_like_ones_together(
+    spark, configure, monkeypatch, tmp_path
+):
+    given, fit = [], arrival_times.RandomForestRegressor.fit
+
+    def recording(forest, examples):
+        placed = examples.select("*", F.input_file_name(), F.spark_partition_id())
+        given.append([((*values, label), *place) for values, label, *place in placed.collect()])
+        return fit(forest, examples)
+
+    monkeypatch.setattr(arrival_times.RandomForestRegressor, "fit", recording)
+    past, model = tracks(spark, 20), ArrivalModel(spark, str(tmp_path))
+    model.fit(past)
+    monkeypatch.setattr(arrival_times, "_MIN_ORDERED_PINGS", 0, raising=False)
+    configure({"spark.sql.files.maxRecordsPerFile": 10, "spark.sql.files.maxPartitionBytes": "1m"})
+    model.fit(past)
+
+    plain, ordered = given
+    assert sorted(row[0] for row in ordered) == sorted(row[0] for row in plain)
+    assert len({task for _, _, task in ordered}) <= spark.sparkContext.defaultParallelism
+    for _, rows in groupby(ordered, lambda row: row[1]):
+        features = np.array([example[:-1] for example, _, _ in rows])
+        kinds = np.floor(np.sign(features) * np.log1p(abs(features))).tolist()
+        assert kinds == sorted(kinds)
