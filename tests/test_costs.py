@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from odograph.incremental import id_index
 from odograph.incremental.anomalies import AnomalyFeed
 from odograph.incremental.arrivals import ArrivalStore
 from odograph.incremental.id_index import BUCKETS_SETTING
@@ -224,3 +225,16 @@ def test_loading_and_reading_clean_pings_shuffles_less_than_the_pings_themselves
     assert_same_rows(store.pings(), rebuilt.pings)
     counts = rows_of(store.report(), "batch", "invalid_rows", "inserted_rows", "replaced_rows")
     assert counts == [("history", 0, 10_000, 0), ("new", 1, 0, 1)]
+
+
+def test_no_task_of_the_id_index_grows_with_the_batch(spark, configure, monkeypatch, tmp_path):
+    configure({BUCKETS_SETTING: 2})
+    monkeypatch.setattr(id_index, "_IDS_PER_TASK", 500, raising=False)
+    pings = spark.range(4500).selectExpr("string(id) AS event_id", "20250101 AS date_id")
+    index = id_index.IdIndex(spark, str(tmp_path))
+    index.add(pings)
+    written = spark.read.parquet(f"{tmp_path}/buckets-2")
+    for entries in (written, index.entries_of(pings)):
+        shares = [share for _, share in entries.groupBy("_metadata.file_name").count().collect()]
+        assert sum(shares) == 4500 and max(shares) < 600
+    assert index.entries_of(pings.where("length(event_id) < 3")).count() == 100
