refresh_daily_summary: count each batch of pings once

Symptom: Every load went over its raw pings again and again just to count them.
Evidence: On 3.4 million pings the two loads scanned the raw table 21 times; 9 of those scans only sized tasks, listed the senders or counted rows for the ledger.
Fix: One pass per batch counts received and invalid pings per vehicle. Cleaning, the id index and the ledger all take their numbers from it. Every job on the ping store shares this.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1689 -> 941 s, shuffle 3.16 -> 3.16 GB, spill 0.00 -> 0.00 GB, read 27.56 -> 20.20 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 562 -> 562 MB; at 6 GB of input CPU 6080 -> 3457 s, shuffle 19.34 -> 19.32 GB, spill 0.00 -> 0.00 GB, read 165.24 -> 121.17 GB, longest task 23 -> 9 s, peak JVM execution memory of a task 578 -> 578 MB; with hot keys, at 1 GB of input CPU 1507 -> 900 s, shuffle 3.25 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 27.52 -> 20.17 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 561 -> 561 MB.

@@ -28,6 +28,7 @@ class IdIndex:
     Batches that come ``deduplicated`` have no hot id to thin out, which spares them a shuffle.
 
     A batch too large for one task per bucket is spread over more, and the index shuffled to it.
+    Its pings are counted for that, unless the caller knows that there are ``at_most`` so many.
     """
 
     def __init__(self, spark: SparkSession, folder: str, deduplicated: bool = False) -> None:
@@ -35,9 +36,9 @@ class IdIndex:
         self.folder = folder
         self.deduplicated = deduplicated
 
-    def entries_of(self, pings: DataFrame) -> DataFrame:
+    def entries_of(self, pings: DataFrame, at_most: int | None = None) -> DataFrame:
         """The stored ``id_hash`` and ``date_id`` of each sighting of the ids of ``pings``."""
-        with self._sightings(pings) as entries:
+        with self._sightings(pings, at_most) as entries:
             return materialize(entries, "seen-ids")
 
     def repeats_of(self, pings: DataFrame) -> DataFrame:
@@ -46,9 +47,9 @@ class IdIndex:
             counted = entries.withColumn("seen", F.count("*").over(Window.partitionBy("id_hash")))
             return materialize(counted.where("seen > 1").drop("seen"), "repeated-ids")
 
-    def add(self, pings: DataFrame) -> None:
+    def add(self, pings: DataFrame, at_most: int | None = None) -> None:
         """Record the ``event_id`` and ``date_id`` of ``pings``."""
-        entries, needed = self._hashed(pings, "date_id"), _tasks_for(pings)
+        entries, needed = self._hashed(pings, "date_id"), _tasks_for(pings, at_most)
         with self._table(2 * needed) as (name, buckets):
             # With a multiple of the buckets, each task still writes to only one of them.
             tasks = buckets * math.ceil(needed / buckets)
@@ -59,8 +60,8 @@ class IdIndex:
         return hashed if self.deduplicated else hashed.distinct()
 
     @contextmanager
-    def _sightings(self, pings: DataFrame) -> Iterator[DataFrame]:
-        wanted, needed = self._hashed(pings), _tasks_for(pings)
+    def _sightings(self, pings: DataFrame, at_most: int | None = None) -> Iterator[DataFrame]:
+        wanted, needed = self._hashed(pings), _tasks_for(pings, at_most)
         with self._table(2 * needed) as (name, buckets):
             entries = self.spark.table(name)
             if needed > buckets:
@@ -93,5 +94,6 @@ def sift_ids(pings: DataFrame, entries: DataFrame, passing: bool = True) -> Data
     return sift(pings, id_hash(), entries.select("id_hash"), passing)
 
 
-def _tasks_for(pings: DataFrame) -> int:
-    return max(math.ceil(pings.count() / _IDS_PER_TASK), 1)
+def _tasks_for(pings: DataFrame, at_most: int | None) -> int:
+    rows = pings.count() if at_most is None else at_most
+    return max(math.ceil(rows / _IDS_PER_TASK), 1)

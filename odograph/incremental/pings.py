@@ -8,9 +8,9 @@ from odograph.functions.columns import sort_key
 from odograph.functions.times import date_key, date_of
 from odograph.incremental.batching import dates_in
 from odograph.incremental.id_index import IdIndex, sift_ids
-from odograph.operators.cleaning import COPY_ORDER, clean_by_sifting, flag_faults
+from odograph.operators.cleaning import COPY_ORDER, Tally, clean_by_sifting, tally_pings
 from odograph.operators.facts import VEHICLE_DAY
-from odograph.primitives.joins import lookup, sift, stack
+from odograph.primitives.joins import lookup, sift
 from odograph.primitives.ordering import Ordering, running_sum
 from odograph.schemas import BIGINT, INT, PING, TELEMETRY, TEXT, schema_of
 from odograph.scratch import materialize, scratch_path, temporary_scratch
@@ -47,8 +47,12 @@ class PingStore:
 
     def load(self, batch: str, arrivals: DataFrame) -> None:
         """Merge a batch of raw pings and enter it in the ledger, unless that has been done."""
-        self.merge(batch, arrivals)
-        self.account(batch, arrivals)
+        if batch in self.ledger.batches():
+            return
+        with temporary_scratch(self.spark):
+            tally = tally_pings(arrivals, self.vehicles)
+            self.merge(batch, arrivals, tally)
+            self.account(batch, tally)
 
     def load_by_arrival_date(self, telemetry: DataFrame) -> None:
         """Load each date of arrival that the ledger lacks as one batch, oldest first.
@@ -62,25 +66,28 @@ class PingStore:
             pending = dated.where(~F.col("batch").isin(self.ledger.batches()))
             pending.write.parquet(landing, partitionBy="batch")
 
-            def merged(path: str) -> tuple[str, DataFrame]:
+            def merged(path: str) -> tuple[str, Tally]:
                 batch, arrivals = path.rpartition("=")[2], read_parquet(self.spark, path, TELEMETRY)
-                self.merge(batch, arrivals)
-                return batch, arrivals
+                tally = tally_pings(arrivals, self.vehicles)
+                self.merge(batch, arrivals, tally)
+                return batch, tally
 
             days = sorted(folders.glob(self.spark, f"{landing}/batch=*"))
             # Each batch is entered in the ledger while the next one is being merged.
             side_by_side(self.spark, self.account, map(merged, days), threads=1)
 
-    def merge(self, batch: str, arrivals: DataFrame) -> None:
+    def merge(self, batch: str, arrivals: DataFrame, tally: Tally | None = None) -> None:
         """Insert new events, and replace stored copies by arrivals that outrank them."""
         merged = self.table.batches()
         if batch in merged:
             return
         with temporary_scratch(self.spark):
-            clean = _dated(clean_by_sifting(arrivals, self.vehicles))
-            seen = self.index.entries_of(clean) if merged else None
+            tally = tally or tally_pings(arrivals, self.vehicles)
+            valid_rows = tally.received - tally.invalid
+            clean = _dated(clean_by_sifting(arrivals, self.vehicles, tally))
+            seen = self.index.entries_of(clean, at_most=valid_rows) if merged else None
             # The index goes first, so that it knows every stored ping even after a stop.
-            self.index.add(clean)
+            self.index.add(clean, at_most=valid_rows)
             if merged and (dates := dates_in(seen)):
                 self.table.merge(
                     batch,
@@ -94,14 +101,13 @@ class PingStore:
             else:
                 self.table.append(batch, clean)
 
-    def account(self, batch: str, arrivals: DataFrame) -> None:
+    def account(self, batch: str, tally: Tally) -> None:
         """Enter a merged batch in the ledger."""
-        verdicts = flag_faults(arrivals, self.vehicles).select("is_valid")
         replaced = F.count_if(IS_RETRACTION)
-        entry = stack([verdicts, self.table.changes(batch).select(IS_RETRACTION)]).agg(
+        entry = self.table.changes(batch).agg(
             F.lit(batch).alias("batch"),
-            F.count("is_valid").alias("received_rows"),
-            F.count_if(~F.col("is_valid")).alias("invalid_rows"),
+            F.lit(tally.received).alias("received_rows"),
+            F.lit(tally.invalid).alias("invalid_rows"),
             (F.count_if(~F.col(IS_RETRACTION)) - replaced).alias("inserted_rows"),
             replaced.alias("replaced_rows"),
         )

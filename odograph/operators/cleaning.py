@@ -3,10 +3,12 @@
 from collections.abc import Sequence
 from functools import reduce
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from odograph.functions.columns import total
 from odograph.primitives.joins import distinct_keys, flag_listed, lookup, sift, stack
 from odograph.primitives.ranking import first_per_key
 from odograph.schemas import PING
@@ -30,6 +32,14 @@ COPY_ORDER = (
 )
 
 
+class Tally(NamedTuple):
+    """How many raw pings were received and invalid, and the ``vehicle_id`` of their senders."""
+
+    received: int
+    invalid: int
+    senders: DataFrame
+
+
 def lacks_any(fields: Sequence[str]) -> Column:
     """Whether one of ``fields`` is null. NaN and the empty string are values."""
     return reduce(or_, map(F.isnull, fields))
@@ -84,6 +94,15 @@ def flag_faults(pings: DataFrame, vehicles: DataFrame) -> DataFrame:
     return flagged.withColumns({"orphan_vehicle": orphan, "is_valid": is_valid}).drop("_registered")
 
 
+def tally_pings(telemetry: DataFrame, vehicles: DataFrame) -> Tally:
+    """Count raw pings and list their senders in a single pass, storing one row per sender."""
+    by_sender = flag_faults(telemetry, vehicles).groupBy("vehicle_id")
+    invalid = F.count_if(~F.col("is_valid")).alias("invalid")
+    counts = materialize(by_sender.agg(F.count("*").alias("received"), invalid), "senders")
+    totals = counts.agg(total("received"), total("invalid")).first()
+    return Tally(*totals, counts.select("vehicle_id"))
+
+
 def dedup_earliest(pings: DataFrame) -> DataFrame:
     """The earliest copy of each event, all pings without an id counting as one event."""
     return first_per_key(pings.select(*PING.names), ["event_id"], COPY_ORDER)
@@ -94,17 +113,21 @@ def clean_telemetry(telemetry: DataFrame, vehicles: DataFrame) -> DataFrame:
     return dedup_earliest(valid_pings(telemetry, vehicles))
 
 
-def clean_by_sifting(telemetry: DataFrame, vehicles: DataFrame) -> DataFrame:
+def clean_by_sifting(
+    telemetry: DataFrame, vehicles: DataFrame, tally: Tally | None = None
+) -> DataFrame:
     """The rows of `clean_telemetry`, which can then be read again and again without a shuffle.
 
     A complete ping of a registered vehicle is clean as it stands if no other has its id. The rest
     are found from ids and vehicles alone, and only they are shuffled, cleaned and stored now.
+    A ``tally`` of the same pings spares two passes over them.
     """
     complete = _complete_pings(telemetry).select(*PING.names)
     min_rows = int(telemetry.sparkSession.conf.get(MIN_SIFT_ROWS_SETTING, str(_MIN_SIFT_ROWS)))
-    if telemetry.count() < min_rows:
+    received, senders = (tally.received, tally.senders) if tally else (telemetry.count(), complete)
+    if received < min_rows:
         return materialize(clean_telemetry(complete, vehicles), "clean-pings")
-    doubtful = materialize(_doubtful_ids(complete, vehicles), "doubtful-ids")
+    doubtful = materialize(_doubtful_ids(complete, senders, vehicles), "doubtful-ids")
     decided = clean_telemetry(sift(complete, id_hash(), doubtful), vehicles)
     undisputed = sift(complete, id_hash(), doubtful, passing=False)
     return stack([undisputed, materialize(decided, "clean-pings")])
@@ -144,9 +167,9 @@ def _complete_pings(pings: DataFrame) -> DataFrame:
     return require_fields(pings, PING_FIELDS).where(has_valid_speed())
 
 
-def _doubtful_ids(pings: DataFrame, vehicles: DataFrame) -> DataFrame:
+def _doubtful_ids(pings: DataFrame, senders: DataFrame, vehicles: DataFrame) -> DataFrame:
     """The `id_hash` of all pings with a shared id or an unregistered vehicle, and a few more."""
     hashed, vehicle = id_hash().alias("id_hash"), F.xxhash64("vehicle_id")
     repeated = pings.groupBy(hashed).count().where(F.col("count") > 1).drop("count")
-    unregistered = orphan_pings(distinct_keys(pings, "vehicle_id"), vehicles)
+    unregistered = orphan_pings(distinct_keys(senders, "vehicle_id"), vehicles)
     return stack([repeated, sift(pings, vehicle, unregistered.select(vehicle)).select(hashed)])

@@ -238,3 +238,52 @@ def test_no_task_of_the_id_index_grows_with_the_batch(spark, configure, monkeypa
         shares = [share for _, share in entries.groupBy("_metadata.file_name").count().collect()]
         assert sum(shares) == 4500 and max(shares) < 600
     assert index.entries_of(pings.where("length(event_id) < 3")).count() == 100
+
+
+@pytest.fixture
+def rows_read_by(spark):
+    """The rows that an action reads from files, scratch tables included."""
+
+    def so_far() -> dict[int, int]:
+        context = spark._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        gateway, store = spark.sparkContext._gateway, context.statusStore()
+        nothing = gateway.new_array(gateway.jvm.double, 0)
+        stages = store.stageList(None, False, False, nothing, gateway.jvm.java.util.ArrayList())
+        stages = gateway.jvm.scala.jdk.javaapi.CollectionConverters.asJava(stages)
+        return {stage.stageId(): stage.inputRecords() for stage in stages}
+
+    def measure(action, *arguments) -> int:
+        before = so_far()
+        action(*arguments)
+        return sum(rows for stage, rows in so_far().items() if stage not in before)
+
+    return measure
+
+
+def test_a_load_counts_its_batch_once(warehouse_of, always_sifting, rows_read_by, tmp_path):
+    rebuilt = warehouse_of([ping(n) for n in range(5000)])
+    store = PingStore(str(tmp_path), rebuilt.inputs.vehicles)
+    assert rows_read_by(store.load, "first", rebuilt.inputs.telemetry) < 7.5 * 5000
+    assert rows_read_by(store.load, "first", rebuilt.inputs.telemetry) == 0
+    assert_same_rows(store.pings(), rebuilt.pings)
+
+
+def test_the_ledger_counts_odd_and_empty_batches(spark, warehouse_of, always_sifting, tmp_path):
+    batches = {
+        "empty": [],
+        "invalid": [ping(0, vehicle_id=None), ping(1, vehicle_id="X"), ping(2, speed_kmph=None)],
+        "repeats": [ping(3), ping(4, event_id=None)] * 2,
+        "rivals": [ping(-1, event_id=None, vehicle_id="X"), ping(0, event_id=None)],
+    }
+    rebuilt = warehouse_of(sum(batches.values(), []), vehicles=[vehicle(), vehicle()])
+    store = PingStore(str(tmp_path), rebuilt.inputs.vehicles)
+    for name, pings in batches.items():
+        store.load(name, frame(spark, pings, TELEMETRY))
+    assert_same_rows(store.pings(), rebuilt.pings)
+    assert rows_of(store.report()) == [
+        ("empty", 0, 0, 0, 0, 0, 0),
+        ("invalid", 3, 3, 0, 0, 0, 0),
+        ("repeats", 4, 0, 2, 0, 2, 2),
+        ("rivals", 2, 1, 0, 1, 0, 2),
+    ]
