stream_trip_progress: stop scanning stored pings twice

Symptom: Revising trips read the stored pings far more often than the totals need.
Evidence: On 3.4 million pings the stored table was scanned 18 times for 34.2 million rows. Once any ping had been replaced, each read took two scans to avoid a shuffle that a broadcast avoids anyway, and the first batch was scanned to find stale days although all its days are new.
Fix: A keyed table is read in one scan while Spark can broadcast its retractions; beyond that it keeps the two scans and still shuffles little. The first batch's totals are stored directly.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1767 -> 1433 s, shuffle 3.78 -> 3.76 GB, spill 0.00 -> 0.00 GB, read 21.21 -> 14.99 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 6913 -> 5560 s, shuffle 24.23 -> 24.10 GB, spill 0.25 -> 0.25 GB, read 122.41 -> 85.36 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 910 -> 910 MB; with hot keys, at 1 GB of input CPU 1542 -> 1501 s, shuffle 4.40 -> 4.38 GB, spill 0.00 -> 0.00 GB, read 21.31 -> 15.11 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -117,7 +117,10 @@ class TripSummaryStore:
         """Merge a batch of raw pings, then revise or delete the trips that it affects."""
         self.pings.load(batch, arrivals)
         for pending in self.pings.batches_missing_from(self.parts):
-            self._restate_days(pending)
+            if self.parts.batches():
+                self._restate_days(pending)
+            else:
+                self.parts.append(pending, self._totals(self.pings.pings()))
         for pending in self.pings.batches_missing_from(self.table):
             self._revise_trips(pending)
 

@@ -43,6 +43,12 @@ def sift(rows: DataFrame, hashed: Column, hashes: DataFrame, passing: bool = Tru
     return rows.join(F.broadcast(sieve), [word(hashed) == F.col("_word"), is_set], how)
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether Spark estimates ``table`` to be small enough to broadcast it unasked in a join."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
 def never_broadcast(table: DataFrame) -> DataFrame:
     """Mark an exploded table, whose size Spark would estimate from the rows before exploding."""
     return table.hint("merge")

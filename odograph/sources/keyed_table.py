@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from odograph.primitives.joins import lookup, sift, stack
+from odograph.primitives.joins import fits_broadcast, lookup, sift, stack
 from odograph.schemas import INT, TEXT, schema_of
 from odograph.sources import folders
 from odograph.sources.tables import empty_table
@@ -188,8 +188,8 @@ class KeyedTable:
             return rows.drop("version")
         retracted = self._scan(parts, retractions=True).select(*self.keys, "version")
         spared = []
-        if self.by and not sieve:
-            # Retractions outgrow a broadcast, and the join would then shuffle every stored row.
+        if self.by and not sieve and not fits_broadcast(retracted):
+            # The join would shuffle every stored row, which costs more than a second scan.
             key = F.xxhash64(*self.keys)
             spared = [sift(rows, key, retracted.select(key), passing=False)]
             rows = sift(rows, key, retracted.select(key))

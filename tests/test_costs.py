@@ -287,3 +287,25 @@ def test_the_ledger_counts_odd_and_empty_batches(spark, warehouse_of, always_sif
         ("repeats", 4, 0, 2, 0, 2, 2),
         ("rivals", 2, 1, 0, 1, 0, 2),
     ]
+
+
+@pytest.mark.parametrize("broadcast_limit, scans", [("10m", 1), (-1, 2)])
+def test_stored_pings_are_scanned_once_while_retractions_fit_a_broadcast(
+    spark, resent, configure, rows_read_by, tmp_path, broadcast_limit, scans
+):
+    history, batch, rebuilt = resent
+    store = PingStore(str(tmp_path), rebuilt.inputs.vehicles)
+    store.merge("history", frame(spark, history, TELEMETRY))
+    store.merge("new", frame(spark, batch, TELEMETRY))
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    assert rows_read_by(store.pings().toArrow) // len(history) == scans
+    assert_same_rows(store.pings(), rebuilt.pings)
+
+
+def test_the_first_trips_need_no_search_for_stale_days(warehouse_of, monkeypatch, tmp_path):
+    pings = [ping(0, trip_id="T"), ping(60, trip_id="T"), ping(90, trip_id=None)] * 2
+    rebuilt = warehouse_of([*pings, ping(30, event_id=None, trip_id="U"), ping(1, vehicle_id=None)])
+    store = TripSummaryStore(str(tmp_path), rebuilt.inputs.vehicles, rebuilt.inputs.trips)
+    monkeypatch.setattr(store.pings, "touched_days", lambda batch: pytest.fail("searched"))
+    store.load("first", rebuilt.inputs.telemetry)
+    assert_same_rows(store.read(), rebuilt.trip_summary)
