@@ -8,7 +8,13 @@ from odograph.functions.columns import sort_key
 from odograph.functions.times import date_key, date_of
 from odograph.incremental.batching import dates_in
 from odograph.incremental.id_index import IdIndex, sift_ids
-from odograph.operators.cleaning import COPY_ORDER, Tally, clean_by_sifting, tally_pings
+from odograph.operators.cleaning import (
+    COPY_ORDER,
+    Tally,
+    clean_by_sifting,
+    tally_batches,
+    tally_pings,
+)
 from odograph.operators.facts import VEHICLE_DAY
 from odograph.primitives.joins import lookup, sift
 from odograph.primitives.ordering import Ordering, running_sum
@@ -65,10 +71,13 @@ class PingStore:
             landing = scratch_path(self.spark, "arrivals")
             pending = dated.where(~F.col("batch").isin(self.ledger.batches()))
             pending.write.parquet(landing, partitionBy="batch")
+            backlog = read_parquet(self.spark, landing, schema_of(TELEMETRY, batch=TEXT))
+            tallies = tally_batches(backlog, self.vehicles)
 
             def merged(path: str) -> tuple[str, Tally]:
                 batch, arrivals = path.rpartition("=")[2], read_parquet(self.spark, path, TELEMETRY)
-                tally = tally_pings(arrivals, self.vehicles)
+                # Pings without a time of arrival have a folder, but no batch of that name.
+                tally = tallies.get(batch) or tally_pings(arrivals, self.vehicles)
                 self.merge(batch, arrivals, tally)
                 return batch, tally
 

@@ -309,3 +309,24 @@ def test_the_first_trips_need_no_search_for_stale_days(warehouse_of, monkeypatch
     monkeypatch.setattr(store.pings, "touched_days", lambda batch: pytest.fail("searched"))
     store.load("first", rebuilt.inputs.telemetry)
     assert_same_rows(store.read(), rebuilt.trip_summary)
+
+
+def test_a_backlog_is_counted_in_one_pass(warehouse_of, always_sifting, monkeypatch, tmp_path):
+    passes, flag_faults = [], cleaning.flag_faults
+    monkeypatch.setattr(cleaning, "flag_faults", lambda *a: passes.append(a) or flag_faults(*a))
+    first = [ping(0, vehicle_id=None), *[ping(1, event_id=None)] * 2]
+    second = [ping(86_400, vehicle_id="unlisted"), ping(86_401), ping(86_402, event_id=None)]
+    rebuilt = warehouse_of(first + second)
+    store = PingStore(str(tmp_path), rebuilt.inputs.vehicles)
+    store.load_by_arrival_date(rebuilt.inputs.telemetry)
+    assert len(passes) == 1
+    assert_same_rows(store.pings(), rebuilt.pings)
+    expected = [("2025-01-20", 3, 1, 1, 0, 1, 1), ("2025-01-21", 3, 1, 1, 0, 1, 2)]
+    assert rows_of(store.report()) == expected
+
+
+def test_pings_without_a_time_of_arrival_are_still_accounted_for(warehouse_of, tmp_path):
+    rebuilt = warehouse_of([ping(0, received_at=None), ping(1, received_at=None, latitude=None)])
+    store = PingStore(str(tmp_path), rebuilt.inputs.vehicles)
+    store.load_by_arrival_date(rebuilt.inputs.telemetry)
+    assert rows_of(store.report(), "received_rows", "invalid_rows", "table_rows") == [(2, 1, 1)]
